@@ -1,0 +1,22 @@
+"""Submit independent Spark jobs at the same time, so that one's tail overlaps another's start."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+MAX_CONCURRENT_JOBS = 8
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run the jobs side by side and return their results in order.
+
+    The jobs inherit the caller's job group and scheduler pool. If one fails, its error is raised
+    once the others have ended.
+    """
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inherit(job)) for job in jobs]
+        return [future.result() for future in futures]

@@ -1,0 +1,31 @@
+"""The Spark session settings that suit these jobs."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.adaptive.enabled": "true",
+    # A dimension too large to broadcast meets hot stations and routes in a shuffle join.
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session tuned for the library, or return the running one.
+
+    Results never depend on these settings, nor on the session's time zone or ANSI mode, so any
+    other session works too. Leave ``master`` unset under ``spark-submit``.
+    """
+    builder = SparkSession.builder.appName("ridelake").config(map={**SETTINGS, **(settings or {})})
+    if master is not None:
+        builder = builder.master(master)
+    return builder.getOrCreate()

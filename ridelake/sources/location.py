@@ -1,0 +1,123 @@
+"""Paths on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import copy
+import re
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, reached through the session's Hadoop file system and credentials."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._configuration = spark._jsc.hadoopConfiguration()
+        given = self._hadoop_path(str(path))
+        self._files = given.getFileSystem(self._configuration)
+        self.uri: str = self._files.makeQualified(given).toString()
+
+    def __truediv__(self, name: str) -> Location:
+        return self._at(f"{self.uri.rstrip('/')}/{name}")
+
+    def __str__(self) -> str:
+        return self.uri
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.uri.rpartition("/")[2]
+
+    @property
+    def parent(self) -> Location:
+        """The folder that holds this location."""
+        return self._at(self.uri.rpartition("/")[0])
+
+    @property
+    def pattern(self) -> str:
+        """The path as Spark's readers need it, since they expand brackets and stars."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.uri)
+
+    @property
+    def encoded_uri(self) -> str:
+        """The path percent-encoded, as it appears in a scan's ``_metadata.file_path``."""
+        return self._path.toUri().toString()
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._files.exists(self._path)
+
+    def glob(self, pattern: str) -> list[Location]:
+        """Whatever matches a pattern below this folder, in path order."""
+        matches = self._files.globStatus(self._hadoop_path(f"{self.pattern}/{pattern}")) or []
+        return [self._at(uri) for uri in sorted(match.getPath().toString() for match in matches)]
+
+    def file_sizes(self) -> dict[str, int]:
+        """The names and bytes of the files directly in this folder."""
+        entries = self._files.listStatus(self._path)
+        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+
+    def make_folder(self) -> Location:
+        """Create this folder and its parents, unless they exist."""
+        self._files.mkdirs(self._path)
+        return self
+
+    def touch(self) -> None:
+        """Create an empty file here. Fails if there is one."""
+        self._files.create(self._path, False).close()
+
+    def write_text(self, text: str) -> None:
+        """Put a short text into a file here, which appears complete or not at all."""
+        draft = self.parent / f"_{self.name}.draft"
+        stream = self._files.create(draft._path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+    def read_text(self) -> str:
+        """The content of a short text file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def move_to(self, target: Location) -> None:
+        """Rename to ``target``, whose folder must exist. A file there gets the new content."""
+        if self._files.rename(self._path, target._path):
+            return
+        # HDFS and the object stores rename onto an existing file only through FileContext.
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._configuration)
+        context.rename(self._path, target._path, options)
+
+    @property
+    def _path(self):
+        return self._hadoop_path(self.uri)
+
+    def _at(self, uri: str) -> Location:
+        other = copy.copy(self)
+        other.uri = uri
+        return other
+
+
+class NewFolder:
+    """A claim on a folder that does not exist yet, and the library's only way to delete.
+
+    Whoever holds the claim filled the folder, so removing it cannot take anyone else's data.
+    """
+
+    def __init__(self, location: Location) -> None:
+        if location.exists():
+            raise FileExistsError(location.uri)
+        self.location = location
+
+    def remove(self) -> None:
+        """Delete the folder and everything in it."""
+        self.location._files.delete(self.location._path, True)

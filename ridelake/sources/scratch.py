@@ -1,0 +1,74 @@
+"""Working space in the cluster's shared checkpoint folder, which outlives any executor."""
+
+import tempfile
+import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ridelake.sources.location import Location, NewFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_choosing_folder = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, below the one named by ``spark.checkpoint.dir``.
+
+    A local session without the setting gets a temporary folder. A cluster must name one, because
+    a folder on one machine is invisible to the others and is lost with that machine.
+    """
+    context = spark.sparkContext
+    with _choosing_folder:
+        if folder := context.getCheckpointDir():
+            return folder
+        configured = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not configured and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ridelake-"))
+        return context.getCheckpointDir()
+
+
+def fresh_location(spark: SparkSession, label: str) -> Location:
+    """An unused path in the shared folder."""
+    return Location(spark, shared_folder(spark)) / unique_name(label)
+
+
+def unique_name(label: str) -> str:
+    """A file name that begins with ``label`` and that no other job will pick."""
+    return f"{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_folder(parent: Location) -> Iterator[Location]:
+    """A new hidden folder in ``parent``, removed when the block ends."""
+    claim = NewFolder(parent / unique_name("_working"))
+    try:
+        yield claim.location
+    finally:
+        claim.remove()
+
+
+def working_folder(spark: SparkSession):
+    """A ``temporary_folder`` in the shared folder."""
+    return temporary_folder(Location(spark, shared_folder(spark)))
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into the shared folder, keeping their partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def written(rows: DataFrame, folder: Location) -> DataFrame:
+    """Compute the rows once into Parquet files below ``folder``.
+
+    Unlike a checkpoint, this replaces the planner's size estimate with the true size. Loops that
+    join a result to itself need that, or the estimate squares with every pass.
+    """
+    target = folder / unique_name("rows")
+    rows.write.parquet(target.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target.pattern)
