@@ -1,0 +1,45 @@
+"""The step of the zone search that a task runs on its own block of nodes."""
+
+import numpy as np
+import pandas as pd
+
+# Gains below this share of a node's weight are floating-point noise.
+_NOISE = 1e-9
+
+
+def move_nodes(edges: pd.DataFrame, total_weight: float) -> pd.DataFrame:
+    """Move the block's nodes one by one to the zone that raises modularity most, until none does.
+
+    ``edges`` has every edge out of those nodes, with the zone and zone volume at both ends. Nodes
+    of other blocks stay where they are. Returns ``node`` and ``zone``.
+    """
+    edges = edges.sort_values(["node", "neighbour"])
+    node_ids, (source, target) = _numbered(edges["node"], edges["neighbour"])
+    zone_ids, (source_zone, target_zone) = _numbered(edges["zone"], edges["neighbour_zone"])
+    zone = np.empty(len(node_ids), dtype=int)
+    zone[source], zone[target] = source_zone, target_zone
+    volume = np.empty(len(zone_ids))
+    volume[source_zone], volume[target_zone] = edges["volume"], edges["neighbour_volume"]
+    degree = np.bincount(source, edges["weight"])
+    pull = np.where(source == target, 0, edges["weight"])
+
+    nodes, starts = np.unique(source, return_index=True)
+    adjacency = list(zip(nodes, np.split(target, starts[1:]), np.split(pull, starts[1:])))
+    settled = False
+    while not settled:
+        settled = True
+        for node, neighbours, pulls in adjacency:
+            volume[zone[node]] -= degree[node]
+            choices, choice_of = np.unique(np.r_[zone[node], zone[neighbours]], return_inverse=True)
+            gain = np.bincount(choice_of, np.r_[0, pulls])
+            gain -= degree[node] * volume[choices] / total_weight
+            if gain.max() > gain[choice_of[0]] + _NOISE * degree[node]:
+                zone[node], settled = choices[gain.argmax()], False
+            volume[zone[node]] += degree[node]
+    return pd.DataFrame({"node": node_ids[nodes], "zone": zone_ids[zone[nodes]]})
+
+
+def _numbered(first: pd.Series, second: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The different ids in two columns, and both columns as positions among them."""
+    ids, positions = np.unique(np.r_[first, second], return_inverse=True)
+    return ids, positions.reshape(2, -1)

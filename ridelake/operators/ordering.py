@@ -5,12 +5,12 @@ than any value: last when ascending, first when descending.
 """
 
 import itertools
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.functions.literals import array_literal
 from ridelake.sources.scratch import checkpointed
 
 SLICE = "slice_no"
@@ -91,6 +91,6 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     sliced = sorted_slices(rows, order)
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    firsts = json.dumps(list(itertools.accumulate(in_order, initial=1)))
-    number = F.expr(f"from_json('{firsts}', 'array<bigint>')[{SLICE}] + row_in_slice")
+    firsts = array_literal(list(itertools.accumulate(in_order, initial=1)), "bigint")
+    number = F.expr(f"{firsts}[{SLICE}] + row_in_slice")
     return sliced.withColumn(name, number).drop(SLICE, "row_in_slice")

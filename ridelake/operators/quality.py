@@ -15,11 +15,10 @@ from ridelake.functions.parsing import (
 from ridelake.functions.wall_clock import seconds_between
 from ridelake.operators.trips import is_located
 from ridelake.operators.tuning import evaluate_once
-from ridelake.schemas import ROUTE, STAGED_COLUMNS
+from ridelake.schemas import COORDINATE_COLUMNS, ROUTE, STAGED_COLUMNS
 
 _INTEGERS = ("trip_duration", *ROUTE, "bike_id")
 _TIMES = ("start_time", "stop_time")
-_COORDINATES = ("start_station_lat", "start_station_lon", "end_station_lat", "end_station_lon")
 
 # The widths, in characters, of the model's text columns.
 MAX_LENGTHS = {"start_station_name": 100, "end_station_name": 100, "user_type": 20}
@@ -55,7 +54,7 @@ def find_problems(raw: DataFrame) -> DataFrame:
     faults = _faults()
     entries = []
     for name, (problem, _) in faults.items():
-        given = f"!= '{MISSING_TEXT}'" if name in ROUTE + _COORDINATES else "IS NOT NULL"
+        given = f"!= '{MISSING_TEXT}'" if name in ROUTE + COORDINATE_COLUMNS else "IS NOT NULL"
         entry = f"struct('{name}' AS column_name, '{problem}' AS problem, {name} AS value)"
         entries.append(f"if({name} {given} AND bad_{name}, array({entry}), array())")
     flagged = raw.withColumns({f"bad_{name}": is_bad for name, (_, is_bad) in faults.items()})
@@ -130,6 +129,6 @@ def _faults() -> dict[str, tuple[str, Column]]:
     return {
         **{name: ("not_integer", F.isnull(read_integer(name))) for name in _INTEGERS},
         **{name: ("not_time", F.isnull(parse_mixed_timestamp(name))) for name in _TIMES},
-        **{name: ("not_number", ~is_coordinate(name)) for name in _COORDINATES},
+        **{name: ("not_number", ~is_coordinate(name)) for name in COORDINATE_COLUMNS},
         **{name: ("too_long", F.expr(f"length({name}) > {n}")) for name, n in MAX_LENGTHS.items()},
     }

@@ -75,7 +75,9 @@ def approx_heavy_routes(trips: DataFrame) -> DataFrame:
             F.expr("count(*) AS no_trips"),
             F.expr(f"approx_top_k_accumulate(route, {TRACKED_ROUTES}) AS sketch"),
         )
-        .selectExpr("sum(no_trips) AS total_trips", f"{combined} AS sketch")
+        # Without a key, Spark would try to combine sketches even when there are none, and fail.
+        .groupBy(F.lit("all"))
+        .agg(F.expr("sum(no_trips) AS total_trips"), F.expr(f"{combined} AS sketch"))
         .selectExpr("total_trips", f"inline(approx_top_k_estimate(sketch, {TRACKED_ROUTES}))")
         .where(f"count >= total_trips * {HEAVY_SHARE - _COUNT_ERROR_SHARE}D")
         .selectExpr(

@@ -2,6 +2,43 @@
 
 The folder holds the tables of ``ridelake.sources.inputs``. Whatever a query stores or exports goes
 to a new warehouse in the session's shared folder; call the jobs in ``ridelake.plans`` to choose
-the place. Beside each module, a ``_sql`` module states the same results in DuckDB's SQL, written
-for clarity rather than scale, and the tests hold the queries to it.
+the place. Beside a module, a ``_sql`` module states the same results in DuckDB's SQL under the
+queries' names in capitals. It is written for clarity rather than scale, and only tests run it.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "ingest",
+    "trips",
+    "stations",
+    "reports",
+    "quality",
+    "redeliveries",
+    "ridership",
+    "traffic",
+    "fleet",
+    "streams",
+    "estimates",
+    "network",
+    "learning",
+    "steps",
+    "storage",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name, topic by topic."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }

@@ -13,6 +13,11 @@ from ridelake.sources.scratch import working_folder, written
 from ridelake.sources.tables import Warehouse
 
 
+def build_trip_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the three tables that the reports read, and count each one's rows and stations."""
+    return build_model(read_raw_trips(spark, data_dir), Warehouse.fresh(spark)).describe()
+
+
 def trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and export the trips per month, operating year, user type and gender."""
     return _publish(reporting.TRIPS_BY_MONTH, reports.trips_by_month(_trips(spark, data_dir)))

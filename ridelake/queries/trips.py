@@ -63,8 +63,3 @@ def write_time_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = cleaning.clean_trips(read_raw_trips(spark, data_dir))
     stored = model.write_time_partitioned(cleaned, Warehouse.fresh(spark).table(MONTHLY_TRIPS))
     return trips.started_within(stored, STATION_REPORTS_FROM, STATION_REPORTS_UNTIL)
-
-
-def build_trip_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the station, distance and trip tables, and say how many rows and stations each has."""
-    return model.build_model(read_raw_trips(spark, data_dir), Warehouse.fresh(spark)).describe()

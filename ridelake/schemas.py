@@ -49,6 +49,12 @@ TRIP_DDL = ", ".join(f"{name} {kind}" for name, kind in TRIP_TYPES.items())
 ENRICHED_DDL = f"{TRIP_DDL}, id bigint, period string, yr string, age int, mnt string"
 
 ROUTE = ("start_station_id", "end_station_id")
+COORDINATE_COLUMNS = (
+    "start_station_lat",
+    "start_station_lon",
+    "end_station_lat",
+    "end_station_lon",
+)
 
 STATION_COLUMNS = ("station_id", "station_name", "station_lat", "station_lon")
 STATION_DDL = (
