@@ -7,6 +7,15 @@ import pytest
 
 from ridelake.session import build_session
 from ridelake.sources.tables import Warehouse
+from tests.odd_tables import write_odd_tables
+
+
+def pytest_addoption(parser):
+    parser.addoption(
+        "--sample",
+        default="sf0.001",
+        help="the folder of TEST_DATA_DIR whose tables the queries are checked on",
+    )
 
 
 @pytest.fixture(scope="session")
@@ -24,9 +33,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_data() -> Path:
-    """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample(pytestconfig) -> str:
+    """A data folder of sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("sample"))
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory) -> str:
+    """A data folder of small tables with every kind of fault."""
+    return str(write_odd_tables(tmp_path_factory.mktemp("odd")))
+
+
+@pytest.fixture(scope="session", params=["sample", "odd"])
+def data_dir(request) -> str:
+    """The sample folder and the odd one in turn."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -108,6 +109,16 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def sql_frame(sql: str, data_dir: Path | str) -> pd.DataFrame:
+    """The result of ``run_sql`` in pandas."""
+    return run_sql(sql, data_dir).to_pandas()
+
+
+def to_pandas(frame: DataFrame) -> pd.DataFrame:
+    """A result in pandas, with the types that ``sql_frame`` gives."""
+    return frame.toArrow().to_pandas()
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Require the same columns, types and rows in any order, and doubles that are close."""
     assert actual.column_names == expected.column_names

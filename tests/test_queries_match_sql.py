@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from ridelake.queries import all_queries
-from tests.odd_tables import write_odd_tables, write_tables
+from tests.odd_tables import write_tables
 from tests.support import assert_same_table, plan, run_sql
 
 QUERIES = all_queries()
@@ -22,12 +22,8 @@ def stated_sql(name: str) -> str | None:
 
 
 @pytest.fixture(scope="module")
-def folders(sample_data, tmp_path_factory):
-    return {
-        "sample": sample_data / "sf0.001",
-        "odd": write_odd_tables(tmp_path_factory.mktemp("odd")),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+def folders(sample, odd, tmp_path_factory):
+    return {"sample": sample, "odd": odd, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
 
 
 @pytest.fixture(scope="module")
