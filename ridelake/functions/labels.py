@@ -58,6 +58,14 @@ def operating_year(
     return _pick(labels, f"{_opening_year(moment, start_month)} - {first_year}")
 
 
+def is_in_operating_years(
+    moment: str, first_year: int = FIRST_YEAR, start_month: int = START_MONTH, years: int = YEARS
+) -> Column:
+    """True for the times or dates that have an ``operating_year``."""
+    opens, closes = (f"make_date({first_year + n}, {start_month}, 1)" for n in (0, years))
+    return F.expr(f"{moment} >= {opens} AND {moment} < {closes}")
+
+
 def _opening_year(moment: str, start_month: int) -> str:
     return f"year({moment}) - int(month({moment}) < {start_month})"
 

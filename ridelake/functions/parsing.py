@@ -1,7 +1,7 @@
 """Read numbers and times out of staged text. Whatever does not read becomes null.
 
-Every cast stands behind a pattern. Spark's casts accept more than the files may hold (tabs, zone
-names, dates without a time), and a failing cast costs far more than a failing match.
+Every cast stands behind a test of the text. Spark's casts accept more than the files may hold
+(tabs, zone names, dates without a time), and a failing cast costs far more than a failing test.
 """
 
 from pyspark.sql import Column
@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 # How the publisher spells a missing station or coordinate.
 MISSING_TEXT = "NULL"
 
-_DIGITS = r"^\d+\z"
+MAX_DEGREES = 1000
+
 _INTEGER = r"^ *[+-]?\d+ *\z"
+_USUAL_DEGREES = r"^-?\d\d?\.\d++\z"
 _DECIMAL = r"^ *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _CLOCK = r" \d\d?:\d\d(?::\d\d(?:\.\d+)?)?\z"
 _YEAR_FIRST = rf"^(?!0000)\d\d\d\d-\d\d?-\d\d?{_CLOCK}"
 _MONTH_FIRST = rf"^\d\d?/\d\d?/(?!0000)\d\d\d\d{_CLOCK}"
 
-MAX_DEGREES = 1000
-
 
 def is_given(*texts: str) -> Column:
     """True if none of the texts is null or the word ``NULL``, otherwise false."""
@@ -28,18 +28,24 @@ def is_given(*texts: str) -> Column:
 
 def read_integer(text: str) -> Column:
     """A 32-bit integer with an optional sign, leading zeros and surrounding spaces."""
-    return F.expr(f"if({text} RLIKE r'{_INTEGER}', try_cast({text} AS int), NULL)")
+    readable = f"{_has_digits_at_ends(text)} OR {text} RLIKE r'{_INTEGER}'"
+    return F.expr(f"if({readable}, try_cast({text} AS int), NULL)")
 
 
 def digits_or_null(text: str) -> Column:
     """A 32-bit integer written with digits alone, as birth years and gender codes are."""
-    return F.expr(f"if({text} RLIKE r'{_DIGITS}', try_cast({text} AS int), NULL)")
+    return F.expr(f"if({_has_digits_at_ends(text)}, try_cast({text} AS int), NULL)")
 
 
 def is_coordinate(text: str) -> Column:
     """True if the text is a decimal number of magnitude under 1000, otherwise false."""
-    in_range = f"abs(try_cast({text} AS double)) < {MAX_DEGREES}"
-    return F.expr(f"if({text} RLIKE r'{_DECIMAL}', {in_range}, false)")
+    return F.expr(
+        f"""
+        CASE WHEN {text} RLIKE r'{_USUAL_DEGREES}' THEN true
+             WHEN {text} RLIKE r'{_DECIMAL}' THEN abs(try_cast({text} AS double)) < {MAX_DEGREES}
+             ELSE false END
+        """
+    )
 
 
 def read_coordinate(text: str, decimal_type: str) -> Column:
@@ -52,13 +58,17 @@ def parse_mixed_timestamp(text: str) -> Column:
 
     Seconds are optional and their fractions are cut off. No time zone ever shifts the result.
     """
-    whole_seconds = f"substring_index({text}, '.', 1)"
-    return F.expr(
-        rf"""
-        try_cast(
-            CASE WHEN {text} RLIKE r'{_YEAR_FIRST}' THEN {whole_seconds}
-                 WHEN {text} RLIKE r'{_MONTH_FIRST}'
-                 THEN regexp_replace({whole_seconds}, r'^(\d+)/(\d+)/(\d+)', '$3-$1-$2')
-            END AS timestamp_ntz)
-        """
-    )
+    space = f"instr({text}, ' ')"
+    year, clock = f"substring({text}, {space} - 4, 4)", f"substring({text}, {space})"
+    month_and_day = f"replace(left({text}, {space} - 6), '/', '-')"
+    year_first = f"""
+        CASE WHEN NOT contains({text}, '/') THEN if({text} RLIKE r'{_YEAR_FIRST}', {text}, NULL)
+             WHEN {text} RLIKE r'{_MONTH_FIRST}' THEN concat({year}, '-', {month_and_day}, {clock})
+        END
+    """
+    return F.expr(f"try_cast(substring_index({year_first}, '.', 1) AS timestamp_ntz)")
+
+
+def _has_digits_at_ends(text: str) -> str:
+    """The integer cast refuses anything but digits between them, so this spares a pattern."""
+    return f"({text} >= '0' AND {text} < ':' AND contains('0123456789', substring({text}, -1)))"

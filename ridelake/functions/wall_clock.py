@@ -15,9 +15,9 @@ def period_of(moment: str) -> Column:
     return F.expr(f"lpad(string(year({moment}) * 100 + month({moment})), 6, '0')")
 
 
-def period_start(period: str) -> Column:
-    """The first day of a YYYYMM month."""
-    return F.expr(f"make_date(int(left({period}, 4)), int(right({period}, 2)), 1)")
+def month_start(moment: str) -> Column:
+    """The first day of the month of a time. As a grouping key it is far cheaper than text."""
+    return F.expr(f"trunc(date({moment}), 'month')")
 
 
 def hour_start(moment: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.literals import array_literal
 from ridelake.functions.wall_clock import period_of
 from ridelake.learning.holdout import HOLDOUT_FROM, Predictions
-from ridelake.sources.scratch import checkpointed
+from ridelake.runtime.scratch import checkpointed
 
 # In a station's share, a month counts half as much as one this many months later.
 HALF_LIFE_MONTHS = 12

@@ -10,8 +10,8 @@ from ridelake.learning.holdout import HOLDOUT_FROM, Predictions, started_before
 from ridelake.operators.ordering import top_per_group
 from ridelake.operators.trips import with_both_stations
 from ridelake.operators.tuning import broadcast_if_small
+from ridelake.runtime.scratch import checkpointed
 from ridelake.schemas import ROUTE
-from ridelake.sources.scratch import checkpointed
 
 # Stations open and close, so a trip counts half as much as one this many days later.
 HALF_LIFE_DAYS = 730

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from ridelake.learning.holdout import HOLDOUT_FROM, Predictions, started_before
 from ridelake.learning.linear import LinearScore
 from ridelake.operators.tuning import broadcast_if_small
+from ridelake.runtime.scratch import checkpointed
 from ridelake.schemas import ROUTE
-from ridelake.sources.scratch import checkpointed
 
 # Undocking and docking take about as long as riding a fifth of a mile.
 _LOG_MILES = "ln(distance_miles + 0.2D)"

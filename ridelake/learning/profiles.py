@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.literals import array_literal
+from ridelake.runtime.scratch import checkpointed
 from ridelake.schemas import TableSpec
-from ridelake.sources.scratch import checkpointed
 
 CLUSTER_CENTRES = TableSpec("cluster_centres", "cluster_no int, centre array<double>")
 

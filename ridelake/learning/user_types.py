@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridelake.learning.holdout import HOLDOUT_FROM, Predictions, started_before
 from ridelake.learning.linear import LinearScore
-from ridelake.sources.scratch import checkpointed
+from ridelake.runtime.scratch import checkpointed
 
 SIGNS = (
     "gender = 0",

@@ -11,7 +11,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.sources.scratch import checkpointed, working_folder, written
+from ridelake.runtime.scratch import checkpointed, working_folder, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:

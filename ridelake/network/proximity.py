@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.geo import cartesian_miles, great_circle_miles
 from ridelake.network.components import connected_components
 from ridelake.operators.ordering import top_per_group
-from ridelake.sources.scratch import checkpointed
+from ridelake.runtime.scratch import checkpointed
 
 # Docks this close together serve one place.
 SITE_MILES = 0.05

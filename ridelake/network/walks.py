@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.stacking import stack
-from ridelake.sources.scratch import checkpointed
+from ridelake.runtime.scratch import checkpointed
 
 FOLLOW_PROBABILITY = 0.85
 RELATIVE_ERROR = 0.00005

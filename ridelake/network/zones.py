@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from ridelake.network import local_moves
 from ridelake.network.components import connected_components
-from ridelake.sources.location import Location
-from ridelake.sources.scratch import checkpointed, working_folder, written
+from ridelake.runtime.location import Location
+from ridelake.runtime.scratch import checkpointed, working_folder, written
 
 # The tasks carry this module with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(local_moves)

@@ -20,7 +20,7 @@ from ridelake.operators.trips import (
     read_trip_columns,
     type_trips,
 )
-from ridelake.sources.scratch import checkpointed
+from ridelake.runtime.scratch import checkpointed
 
 _KNOWN_RIDER = "user_type IS NOT NULL AND NOT gender <=> 0"
 _MAX_INT = 2**31 - 1

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.stacking import stack
 from ridelake.operators.tuning import broadcast_if_small
-from ridelake.sources.scratch import checkpointed
+from ridelake.runtime.scratch import checkpointed
 
 
 def latest_deliveries(redeliveries: DataFrame) -> DataFrame:

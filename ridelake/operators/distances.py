@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.geo import great_circle_miles
 from ridelake.operators.tuning import broadcast_if_small
+from ridelake.runtime.scratch import checkpointed
 from ridelake.schemas import ROUTE
-from ridelake.sources.scratch import checkpointed
 
 PAIR = ("from_station", "to_station")
 

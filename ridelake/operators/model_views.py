@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from ridelake.concurrency import run_together
 from ridelake.operators.cleaning import clean_trips
 from ridelake.operators.distances import measure_routes
 from ridelake.operators.stations import final_stations, station_catalog
-from ridelake.sources.scratch import checkpointed
+from ridelake.runtime.concurrency import run_together
+from ridelake.runtime.scratch import checkpointed
 
 
 def catalog_and_trips(raw: DataFrame, with_id: bool = False) -> list[DataFrame]:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.literals import array_literal
-from ridelake.sources.scratch import checkpointed
+from ridelake.runtime.scratch import checkpointed
 
 SLICE = "slice_no"
 

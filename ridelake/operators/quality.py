@@ -23,7 +23,7 @@ _TIMES = ("start_time", "stop_time")
 # The widths, in characters, of the model's text columns.
 MAX_LENGTHS = {"start_station_name": 100, "end_station_name": 100, "user_type": 20}
 
-PROBLEMS_DDL = "problems array<struct<column_name: string, problem: string, value: string>>"
+PROBLEMS_DDL = "problems array<struct<column_name: string, problem: string>>"
 
 # Files written without seconds drift by up to a minute on their own.
 CLOCK_TOLERANCE_SEC = 60
@@ -50,23 +50,25 @@ def header_drift(headers: DataFrame) -> DataFrame:
 
 
 def find_problems(raw: DataFrame) -> DataFrame:
-    """Add ``problems``: the values of each staged row that a strictly typed load would refuse."""
+    """Add ``problems``: the columns of each staged row that a strictly typed load would refuse."""
     faults = _faults()
+    flags = {f"bad_{name}": is_bad for name, (_, is_bad) in faults.items()}
     entries = []
     for name, (problem, _) in faults.items():
         given = f"!= '{MISSING_TEXT}'" if name in ROUTE + COORDINATE_COLUMNS else "IS NOT NULL"
-        entry = f"struct('{name}' AS column_name, '{problem}' AS problem, {name} AS value)"
-        entries.append(f"if({name} {given} AND bad_{name}, array({entry}), array())")
-    flagged = raw.withColumns({f"bad_{name}": is_bad for name, (_, is_bad) in faults.items()})
+        entry = f"struct('{name}' AS column_name, '{problem}' AS problem)"
+        entries.append(f"if(bad_{name} AND {name} {given}, array({entry}), array())")
+    flagged = evaluate_once(raw.withColumns(flags), list(flags))
     return flagged.selectExpr(*raw.columns, f"concat({', '.join(entries)}) AS problems")
 
 
 def summarise_problems(flagged: DataFrame) -> DataFrame:
     """Per file and column, how many rows of ``find_problems`` fail, and the least failing value."""
+    branches = " ".join(f"WHEN '{name}' THEN {name}" for name in STAGED_COLUMNS)
     return (
-        flagged.selectExpr("file_name", "inline(problems)")
+        flagged.selectExpr("*", "inline(problems)")
         .groupBy("file_name", "column_name", "problem")
-        .agg(F.expr("count(*) AS no_rows"), F.expr("min(value) AS example"))
+        .agg(F.expr("count(*) AS no_rows"), F.expr(f"min(CASE column_name {branches} END) AS example"))
     )
 
 

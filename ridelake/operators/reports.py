@@ -5,13 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.labels import gender_label, operating_year, season_label
-from ridelake.functions.wall_clock import period_start
+from ridelake.functions.labels import (
+    gender_label,
+    is_in_operating_years,
+    operating_year,
+    season_label,
+)
+from ridelake.functions.wall_clock import month_start, period_of
 from ridelake.operators.checks import require_none
 from ridelake.operators.ordering import rank_by_measure
 from ridelake.operators.stacking import stack
 from ridelake.operators.trips import started_within
-from ridelake.sources.scratch import checkpointed
+from ridelake.runtime.scratch import checkpointed
 
 # The published date bounds. They are instants, not days: the station reports stop as 31 May 2020
 # begins, and the mileage report takes nearly all of 31 December 2019.
@@ -24,17 +29,17 @@ _NO_TRIPS = "count(*) AS no_trips"
 
 def in_operating_years(rows: DataFrame, moment: str = "start_time") -> DataFrame:
     """The rows dated within the operating years, with the year's label in ``real_period``."""
-    return rows.withColumn("real_period", operating_year(moment)).where("real_period IS NOT NULL")
+    return rows.where(is_in_operating_years(moment)).withColumn("real_period", operating_year(moment))
 
 
 def trips_by_month(trips: DataFrame) -> DataFrame:
     """Trips per month, user type and gender label, within the operating years."""
     return (
-        trips.withColumn("gender", gender_label("gender"))
-        .groupBy("period", "user_type", "gender")
+        trips.withColumns({"month": month_start("start_time"), "gender": gender_label("gender")})
+        .groupBy("month", "user_type", "gender")
         .agg(F.expr(_NO_TRIPS))
-        .withColumn("month", period_start("period"))
         .transform(in_operating_years, "month")
+        .withColumn("period", period_of("month"))
         .selectExpr("period", "real_period", "user_type", "gender", "no_trips")
     )
 
@@ -102,12 +107,9 @@ def reconcile_reports(
     arrivals: DataFrame,
 ) -> DataFrame:
     """Total the trips and the four count reports by season, and fail unless they agree."""
-    monthly = trips.groupBy("period").agg(F.expr(_NO_TRIPS))
-    monthly = monthly.withColumn("month", period_start("period"))
+    outside = (~is_in_operating_years("start_time")).cast("bigint").alias("outside_years")
     by_period = [
-        monthly.withColumn("real_period", operating_year("month")).selectExpr(
-            "period", "no_trips AS cleaned", "if(real_period IS NULL, no_trips, 0) AS outside_years"
-        ),
+        trips.select("period", F.expr("1L AS cleaned"), outside),
         by_month.selectExpr("period", "no_trips AS by_month"),
         departures.selectExpr("period", "no_trips AS departures"),
         arrivals.selectExpr("period", "no_trips AS arrivals"),

@@ -1,15 +1,23 @@
 """Ridership over time and by kind of rider, from cleaned trips."""
 
-from pyspark.sql import DataFrame
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.labels import gender_label, opening_year, season_label
-from ridelake.functions.wall_clock import period_start
+from ridelake.functions.wall_clock import month_start, period_of
 from ridelake.operators.reports import in_operating_years
-from ridelake.sources.scratch import checkpointed
+from ridelake.runtime.scratch import checkpointed
 
 _WEEK_DAYS = 7
 
+# A set of bikes is kept as one 64-bit mask per block of consecutive ids. Such sets merge exactly,
+# block by block in different tasks, in up to 64 times fewer rows than the ids themselves.
+_BIKE_BLOCK = "shiftright(bike_id, 6) AS bike_block"
+_BIKE_MASK = "bit_or(shiftleft(1L, bike_id & 63)) AS bikes"
+_BIKES_IN_BLOCK = "coalesce(bit_count(bit_or(bikes)), 0) AS no_bikes"
+
 
 def ridership_growth(trips: DataFrame) -> DataFrame:
     """Monthly trips per user type, against the same month a year before and summed over the year."""
@@ -18,11 +26,10 @@ def ridership_growth(trips: DataFrame) -> DataFrame:
               RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING)
     """
     return (
-        trips.groupBy("period", "user_type")
+        trips.groupBy(month_start("start_time").alias("month"), "user_type")
         .agg(F.expr("count(*) AS no_trips"))
-        .withColumn("month", period_start("period"))
         .transform(in_operating_years, "month")
-        .withColumn("opened", opening_year("month"))
+        .withColumns({"period": period_of("month"), "opened": opening_year("month")})
         .selectExpr("*", f"max(no_trips) {year_before} AS trips_year_before")
         .selectExpr(
             "period",
@@ -39,68 +46,61 @@ def rider_mix_totals(trips: DataFrame) -> DataFrame:
     """Trips, bikes and mean minutes by year, season, user type and gender, with every subtotal.
 
     ``totalled`` has one bit per dimension that is summed over, from 8 for the year down to 1 for
-    the gender. Trips shrink to one row per bike and cell before the cube copies them 16 times.
+    the gender. Trips are aggregated before the 16 subsets of dimensions copy them.
     """
     dimensions = ["real_period", "season", "user_type", "gender"]
+    subsets = [[*kept, "bike_block"] for n in range(5) for kept in combinations(dimensions, n)]
     labels = {"season": season_label("month(start_time)"), "gender": gender_label("gender")}
     return (
         in_operating_years(trips)
         .withColumns(labels)
-        .groupBy(*dimensions, "bike_id")
+        .groupBy(*dimensions, F.expr(_BIKE_BLOCK))
         .agg(
             F.expr("count(*) AS no_trips"),
             F.expr("count(trip_duration_sec) AS no_timed"),
             F.expr("sum(trip_duration_sec div 60) AS minutes"),
+            F.expr(_BIKE_MASK),
         )
-        .cube(*dimensions)
+        .groupingSets(subsets, "bike_block", *dimensions)
         .agg(
             F.expr("int(grouping_id()) AS totalled"),
-            F.expr("sum(no_trips) AS no_trips"),
-            F.expr("count(DISTINCT bike_id) AS no_bikes"),
+            F.expr(_BIKES_IN_BLOCK),
+            *_sums("no_trips", "no_timed", "minutes"),
+        )
+        .groupBy("totalled", *dimensions)
+        .agg(
+            *_sums("no_trips", "no_bikes"),
             F.expr("try_divide(sum(minutes), sum(no_timed)) AS avg_minutes"),
         )
-        .selectExpr("totalled", *dimensions, "no_trips", "no_bikes", "avg_minutes")
     )
 
 
 def daily_ridership(trips: DataFrame) -> DataFrame:
-    """Trips per day without gaps, with the mean and the different bikes of the last seven days.
-
-    A bike counts from each day it is ridden until its next such day, for a week at most. Those
-    spans never overlap, so counting them per day gives the exact number of different bikes.
-    """
-    next_ride = "lead(ride_date) OVER (PARTITION BY bike_id ORDER BY ride_date)"
-    days = checkpointed(
-        trips.groupBy("bike_id", F.expr("date(start_time) AS ride_date"))
-        .agg(F.expr("count(*) AS no_trips"))
-        .selectExpr("*", f"least(datediff({next_ride}, ride_date), {_WEEK_DAYS}) AS no_days")
-        .selectExpr("*", "explode(sequence(0, no_days - 1)) AS days_on")
-        .groupBy(F.expr("date_add(ride_date, days_on) AS ride_date"))
+    """Trips per day without gaps, with the mean and the different bikes of the last seven days."""
+    weeks = checkpointed(
+        trips.groupBy(F.expr("date(start_time) AS ride_date"), F.expr(_BIKE_BLOCK))
+        .agg(F.expr("count(*) AS no_trips"), F.expr(_BIKE_MASK))
+        .selectExpr("*", f"explode(sequence(0, {_WEEK_DAYS - 1})) AS days_on")
+        .groupBy(F.expr("date_add(ride_date, days_on) AS ride_date"), "bike_block")
         .agg(
             F.expr("sum(if(days_on = 0, no_trips, 0)) AS no_trips"),
-            F.expr("count(bike_id) AS bikes_7d"),
+            F.expr("sum(no_trips) AS trips_7d"),
+            F.expr(_BIKES_IN_BLOCK),
         )
+        .groupBy("ride_date")
+        .agg(*_sums("no_trips", "trips_7d", "no_bikes"))
     )
     calendar = (
-        days.where("no_trips > 0")
-        .selectExpr("min(ride_date) AS first_day", "datediff(max(ride_date), min(ride_date)) AS span")
-        .selectExpr("first_day", "explode(sequence(0, span)) AS day_no")
+        weeks.where("no_trips > 0")
+        .selectExpr("min(ride_date) AS first_day", "max(ride_date) AS last_day")
+        .selectExpr("first_day", "explode(sequence(0, datediff(last_day, first_day))) AS day_no")
         .selectExpr("date_add(first_day, day_no) AS ride_date", "day_no")
     )
-    weeks = (
-        days.selectExpr("*", f"explode(sequence(0, {_WEEK_DAYS - 1})) AS days_on")
-        .groupBy(F.expr("date_add(ride_date, days_on) AS ride_date"))
-        .agg(
-            F.expr("sum(no_trips) AS trips_7d"),
-            F.expr("sum(if(days_on = 0, no_trips, 0)) AS no_trips"),
-            F.expr("sum(if(days_on = 0, bikes_7d, 0)) AS bikes_7d"),
-        )
-    )
     return calendar.join(weeks, "ride_date", "left").selectExpr(
         "ride_date",
         "coalesce(no_trips, 0) AS no_trips",
         f"coalesce(trips_7d, 0) / least(day_no + 1, {_WEEK_DAYS}) AS avg_trips_7d",
-        "coalesce(bikes_7d, 0) AS bikes_7d",
+        "coalesce(no_bikes, 0) AS bikes_7d",
     )
 
 
@@ -149,3 +149,7 @@ def speed_by_age_gender(measured_trips: DataFrame) -> DataFrame:
             F.expr("try_divide(double(sum(distance_miles)) * 3600, sum(trip_duration_sec)) AS mph"),
         )
     )
+
+
+def _sums(*columns: str) -> list[Column]:
+    return [F.expr(f"sum({name}) AS {name}") for name in columns]

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.tuning import broadcast_if_small
-from ridelake.sources.scratch import checkpointed
+from ridelake.runtime.scratch import checkpointed
 
-_BIN_BITS = 16
+_ROWS_PER_BIN = 100_000
+_MIN_BIN_BITS, _MAX_BIN_BITS = 7, 16
 
 
 def stratified_sample(
@@ -16,13 +17,14 @@ def stratified_sample(
 ) -> DataFrame:
     """Draw one in ``one_in`` rows of each stratum, rounded up, with the ``weight`` of each.
 
-    Rows need a unique ``id`` and are read twice. Each gets a lot by hashing its id with the seed,
+    Pass stored rows with a unique ``id``. Each gets a lot by hashing its id with the seed,
     and a stratum's lowest lots win, so the draw is repeatable. A histogram of the lots shows which
     bins hold winners; only their rows are shuffled, and they are ranked bin by bin.
     """
+    bin_bits = min(max((rows.count() // _ROWS_PER_BIN).bit_length(), _MIN_BIN_BITS), _MAX_BIN_BITS)
     lots = rows.selectExpr(
         "*", f"struct({', '.join(strata)}) AS stratum", f"xxhash64({seed}L, id) AS lot"
-    ).selectExpr("*", f"shiftright(lot, {64 - _BIN_BITS}) AS bin")
+    ).selectExpr("*", f"shiftright(lot, {64 - bin_bits}) AS bin")
     winning_bins = checkpointed(
         lots.groupBy("stratum", "bin")
         .agg(F.expr("count(*) AS size"))

@@ -14,13 +14,13 @@ from ridelake.functions.parsing import (
     read_coordinate,
     read_integer,
 )
-from ridelake.functions.wall_clock import period_of
+from ridelake.functions.wall_clock import month_start, period_of
 from ridelake.operators.checks import duplicate_keys
 from ridelake.operators.ordering import first_per_group, rank_by_measure
 from ridelake.operators.statistics import Moments
 from ridelake.operators.tuning import evaluate_once
+from ridelake.runtime.scratch import checkpointed
 from ridelake.schemas import STATION_COLUMNS
-from ridelake.sources.scratch import checkpointed
 
 # Twelve places tell the recorded variants apart; four place a station to about ten metres.
 EXACT_DEGREES = "decimal(15,12)"
@@ -192,13 +192,13 @@ def station_history(raw: DataFrame) -> DataFrame:
 
 
 def _usual_monthly_variant(raw: DataFrame) -> DataFrame:
-    dated = raw.withColumn("started", parse_mixed_timestamp("start_time"))
-    dated = evaluate_once(dated, ["started"]).where("started IS NOT NULL")
-    spellings = (
-        all_endpoints(dated, keep=["trunc(date(started), 'month') AS month"])
-        .groupBy(*STATION_COLUMNS, "month")
-        .count()
+    dated = (
+        raw.withColumn("started", parse_mixed_timestamp("start_time"))
+        .withColumn("month", month_start("started"))
+        .transform(evaluate_once, ["month"])
+        .where("month IS NOT NULL")
     )
+    spellings = all_endpoints(dated, keep=["month"]).groupBy(*STATION_COLUMNS, "month").count()
     variants = (
         type_endpoints(spellings)
         .withColumn("period", period_of("month"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.ordering import SLICE, sorted_slices
 from ridelake.operators.tuning import broadcast_if_small
-from ridelake.sources.scratch import checkpointed
+from ridelake.runtime.scratch import checkpointed
 
 # Fewer rows than this are quick work for one task, whatever their share.
 MIN_HEAVY_ROWS = 20_000

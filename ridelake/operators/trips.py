@@ -10,6 +10,7 @@ from ridelake.functions.parsing import digits_or_null, is_given, parse_mixed_tim
 from ridelake.functions.wall_clock import period_of
 from ridelake.operators.ordering import number_rows
 from ridelake.operators.tuning import evaluate_once
+from ridelake.runtime.scratch import checkpointed
 from ridelake.schemas import ROUTE, TRIP_COLUMNS
 
 TRIP_ORDER = ("start_time", *(name for name in TRIP_COLUMNS if name != "start_time"))
@@ -57,7 +58,8 @@ def type_trips(
 
 def add_trip_id(trips: DataFrame) -> DataFrame:
     """Add ``id``, from 1 in start-time order. The other columns break ties, so it is repeatable."""
-    return number_rows(trips, TRIP_ORDER, "id")
+    # A sort reads its input twice, first for a sample, and parsing is the dearest part of that.
+    return number_rows(checkpointed(trips), TRIP_ORDER, "id")
 
 
 def add_period(trips: DataFrame) -> DataFrame:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.concurrency import run_together
 from ridelake.operators.ordering import first_per_group
 from ridelake.operators.stacking import stack
 from ridelake.operators.trips import type_trips
 from ridelake.operators.tuning import broadcast_if_small
+from ridelake.runtime.concurrency import run_together
+from ridelake.runtime.scratch import checkpointed
 from ridelake.schemas import TRIP_COLUMNS, TRIP_DDL, TableSpec
-from ridelake.sources.scratch import checkpointed
 from ridelake.sources.tables import Warehouse
 
 IDENTITY = ("bike_id", "start_time")
@@ -36,12 +36,16 @@ class CorrectedTrips:
     def __init__(self, warehouse: Warehouse) -> None:
         self._spark = warehouse.spark
         self._trips = warehouse.keyed_table(CORRECTED_TRIPS, IDENTITY)
-        self.unidentified = warehouse.append_table(UNIDENTIFIED_TRIPS)
+        self._unidentified = warehouse.append_table(UNIDENTIFIED_TRIPS)
 
     def read(self) -> DataFrame:
         """The table as the last finished load or merge left it."""
         return self._trips.read()
 
+    def unidentified(self) -> DataFrame:
+        """The different rows that were set aside, each once however often it was merged."""
+        return self._unidentified.read().distinct()
+
     def load(self, raw: DataFrame) -> None:
         """Fill the empty table from staged rows."""
         undated = raw.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS delivered_at")
@@ -62,7 +66,7 @@ class CorrectedTrips:
         run_together(
             self._spark,
             lambda: self._trips.upsert(winners),
-            lambda: self.unidentified.insert_typed(trips.where(f"NOT ({_IDENTIFIED})")),
+            lambda: self._unidentified.insert_typed(trips.where(f"NOT ({_IDENTIFIED})")),
         )
 
 

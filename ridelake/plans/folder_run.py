@@ -7,15 +7,15 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.concurrency import run_together
 from ridelake.operators.cleaning import DEFAULT_RULES, CleaningRules
 from ridelake.operators.stacking import stack
 from ridelake.plans import ingest
 from ridelake.plans.model import TripModel, store_distances, store_stations, store_trips
 from ridelake.plans.reporting import REPORTS, PublishedReport, Report
+from ridelake.runtime.concurrency import run_together
+from ridelake.runtime.location import Location
 from ridelake.schemas import CLEAN_TRIPS, INLIER_STATIONS, STAGING, STATION_DISTANCES
 from ridelake.sources.csv_folder import CsvFolder
-from ridelake.sources.location import Location
 from ridelake.sources.tables import Warehouse, folder_number
 
 logger = logging.getLogger(__name__)

@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from ridelake.concurrency import run_together
 from ridelake.errors import DataQualityError
 from ridelake.operators.checks import require_none
 from ridelake.operators.quality import PROBLEMS_DDL, find_problems
+from ridelake.runtime.concurrency import run_together
+from ridelake.runtime.location import Location
+from ridelake.runtime.scratch import checkpointed
 from ridelake.schemas import STAGED_DDL, TableSpec
 from ridelake.sources.csv_folder import CsvFolder, header_audit, ragged_records, read_csv_folder
 from ridelake.sources.csv_records import read_consolidated, write_consolidated
 from ridelake.sources.exports import export_field_lists
-from ridelake.sources.location import Location
-from ridelake.sources.scratch import checkpointed
 from ridelake.sources.tables import Table, Warehouse
 
 REJECTED_RECORDS = TableSpec("rejected_records", "file_name string, no_fields int, line_text string")
@@ -38,13 +38,17 @@ def list_headers(folder: CsvFolder, warehouse: Warehouse) -> DataFrame:
 def consolidate(folder: CsvFolder, warehouse: Warehouse, append: bool = False) -> Location:
     """Merge the folder's records into the consolidated CSV, and return where that is.
 
-    Records with the wrong number of fields go to ``rejected_records``.
+    Records with the wrong number of fields go to ``rejected_records``. Both outputs replace
+    earlier ones, or with ``append`` add to them.
     """
-    records = read_csv_folder(folder)
+    accepted, rejected = read_csv_folder(folder)
+    quarantine = warehouse.table(REJECTED_RECORDS)
+    if append and quarantine.exists():
+        rejected = quarantine.read().unionByName(rejected)
     consolidated, _ = run_together(
         warehouse.spark,
-        lambda: write_consolidated(records.accepted, warehouse.folder / "consolidated", append),
-        lambda: warehouse.table(REJECTED_RECORDS).replace(records.rejected),
+        lambda: write_consolidated(accepted, warehouse.folder / "consolidated", append),
+        lambda: quarantine.replace(rejected),
     )
     return consolidated
 

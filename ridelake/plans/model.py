@@ -7,14 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.concurrency import run_together
 from ridelake.operators.checks import require_unique_stations, require_unique_trip_ids
 from ridelake.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
 from ridelake.operators.distances import PAIR, station_distances
 from ridelake.operators.ordering import in_sorted_ranges, sort_by_keys
 from ridelake.operators.stations import inlier_stations, station_catalog
+from ridelake.runtime.concurrency import run_together
+from ridelake.runtime.scratch import checkpointed, working_folder, written
 from ridelake.schemas import CLEAN_TRIPS, INLIER_STATIONS, ROUTE, STATION_DISTANCES
-from ridelake.sources.scratch import working_folder, written
 from ridelake.sources.tables import Table, Warehouse
 
 _MONTH_ORDER = ("period", "start_time")
@@ -83,7 +83,7 @@ def write_time_partitioned(trips: DataFrame, table: Table) -> DataFrame:
 
     Tasks get equal ranges of time rather than a month each, so a busy month has many writers.
     """
-    ranges = in_sorted_ranges(trips, ["start_time"])
+    ranges = in_sorted_ranges(checkpointed(table.conform(trips)), ["start_time"])
     return table.replace(ranges.sortWithinPartitions(*_MONTH_ORDER))
 
 

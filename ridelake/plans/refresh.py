@@ -13,8 +13,8 @@ from ridelake.operators.stacking import stack
 from ridelake.operators.stations import fold_into_catalog, inlier_stations, station_catalog
 from ridelake.plans.model import store_distances
 from ridelake.plans.reporting import TRIPS_BY_MONTH
+from ridelake.runtime.scratch import checkpointed
 from ridelake.schemas import INLIER_STATIONS, STATION_CATALOG, STATION_DISTANCES
-from ridelake.sources.scratch import checkpointed
 from ridelake.sources.tables import Warehouse
 
 

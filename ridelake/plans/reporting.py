@@ -6,14 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ridelake.concurrency import run_together
 from ridelake.operators import reports
 from ridelake.operators.distances import trips_with_distance
 from ridelake.operators.stacking import stack
 from ridelake.plans.model import TripModel
+from ridelake.runtime.concurrency import run_together
+from ridelake.runtime.location import Location
 from ridelake.schemas import TableSpec
 from ridelake.sources.exports import export_csv, read_export
-from ridelake.sources.location import Location
 from ridelake.sources.tables import Warehouse
 
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.concurrency import run_together
 from ridelake.operators.deliveries import latest_deliveries
 from ridelake.operators.tuning import broadcast_if_small
 from ridelake.plans.ingest import REJECTED_RECORDS
+from ridelake.runtime.concurrency import run_together
+from ridelake.runtime.scratch import checkpointed
 from ridelake.schemas import STAGED_COLUMNS, STAGED_DDL, TableSpec
 from ridelake.sources.csv_folder import CsvFolder, read_csv_folder
-from ridelake.sources.scratch import checkpointed
 from ridelake.sources.tables import Warehouse
 
 STAGED_LOADS = TableSpec("staged_loads", f"{STAGED_DDL}, load_no int")

@@ -8,13 +8,13 @@ from ridelake.operators import quality
 from ridelake.plans import folder_run, ingest
 from ridelake.plans.reporting import stack_reports
 from ridelake.plans.staging import IncrementalStaging
+from ridelake.runtime.scratch import checkpointed, fresh_location
 from ridelake.schemas import STAGING
 from ridelake.sources import csv_folder
 from ridelake.sources.archive import archived_files, deliver_files, restore_folder, restore_text
 from ridelake.sources.csv_folder import CsvFolder
 from ridelake.sources.csv_records import read_consolidated
 from ridelake.sources.inputs import read_input
-from ridelake.sources.scratch import checkpointed, fresh_location
 from ridelake.sources.tables import Warehouse
 
 FIRST_LOAD_AT = datetime(2019, 6, 1)

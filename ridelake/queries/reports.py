@@ -7,9 +7,9 @@ from ridelake.operators.cleaning import clean_trips
 from ridelake.operators.model_views import measured_trips
 from ridelake.plans import reporting
 from ridelake.plans.model import build_model
+from ridelake.runtime.scratch import working_folder, written
 from ridelake.schemas import ROUTE
 from ridelake.sources.inputs import read_raw_trips
-from ridelake.sources.scratch import working_folder, written
 from ridelake.sources.tables import Warehouse
 
 

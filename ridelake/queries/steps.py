@@ -7,9 +7,9 @@ from ridelake.functions import geo, labels, parsing
 from ridelake.operators import checks, cleaning, ordering, reports, stations, statistics, trips
 from ridelake.operators.tuning import evaluate_once
 from ridelake.plans.reporting import TRIPS_BY_MONTH
+from ridelake.runtime.scratch import checkpointed
 from ridelake.schemas import COORDINATE_COLUMNS
 from ridelake.sources.inputs import read_raw_trips
-from ridelake.sources.scratch import checkpointed
 
 
 def drop_unlocated_trips(spark: SparkSession, data_dir: str) -> DataFrame:

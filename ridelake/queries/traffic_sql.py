@@ -1,7 +1,13 @@
 """The results of ``ridelake.queries.traffic`` in DuckDB SQL."""
 
 from ridelake.queries.fleet_sql import LEGS
-from ridelake.queries.reports_sql import IN_OPERATING_YEARS, OPENED, REAL_PERIOD, REPORTS, over_model
+from ridelake.queries.reports_sql import (
+    IN_OPERATING_YEARS,
+    OPENED,
+    REAL_PERIOD,
+    REPORTS,
+    over_model,
+)
 from ridelake.queries.stations_sql import STATION, STATION_CATALOG
 from ridelake.queries.trips_sql import TRIP
 

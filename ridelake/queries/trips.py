@@ -6,6 +6,7 @@ from ridelake.operators import cleaning, ordering, trips
 from ridelake.operators.checks import require_unique_trip_ids
 from ridelake.operators.reports import STATION_REPORTS_FROM, STATION_REPORTS_UNTIL
 from ridelake.plans import model
+from ridelake.runtime.scratch import checkpointed
 from ridelake.schemas import ENRICHED_TRIPS, TRIP_DDL, TYPED_TRIPS, TableSpec
 from ridelake.sources.inputs import read_raw_trips
 from ridelake.sources.tables import Warehouse
@@ -19,7 +20,7 @@ MONTHLY_TRIPS = TableSpec("monthly_trips", f"{TRIP_DDL}, period string", partiti
 def type_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed trips that have both stations, in start-time order."""
     typed = trips.type_trips(read_raw_trips(spark, data_dir))
-    in_order = ordering.sort_by_keys(typed, ["start_time"])
+    in_order = ordering.sort_by_keys(checkpointed(typed), ["start_time"])
     return Warehouse.fresh(spark).table(TYPED_TRIPS).replace(in_order)
 
 

@@ -56,6 +56,8 @@ class Location:
 
     def file_sizes(self) -> dict[str, int]:
         """The names and bytes of the files directly in this folder."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is no folder {self.uri}")
         entries = self._files.listStatus(self._path)
         return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
 

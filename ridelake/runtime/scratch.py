@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.sources.location import Location, NewFolder
+from ridelake.runtime.location import Location, NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

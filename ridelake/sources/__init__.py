@@ -1 +1 @@
-"""Reading and writing: input tables, CSV folders, stored tables, exports and scratch space."""
+"""Reading and writing: input tables, CSV folders, stored tables and exports."""

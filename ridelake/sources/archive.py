@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.csv_fields import has_content
 from ridelake.operators.tuning import broadcast_if_small
+from ridelake.runtime.location import Location
+from ridelake.runtime.scratch import checkpointed, fresh_location
 from ridelake.sources.file_names import stored_name
 from ridelake.sources.inputs import read_input
-from ridelake.sources.location import Location
-from ridelake.sources.scratch import checkpointed, fresh_location
 
 LINES_PER_PIECE = 250_000
 
@@ -72,8 +72,8 @@ def deliver_files(files: Iterable[RestoredFile], folder: Location) -> Location:
     folder.make_folder()
     for file in files:
         *subfolders, name = file.path.split("/")
-        if ".." in subfolders:
-            raise ValueError(f"{file.path!r} leads out of the folder")
+        if {"", ".", ".."}.intersection(subfolders):
+            raise ValueError(f"{file.path!r} is not a plain relative path")
         target = (folder / "/".join(subfolders)).make_folder() if subfolders else folder
         if not file.pieces:
             (target / stored_name(name)).touch()

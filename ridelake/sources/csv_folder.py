@@ -14,14 +14,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.concurrency import run_together
 from ridelake.functions.csv_fields import has_content, split_fields
+from ridelake.runtime.concurrency import run_together
+from ridelake.runtime.location import Location
+from ridelake.runtime.scratch import checkpointed
 from ridelake.schemas import FILE_COLUMNS
 from ridelake.sources.csv_records import Records, split_records
 from ridelake.sources.feeds import watch_files
 from ridelake.sources.file_names import file_and_piece, source_file_name, source_piece_no
-from ridelake.sources.location import Location
-from ridelake.sources.scratch import checkpointed
 
 # Spark's CSV reader drops headers and blank lines in the same pass that reads a file's splits in
 # parallel. A line cannot hold a carriage return, so with these options it comes through whole.

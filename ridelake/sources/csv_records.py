@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 
 from ridelake.functions.csv_fields import has_content, split_fields
 from ridelake.operators.tuning import evaluate_once
+from ridelake.runtime.location import Location
 from ridelake.schemas import STAGED_COLUMNS
 from ridelake.sources.exports import CSV_OPTIONS
-from ridelake.sources.location import Location
 from ridelake.sources.tables import Versions
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from ridelake.functions.csv_fields import join_fields
 from ridelake.operators.ordering import sort_columns
-from ridelake.sources.location import Location
-from ridelake.sources.scratch import temporary_folder
+from ridelake.runtime.location import Location
+from ridelake.runtime.scratch import temporary_folder
 
 # RFC 4180 quoting, applied only where needed, with outer spaces kept.
 CSV_OPTIONS = {

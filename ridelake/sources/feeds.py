@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from ridelake.runtime.location import Location
 from ridelake.schemas import STAGED_DDL
-from ridelake.sources.location import Location
 
 _STREAM_OPTIONS = {
     "recursiveFileLookup": True,

@@ -7,6 +7,7 @@ Folders of earlier runs are superseded but never deleted; expiring them is the p
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridelake.operators.ordering import first_per_group
+from ridelake.runtime.location import Location, NewFolder
+from ridelake.runtime.scratch import fresh_location
 from ridelake.schemas import TableSpec
-from ridelake.sources.location import Location, NewFolder
-from ridelake.sources.scratch import fresh_location
 
 Check = Callable[[DataFrame], None]
 
@@ -49,6 +50,10 @@ class Versions:
         """End the data set, and free the space of the versions that this object began."""
         if self.current() is not None:
             (self._next() / _DROPPED).touch()
+        self.remove_own()
+
+    def remove_own(self) -> None:
+        """Delete the versions that this object began, and no others."""
         while self._own:
             self._own.pop().remove()
 
@@ -75,14 +80,17 @@ class Table:
             raise FileNotFoundError(f"No table is stored at {self.versions.folder}")
         return _read(version.spark, self.spec, [version])
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The rows with just the declared columns, matched by name, under the declared types."""
+        return rows.to(StructType.fromDDL(self.spec.columns))
+
     def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
-        """Store the rows, matched to the declared columns by name, and return them as stored.
+        """Store the declared columns of the rows, and return them as stored.
 
         ``check`` sees the written rows first. If it raises, the earlier version stays current.
         """
         version = self.versions.begin()
-        declared = rows.to(StructType.fromDDL(self.spec.columns))
-        declared.write.parquet(version.uri, partitionBy=list(self.spec.partition_by) or None)
+        self.conform(rows).write.partitionBy(*self.spec.partition_by).parquet(version.uri)
         stored = _read(version.spark, self.spec, [version])
         if check is not None:
             check(stored)
@@ -132,7 +140,8 @@ class KeyedTable:
 
     An upsert stores just its own rows, and a read takes each key's newest row. Every
     ``compact_every``-th upsert stores the whole table instead, which bounds what a read merges.
-    Repeating the last upsert after a failure is harmless.
+    A long-running writer deletes its own batches once they are two compactions old. Repeating the
+    last upsert after a failure is harmless.
     """
 
     def __init__(
@@ -141,6 +150,7 @@ class KeyedTable:
         self._batches = AppendTable(folder, TableSpec(spec.name, f"{spec.columns}, batch_no bigint"))
         self._key = key
         self._compact_every = compact_every
+        self._own: deque[tuple[int, Table]] = deque()
 
     def upsert(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Insert or replace rows, which must have different keys, as the given or next batch."""
@@ -149,7 +159,11 @@ class KeyedTable:
         rows = rows.withColumn("batch_no", F.lit(batch_no))
         if batch_no > 0 and batch_no % self._compact_every == 0:
             rows = self._newest(self._batches.read(self._live_batches()).unionByName(rows))
-        self._batches.batch(batch_no).replace(rows)
+        batch = self._batches.batch(batch_no)
+        batch.replace(rows)
+        self._own.append((batch_no, batch))
+        while self._own[0][0] <= batch_no - 2 * self._compact_every:
+            self._own.popleft()[1].versions.remove_own()
 
     def read(self) -> DataFrame:
         """The current row of every key. A null key is a key like any other."""

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ridelake.runtime.location import Location
+from ridelake.runtime.scratch import temporary_folder, unique_name
 from ridelake.sources.archive import RestoredFile, deliver_files
 from ridelake.sources.csv_folder import watch_csv_folder
 from ridelake.sources.feeds import watch_feed
-from ridelake.sources.location import Location
-from ridelake.sources.scratch import temporary_folder, unique_name
 from ridelake.streaming.job import StreamJob
 
 INSTALMENTS = 3

@@ -1,17 +1,30 @@
 """What the streaming jobs share: where progress is kept, and how results reach a table.
 
 No job sets a watermark. Trips arrive months late and must still count, so state is never dropped.
+It is therefore kept in RocksDB, on disk, unless the session has chosen a state store itself.
 """
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ridelake.schemas import TableSpec
 from ridelake.sources.tables import Warehouse
 
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream into a stored table. Progress lies beside the table, so a restart carries on."""
@@ -25,7 +38,9 @@ class StreamJob(ABC):
         """Look for new input ``every`` so often, or by default take what is there and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         progress = self.warehouse.folder / "progress" / self.spec.name
-        return self.writer(stream).trigger(**trigger).start(checkpointLocation=progress.uri)
+        writer = self.writer(stream).trigger(**trigger)
+        with _unless_set(stream.sparkSession, STATE_STORE_DEFAULTS):
+            return writer.start(checkpointLocation=progress.uri)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, and wait for it."""
@@ -59,3 +74,17 @@ class LiveSummary(StreamJob):
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings while a query starts. The query keeps its own copy of them."""
+    with _starting:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

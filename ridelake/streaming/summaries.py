@@ -7,7 +7,6 @@ arrival can change a result.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.concurrency import run_together
 from ridelake.functions.parsing import parse_mixed_timestamp
 from ridelake.operators.cleaning import clean_trips, duration_stats
 from ridelake.operators.distances import trips_with_distance
@@ -24,6 +23,7 @@ from ridelake.operators.statistics import MOMENTS_DDL, Moments
 from ridelake.operators.trips import type_trips
 from ridelake.plans.model import store_distances
 from ridelake.plans.reporting import BIKE_MILEAGE
+from ridelake.runtime.concurrency import run_together
 from ridelake.schemas import STATION_DDL, STATION_DISTANCES, TableSpec
 from ridelake.streaming.job import LiveSummary
 

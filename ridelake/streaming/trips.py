@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from ridelake.concurrency import run_together
 from ridelake.operators.trips import add_period, type_trips
 from ridelake.plans.ingest import REJECTED_RECORDS
+from ridelake.runtime.concurrency import run_together
 from ridelake.schemas import FILE_COLUMNS, TRIP_DDL, TableSpec
 from ridelake.sources.csv_records import split_records
 from ridelake.sources.tables import Warehouse

@@ -1,12 +1,14 @@
 """The Spark session and the folders that the tests share."""
 
 import os
+from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from ridelake.session import build_session
-from ridelake.sources.tables import Warehouse
+from ridelake.runtime.session import build_session
+from ridelake.sources.tables import Versions, Warehouse
 from tests.odd_tables import write_odd_tables
 
 
@@ -77,3 +79,31 @@ def many_partitions(configure):
     configure(
         {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 7}
     )
+
+
+@pytest.fixture
+def stop_before():
+    """Expect a job to die with a table's new files written but not yet published."""
+    return partial(_stopping, once_published=False)
+
+
+@pytest.fixture
+def stop_after():
+    """Expect a job to die right after publishing a table, before it can record that it has."""
+    return partial(_stopping, once_published=True)
+
+
+@contextmanager
+def _stopping(table: str, once_published: bool):
+    publish = Versions.publish
+
+    def publish_or_stop(versions, version):
+        stops_here = f"/{table}/" in version.uri
+        if once_published or not stops_here:
+            publish(versions, version)
+        if stops_here:
+            raise InterruptedError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Versions, "publish", publish_or_stop)
+        yield
