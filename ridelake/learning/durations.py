@@ -12,24 +12,30 @@ from ridelake.operators.tuning import broadcast_if_small
 from ridelake.runtime.scratch import checkpointed
 from ridelake.schemas import ROUTE
 
-# Undocking and docking take about as long as riding a fifth of a mile.
-_LOG_MILES = "ln(distance_miles + 0.2D)"
-_DECADES_PAST_30 = "greatest(age - 30, 0) / 10"
+# What is known of a trip, in steps coarse enough that the kinds of trip are few. Miles go in steps
+# of 5%, after adding the fifth of a mile that could be ridden while undocking and docking.
+TRAITS = {
+    "log_miles": "rint(ln(distance_miles + 0.2D) * 20) / 20",
+    "is_round_trip": "start_station_id = end_station_id",
+    "is_customer": "lower(trim(user_type)) = 'customer'",
+    "is_female": "gender = 2",
+    "age_step": "greatest(age - 30, 0) div 5",
+    "is_weekend": "weekday(start_time) >= 5",
+    "part_of_day": "hour(start_time) div 4",
+}
 
 FEATURES = (
-    _LOG_MILES,
-    f"least({_LOG_MILES}, 0)",
-    f"greatest({_LOG_MILES} - 2, 0)",
-    "distance_miles IS NULL",
-    "start_station_id = end_station_id",
-    "lower(trim(user_type)) = 'customer'",
-    "gender = 2",
-    _DECADES_PAST_30,
-    f"pow({_DECADES_PAST_30}, 2)",
-    "weekday(start_time) >= 5",
-    "hour(start_time) BETWEEN 7 AND 9",
-    "hour(start_time) BETWEEN 10 AND 15",
-    "hour(start_time) BETWEEN 16 AND 19",
+    "log_miles",
+    "least(log_miles, 0)",
+    "greatest(log_miles - 2, 0)",
+    "log_miles IS NULL",
+    "is_round_trip",
+    "is_customer",
+    "is_female",
+    "age_step",
+    "age_step * age_step",
+    "is_weekend",
+    *(f"part_of_day = {part}" for part in range(1, 6)),
 )
 
 # A trip this many deviations from what is normal for it is flagged.
@@ -42,15 +48,25 @@ _PRIOR_TRIPS = 10
 _MIN_VARIANCE = 1e-6
 
 
+def with_traits(trips: DataFrame) -> DataFrame:
+    """The trips that took any time, with their ``TRAITS``. They need a ``distance_miles`` column."""
+    traits = [f"{expression} AS {name}" for name, expression in TRAITS.items()]
+    return trips.where("trip_duration_sec > 0").selectExpr("*", *traits)
+
+
 def fit_log_duration(trips: DataFrame) -> LinearScore:
     """Regress the logarithm of the duration, which makes effects proportional and tames the tail.
 
-    The trips need a positive duration and a ``distance_miles`` column.
+    Takes the rows of ``with_traits``. The fit sees one weighted row per kind of trip.
     """
-    if trips.isEmpty():
+    kinds = checkpointed(
+        trips.groupBy(*TRAITS).agg(
+            F.expr("avg(ln(trip_duration_sec)) AS label"), F.expr("count(*) AS no_trips")
+        )
+    )
+    if kinds.isEmpty():
         return LinearScore(dict.fromkeys(FEATURES, 0.0), 0.0)
-    labelled = trips.selectExpr("*", "ln(trip_duration_sec) AS label")
-    return LinearScore.fit(LinearRegression(regParam=1e-4), labelled, FEATURES)
+    return LinearScore.fit(LinearRegression(weightCol="no_trips", regParam=1e-4), kinds, FEATURES)
 
 
 def predict_trip_duration(measured: DataFrame, holdout_from: datetime = HOLDOUT_FROM) -> Predictions:
@@ -58,7 +74,7 @@ def predict_trip_duration(measured: DataFrame, holdout_from: datetime = HOLDOUT_
 
     The baseline always predicts the median training duration.
     """
-    timed, early = measured.where("trip_duration_sec > 0"), started_before(holdout_from)
+    timed, early = with_traits(measured), started_before(holdout_from)
     training = timed.where(early)
     [(median,)] = training.selectExpr("approx_percentile(trip_duration_sec, 0.5)").collect()
     later = timed.where("false" if median is None else f"NOT {early}")
@@ -78,7 +94,7 @@ def score_unusual_trips(trips: DataFrame, threshold: float = UNUSUAL_SCORE) -> D
     much that route varies, is learned from the route's other trips, so that no trip explains
     itself. The trips need an ``id`` and a ``distance_miles`` column, which may be null.
     """
-    timed = trips.where("trip_duration_sec > 0")
+    timed = with_traits(trips)
     residuals = timed.selectExpr(
         "*",
         f"struct({', '.join(ROUTE)}) AS route",

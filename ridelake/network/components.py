@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     with working_folder(links.sparkSession) as working:
         links, members = written(links, working), None
         for step in itertools.count():
-            leaders = checkpointed(_leaders(links, step))
+            leaders = written(_leaders(links, step), working)
             members = leaders if members is None else written(_follow(members, leaders), working)
             links = written(_between_leaders(links, leaders), working)
             if links.isEmpty():

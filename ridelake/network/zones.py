@@ -5,11 +5,9 @@ then contracting each zone to a node and moving those. Here Spark deals the node
 bounded number of edges, and the blocks make their moves side by side.
 """
 
-from __future__ import annotations
-
 import itertools
 import math
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -41,74 +39,62 @@ def station_communities(routes: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     """
     rides = routes.where("start_station_id != end_station_id").selectExpr(both_ways, "no_trips")
     with working_folder(routes.sparkSession) as working:
-        graph = _Graph.of(rides, working, edges_per_block)
-        zoning = graph.improved(graph.singletons())
-        inner = zoning.edges.selectExpr(
+        graph = _Graph(rides, working, edges_per_block)
+        inner = graph.labelled(graph.best_zoning().zones).selectExpr(
             "node", "if(zone = neighbour_zone, neighbour, node) AS neighbour"
         )
         zones = graph.degrees.join(connected_components(inner), "node")
         return checkpointed(zones.toDF("station_id", "no_trips", "zone_id"))
 
 
-@dataclass(frozen=True)
-class _Zoning:
-    """Each node's zone, the edges with the zone and its volume at both ends, and the modularity."""
+class _Zoning(NamedTuple):
+    """Each ``node`` with its ``zone`` and the zone's ``volume``, the total weight of its nodes."""
 
     zones: DataFrame
-    edges: DataFrame
     modularity: float
 
 
-@dataclass(frozen=True)
 class _Graph:
     """An undirected graph, each edge stored in both directions as ``node, neighbour, weight``."""
 
-    edges: DataFrame
-    degrees: DataFrame
-    total_weight: float
-    no_blocks: int
-    working: Location
-    edges_per_block: int
-
-    @classmethod
-    def of(cls, links: DataFrame, working: Location, edges_per_block: int) -> _Graph:
-        """The graph of three-column links, adding up those that repeat."""
+    def __init__(self, links: DataFrame, working: Location, edges_per_block: int) -> None:
+        self.working, self.edges_per_block = working, edges_per_block
         pairs = links.toDF("node", "neighbour", "weight").groupBy("node", "neighbour")
-        edges = written(pairs.agg(F.expr("sum(weight) AS weight")), working)
-        nodes = checkpointed(
-            edges.groupBy("node").agg(F.expr("sum(weight) AS degree"), F.expr("count(*) AS size"))
+        self.edges = written(pairs.agg(F.expr("sum(weight) AS weight")), working)
+        per_node = self.edges.groupBy("node").agg(
+            F.expr("sum(weight) AS degree"),
+            F.expr("sum(if(node = neighbour, weight, 0)) AS loop"),
+            F.expr("count(*) AS no_edges"),
+        )
+        nodes = written(per_node, working)
+        self.degrees = nodes.selectExpr("node", "degree")
+        sums = ("no_edges", "degree", "loop", "pow(degree, 2)")
+        [totals] = nodes.selectExpr(*(f"coalesce(sum({term}), 0)" for term in sums)).collect()
+        no_edges, weight, loops, squared_degrees = totals
+        self.no_blocks = max(1, math.ceil(no_edges / edges_per_block))
+        self.weight = float(weight or 1)
+        self.singletons = _Zoning(
+            nodes.selectExpr("node", "node AS zone", "degree AS volume"),
+            loops / self.weight - squared_degrees / self.weight**2,
         )
-        [(total_weight, no_edges)] = nodes.selectExpr("sum(degree)", "sum(size)").collect()
-        no_blocks = math.ceil((no_edges or 1) / edges_per_block)
-        total_weight = float(total_weight or 1)
-        return cls(edges, nodes.drop("size"), total_weight, no_blocks, working, edges_per_block)
-
-    def singletons(self) -> _Zoning:
-        """Every node in a zone of its own."""
-        return self.zoned(self.degrees.selectExpr("node", "node AS zone"))
-
-    def zoned(self, zones: DataFrame) -> _Zoning:
-        """Label the edges with a division into zones, and measure it."""
-        volumes = zones.join(self.degrees, "node").groupBy("zone").agg(F.expr("sum(degree)"))
-        placed = checkpointed(zones.join(volumes, "zone").toDF("zone", "node", "volume"))
-        far_end = placed.toDF("neighbour_zone", "neighbour", "neighbour_volume")
-        edges = self.edges.join(placed, "node").join(far_end, "neighbour")
-        excess = f"weight * (int(zone = neighbour_zone) - volume / {self.total_weight}D)"
-        [(total_excess,)] = edges.selectExpr(f"coalesce(sum({excess}), 0)").collect()
-        return _Zoning(zones, edges, total_excess / self.total_weight)
-
-    def improved(self, start: _Zoning) -> _Zoning:
+
+    def best_zoning(self) -> _Zoning:
         """Move nodes, merge whole zones by doing the same one level up, and move nodes again."""
-        moved = self._swept(start)
-        if moved.modularity < start.modularity + _MIN_GAIN:
+        moved = self._swept(self.singletons)
+        if moved.modularity < self.singletons.modularity + _MIN_GAIN:
             return moved
-        between_zones = moved.edges.selectExpr("zone", "neighbour_zone", "weight")
-        above = _Graph.of(between_zones, self.working, self.edges_per_block)
-        merged = above.improved(above.singletons())
+        between_zones = self.labelled(moved.zones).selectExpr("zone", "neighbour_zone", "weight")
+        merged = _Graph(between_zones, self.working, self.edges_per_block).best_zoning()
         if merged.modularity < moved.modularity + _MIN_GAIN:
             return moved
-        inherited = moved.zones.join(merged.zones.toDF("zone", "merged_zone"), "zone")
-        return self._swept(self.zoned(inherited.selectExpr("node", "merged_zone AS zone")))
+        parents = moved.zones.selectExpr("node AS child", "zone AS node")
+        inherited = parents.join(merged.zones, "node").selectExpr("child AS node", "zone", "volume")
+        return self._swept(_Zoning(inherited, merged.modularity))
+
+    def labelled(self, zones: DataFrame) -> DataFrame:
+        """The edges with the zone and its volume at both ends."""
+        far_end = zones.toDF("neighbour", "neighbour_zone", "neighbour_volume")
+        return self.edges.join(zones, "node").join(far_end, "neighbour")
 
     def _swept(self, best: _Zoning) -> _Zoning:
         """Let all blocks move their nodes, dealing them out anew, for as long as that helps.
@@ -118,7 +104,7 @@ class _Graph:
         """
         no_moving = self.no_blocks
         for deal in itertools.count():
-            trial = self.zoned(self._moves(best, deal, no_moving))
+            trial = self._measured(self._moves(best, deal, no_moving))
             gain = trial.modularity - best.modularity
             best = trial if gain > 0 else best
             if self.no_blocks == 1 or (gain < _MIN_GAIN and (gain >= 0 or no_moving == 1)):
@@ -126,13 +112,22 @@ class _Graph:
             no_moving = no_moving if gain > 0 else no_moving // 2
 
     def _moves(self, zoning: _Zoning, deal: int, no_moving: int) -> DataFrame:
-        block = F.expr(f"pmod(xxhash64({deal}, node), {self.no_blocks})")
-        total_weight, move_nodes = self.total_weight, local_moves.move_nodes
+        block = F.expr(f"int(pmod(xxhash64({deal}, node), {self.no_blocks}))")
+        total_weight, move_nodes = self.weight, local_moves.move_nodes
         moved = (
-            zoning.edges.withColumn("block", block)
+            self.labelled(zoning.zones)
+            .withColumn("block", block)
             .where(f"block < {no_moving}")
-            .repartition(2 * no_moving - 1, "block")
+            .repartitionById(no_moving, "block")
             .groupBy("block")
             .applyInPandas(lambda edges: move_nodes(edges, total_weight), "node int, zone int")
         )
-        return written(moved.unionByName(zoning.zones.where(block >= no_moving)), self.working)
+        return moved.unionByName(zoning.zones.where(block >= no_moving).drop("volume"))
+
+    def _measured(self, zones: DataFrame) -> _Zoning:
+        volume = "sum(degree) OVER (PARTITION BY zone) AS volume"
+        zones = zones.join(self.degrees, "node").selectExpr("node", "zone", volume)
+        zones = written(zones, self.working)
+        excess = f"weight * (int(zone = neighbour_zone) - volume / {self.weight}D)"
+        [(total,)] = self.labelled(zones).selectExpr(f"coalesce(sum({excess}), 0)").collect()
+        return _Zoning(zones, total / self.weight)

@@ -36,24 +36,29 @@ def drop_unlocated_trips(raw: DataFrame) -> DataFrame:
     return raw.where(is_located())
 
 
-def read_trip_columns(raw: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
-    """The nine typed columns of every staged row, followed by the columns in ``keep``."""
-    typed = {name: digits_or_null(name) for name in ("birth_year", "gender")}
+def read_trip_columns(
+    raw: DataFrame, keep: Sequence[str] = (), strict: bool = False, filtered_on: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``type_trips``, but for every staged row, with or without stations."""
+    readings = {name: digits_or_null(name) for name in ("birth_year", "gender")}
     for name, (source, read) in REQUIRED_READINGS.items():
-        typed[name] = F.coalesce(read(source), _fail_unless_null(source)) if strict else read(source)
-    return raw.withColumns(typed).selectExpr(*TRIP_COLUMNS, *keep)
+        reading = read(source)
+        readings[name] = F.coalesce(reading, _fail_unless_null(source)) if strict else reading
+    first = {name: readings.pop(name) for name in filtered_on}
+    typed = evaluate_once(raw.withColumns(first), filtered_on).withColumns(readings)
+    return typed.selectExpr(*TRIP_COLUMNS, *keep)
 
 
 def type_trips(
     raw: DataFrame, keep: Sequence[str] = (), strict: bool = False, filtered_on: Sequence[str] = ()
 ) -> DataFrame:
-    """Type the staged rows that have both stations. Works on streams too.
+    """The nine typed columns, then those in ``keep``, of the staged rows that have both stations.
 
     An unreadable value becomes null and its row stays. With ``strict``, an unreadable duration,
-    time or id fails the job instead. Name in ``filtered_on`` the columns that later steps filter
-    on, so that they are parsed only once.
+    time or id fails the job instead. Name in ``filtered_on`` the times and numbers that later
+    steps filter on: they are parsed first and only once. Works on streams too.
     """
-    return evaluate_once(read_trip_columns(drop_unlocated_trips(raw), keep, strict), filtered_on)
+    return read_trip_columns(drop_unlocated_trips(raw), keep, strict, filtered_on)
 
 
 def add_trip_id(trips: DataFrame) -> DataFrame:

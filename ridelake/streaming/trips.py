@@ -1,12 +1,13 @@
 """Streams that append trips to a stored table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ridelake.operators.trips import add_period, type_trips
 from ridelake.plans.ingest import REJECTED_RECORDS
 from ridelake.runtime.concurrency import run_together
-from ridelake.schemas import FILE_COLUMNS, TRIP_DDL, TableSpec
+from ridelake.schemas import FILE_COLUMNS, TRIP_COLUMNS, TRIP_DDL, TableSpec
 from ridelake.sources.csv_records import split_records
 from ridelake.sources.tables import Warehouse
 from ridelake.streaming.job import StreamJob
@@ -41,7 +42,12 @@ class ArrivingTrips(StreamJob):
 
 
 class FirstSeenTrips(StreamJob):
-    """Append each different typed trip of a stream of staged rows when it is first seen."""
+    """Append each different typed trip of a stream of staged rows when it is first seen.
+
+    ``dropDuplicates`` would shuffle all copies of a trip to one task, whereas an aggregation
+    merges them first. A trip is new if all its sightings carry the time of one batch, which Spark
+    records with the batch and reuses if it has to run it again.
+    """
 
     spec = TableSpec("first_seen_trips", TRIP_DDL)
 
@@ -50,7 +56,13 @@ class FirstSeenTrips(StreamJob):
         self._trips = warehouse.append_table(self.spec)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return type_trips(stream).dropDuplicates().writeStream.foreachBatch(self._append)
+        sightings = (
+            type_trips(stream)
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(*TRIP_COLUMNS)
+            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        )
+        return sightings.where("is_new").writeStream.outputMode("update").foreachBatch(self._append)
 
     def read(self) -> DataFrame:
         return self._trips.read()
