@@ -1,4 +1,4 @@
-"""Runs the command line."""
+"""Runs the command line, also as the application file of ``spark-submit``."""
 
 import sys
 

@@ -1,4 +1,4 @@
-"""The command line: ``python -m ridelake <command>``, or this file under ``spark-submit``."""
+"""The command line: ``python -m ridelake <command>``."""
 
 import argparse
 import inspect
@@ -26,10 +26,15 @@ from ridelake.streaming.trips import ArrivingTrips
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Turn a folder of trip files into the model and six reports, resuming a stopped run."""
-    resume = not arguments.start_over
-    _show_files(
-        csv_folder_to_reports(spark, arguments.folder, arguments.output, _rules(arguments), resume)
+    published = csv_folder_to_reports(
+        spark,
+        arguments.folder,
+        arguments.output,
+        _rules(arguments),
+        resume=not arguments.start_over,
+        strict=arguments.strict,
     )
+    _show_files(published)
 
 
 def check(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -54,7 +59,8 @@ def rebuild(spark: SparkSession, arguments: argparse.Namespace) -> None:
     staging = IncrementalStaging(warehouse)
     if staging.loaded_files().isEmpty():
         raise DataQualityError(f"Nothing is staged in {warehouse.folder}")
-    _show_files(publish_reports(build_model(staging.read(), warehouse, _rules(arguments)), warehouse))
+    model = build_model(staging.read(), warehouse, _rules(arguments))
+    _show_files(publish_reports(model, warehouse))
 
 
 def watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -91,9 +97,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    folder, output, rules = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    folder, output, strict, rules = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     folder.add_argument("folder", help="the folder of trip CSV files")
     output.add_argument("output", help="the warehouse folder for tables and exports")
+    strict.add_argument("--strict", action="store_true", help="fail if any record is broken")
     rules.add_argument("--max-z-score", type=float, default=DEFAULT_RULES.max_z_score)
     rules.add_argument("--min-seconds", type=int, default=DEFAULT_RULES.min_seconds)
     rules.add_argument("--max-age", type=int, default=DEFAULT_RULES.max_age)
@@ -106,12 +113,10 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         return command
 
-    add(run, folder, output, rules).add_argument(
+    add(run, folder, output, strict, rules).add_argument(
         "--start-over", action="store_true", help="do not resume a stopped run"
     )
-    add(check, folder, output).add_argument(
-        "--strict", action="store_true", help="fail if any record is broken"
-    )
+    add(check, folder, output, strict)
     add(append, folder, output)
     add(rebuild, output, rules)
     add(watch, folder, output).add_argument(
@@ -131,7 +136,3 @@ def _rules(arguments: argparse.Namespace) -> CleaningRules:
 
 def _show_files(published: list[PublishedReport]) -> None:
     print(*(file for report in published for file in report.files), sep="\n")
-
-
-if __name__ == "__main__":
-    sys.exit(main())

@@ -4,5 +4,5 @@ import json
 
 
 def array_literal(values: list, element_type: str) -> str:
-    """A SQL expression for a list of numbers, or of such lists, that Spark folds to one constant."""
+    """SQL for a list of numbers, or of such lists, that Spark folds to one constant."""
     return f"from_json('{json.dumps(values)}', 'array<{element_type}>')"

@@ -67,7 +67,7 @@ def _system_totals(history: DataFrame) -> np.ndarray:
 
 
 def _next_year(totals: np.ndarray) -> np.ndarray:
-    """The system's next twelve months: the usual seasons, on a straight trend through whole years."""
+    """The system's next twelve months: the usual seasons on a straight trend of whole years."""
     years = totals.reshape(-1, 12)
     whole = np.flatnonzero((years > 0).sum(axis=1) > 6)
     if len(whole) < 2 or whole[0] > 0:

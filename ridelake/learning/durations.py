@@ -49,7 +49,7 @@ _MIN_VARIANCE = 1e-6
 
 
 def with_traits(trips: DataFrame) -> DataFrame:
-    """The trips that took any time, with their ``TRAITS``. They need a ``distance_miles`` column."""
+    """The trips that took any time, with their ``TRAITS``. They need ``distance_miles``."""
     traits = [f"{expression} AS {name}" for name, expression in TRAITS.items()]
     return trips.where("trip_duration_sec > 0").selectExpr("*", *traits)
 
@@ -69,7 +69,9 @@ def fit_log_duration(trips: DataFrame) -> LinearScore:
     return LinearScore.fit(LinearRegression(weightCol="no_trips", regParam=1e-4), kinds, FEATURES)
 
 
-def predict_trip_duration(measured: DataFrame, holdout_from: datetime = HOLDOUT_FROM) -> Predictions:
+def predict_trip_duration(
+    measured: DataFrame, holdout_from: datetime = HOLDOUT_FROM
+) -> Predictions:
     """Learn from the earlier trips with a distance, and give later ones their ``predicted_sec``.
 
     The baseline always predicts the median training duration.

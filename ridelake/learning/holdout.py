@@ -41,5 +41,5 @@ class Predictions:
         stored = warehouse.materialize(self.rows, name)
         quality = warehouse.materialize(self.quality(stored), f"{name}_quality")
         if logger.isEnabledFor(logging.INFO):
-            logger.info("%s: %s is %s for the model and %s for the baseline", name, *quality.first())
+            logger.info("%s: %s of the model %s, of the baseline %s", name, *quality.first())
         return stored

@@ -120,11 +120,12 @@ def _regrouped(profiles: DataFrame, starts: list[Centres]) -> list[_Grouping]:
 
 
 def _nearest(profiles: DataFrame, starts: list[Centres]) -> DataFrame:
-    """Per station and ``start_no``, the nearest centre's ``cluster_no`` and squared ``distance``."""
+    """Per station and ``start_no``, the nearest ``cluster_no`` and its squared ``distance``."""
     all_centres = array_literal(starts, "array<array<double>>")
+    distances = f"transform(centres, centre -> {_squared_distance('centre')})"
     return (
         profiles.selectExpr("*", f"posexplode({all_centres}) AS (start_no, centres)")
-        .selectExpr("*", f"transform(centres, centre -> {_squared_distance('centre')}) AS distances")
+        .selectExpr("*", f"{distances} AS distances")
         .selectExpr(
             *profiles.columns,
             "start_no",

@@ -33,13 +33,14 @@ _FEATURES = tuple(f"bit_get(pattern, {bit})" for bit in range(len(SIGNS)))
 class _RankedPredictions(Predictions):
     def quality(self, scored: DataFrame) -> DataFrame:
         """Ranks the different probabilities, of which there is at most one per pattern of signs."""
+        below = "sum(subscribers) OVER (ORDER BY p_customer) - subscribers / 2"
         return super().quality(
             scored.groupBy("p_customer")
             .agg(
                 F.expr("double(count_if(user_type = 'Customer')) AS customers"),
                 F.expr("double(count_if(user_type = 'Subscriber')) AS subscribers"),
             )
-            .selectExpr("*", "sum(subscribers) OVER (ORDER BY p_customer) - subscribers / 2 AS below")
+            .selectExpr("*", f"{below} AS below")
         )
 
 

@@ -88,7 +88,9 @@ def _with_stays(routes: DataFrame, *stay_columns: str) -> DataFrame:
     return stack([rides.selectExpr("*", "false AS stays"), checkpointed(stays)])
 
 
-def _spread(state: DataFrame, links: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _spread(
+    state: DataFrame, links: DataFrame, step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Take several steps in one job. They share one shuffle of the links."""
     for _ in range(_STEPS_PER_CHECKPOINT):
         state = step(links.join(state.hint("shuffle_hash"), "station_id"))

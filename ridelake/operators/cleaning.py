@@ -8,7 +8,8 @@ only when it is known to apply, so a null gender or duration stays. A null age d
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ridelake.operators.statistics import Moments, column_stats
@@ -25,6 +26,17 @@ from ridelake.runtime.scratch import checkpointed
 _KNOWN_RIDER = "user_type IS NOT NULL AND NOT gender <=> 0"
 _MAX_INT = 2**31 - 1
 
+_TRIM_SCHEMA = pa.schema(
+    {
+        "round_no": pa.int32(),
+        "no_trips": pa.int64(),
+        "mean_sec": pa.float64(),
+        "stddev_sec": pa.float64(),
+        "cutoff_sec": pa.float64(),
+        "no_removed": pa.int64(),
+    }
+)
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -71,7 +83,9 @@ def duration_moments(trips: DataFrame) -> Moments:
     return Moments.from_row(stats)
 
 
-def duration_outliers(trips: DataFrame, max_z_score: float = DEFAULT_RULES.max_z_score) -> DataFrame:
+def duration_outliers(
+    trips: DataFrame, max_z_score: float = DEFAULT_RULES.max_z_score
+) -> DataFrame:
     """The trips of known riders that last far longer than the mean, with their ``z_score``."""
     durations = duration_moments(trips)
     return (
@@ -127,7 +141,7 @@ def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
 
 
 def converged_duration_cutoff(
-    trips: DataFrame, max_z_score: float = DEFAULT_RULES.max_z_score, tail_size: int = 20_000
+    trips: DataFrame, max_z_score: float = DEFAULT_RULES.max_z_score, tail_size: int = 2_000
 ) -> DataFrame:
     """Repeat the outlier rule on typed trips until it removes nothing; one row per repetition.
 
@@ -144,13 +158,9 @@ def converged_duration_cutoff(
     rows = []
     for number, (before, after) in enumerate(zip(states, states[1:] + states[-1:]), start=1):
         cutoff = None if before.stddev is None else before.mean + max_z_score * before.stddev
-        removed = before.count - after.count
-        rows.append((number, before.count, before.mean, before.stddev, cutoff, removed))
-    return trips.sparkSession.createDataFrame(
-        rows,
-        "round_no int, no_trips bigint, mean_sec double, stddev_sec double, cutoff_sec double, "
-        "no_removed bigint",
-    )
+        row = (number, before.count, before.mean, before.stddev, cutoff, before.count - after.count)
+        rows.append(dict(zip(_TRIM_SCHEMA.names, row, strict=True)))
+    return trips.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _TRIM_SCHEMA))
 
 
 def _trimmed_states(histogram: DataFrame, max_z_score: float, tail_size: int) -> Iterator[Moments]:
@@ -167,7 +177,7 @@ def _trimmed_states(histogram: DataFrame, max_z_score: float, tail_size: int) ->
             left, tail = _moments_and_tail(histogram.where(f"seconds <= {longest}"), tail_size)
 
 
-def _moments_and_tail(histogram: DataFrame, tail_size: int) -> tuple[Moments, list]:
+def _moments_and_tail(histogram: DataFrame, tail_size: int) -> tuple[Moments, list[Row]]:
     [sums] = histogram.selectExpr(
         "sum(no_trips) AS no_values",
         "sum(CAST(no_trips AS decimal(16,0)) * seconds) AS total",

@@ -136,6 +136,7 @@ def bike_utilisation(raw: DataFrame, min_heavy_rows: int = MIN_HEAVY_ROWS) -> Da
 
 def bike_odometer(measured_trips: DataFrame) -> DataFrame:
     """Per bike and month, the miles of its trips with a distance, and their running total."""
+    so_far = "OVER (PARTITION BY bike_id ORDER BY period)"
     return (
         measured_trips.where("bike_id IS NOT NULL")
         .groupBy("bike_id", "period")
@@ -145,13 +146,13 @@ def bike_odometer(measured_trips: DataFrame) -> DataFrame:
             "period",
             "no_trips",
             "double(exact_miles) AS miles",
-            "double(sum(exact_miles) OVER (PARTITION BY bike_id ORDER BY period)) AS odometer_miles",
+            f"double(sum(exact_miles) {so_far}) AS odometer_miles",
         )
     )
 
 
 def _by_bike(raw: DataFrame, trips: DataFrame, min_heavy_rows: int) -> Timelines:
-    """The different rows of ``trips`` per bike. Heavy bikes are found from the bike column alone."""
+    """The different rows of ``trips`` per bike. Finding the heavy bikes parses only their ids."""
     heavy = heavy_keys(type_trips(raw), "bike_id", min_heavy_rows)
     order = [name for name in trips.columns if name != "bike_id"]
     return Timelines.of(trips, "bike_id", order, heavy, distinct=True)

@@ -65,10 +65,11 @@ def find_problems(raw: DataFrame) -> DataFrame:
 def summarise_problems(flagged: DataFrame) -> DataFrame:
     """Per file and column, how many rows of ``find_problems`` fail, and the least failing value."""
     branches = " ".join(f"WHEN '{name}' THEN {name}" for name in STAGED_COLUMNS)
+    value = f"CASE column_name {branches} END"
     return (
         flagged.selectExpr("*", "inline(problems)")
         .groupBy("file_name", "column_name", "problem")
-        .agg(F.expr("count(*) AS no_rows"), F.expr(f"min(CASE column_name {branches} END) AS example"))
+        .agg(F.expr("count(*) AS no_rows"), F.expr(f"min({value}) AS example"))
     )
 
 

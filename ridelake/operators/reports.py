@@ -29,7 +29,8 @@ _NO_TRIPS = "count(*) AS no_trips"
 
 def in_operating_years(rows: DataFrame, moment: str = "start_time") -> DataFrame:
     """The rows dated within the operating years, with the year's label in ``real_period``."""
-    return rows.where(is_in_operating_years(moment)).withColumn("real_period", operating_year(moment))
+    inside = rows.where(is_in_operating_years(moment))
+    return inside.withColumn("real_period", operating_year(moment))
 
 
 def trips_by_month(trips: DataFrame) -> DataFrame:
@@ -54,14 +55,16 @@ def departures_by_station(
     trips: DataFrame, lo: datetime = STATION_REPORTS_FROM, hi: datetime = STATION_REPORTS_UNTIL
 ) -> DataFrame:
     """Trips per month and start station, of those that start from ``lo`` to ``hi``."""
-    return started_within(trips, lo, hi).groupBy("period", "start_station_id").agg(F.expr(_NO_TRIPS))
+    in_range = started_within(trips, lo, hi)
+    return in_range.groupBy("period", "start_station_id").agg(F.expr(_NO_TRIPS))
 
 
 def arrivals_by_station(
     trips: DataFrame, lo: datetime = STATION_REPORTS_FROM, hi: datetime = STATION_REPORTS_UNTIL
 ) -> DataFrame:
     """Trips per month and end station. The start dates a trip, so totals equal the departures."""
-    return started_within(trips, lo, hi).groupBy("period", "end_station_id").agg(F.expr(_NO_TRIPS))
+    in_range = started_within(trips, lo, hi)
+    return in_range.groupBy("period", "end_station_id").agg(F.expr(_NO_TRIPS))
 
 
 def duration_by_age(trips: DataFrame) -> DataFrame:

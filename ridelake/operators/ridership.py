@@ -20,7 +20,7 @@ _BIKES_IN_BLOCK = "coalesce(bit_count(bit_or(bikes)), 0) AS no_bikes"
 
 
 def ridership_growth(trips: DataFrame) -> DataFrame:
-    """Monthly trips per user type, against the same month a year before and summed over the year."""
+    """Monthly trips per user type, against the same month a year before and year to date."""
     year_before = """
         OVER (PARTITION BY user_type ORDER BY year(month) * 12 + month(month)
               RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING)

@@ -37,7 +37,7 @@ def heavy_keys(rows: DataFrame, key: str, min_rows: int = MIN_HEAVY_ROWS) -> lis
 
 @dataclass(frozen=True)
 class Timelines:
-    """Rows with a non-null ``key`` and ``order``: those of ordinary keys whole, the others sliced."""
+    """Rows with a non-null ``key`` and ``order``: ordinary keys whole, heavy ones sliced."""
 
     key: str
     order: Sequence[str]

@@ -27,17 +27,19 @@ def csv_folder_to_reports(
     output: str,
     rules: CleaningRules = DEFAULT_RULES,
     resume: bool = True,
+    strict: bool = False,
 ) -> list[PublishedReport]:
     """Run the whole job, replacing whatever an earlier run left in ``output``.
 
     If the last run there had the same input and rules and did not finish, it is continued instead,
-    unless ``resume`` is off.
+    unless ``resume`` is off. Broken records are quarantined; with ``strict`` they also end the run.
     """
-    return FolderRun(Location(spark, input_folder), Warehouse(spark, output), rules, resume).finish()
+    source, warehouse = Location(spark, input_folder), Warehouse(spark, output)
+    return FolderRun(source, warehouse, rules, resume, strict).finish()
 
 
 class RunLog:
-    """The durable record of one run: a small file per finished stage, holding the stage's result."""
+    """The durable record of one run: a small file per finished stage, holding its result."""
 
     def __init__(self, runs: Location, settings: str, resume: bool) -> None:
         last_no = max(map(folder_number, runs.glob("run-*")), default=0)
@@ -72,7 +74,7 @@ class RunLog:
 
 
 class FolderRun:
-    """One run of the job. Stages hand over through stored tables, so any can be the first to run."""
+    """One run of the job. Stages hand over through stored tables, so any can come first."""
 
     def __init__(
         self,
@@ -80,9 +82,11 @@ class FolderRun:
         warehouse: Warehouse,
         rules: CleaningRules = DEFAULT_RULES,
         resume: bool = True,
+        strict: bool = False,
     ) -> None:
         self.warehouse = warehouse
         self.rules = rules
+        self.strict = strict
         self.staging = warehouse.table(STAGING)
         self._listing = cache(partial(CsvFolder.listed, source))
         self._log = RunLog(warehouse.folder / "runs", f"{source} {rules}", resume)
@@ -95,6 +99,8 @@ class FolderRun:
             once(INLIER_STATIONS.name, self.store_stations)
             once(STATION_DISTANCES.name, self.store_distances)
 
+        if self.strict:
+            once("checked", self.require_sound_records)
         _, consolidated = run_together(
             spark,
             partial(once, "headers", self.list_headers),
@@ -108,6 +114,10 @@ class FolderRun:
         self._log.close()
         return published
 
+    def require_sound_records(self) -> None:
+        """Fail, before anything is replaced, if any record has the wrong number of fields."""
+        ingest.quarantine_ragged_records(self._listing(), self.warehouse, strict=True)
+
     def list_headers(self) -> None:
         """Export the header of every input file."""
         ingest.list_headers(self._listing(), self.warehouse)
@@ -136,7 +146,8 @@ class FolderRun:
         def refresh() -> list[str]:
             return [file.name for file in report.refresh(model, self.warehouse).files]
 
-        files = [self.warehouse.exports / name for name in self._log.once(report.spec.name, refresh)]
+        file_names = self._log.once(report.spec.name, refresh)
+        files = [self.warehouse.exports / name for name in file_names]
         return PublishedReport(report.spec, self.warehouse.table(report.spec).read(), files)
 
 

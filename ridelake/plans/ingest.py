@@ -14,7 +14,9 @@ from ridelake.sources.csv_records import read_consolidated, write_consolidated
 from ridelake.sources.exports import export_field_lists
 from ridelake.sources.tables import Table, Warehouse
 
-REJECTED_RECORDS = TableSpec("rejected_records", "file_name string, no_fields int, line_text string")
+REJECTED_RECORDS = TableSpec(
+    "rejected_records", "file_name string, no_fields int, line_text string"
+)
 REJECTED_LINES = TableSpec("rejected_lines", "no_fields int, line_text string")
 RAGGED_RECORDS = TableSpec(
     "ragged_records", "file_name string, line_no bigint, no_fields int, line_text string"
@@ -75,9 +77,9 @@ def quarantine_ragged_records(
 
 
 def validate_staging(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store every staged row once, under ``status`` ``passed`` or, with its problems, ``quarantined``.
+    """Store every staged row once with its problems, as ``passed`` or ``quarantined``.
 
-    The two are folders of one table, so one pass writes both and either is read without the other.
+    Each ``status`` is a folder of one table, so one pass writes both and either is read alone.
     """
 
     def require_every_row(stored: DataFrame) -> None:

@@ -67,7 +67,8 @@ def store_stations(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def store_distances(stations: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the distance table, ordered by its two station ids."""
-    return warehouse.table(STATION_DISTANCES).replace(sort_by_keys(station_distances(stations), PAIR))
+    pairs = sort_by_keys(station_distances(stations), PAIR)
+    return warehouse.table(STATION_DISTANCES).replace(pairs)
 
 
 def store_trips(

@@ -122,5 +122,5 @@ def publish_reports(model: TripModel, warehouse: Warehouse) -> list[PublishedRep
 
 def stack_reports(published: Iterable[PublishedReport]) -> DataFrame:
     """The six exported reports as one table led by ``report``, null where one lacks a column."""
-    named = [each.read_files().selectExpr(f"'{each.spec.name}' AS report", "*") for each in published]
+    named = [one.read_files().selectExpr(f"'{one.spec.name}' AS report", "*") for one in published]
     return stack(named).selectExpr(*_STACKED_COLUMNS)

@@ -1,5 +1,6 @@
 """A staging table that takes new and reissued files without rewriting what it holds."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,9 @@ from ridelake.sources.tables import Warehouse
 
 STAGED_LOADS = TableSpec("staged_loads", f"{STAGED_DDL}, load_no int")
 REJECTED_LOADS = TableSpec("rejected_loads", REJECTED_RECORDS.columns)
-LOADED_FILES = TableSpec("loaded_files", "file_name string, delivered_at timestamp_ntz, load_no int")
+LOADED_FILES = TableSpec(
+    "loaded_files", "file_name string, delivered_at timestamp_ntz, load_no int"
+)
 
 _UNDATED = "CAST(NULL AS timestamp_ntz) AS delivered_at"
 
@@ -54,8 +57,8 @@ class IncrementalStaging:
 
     def append_new_files(self, folder: CsvFolder) -> int:
         """Load the files whose names no earlier load took, and return the load's number."""
-        arrived = self._spark.createDataFrame([(n,) for n in folder.file_names], "file_name string")
-        new = checkpointed(arrived.join(self._ledger.read(), "file_name", "left_anti"))
+        arrived = pa.table({"file_name": pa.array(folder.file_names, pa.string())})
+        new = self._spark.createDataFrame(arrived).join(self._ledger.read(), "file_name", "anti")
         records = read_csv_folder(folder.only({row.file_name for row in new.collect()}))
         return self._load(records.accepted, new.selectExpr("*", _UNDATED), records.rejected)
 

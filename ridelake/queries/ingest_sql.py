@@ -26,7 +26,7 @@ WHERE {_FILLED}
 
 
 def _by_position(columns: Sequence[str]) -> str:
-    return ", ".join(f"nullif(fields[{n}], '') AS {name}" for n, name in enumerate(columns, start=1))
+    return ", ".join(f"nullif(fields[{n}], '') AS {name}" for n, name in enumerate(columns, 1))
 
 
 CONSOLIDATE_TRIP_FILES = f"""
@@ -54,7 +54,9 @@ WITH layouts AS (
     FROM layouts
 )
 SELECT file_name, place::INTEGER AS position, usual[place] AS expected, layout[place] AS found
-FROM (SELECT *, unnest(generate_series(1, greatest(len(layout), len(usual)))) AS place FROM compared)
+FROM (
+    SELECT *, unnest(generate_series(1, greatest(len(layout), len(usual)))) AS place FROM compared
+)
 WHERE usual[place] IS DISTINCT FROM layout[place]
 """
 

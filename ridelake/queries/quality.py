@@ -10,7 +10,7 @@ from ridelake.sources.tables import Warehouse
 
 
 def validate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the rows that a strictly typed load would refuse; count them by file and column."""
+    """Quarantine the rows that a strict load would refuse, and count them by file and column."""
     stored = ingest.validate_staging(read_raw_trips(spark, data_dir), Warehouse.fresh(spark))
     return quality.summarise_problems(stored.where(f"status = '{ingest.QUARANTINED}'"))
 

@@ -72,9 +72,9 @@ def rank_bikes_by_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal totals of the count reports and the trips. Fails unless they agree."""
-    counted = _trips(spark, data_dir).selectExpr("start_time", "period", "user_type", "gender", *ROUTE)
+    counted_by = ("start_time", "period", "user_type", "gender", *ROUTE)
     with working_folder(spark) as working:
-        trips = written(counted, working)
+        trips = written(_trips(spark, data_dir).selectExpr(*counted_by), working)
         return reports.reconcile_reports(
             trips,
             reports.trips_by_season_hour(trips),

@@ -8,7 +8,8 @@ IN_OPERATING_YEARS = f"{OPENED} BETWEEN 2013 AND 2019"
 REAL_PERIOD = f"""
 if({IN_OPERATING_YEARS},
    printf('%s yr Jun %d - May %d',
-          ['1st', '2nd', '3th', '4th', '5th', '6th', '7th'][{OPENED} - 2012], {OPENED}, {OPENED} + 1),
+          ['1st', '2nd', '3th', '4th', '5th', '6th', '7th'][{OPENED} - 2012],
+          {OPENED}, {OPENED} + 1),
    NULL)
 """
 SEASON = "['Winter', 'Spring', 'Summer', 'Autumn'][month(start_time) % 12 // 3 + 1]"
@@ -69,7 +70,8 @@ FROM ({" UNION ALL BY NAME ".join(_NAMED_REPORTS)})
 """
 
 BUILD_TRIP_MODEL = over_model("""
-SELECT 'inlier_stations' AS table_name, count(*) AS no_rows, count(DISTINCT station_id) AS no_stations
+SELECT 'inlier_stations' AS table_name, count(*) AS no_rows,
+       count(DISTINCT station_id) AS no_stations
 FROM stations
 UNION ALL
 SELECT 'station_distances', count(*) // 2, count(DISTINCT station_id)

@@ -10,7 +10,7 @@ from ridelake.sources.inputs import read_raw_trips
 
 
 def ridership_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly trips per user type against a year earlier, with running totals per operating year."""
+    """Monthly trips per user type against a year earlier, and totals for the year so far."""
     return ridership.ridership_growth(clean_trips(read_raw_trips(spark, data_dir)))
 
 

@@ -40,7 +40,7 @@ HAVING count(*) > 0
 
 DAILY_RIDERSHIP = over_model("""
 WITH calendar AS (
-    SELECT unnest(generate_series(min(start_time::DATE), max(start_time::DATE), INTERVAL 1 DAY))::DATE
+    SELECT unnest(generate_series(min(start_time::DATE), max(start_time), INTERVAL 1 DAY))::DATE
                AS ride_date
     FROM trips
 ), recent AS (
@@ -63,7 +63,8 @@ WITH rides AS (
     UNION ALL
     SELECT end_time, -1 FROM rides
     UNION ALL
-    SELECT unnest(generate_series(min(start_time::DATE), max(end_time), INTERVAL 1 DAY)), 0 FROM rides
+    SELECT unnest(generate_series(min(start_time::DATE), max(end_time), INTERVAL 1 DAY)), 0
+    FROM rides
 ), levels AS (
     SELECT moment, (sum(sum(step)) OVER (ORDER BY moment))::BIGINT AS under_way
     FROM steps GROUP BY moment

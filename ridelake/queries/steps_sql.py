@@ -34,7 +34,8 @@ SELECT file_name, start_time, {timestamp("start_time")} AS read_as FROM raw_trip
 """
 
 DIGITS_OR_NULL = f"""
-SELECT birth_year, count(*) AS no_rows, {digits("birth_year")} AS read_as FROM raw_trips GROUP BY ALL
+SELECT birth_year, count(*) AS no_rows, {digits("birth_year")} AS read_as
+FROM raw_trips GROUP BY ALL
 """
 
 ADD_TRIP_ID = f"SELECT {TRIP}, id FROM ({ENRICH_TRIPS})"
@@ -86,7 +87,9 @@ VALID_ENDPOINTS = f"""
 SELECT {STATION} FROM ({text_endpoints("raw_trips", ["start"])}) WHERE {_HAS_ID_AND_POSITION}
 """
 
-ALL_ENDPOINTS = f"SELECT {STATION} FROM ({text_endpoints('raw_trips')}) WHERE {_HAS_ID_AND_POSITION}"
+ALL_ENDPOINTS = f"""
+SELECT {STATION} FROM ({text_endpoints("raw_trips")}) WHERE {_HAS_ID_AND_POSITION}
+"""
 
 DISTINCT_ENDPOINTS = f"SELECT DISTINCT * FROM ({ALL_ENDPOINTS})"
 

@@ -14,7 +14,8 @@ STREAM_DEDUPLICATE_TRIPS = f"SELECT DISTINCT * FROM ({TYPE_TRIPS})"
 
 STREAM_STATION_CATALOG = f"""
 SELECT * FROM ({STATION_CATALOG}) JOIN (
-    SELECT station_id, count(*) AS no_endpoints, min(started) AS first_seen, max(started) AS last_seen
+    SELECT station_id, count(*) AS no_endpoints,
+           min(started) AS first_seen, max(started) AS last_seen
     FROM ({endpoints("raw_trips")})
     GROUP BY station_id
 ) USING (station_id)

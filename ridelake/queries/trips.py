@@ -12,7 +12,8 @@ from ridelake.sources.inputs import read_raw_trips
 from ridelake.sources.tables import Warehouse
 
 DURATION_OUTLIERS = TableSpec(
-    "duration_outliers", "id bigint, start_time timestamp_ntz, trip_duration_sec int, z_score double"
+    "duration_outliers",
+    "id bigint, start_time timestamp_ntz, trip_duration_sec int, z_score double",
 )
 MONTHLY_TRIPS = TableSpec("monthly_trips", f"{TRIP_DDL}, period string", partition_by=("period",))
 

@@ -77,7 +77,7 @@ def deliver_files(files: Iterable[RestoredFile], folder: Location) -> Location:
         target = (folder / "/".join(subfolders)).make_folder() if subfolders else folder
         if not file.pieces:
             (target / stored_name(name)).touch()
-        for piece_no, piece in enumerate(file.pieces):
+        for piece_no, piece in reversed(list(enumerate(file.pieces))):
             piece.move_to(target / stored_name(name, piece_no))
     return folder
 

@@ -34,7 +34,7 @@ MAX_SCANNED_BYTES = 16 * 1024 * 1024
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """The files that a folder held when it was listed. Later arrivals do not change what is read."""
+    """The files that a folder held when it was listed. Later arrivals are not read."""
 
     location: Location
     sizes: Mapping[str, int]
@@ -43,7 +43,9 @@ class CsvFolder:
     def listed(cls, location: Location) -> CsvFolder:
         """List the folder now."""
         sizes = location.file_sizes()
-        return cls(location, {name: size for name, size in sizes.items() if name[0] not in "._"})
+        visible = {name: size for name, size in sizes.items() if name[0] not in "._"}
+        complete = {name for name, piece_no in map(file_and_piece, visible) if piece_no == 0}
+        return cls(location, visible).only(complete)
 
     @property
     def file_names(self) -> list[str]:

@@ -2,7 +2,8 @@
 
 Normally a file carries its own name. One too long for a single task to write, or with a name that
 Spark would skip or take for an archive, is stored as ``<percent-encoded name>.piece-000000``,
-``.piece-000001`` and so on. The readers treat the pieces as one file, headed by the first.
+``.piece-000001`` and so on. The readers treat the pieces as one file, headed by the first, so
+that one is delivered last: a listing ignores the others until it is there.
 """
 
 import re

@@ -147,7 +147,8 @@ class KeyedTable:
     def __init__(
         self, folder: Location, spec: TableSpec, key: Sequence[str], compact_every: int = 16
     ) -> None:
-        self._batches = AppendTable(folder, TableSpec(spec.name, f"{spec.columns}, batch_no bigint"))
+        numbered = TableSpec(spec.name, f"{spec.columns}, batch_no bigint")
+        self._batches = AppendTable(folder, numbered)
         self._key = key
         self._compact_every = compact_every
         self._own: deque[tuple[int, Table]] = deque()

@@ -62,7 +62,9 @@ def least_transport_cost(supply: np.ndarray, demand: np.ndarray, costs: np.ndarr
     return float(unit_costs[bike_at[:n], np.arange(n)].sum())
 
 
-def least_clustering_cost(points: np.ndarray, weights: np.ndarray, k: int, starts: int = 300) -> float:
+def least_clustering_cost(
+    points: np.ndarray, weights: np.ndarray, k: int, starts: int = 300
+) -> float:
     """The best weighted k-means cost over many random starts."""
     chance, best = random.Random(1), np.inf
     for _ in range(starts):

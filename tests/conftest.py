@@ -21,13 +21,12 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     """A small session in a zone with daylight saving, which no result may depend on."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -104,6 +103,7 @@ def _stopping(table: str, once_published: bool):
         if stops_here:
             raise InterruptedError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Versions, "publish", publish_or_stop)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -1,4 +1,4 @@
-"""Small input tables full of faults. All of it is made up and corrupted on purpose for the tests."""
+"""Small input tables full of faults, all made up and corrupted on purpose for the tests."""
 
 import csv
 import random
@@ -91,7 +91,9 @@ def write_odd_tables(folder: Path, seed: int = 7) -> Path:
         trip_redeliveries=_redeliveries(chance, raw),
         trip_files=files,
         trip_file_lines=lines,
-        consolidated_lines=[{"line_id": n, "line_text": text} for n, text in enumerate(consolidated)],
+        consolidated_lines=[
+            {"line_id": n, "line_text": text} for n, text in enumerate(consolidated)
+        ],
     )
 
 
@@ -101,7 +103,9 @@ def odd_rows(chance: random.Random) -> list[dict]:
     for bike in range(1, 9):
         clock, at = datetime(2018, 3, 1), 1
         for _ in range(150 if bike == 1 else 45):
-            clock += timedelta(seconds=chance.choice([-400, 0, 180, 181, 86_400, 7_000_000 // bike]))
+            clock += timedelta(
+                seconds=chance.choice([-400, 0, 180, 181, 86_400, 7_000_000 // bike])
+            )
             seconds = chance.choice([0, 60, 240, 600, 601, 1800, 3600])
             origin, at = chance.choice([at, at, chance.randint(1, 14)]), chance.randint(1, 14)
             rider = {
@@ -129,7 +133,8 @@ def odd_rows(chance: random.Random) -> list[dict]:
 
 def _redeliveries(chance: random.Random, raw: list[dict]) -> list[dict]:
     rows = []
-    for day, file_name in [(1, raw[200]["file_name"]), (2, raw[200]["file_name"]), (2, ""), (3, "new")]:
+    staged_file = raw[200]["file_name"]
+    for day, file_name in [(1, staged_file), (2, staged_file), (2, ""), (3, "new")]:
         delivery = {"file_name": file_name, "delivered_at": datetime(2020, 11, day)}
         reissued = [{**row, "gender": chance.choice("12")} for row in chance.sample(raw, 120)]
         added = [
@@ -170,5 +175,6 @@ def _archive(chance: random.Random) -> tuple[list[dict], list[dict]]:
 
 def _broken(chance: random.Random, lines: list[str]) -> list[str]:
     sound = lines[0]
-    faulty = ["", "   ", sound[:40], sound[:40], sound[:-1], sound + ",", sound + sound, '"x"y' + sound]
+    cut = [sound[:40], sound[:40], sound[:-1]]
+    faulty = ["", "   ", *cut, sound + ",", sound + sound, '"x"y' + sound]
     return chance.sample(lines + faulty, len(lines) + len(faulty))

@@ -47,7 +47,9 @@ def station(side: str, station_id, lat=None, lon=None, name=None) -> dict[str, o
     }
 
 
-def ride(bike, start: datetime | str, seconds: int, origin: int = 1, end: int = 2, **values) -> dict:
+def ride(
+    bike, start: datetime | str, seconds: int, origin: int = 1, end: int = 2, **values
+) -> dict:
     """A staged row whose times and duration agree."""
     start = datetime.fromisoformat(str(start))
     times = {"start_time": start, "stop_time": start + timedelta(seconds=seconds)}

@@ -24,7 +24,8 @@ def test_only_a_missing_station_id_drops_a_trip(spark):
         staged_row(bike_id=3, start_station_lat="NULL"),
         staged_row(bike_id=4, start_station_id="D-12"),
     ]
-    assert values(type_trips(staged(spark, rows)), "bike_id", "start_station_id") == [(3, 1), (4, None)]
+    typed = type_trips(staged(spark, rows))
+    assert values(typed, "bike_id", "start_station_id") == [(3, 1), (4, None)]
 
 
 @pytest.mark.parametrize("column", ["trip_duration", "stop_time", "end_station_id", "bike_id"])
@@ -34,13 +35,19 @@ def test_strict_typing_names_the_unreadable_value(spark, column):
 
 
 def test_strict_typing_accepts_nulls_and_rows_that_are_dropped_anyway(spark):
-    rows = [staged_row(bike_id=None, birth_year="\\N"), staged_row(end_station_id="NULL", bike_id="x")]
-    assert values(type_trips(staged(spark, rows), strict=True), "bike_id", "birth_year") == [(None, None)]
+    rows = [
+        staged_row(bike_id=None, birth_year="\\N"),
+        staged_row(end_station_id="NULL", bike_id="x"),
+    ]
+    typed = type_trips(staged(spark, rows), strict=True)
+    assert values(typed, "bike_id", "birth_year") == [(None, None)]
 
 
 def test_ids_follow_start_time_however_the_input_is_split(spark, many_partitions):
     starts = ["2020-01-02 10:00", "1/1/2020 10:00", None]
-    rows = [staged_row(start_time=start, bike_id=bike) for start in starts for bike in [None, 2, 1] * 20]
+    rows = [
+        staged_row(start_time=start, bike_id=bike) for start in starts for bike in [None, 2, 1] * 20
+    ]
     expected = [(day, bike) for day in (1, 2, None) for bike in (1, 2, None) for _ in range(20)]
     for no_partitions in (1, 8):
         numbered = add_trip_id(type_trips(staged(spark, rows).repartition(no_partitions)))
@@ -51,7 +58,9 @@ def test_ids_follow_start_time_however_the_input_is_split(spark, many_partitions
 def test_copies_are_found_across_formats_and_files(spark):
     rows = [
         staged_row(file_name="b.csv"),
-        staged_row(file_name="a.csv", start_time="1/15/2020 8:00", bike_id="0100", end_station_name="?"),
+        staged_row(
+            file_name="a.csv", start_time="1/15/2020 8:00", bike_id="0100", end_station_name="?"
+        ),
         staged_row(file_name="c.csv", user_type="subscriber"),
     ]
     copies = values(deduplicate_trips(staged(spark, rows)), "no_copies", "first_file")
@@ -69,7 +78,9 @@ def test_copies_are_found_across_formats_and_files(spark):
     ],
 )
 def test_each_rule_at_its_threshold(spark, column, dropped, kept):
-    rows = [staged_row(bike_id=bike, **{column: value}) for bike, value in enumerate(kept + dropped)]
+    rows = [
+        staged_row(bike_id=bike, **{column: value}) for bike, value in enumerate(kept + dropped)
+    ]
     assert values(cleaning.clean_trips(staged(spark, rows)), "bike_id") == list(range(len(kept)))
 
 
@@ -89,7 +100,9 @@ def test_only_the_far_upper_tail_is_an_outlier(spark, seconds, z_scores):
 
 
 @pytest.mark.parametrize("with_id", [False, True])
-@pytest.mark.parametrize("eleventh, longest", [({"birth_year": 1900}, 600), ({"gender": 0}, 100_000)])
+@pytest.mark.parametrize(
+    "eleventh, longest", [({"birth_year": 1900}, 600), ({"gender": 0}, 100_000)]
+)
 def test_statistics_count_old_riders_but_not_unknown_ones(spark, with_id, eleventh, longest):
     raw = staged(spark, [*trips_lasting(*[600] * 9, 100_000), staged_row(**eleventh)])
     assert max(values(cleaning.clean_trips(raw, with_id), "trip_duration_sec")) == longest

@@ -48,6 +48,7 @@ def test_files_are_merged_by_position_below_their_first_line(folder_of, ending):
         "a b+c%20.csv": ["", " ", "Any,Header", quoted, "", quoted],
         "no header.dat": [SOUND, SOUND],
         "month=1/old.csv": [HEADER, SOUND],
+        "still arriving.csv.piece-000001": [SOUND],
         "_SUCCESS": [],
     }
     records = read_csv_folder(folder_of(files, ending))
@@ -64,10 +65,14 @@ def test_compressed_files_are_unpacked(spark, tmp_path):
 
 def test_text_survives_consolidation_and_staging(folder_of, warehouse):
     names = ["NULL", "\\N", 'q "r", s', " padded ", "end\\", "Žofín", "x" * 5000, None]
-    rows = [staged_row(trip_duration="#1", end_station_name=name, file_name="a,b.csv") for name in names]
+    rows = [
+        staged_row(trip_duration="#1", end_station_name=name, file_name="a,b.csv") for name in names
+    ]
     folder = folder_of({"a,b.csv": [HEADER, *map(csv_line, rows), "cut,off"]})
     quarantine = warehouse.table(ingest.REJECTED_LINES)
-    loaded = ingest.load_staging(ingest.consolidate(folder, warehouse), warehouse.table(STAGING), quarantine)
+    loaded = ingest.load_staging(
+        ingest.consolidate(folder, warehouse), warehouse.table(STAGING), quarantine
+    )
     assert values(loaded) == values(staged(warehouse.spark, rows))
     assert values(warehouse.table(ingest.REJECTED_RECORDS).read()) == [("a,b.csv", 2, "cut,off")]
 
@@ -83,7 +88,8 @@ def test_consolidating_again_replaces_unless_asked_to_append(folder_of, warehous
 
 def test_staging_keeps_the_first_line_and_quarantines_broken_ones(spark, tmp_path, warehouse):
     write_lines(tmp_path / "all.csv", [f"{SOUND},a.csv", " ", f"{SOUND},", SOUND, f'{SOUND},"b,c'])
-    source, quarantine = Location(spark, str(tmp_path / "all.csv")), warehouse.table(ingest.REJECTED_LINES)
+    source = Location(spark, str(tmp_path / "all.csv"))
+    quarantine = warehouse.table(ingest.REJECTED_LINES)
     loaded = ingest.load_staging(source, warehouse.table(STAGING), quarantine)
     assert values(loaded, "file_name") == ["a.csv", "b,c", None]
     assert values(quarantine.read()) == [(15, SOUND)]
@@ -108,13 +114,22 @@ def test_headers_and_line_numbers_hold_across_splits(folder_of, configure, max_s
 def test_strict_mode_fails_after_quarantining(folder_of, warehouse):
     ingest.quarantine_ragged_records(folder_of({"a.csv": [HEADER, SOUND]}), warehouse, strict=True)
     with pytest.raises(DataQualityError, match="b.csv"):
-        ingest.quarantine_ragged_records(folder_of({"b.csv": [HEADER, "x"]}), warehouse, strict=True)
+        ingest.quarantine_ragged_records(
+            folder_of({"b.csv": [HEADER, "x"]}), warehouse, strict=True
+        )
     assert values(warehouse.table(ingest.RAGGED_RECORDS).read()) == [("b.csv", 2, 1, "x")]
 
 
 def test_the_header_list_is_exported_and_only_real_drift_is_flagged(folder_of, warehouse):
-    headers = {"a": "bike_id,user_type", "b": '"Bike Id","UserType "', "c": "bike_id", "d": '"x,y",,z'}
-    listed = ingest.list_headers(folder_of({name: [line] for name, line in headers.items()}), warehouse)
+    headers = {
+        "a": "bike_id,user_type",
+        "b": '"Bike Id","UserType "',
+        "c": "bike_id",
+        "d": '"x,y",,z',
+    }
+    listed = ingest.list_headers(
+        folder_of({name: [line] for name, line in headers.items()}), warehouse
+    )
     assert (warehouse.exports / "headers.csv").read_text().splitlines() == [
         "bike_id,user_type,a",
         "Bike Id,UserType ,b",

@@ -52,7 +52,8 @@ def test_active_fleet_counts_a_bike_once_per_span(spark, data_dir):
 
 def test_active_fleet_is_zero_where_no_bike_or_route_is_known(spark):
     trips = spark.createDataFrame(
-        [("202001", None, 1, None)], "period string, bike_id int, start_station_id int, end_station_id int"
+        [("202001", None, 1, None)],
+        "period string, bike_id int, start_station_id int, end_station_id int",
     )
     estimated = sketches.approx_active_fleet(sketches.monthly_fleet_summaries(trips))
     assert values(estimated) == [("2020", 1, 0, 0), ("202001", 1, 0, 0), ("all", 1, 0, 0)]
@@ -78,7 +79,9 @@ def test_sample_covers_every_stratum_with_true_trips(spark, data_dir):
     assert dict(drawn.size()) == {key: math.ceil(n / 100) for key, n in sizes.size().items()}
     assert dict(drawn["weight"].sum()) == pytest.approx(dict(sizes.size()))
     columns = sample.columns.drop("weight")
-    pd.testing.assert_frame_equal(sample[columns], trips.loc[sample.index, columns], check_dtype=False)
+    pd.testing.assert_frame_equal(
+        sample[columns], trips.loc[sample.index, columns], check_dtype=False
+    )
 
 
 def test_sample_is_even_and_depends_on_the_seed_alone(spark):

@@ -33,7 +33,9 @@ def test_time_out_is_counted_once_and_shared_among_months(spark):
 
 @pytest.mark.parametrize("min_heavy_rows", [0, 1000], ids=["sliced", "whole"])
 def test_a_journey_can_be_any_length(spark, many_partitions, min_heavy_rows):
-    starts = [datetime(2020, 1, 1) + timedelta(seconds=780 * step + step // 100) for step in range(102)]
+    starts = [
+        datetime(2020, 1, 1) + timedelta(seconds=780 * step + step // 100) for step in range(102)
+    ]
     rows = [ride(1, start, 600, step, step + 1) for step, start in enumerate(starts)]
     journeys = fleet.chained_journeys(staged(spark, rows), min_heavy_rows=min_heavy_rows)
     found = values(journeys, "start_station_id", "end_station_id", "no_legs", "ride_sec")

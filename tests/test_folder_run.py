@@ -101,8 +101,10 @@ def test_appended_files_can_be_rebuilt_into_the_same_reports(folder, output, cap
 
 def test_commands_fail_plainly_on_bad_input(folder, output, capsys):
     write_lines(folder / "broken.csv", [HEADER, "cut,off"])
-    assert main(["check", str(folder), str(output), "--strict"]) == 1
-    assert "broken.csv" in capsys.readouterr().err
+    for command in ("run", "check"):
+        assert main([command, str(folder), str(output), "--strict"]) == 1
+        assert "broken.csv" in capsys.readouterr().err
+    assert list(exported(output)) == ["headers.csv"]
     assert main(["run", str(folder / "missing"), str(output)]) == 1
     assert "no folder" in capsys.readouterr().err
 

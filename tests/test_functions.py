@@ -37,7 +37,9 @@ def all_texts(alphabet: str, max_length: int) -> list[str]:
     "read, pattern", [(parsing.read_integer, " *[+-]?[0-9]+ *"), (parsing.digits_or_null, "[0-9]+")]
 )
 def test_integers_read_exactly_when_well_formed(evaluate, either_cast_mode, read, pattern):
-    expected = {t: int(t) if re.fullmatch(pattern, t) else None for t in all_texts("07 +-.eL\t\x7f", 4)}
+    expected = {
+        t: int(t) if re.fullmatch(pattern, t) else None for t in all_texts("07 +-.eL\t\x7f", 4)
+    }
     expected |= {"2147483647": 2147483647, "2147483648": None, "NULL": None, "": None, None: None}
     assert evaluate(read("value"), list(expected)) == expected
 
@@ -55,16 +57,40 @@ def test_both_timestamp_families(evaluate, either_cast_mode):
 
 
 def test_impossible_and_incomplete_times_do_not_read(evaluate, either_cast_mode):
-    days = ["2019-02-29", "13/1/2019", "1/27/20", "0000-01-01", "2019/01/01", "1-1-2019", " 2019-01-01"]
-    clocks = ["", " 24:00", " 10:60", " 10:5", " 10:00.5", " 10:00:00Z", "T10:00", " 10:00\n", " 10:00 "]
-    texts = [f"{day} 10:00" for day in days] + [f"2019-01-01{clock}" for clock in clocks] + ["", None]
+    days = [
+        "2019-02-29",
+        "13/1/2019",
+        "1/27/20",
+        "0000-01-01",
+        "2019/01/01",
+        "1-1-2019",
+        " 2019-01-01",
+    ]
+    clocks = [
+        "",
+        " 24:00",
+        " 10:60",
+        " 10:5",
+        " 10:00.5",
+        " 10:00:00Z",
+        "T10:00",
+        " 10:00\n",
+        " 10:00 ",
+    ]
+    texts = ["", None, *(f"{day} 10:00" for day in days), *(f"2019-01-01{at}" for at in clocks)]
     assert set(evaluate(parsing.parse_mixed_timestamp("value"), texts).values()) == {None}
 
 
 def test_coordinates_round_halves_away_from_zero(evaluate, either_cast_mode):
-    readable = {"40.75095": "40.7510", "-73.99445": "-73.9945", " +4.07e1 ": "40.7", "-0999.": "-999"}
+    readable = {
+        "40.75095": "40.7510",
+        "-73.99445": "-73.9945",
+        " +4.07e1 ": "40.7",
+        "-0999.": "-999",
+    }
     unreadable = ["1000", "43,61", "NaN", "Infinity", "1d", "0x1p3", ".", "NULL", None]
-    expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
+    expected = {text: Decimal(value) for text, value in readable.items()}
+    expected |= dict.fromkeys(unreadable)
     assert evaluate(parsing.read_coordinate("value", "decimal(8,4)"), list(expected)) == expected
 
 
@@ -87,7 +113,8 @@ def test_wall_clock_ignores_daylight_saving(evaluate):
 
     assert of_gap(wall_clock.hour_start("value")) == datetime(2019, 3, 10, 2)
     assert of_gap(wall_clock.period_of("value")) == "201903"
-    assert of_gap(wall_clock.seconds_between("value", "TIMESTAMP_NTZ '2019-03-10 03:30:15'")) == 3600
+    an_hour_on = "TIMESTAMP_NTZ '2019-03-10 03:30:15'"
+    assert of_gap(wall_clock.seconds_between("value", an_hour_on)) == 3600
 
 
 def test_operating_years_run_from_june_to_may(evaluate):

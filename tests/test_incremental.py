@@ -25,7 +25,9 @@ from tests.support import (
 )
 
 
-def test_a_stopped_load_is_repeated_without_loss_or_doubling(spark, tmp_path, warehouse, stop_before):
+def test_a_stopped_load_is_repeated_without_loss_or_doubling(
+    spark, tmp_path, warehouse, stop_before
+):
     def arrive(bike_id: int) -> CsvFolder:
         lines = [HEADER, csv_line(staged_row(bike_id=bike_id)), "cut,off"]
         write_lines(tmp_path / "input" / f"{bike_id}.csv", lines)
@@ -63,7 +65,9 @@ def test_a_file_keeps_its_latest_delivery(spark, warehouse, stop_before):
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])
 def test_corrections_merge_in_any_order(spark, warehouse, stop_before, order):
     def rows(*seconds_by_bike: tuple) -> list[dict]:
-        return [staged_row(bike_id=bike, trip_duration=seconds) for bike, seconds in seconds_by_bike]
+        return [
+            staged_row(bike_id=bike, trip_duration=seconds) for bike, seconds in seconds_by_bike
+        ]
 
     deliveries = [
         delivered(spark, rows((2, 300), (3, 300), (None, 2)), "2020-11-01"),
@@ -91,7 +95,12 @@ def test_refreshed_distances_equal_a_rebuild(spark, warehouse, stop_before, stop
     refresh.store_catalog(staged(spark, old), warehouse)
     refresh.store_catalog_distances(warehouse)
     folded = refresh.upsert_catalog(staged(spark, new), warehouse).where("outcome != 'same'")
-    assert dict(values(folded, "station_id", "outcome")) == {1: "changed", 2: "changed", 8: "changed", 9: "new"}
+    assert dict(values(folded, "station_id", "outcome")) == {
+        1: "changed",
+        2: "changed",
+        8: "changed",
+        9: "new",
+    }
     with stop_before(stop_at):
         refresh.refresh_distances(warehouse)
     changes = refresh.refresh_distances(warehouse)
@@ -102,7 +111,9 @@ def test_refreshed_distances_equal_a_rebuild(spark, warehouse, stop_before, stop
 
 def test_a_restated_report_loses_the_groups_that_vanish(spark, warehouse):
     refresh.store_monthly_report(staged(spark, [staged_row(), staged_row(gender=None)]), warehouse)
-    compared = refresh.restate_monthly_report(staged(spark, [staged_row(gender=None)] * 2), warehouse)
+    compared = refresh.restate_monthly_report(
+        staged(spark, [staged_row(gender=None)] * 2), warehouse
+    )
     assert values(compared, "gender", "old_trips", "new_trips") == [("Male", 1, 0), (None, 1, 2)]
     assert (warehouse.exports / "trips_by_month.csv").read_text().splitlines()[1:] == [
         "202001,7th yr Jun 2019 - May 2020,Subscriber,,2"

@@ -65,7 +65,9 @@ def test_duration_error_is_well_below_the_median_baseline(raw, sample, warehouse
 @pytest.mark.parametrize("no_training_trips", [0, 1, 2])
 def test_duration_model_with_next_to_no_training(spark, no_training_trips):
     early = [ride(1, "2018-01-01", 300 + 200 * n, 1, 7 + n) for n in range(no_training_trips)]
-    raw = staged(spark, [*early, ride(1, "2020-01-01", 900, 3, 9), ride(1, "2020-01-01", 900, 1, 7)])
+    raw = staged(
+        spark, [*early, ride(1, "2020-01-01", 900, 3, 9), ride(1, "2020-01-01", 900, 1, 7)]
+    )
     predictions = durations.predict_trip_duration(measured_trips(raw, with_id=True))
     predicted = values(predictions.rows, "predicted_sec")
     assert len(predicted) == (2 if no_training_trips else 0)
@@ -89,23 +91,27 @@ def test_customers_outrank_subscribers(raw, sample, warehouse):
 
 
 def test_one_label_alone_teaches_nothing(spark):
-    raw = staged(spark, [ride(1, "2018-01-01", 300), ride(1, "2020-01-01", 300, user_type="Customer")])
+    raw = staged(
+        spark, [ride(1, "2018-01-01", 300), ride(1, "2020-01-01", 300, user_type="Customer")]
+    )
     assert values(user_types.impute_user_type(enrich_trips(type_trips(raw))).rows) == []
 
 
 def test_forecast_beats_last_years_average(cleaned, sample, warehouse):
     trips = sql_frame(CLEAN_TRIPS, sample)
     monthly = trips.groupby(["start_station_id", "period"]).size()
-    last_year = trips[trips["period"].between("201806", "201905")].groupby("start_station_id").size()
+    last_year = trips["start_station_id"][trips["period"].between("201806", "201905")]
     months = pd.period_range("2019-06", periods=12, freq="M").strftime("%Y%m")
     rows, reported = published(demand.forecast_station_departures(cleaned), warehouse)
     assert sorted(rows.drop(columns="forecast_trips").itertuples(index=False, name=None)) == [
         (station_id, month, monthly.get((station_id, month), 0), no_trips / 12)
-        for station_id, no_trips in last_year.items()
+        for station_id, no_trips in last_year.value_counts().items()
         for month in months
     ]
     assert rows["forecast_trips"].between(0, len(trips)).all()
-    errors = [((rows[c] - rows["actual_trips"]) ** 2).sum() for c in ("forecast_trips", "baseline_trips")]
+    errors = [
+        ((rows[c] - rows["actual_trips"]) ** 2).sum() for c in ("forecast_trips", "baseline_trips")
+    ]
     assert errors[0] < (0.8 if (trips["start_time"] < HOLDOUT).sum() >= 10_000 else 1) * errors[1]
     assert reported == pytest.approx(errors)
 
@@ -132,13 +138,13 @@ def test_forecast_follows_growth_and_seasons_and_notices_a_closure(spark):
 def test_destinations_beat_the_most_frequent_ends(cleaned, sample, warehouse):
     trips = sql_frame(CLEAN_TRIPS, sample).dropna(subset=list(ROUTE))
     early = trips["start_time"] < HOLDOUT
-    arrivals = trips[early].groupby("end_station_id").size().sort_values(ascending=False, kind="stable")
+    arrivals = trips[early].groupby("end_station_id").size()
     rows, reported = published(destinations.predict_destinations(cleaned), warehouse)
     assert sorted(rows["id"]) == sorted(trips["id"][~early])
     assert {len(set(suggested)) for suggested in rows["suggestions"]} == {5}
     assert set(np.concatenate(rows["suggestions"])) <= set(arrivals.index)
-    hits = np.mean([end in suggested for end, suggested in zip(rows["end_station_id"], rows["suggestions"])])
-    baseline = rows["end_station_id"].isin(arrivals.index[:5]).mean()
+    hits = np.mean([row.end_station_id in row.suggestions for row in rows.itertuples()])
+    baseline = rows["end_station_id"].isin(arrivals.nlargest(5).index).mean()
     assert hits >= 1.15 * baseline
     assert reported == pytest.approx((hits, baseline))
 
@@ -184,7 +190,9 @@ def test_there_are_no_more_clusters_than_different_profiles(spark):
 def test_a_trip_is_unusual_for_its_own_route_and_rider(spark):
     chance, rows = random.Random(2), []
     for number in range(600):
-        route, usual = chance.choice([((1, 2), 300), ((2, 13), 2400), ((13, 13), 1200), ((7, 8), 900)])
+        route, usual = chance.choice(
+            [((1, 2), 300), ((2, 13), 2400), ((13, 13), 1200), ((7, 8), 900)]
+        )
         user_type, slower = chance.choice([("Subscriber", 1), ("Customer", 1.5)])
         seconds = round(usual * slower * chance.uniform(0.9, 1.1))
         start = datetime(2019, 1, 1) + timedelta(hours=number)
@@ -194,7 +202,10 @@ def test_a_trip_is_unusual_for_its_own_route_and_rider(spark):
     scored = durations.score_unusual_trips(measure_routes(trips, stations, how="left"))
     assert scored.count() == 602
     flagged = values(scored.where("is_unusual"), "trip_duration_sec", "score > 0", "expected_sec")
-    assert flagged == [(301, False, pytest.approx(2400, rel=0.2)), (2401, True, pytest.approx(300, rel=0.2))]
+    assert flagged == [
+        (301, False, pytest.approx(2400, rel=0.2)),
+        (2401, True, pytest.approx(300, rel=0.2)),
+    ]
 
 
 def test_every_timed_trip_gets_a_finite_score(spark, data_dir):

@@ -24,7 +24,8 @@ ROUTES = "start_station_id int, end_station_id int, no_trips bigint"
 def trip_matrix(trips: pd.DataFrame) -> pd.DataFrame:
     routed = trips[list(ROUTE)].dropna().astype(int)
     ids = np.unique(routed)
-    return pd.crosstab(*(routed[end] for end in ROUTE)).reindex(index=ids, columns=ids, fill_value=0)
+    counts = pd.crosstab(*(routed[end] for end in ROUTE))
+    return counts.reindex(index=ids, columns=ids, fill_value=0)
 
 
 def assert_good_zones(result: pd.DataFrame, trips: pd.DataFrame) -> None:
@@ -35,12 +36,14 @@ def assert_good_zones(result: pd.DataFrame, trips: pd.DataFrame) -> None:
     assert list(result["no_trips"]) == list(weights.sum(axis=1))
     inside = np.argwhere((weights + np.eye(len(ids)) > 0) & (zone_ids[:, None] == zone_ids))
     assert brute_force.components([(ids[a], ids[b]) for a, b in inside]) == dict(zip(ids, zone_ids))
-    assert brute_force.modularity(weights, zone_ids) > brute_force.annealed_modularity(weights) - 0.02
+    best_known = brute_force.annealed_modularity(weights)
+    assert brute_force.modularity(weights, zone_ids) > best_known - 0.02
 
 
 def test_nearest_stations_in_crowds_on_lattices_and_across_the_date_line(spark):
     chance = random.Random(3)
-    positions = [(40.7, -74.0)] * 9 + [(40.7 + n / 1e4, -74 + m / 1e4) for n in range(5) for m in range(5)]
+    positions = [(40.7, -74.0)] * 9
+    positions += [(40.7 + n / 1e4, -74 + m / 1e4) for n in range(5) for m in range(5)]
     positions += [(chance.gauss(40.7, 0.05), chance.gauss(-74, 0.05)) for _ in range(40)]
     positions += [(0, 179.999), (0, -179.999), (89.9999, 0), (89.9999, 180), (-33, 151), (400, 700)]
     stations = station_table(spark, positions)
@@ -52,7 +55,9 @@ def test_nearest_stations_in_crowds_on_lattices_and_across_the_date_line(spark):
 
 def test_nearest_stations_lists_all_others_when_there_are_few(spark):
     stations = station_table(spark, [(40.75, -74), (40.76, -74), (-40, 100)])
-    neighbours = values(proximity.nearest_stations(stations), "station_id", "neighbour_no", "neighbour_id")
+    neighbours = values(
+        proximity.nearest_stations(stations), "station_id", "neighbour_no", "neighbour_id"
+    )
     assert neighbours == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 2), (3, 2, 1)]
 
 
@@ -75,7 +80,8 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark):
 def test_flow_rank_is_the_stationary_distribution(spark, data_dir):
     counts = trip_matrix(sql_frame(CLEAN_TRIPS, data_dir))
     expected = dict(zip(counts.index, brute_force.stationary_distribution(counts.to_numpy())))
-    assert dict(values(network.station_flow_rank(spark, data_dir))) == pytest.approx(expected, rel=1e-4)
+    scores = dict(values(network.station_flow_rank(spark, data_dir)))
+    assert scores == pytest.approx(expected, rel=1e-4)
 
 
 def test_flow_rank_with_a_cycle_a_dead_end_and_a_trap(spark):
@@ -84,7 +90,8 @@ def test_flow_rank_with_a_cycle_a_dead_end_and_a_trap(spark):
     for start, end, no_trips in routes:
         counts[start, end] = no_trips
     scores = dict(values(walks.station_flow_rank(spark.createDataFrame(routes, ROUTES))))
-    assert scores == pytest.approx(dict(enumerate(brute_force.stationary_distribution(counts))), rel=1e-4)
+    expected = dict(enumerate(brute_force.stationary_distribution(counts)))
+    assert scores == pytest.approx(expected, rel=1e-4)
     assert sum(scores.values()) == pytest.approx(1)
 
 

@@ -19,7 +19,13 @@ def cleaned(spark):
 
 
 def test_station_reports_end_as_the_last_day_begins(cleaned):
-    starts = ["2019-05-31 23:59:59", "2019-06-01", "2019-06-30 23:55", "2020-05-31", "2020-05-31 00:00:01"]
+    starts = [
+        "2019-05-31 23:59:59",
+        "2019-06-01",
+        "2019-06-30 23:55",
+        "2020-05-31",
+        "2020-05-31 00:00:01",
+    ]
     trips = cleaned(*(ride(1, start, 600) for start in starts))
     assert values(reports.departures_by_station(trips)) == [("201906", 1, 2), ("202005", 1, 1)]
     assert values(reports.arrivals_by_station(trips)) == [("201906", 2, 2), ("202005", 2, 1)]

@@ -38,7 +38,8 @@ def test_copies_of_one_row_are_spread_over_the_slices(spark, many_partitions):
 def test_nulls_sort_as_the_greatest_value(spark, many_partitions):
     rows = spark.createDataFrame([(2,), (None,), (1,), (3,)], "value int")
     assert in_order(ordering.sort_by_keys(rows, ["value"])) == [1, 2, 3, None]
-    assert in_order(ordering.rank_by_measure(rows, "value", [])) == [(None, 1), (3, 2), (2, 3), (1, 4)]
+    ranked = ordering.rank_by_measure(rows, "value", [])
+    assert in_order(ranked) == [(None, 1), (3, 2), (2, 3), (1, 4)]
 
 
 def test_a_key_is_heavy_when_it_would_overfill_a_partition(spark, many_partitions):

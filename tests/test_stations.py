@@ -56,7 +56,9 @@ def test_coordinates_are_rounded_once(spark):
     [
         pytest.param([*CITY, (0, 0)], [1, 2, 3, 4], id="test dock"),
         pytest.param([*CITY, (0, 0), (45.5, -73.5)], [1, 2, 3, 4, 6], id="one hides another"),
-        pytest.param([(40.7, -74.1)] * 3 + [(40.8, -73.7)], [1, 2, 3, 4], id="exactly at the limit"),
+        pytest.param(
+            [(40.7, -74.1)] * 3 + [(40.8, -73.7)], [1, 2, 3, 4], id="exactly at the limit"
+        ),
         pytest.param([(40.7, -74), (40.8, -74)], [], id="no deviation"),
         pytest.param([(40.7, -74)], [], id="alone"),
     ],
@@ -67,7 +69,9 @@ def test_inliers(spark, positions, kept):
 
 def test_z_scores_use_the_sample_deviation(spark):
     scored = stations.station_zscores(station_table(spark, [*CITY, (0, 0)])).where("NOT is_inlier")
-    assert values(scored, "z_score_lat", "z_score_lon") == [pytest.approx((-1.7889, 1.7889), abs=1e-4)]
+    assert values(scored, "z_score_lat", "z_score_lon") == [
+        pytest.approx((-1.7889, 1.7889), abs=1e-4)
+    ]
 
 
 @pytest.mark.parametrize("block_size", [2, 256])
@@ -85,21 +89,31 @@ def test_routes_measure_the_same_with_and_without_the_table(spark):
     trips = spark.createDataFrame(ends, "start_station_id int, end_station_id int")
     measured = values(distances.measure_routes(trips, known))
     assert len(measured) == 6
-    assert measured == values(distances.trips_with_distance(trips, distances.station_distances(known)))
+    assert measured == values(
+        distances.trips_with_distance(trips, distances.station_distances(known))
+    )
     kept = values(distances.measure_routes(trips, known, how="left"))
     assert len(kept) == 25
     assert [trip for trip in kept if trip[2] is not None] == measured
 
 
 def test_history_skips_quiet_months_and_counts_a_return_as_new(spark):
-    names_by_month = {1: ["A", "A", "typo"], 4: ["A"], 5: ["B", None], 6: [None], 7: [None], 8: ["A"]}
+    names_by_month = {
+        1: ["A", "A", "typo"],
+        4: ["A"],
+        5: ["B", None],
+        6: [None],
+        7: [None],
+        8: ["A"],
+    }
     rows = [
         seen_as("7", name, "40", "-74", start_time=f"2019-{month}-1 9:00")
         for month, names in names_by_month.items()
         for name in names
     ]
     history = stations.station_history(staged(spark, rows))
-    assert values(history, "version_no", "station_name", "first_period", "last_period", "is_latest") == [
+    shown = ("version_no", "station_name", "first_period", "last_period", "is_latest")
+    assert values(history, *shown) == [
         (1, "A", "201901", "201904", False),
         (2, "B", "201905", "201905", False),
         (3, None, "201906", "201907", False),

@@ -1,6 +1,7 @@
 """Stored tables, exports and scratch space."""
 
 import csv
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -112,11 +113,36 @@ def test_a_temporary_folder_goes_even_after_an_error(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
-def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
+class UnstartedContext:
+    """Stands in for a Spark context that has no checkpoint folder yet."""
 
+    def __init__(self, master: str) -> None:
+        self.master, self.folder = master, None
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    def getCheckpointDir(self) -> str | None:
+        return self.folder
+
+    def setCheckpointDir(self, folder: str) -> None:
+        self.folder = folder
+
+
+def session_on(master: str, settings: dict[str, str]):
+    return SimpleNamespace(sparkContext=UnstartedContext(master), conf=settings)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_scratch_space_lies_in_the_configured_folder(master):
+    session = session_on(master, {"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(session) == "hdfs:///shared"
+
+
+def test_a_local_session_without_the_setting_keeps_one_temporary_folder():
+    session = session_on("local[*]", {})
+    assert shared_folder(session) == shared_folder(session)
+    assert Path(shared_folder(session)).is_dir()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+        shared_folder(session_on(master, {}))

@@ -59,7 +59,9 @@ def test_a_late_trip_does_not_move_a_bike_back(warehouse, feed):
 @pytest.mark.parametrize(
     "job_type, total", [(summaries.LiveHourlyFlow, "sum(departures)"), (FirstSeenTrips, "count(*)")]
 )
-def test_a_batch_that_stops_around_its_write_counts_once(request, warehouse, feed, moment, job_type, total):
+def test_a_batch_that_stops_around_its_write_counts_once(
+    request, warehouse, feed, moment, job_type, total
+):
     job_type(warehouse).catch_up(feed(RECENT))
     stream = feed(LATE, {**RECENT, "bike_id": "2"})
     with request.getfixturevalue(moment)(job_type.spec.name):
@@ -70,7 +72,9 @@ def test_a_batch_that_stops_around_its_write_counts_once(request, warehouse, fee
 
 def test_streamed_mileage_cleans_by_the_stored_statistics(spark, warehouse, feed):
     job = summaries.LiveBikeMileage(warehouse)
-    job.prepare(staged(spark, [ride(1, "2019-01-01", seconds, 1, 7) for seconds in (500, 600, 700)]))
+    job.prepare(
+        staged(spark, [ride(1, "2019-01-01", seconds, 1, 7) for seconds in (500, 600, 700)])
+    )
     job.catch_up(feed(RECENT, ride(2, "2020-03-01", 890, 7, 1), ride(3, "2020-03-01", 891, 1, 7)))
     assert values(job.read(), "bike_id", "no_trips") == [(1, 1), (2, 1)]
 
@@ -86,12 +90,17 @@ def test_a_watched_folder_takes_each_file_once_however_old(spark, tmp_path, ware
     write_lines(folder / "old.csv", [HEADER, csv_line(LATE)])
     os.utime(folder / "old.csv", (10**9, 10**9))
     job.catch_up(lines)
-    assert values(job.read(), "file_name", "period") == [("new+1 (a).csv", "202003"), ("old.csv", "201403")]
+    assert values(job.read(), "file_name", "period") == [
+        ("new+1 (a).csv", "202003"),
+        ("old.csv", "201403"),
+    ]
     assert values(job.rejected.read()) == [("new+1 (a).csv", 2, "cut,off")]
 
 
 def test_files_that_arrive_in_pieces_lose_only_their_header(spark, odd, warehouse):
     tables = [read_input(spark, odd, name) for name in ("trip_files", "trip_file_lines")]
     files = restore_files(*tables, lines_per_piece=40)
-    stored = backfill_files(ArrivingTrips(warehouse), files, warehouse.folder / "input", instalments=2)
+    stored = backfill_files(
+        ArrivingTrips(warehouse), files, warehouse.folder / "input", instalments=2
+    )
     assert_same_table(stored.toArrow(), run_sql(STREAM_TRIP_FILES, odd))
