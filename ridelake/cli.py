@@ -12,7 +12,7 @@ from ridelake.errors import DataQualityError
 from ridelake.operators.cleaning import DEFAULT_RULES, CleaningRules
 from ridelake.operators.quality import header_drift
 from ridelake.plans import ingest
-from ridelake.plans.folder_run import csv_folder_to_reports
+from ridelake.plans.folder_run import RunOptions, csv_folder_to_reports
 from ridelake.plans.model import build_model
 from ridelake.plans.reporting import PublishedReport, publish_reports
 from ridelake.plans.staging import IncrementalStaging
@@ -26,15 +26,8 @@ from ridelake.streaming.trips import ArrivingTrips
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Turn a folder of trip files into the model and six reports, resuming a stopped run."""
-    published = csv_folder_to_reports(
-        spark,
-        arguments.folder,
-        arguments.output,
-        _rules(arguments),
-        resume=not arguments.start_over,
-        strict=arguments.strict,
-    )
-    _show_files(published)
+    options = RunOptions(_rules(arguments), arguments.resume, arguments.strict)
+    _show_files(csv_folder_to_reports(spark, arguments.folder, arguments.output, options))
 
 
 def check(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -65,14 +58,15 @@ def rebuild(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Append the typed trips of the files that arrive in a folder."""
-    lines = watch_csv_folder(Location(spark, arguments.folder))
+    lines = watch_csv_folder(Location(spark, arguments.folder).require_folder())
     job = ArrivingTrips(Warehouse(spark, arguments.output))
     job.start(lines, arguments.every).awaitTermination()
 
 
 def query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a ready-made query over a data folder, and show or store its result."""
-    result = all_queries()[arguments.name](spark, arguments.data_dir)
+    data_dir = Location(spark, arguments.data_dir).require_folder()
+    result = all_queries()[arguments.name](spark, data_dir.pattern)
     if arguments.output:
         Warehouse(spark, arguments.output).materialize(result, arguments.name)
     else:
@@ -114,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add(run, folder, output, strict, rules).add_argument(
-        "--start-over", action="store_true", help="do not resume a stopped run"
+        "--start-over", dest="resume", action="store_false", help="do not resume a stopped run"
     )
     add(check, folder, output, strict)
     add(append, folder, output)

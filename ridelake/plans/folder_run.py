@@ -3,7 +3,8 @@
 import json
 import logging
 from collections.abc import Callable
-from functools import cache, partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,21 +22,32 @@ from ridelake.sources.tables import Warehouse, folder_number
 logger = logging.getLogger(__name__)
 
 
-def csv_folder_to_reports(
-    spark: SparkSession,
-    input_folder: str,
-    output: str,
-    rules: CleaningRules = DEFAULT_RULES,
-    resume: bool = True,
-    strict: bool = False,
-) -> list[PublishedReport]:
-    """Run the whole job, replacing whatever an earlier run left in ``output``.
+@dataclass(frozen=True)
+class RunOptions:
+    """How a run treats its input and an earlier run.
 
-    If the last run there had the same input and rules and did not finish, it is continued instead,
-    unless ``resume`` is off. Broken records are quarantined; with ``strict`` they also end the run.
+    Attributes:
+        rules: The cleaning thresholds.
+        resume: Continue the last run if it had the same input and rules and did not finish.
+        strict: Fail on any broken record, instead of only quarantining it.
+        allow_empty: Publish empty reports for a folder without files. Such a folder usually means
+            a failed delivery, so by default the run fails and the last reports stay.
     """
-    source, warehouse = Location(spark, input_folder), Warehouse(spark, output)
-    return FolderRun(source, warehouse, rules, resume, strict).finish()
+
+    rules: CleaningRules = DEFAULT_RULES
+    resume: bool = True
+    strict: bool = False
+    allow_empty: bool = False
+
+
+DEFAULT_OPTIONS = RunOptions()
+
+
+def csv_folder_to_reports(
+    spark: SparkSession, input_folder: str, output: str, options: RunOptions = DEFAULT_OPTIONS
+) -> list[PublishedReport]:
+    """Run the whole job, or the rest of a stopped run, replacing earlier results in ``output``."""
+    return FolderRun(Location(spark, input_folder), Warehouse(spark, output), options).finish()
 
 
 class RunLog:
@@ -77,19 +89,21 @@ class FolderRun:
     """One run of the job. Stages hand over through stored tables, so any can come first."""
 
     def __init__(
-        self,
-        source: Location,
-        warehouse: Warehouse,
-        rules: CleaningRules = DEFAULT_RULES,
-        resume: bool = True,
-        strict: bool = False,
+        self, source: Location, warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS
     ) -> None:
+        self.source = source
         self.warehouse = warehouse
-        self.rules = rules
-        self.strict = strict
+        self.options = options
         self.staging = warehouse.table(STAGING)
-        self._listing = cache(partial(CsvFolder.listed, source))
-        self._log = RunLog(warehouse.folder / "runs", f"{source} {rules}", resume)
+        self._log = RunLog(warehouse.folder / "runs", f"{source} {options.rules}", options.resume)
+
+    @cached_property
+    def files(self) -> CsvFolder:
+        """The input files, listed only if a stage that reads them has yet to run."""
+        files = CsvFolder.listed(self.source)
+        if not (files.sizes or self.options.allow_empty):
+            raise DataQualityError(f"There are no files in {self.source}")
+        return files
 
     def finish(self) -> list[PublishedReport]:
         """Do the stages that are not done yet, independent ones side by side."""
@@ -99,7 +113,7 @@ class FolderRun:
             once(INLIER_STATIONS.name, self.store_stations)
             once(STATION_DISTANCES.name, self.store_distances)
 
-        if self.strict:
+        if self.options.strict:
             once("checked", self.require_sound_records)
         _, consolidated = run_together(
             spark,
@@ -116,15 +130,15 @@ class FolderRun:
 
     def require_sound_records(self) -> None:
         """Fail, before anything is replaced, if any record has the wrong number of fields."""
-        ingest.quarantine_ragged_records(self._listing(), self.warehouse, strict=True)
+        ingest.quarantine_ragged_records(self.files, self.warehouse, strict=True)
 
     def list_headers(self) -> None:
         """Export the header of every input file."""
-        ingest.list_headers(self._listing(), self.warehouse)
+        ingest.list_headers(self.files, self.warehouse)
 
     def consolidate(self) -> str:
         """Merge the input files, and return the path of the consolidated CSV."""
-        return ingest.consolidate(self._listing(), self.warehouse).uri
+        return ingest.consolidate(self.files, self.warehouse).uri
 
     def load_staging(self, consolidated: Location) -> None:
         """Stage the consolidated CSV."""
@@ -140,7 +154,7 @@ class FolderRun:
 
     def store_trips(self) -> None:
         """Store the cleaned trips."""
-        store_trips(self.staging.read(), self.warehouse, self.rules)
+        store_trips(self.staging.read(), self.warehouse, self.options.rules)
 
     def _publish(self, report: Report, model: TripModel) -> PublishedReport:
         def refresh() -> list[str]:

@@ -23,8 +23,8 @@ FIRST_LOAD_AT = datetime(2019, 6, 1)
 def csv_folder_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the archived folder, and return the six reports as exported."""
     source, output = restore_folder(spark, data_dir), fresh_location(spark, "warehouse")
-    published = folder_run.csv_folder_to_reports(spark, source.uri, output.uri)
-    return stack_reports(published)
+    options = folder_run.RunOptions(allow_empty=True)
+    return stack_reports(folder_run.csv_folder_to_reports(spark, source.uri, output.uri, options))
 
 
 def read_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:

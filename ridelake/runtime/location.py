@@ -49,6 +49,12 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
+    def require_folder(self) -> Location:
+        """Fail unless this is an existing folder."""
+        if not self._files.isDirectory(self._path):
+            raise FileNotFoundError(f"There is no folder {self.uri}")
+        return self
+
     def glob(self, pattern: str) -> list[Location]:
         """Whatever matches a pattern below this folder, in path order."""
         matches = self._files.globStatus(self._hadoop_path(f"{self.pattern}/{pattern}")) or []
@@ -56,9 +62,7 @@ class Location:
 
     def file_sizes(self) -> dict[str, int]:
         """The names and bytes of the files directly in this folder."""
-        if not self.exists():
-            raise FileNotFoundError(f"There is no folder {self.uri}")
-        entries = self._files.listStatus(self._path)
+        entries = self._files.listStatus(self.require_folder()._path)
         return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
 
     def make_folder(self) -> Location:

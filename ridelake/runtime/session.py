@@ -32,4 +32,8 @@ def build_session(
     builder = SparkSession.builder.appName("ridelake").config(map={**SETTINGS, **(settings or {})})
     if master is not None:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    # Fields are read by position, so Spark's warning about each file's header names is noise.
+    log_levels = spark._jvm.org.apache.logging.log4j.core.config.Configurator
+    log_levels.setLevel("org.apache.spark.sql.catalyst.csv.CSVHeaderChecker", "ERROR")
+    return spark

@@ -105,8 +105,14 @@ def test_commands_fail_plainly_on_bad_input(folder, output, capsys):
         assert main([command, str(folder), str(output), "--strict"]) == 1
         assert "broken.csv" in capsys.readouterr().err
     assert list(exported(output)) == ["headers.csv"]
-    assert main(["run", str(folder / "missing"), str(output)]) == 1
-    assert "no folder" in capsys.readouterr().err
+    (folder / "empty").mkdir()
+    for name, problem in [
+        ("missing", "no folder"),
+        ("broken.csv", "no folder"),
+        ("empty", "no files"),
+    ]:
+        assert main(["run", str(folder / name), str(output)]) == 1
+        assert problem in capsys.readouterr().err
 
 
 def test_queries_can_be_listed_and_run(spark, sample, capsys):
