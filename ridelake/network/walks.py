@@ -4,6 +4,7 @@ A step joins one row per station to the routes and aggregates by their far ends.
 has a link to itself, marked ``stays``, which keeps it in the result and carries its last value.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -27,24 +28,34 @@ def station_flow_rank(
     there is none, it jumps to any station. Up to scale, the scores therefore solve
     ``score = jump + follow * inflow`` for one ``jump`` common to all stations. The relative error
     of a score is at most the relative spread of the jumps that the current scores imply.
+
+    Steps overshoot, which needs far fewer of them when traffic flows both ways, as it nearly always
+    does. If that falls behind what plain steps guarantee, as on one-way loops, plain steps finish.
     """
     share = "no_trips / sum(no_trips) OVER (PARTITION BY start_station_id) AS share"
     links = _with_stays(checkpointed(routes.selectExpr("*", share)), "0D AS share")
-    scores, jump = links.where("stays").selectExpr("station_id", "1D AS score"), 1 - follow
+    scores = links.where("stays").selectExpr("station_id", "1D AS score", "1D AS previous")
+    jump, stride, last_spread = 1 - follow, 2 / (1 + math.sqrt(1 - follow**2)), math.inf
 
     def step(arriving: DataFrame) -> DataFrame:
+        inflow = f"{follow}D * sum(share * score)"
+        earlier = "sum(if(stays, previous, 0))"
         return arriving.groupBy(F.expr("end_station_id AS station_id")).agg(
-            F.expr(f"{jump!r}D + {follow}D * sum(share * score) AS score"),
-            F.expr(f"sum(if(stays, score, -{follow}D * share * score)) AS implied_jump"),
+            F.expr(f"{earlier} + {stride!r}D * ({jump!r}D + {inflow} - {earlier}) AS score"),
+            F.expr("sum(if(stays, score, 0)) AS previous"),
+            F.expr(f"sum(if(stays, score, 0)) - {inflow} AS implied_jump"),
         )
 
     while True:
-        scores = _spread(scores, links, step)
+        scores = _walk(scores, links, step)
         [(least, greatest, jump, total)] = scores.selectExpr(
-            "min(implied_jump)", "max(implied_jump)", "avg(implied_jump)", "sum(score)"
+            "min(implied_jump)", "max(implied_jump)", "avg(implied_jump)", "sum(previous)"
         ).collect()
-        if total is None or greatest - least <= relative_error * least:
-            return scores.selectExpr("station_id", f"score / {total or 1!r}D AS score")
+        if total is None or (spread := greatest - least) <= relative_error * least:
+            return scores.selectExpr("station_id", f"previous / {total or 1!r}D AS score")
+        if spread > last_spread * follow**_STEPS_PER_CHECKPOINT:
+            stride = 1.0
+        jump, last_spread = abs(jump), spread
 
 
 def fastest_paths_from_hub(travel_times: DataFrame) -> DataFrame:
@@ -73,7 +84,7 @@ def fastest_paths_from_hub(travel_times: DataFrame) -> DataFrame:
         "station_id", "0L AS total_sec", "0 AS no_legs", "true AS improved"
     )
     while True:
-        reached = _spread(reached, links, step)
+        reached = _walk(reached, links, step)
         if reached.where("improved").isEmpty():
             return stations.join(reached.drop("improved"), "station_id", "left")
 
@@ -88,7 +99,7 @@ def _with_stays(routes: DataFrame, *stay_columns: str) -> DataFrame:
     return stack([rides.selectExpr("*", "false AS stays"), checkpointed(stays)])
 
 
-def _spread(
+def _walk(
     state: DataFrame, links: DataFrame, step: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Take several steps in one job. They share one shuffle of the links."""

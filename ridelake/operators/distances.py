@@ -7,22 +7,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.geo import great_circle_miles
+from ridelake.operators.ordering import number_rows
 from ridelake.operators.tuning import broadcast_if_small
 from ridelake.runtime.scratch import checkpointed
 from ridelake.schemas import ROUTE
 
 PAIR = ("from_station", "to_station")
 
-STATIONS_PER_BLOCK = 256
+PAIRS_PER_TASK = 500_000
 
 
-def station_distances(stations: DataFrame, block_size: int = STATIONS_PER_BLOCK) -> DataFrame:
-    """The distance table of stored stations: one row per ordered pair of different ids.
+def station_distances(stations: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """The distance table of stored stations: each ordered pair of different ids, in id order.
 
     The table is quadratic by definition. Only jobs that publish it should build it; the others
     get the same miles from ``measure_routes``.
     """
-    return _distance_matrix(stations, stations, block_size)
+    return _distance_matrix(stations, stations, pairs_per_task)
 
 
 def distance_changes(
@@ -46,9 +47,12 @@ def distance_changes(
         stale = stale.join(marks, end, "left")
     stale = stale.where("from_station_altered OR to_station_altered")
 
-    placed = new_stations.join(altered, "station_id", "left_semi")
-    settled = new_stations.join(altered, "station_id", "left_anti")
-    fresh = _distance_matrix(placed, new_stations).unionByName(_distance_matrix(settled, placed))
+    outward = _distance_matrix(new_stations.join(altered, "station_id", "semi"), new_stations)
+    both_ways = """
+        inline(array(struct(from_station, to_station),
+                     struct(to_station AS from_station, from_station AS to_station)))
+    """
+    fresh = outward.selectExpr(both_ways, "distance_miles").dropDuplicates(list(PAIR))
     return stale.join(fresh, list(PAIR), "full").selectExpr(
         *PAIR,
         """CASE WHEN old_miles IS NULL THEN 'insert'
@@ -101,35 +105,35 @@ def add_speed(trips: DataFrame) -> DataFrame:
 
 
 def _distance_matrix(
-    origins: DataFrame, destinations: DataFrame, block_size: int = STATIONS_PER_BLOCK
+    origins: DataFrame, destinations: DataFrame, pairs_per_task: int = PAIRS_PER_TASK
 ) -> DataFrame:
-    """Join blocks of origins to blocks of destinations, each tile of the matrix under its own key.
+    """Give each task a stripe of consecutive origins, and join a copy of the destinations to it.
 
-    No task holds a whole side, and none computes much more than ``block_size`` squared distances.
+    Only stations are shuffled. Their pairs arise in the task that writes them, already in order.
     """
-    no_rows = max(1, math.ceil(origins.count() / block_size))
-    no_columns = no_rows
-    if destinations is not origins:
-        no_columns = max(1, math.ceil(destinations.count() / block_size))
-    no_tiles = no_rows * no_columns
-    row_start = f"pmod(hash(station_id), {no_rows}) * {no_columns}"
-    column = f"pmod(hash(station_id), {no_columns})"
-
-    def spread(stations: DataFrame, end: str, tiles: str) -> DataFrame:
+    no_origins = origins.count()
+    no_destinations = no_origins if destinations is origins else destinations.count()
+    stripe_size = max(1, pairs_per_task // max(1, no_destinations))
+    no_stripes = max(1, math.ceil(no_origins / stripe_size))
+
+    def by_stripe(stations: DataFrame, end: str, stripe: str) -> DataFrame:
         return stations.selectExpr(
             f"station_id AS {end}_station",
             f"station_lat AS {end}_lat",
             f"station_lon AS {end}_lon",
-            f"explode({tiles}) AS tile",
-        ).repartition(no_tiles, "tile")
+            f"{stripe} AS stripe",
+        ).repartitionById(no_stripes, "stripe")
 
-    across = spread(origins, "from", f"sequence({row_start}, {row_start} + {no_columns - 1})")
-    down = spread(destinations, "to", f"sequence({column}, {no_tiles - 1}, {no_columns})")
+    numbered = number_rows(origins, ["station_id"], "place")
+    own = by_stripe(numbered, "from", f"int((place - 1) div {stripe_size})")
+    copies = by_stripe(destinations, "to", f"explode(sequence(0, {no_stripes - 1}))")
     return (
-        across.join(down.hint("shuffle_hash"), "tile")
+        own.hint("shuffle_hash")
+        .join(copies, "stripe")
         .where("from_station != to_station")
         .withColumn("distance_miles", _miles())
         .selectExpr(*PAIR, "distance_miles")
+        .sortWithinPartitions(*PAIR)
     )
 
 

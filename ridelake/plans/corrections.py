@@ -14,7 +14,9 @@ from ridelake.sources.tables import Warehouse
 
 IDENTITY = ("bike_id", "start_time")
 
-UNIDENTIFIED_TRIPS = TableSpec("unidentified_trips", f"{TRIP_DDL}, delivered_at timestamp_ntz")
+UNIDENTIFIED_TRIPS = TableSpec(
+    "unidentified_trips", f"{TRIP_DDL}, delivered_at timestamp_ntz", sparse=True
+)
 CORRECTED_TRIPS = TableSpec("corrected_trips", f"{UNIDENTIFIED_TRIPS.columns}, outcome string")
 
 _IDENTIFIED = " AND ".join(f"{name} IS NOT NULL" for name in IDENTITY)

@@ -15,9 +15,9 @@ from ridelake.sources.exports import export_field_lists
 from ridelake.sources.tables import Table, Warehouse
 
 REJECTED_RECORDS = TableSpec(
-    "rejected_records", "file_name string, no_fields int, line_text string"
+    "rejected_records", "file_name string, no_fields int, line_text string", sparse=True
 )
-REJECTED_LINES = TableSpec("rejected_lines", "no_fields int, line_text string")
+REJECTED_LINES = TableSpec("rejected_lines", "no_fields int, line_text string", sparse=True)
 RAGGED_RECORDS = TableSpec(
     "ragged_records", "file_name string, line_no bigint, no_fields int, line_text string"
 )

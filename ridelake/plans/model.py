@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridelake.operators.checks import require_unique_stations, require_unique_trip_ids
 from ridelake.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
 from ridelake.operators.distances import PAIR, station_distances
-from ridelake.operators.ordering import in_sorted_ranges, sort_by_keys
+from ridelake.operators.ordering import in_sorted_ranges
 from ridelake.operators.stations import inlier_stations, station_catalog
 from ridelake.runtime.concurrency import run_together
 from ridelake.runtime.scratch import checkpointed, working_folder, written
@@ -67,8 +67,7 @@ def store_stations(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def store_distances(stations: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the distance table, ordered by its two station ids."""
-    pairs = sort_by_keys(station_distances(stations), PAIR)
-    return warehouse.table(STATION_DISTANCES).replace(pairs)
+    return warehouse.table(STATION_DISTANCES).replace(station_distances(stations))
 
 
 def store_trips(

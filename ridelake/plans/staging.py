@@ -14,7 +14,7 @@ from ridelake.sources.csv_folder import CsvFolder, read_csv_folder
 from ridelake.sources.tables import Warehouse
 
 STAGED_LOADS = TableSpec("staged_loads", f"{STAGED_DDL}, load_no int")
-REJECTED_LOADS = TableSpec("rejected_loads", REJECTED_RECORDS.columns)
+REJECTED_LOADS = TableSpec("rejected_loads", REJECTED_RECORDS.columns, sparse=True)
 LOADED_FILES = TableSpec(
     "loaded_files", "file_name string, delivered_at timestamp_ntz, load_no int"
 )

@@ -14,6 +14,7 @@ from ridelake.sources.tables import Warehouse
 DURATION_OUTLIERS = TableSpec(
     "duration_outliers",
     "id bigint, start_time timestamp_ntz, trip_duration_sec int, z_score double",
+    sparse=True,
 )
 MONTHLY_TRIPS = TableSpec("monthly_trips", f"{TRIP_DDL}, period string", partition_by=("period",))
 

@@ -5,11 +5,20 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table's name, its columns as DDL, and the columns that divide it into folders."""
+    """How a table is stored.
+
+    Attributes:
+        name: Its folder in a warehouse.
+        columns: Its columns and their types, as DDL.
+        partition_by: The columns that divide it into folders.
+        sparse: It gets only a few rows from each task, as a quarantine does. They are gathered
+            before writing, or every task would leave a tiny file.
+    """
 
     name: str
     columns: str
     partition_by: tuple[str, ...] = ()
+    sparse: bool = False
 
 
 # The fields of a published trip file, by position.

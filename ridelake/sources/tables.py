@@ -90,7 +90,8 @@ class Table:
         ``check`` sees the written rows first. If it raises, the earlier version stays current.
         """
         version = self.versions.begin()
-        self.conform(rows).write.partitionBy(*self.spec.partition_by).parquet(version.uri)
+        rows = self.conform(rows).hint("rebalance") if self.spec.sparse else self.conform(rows)
+        rows.write.partitionBy(*self.spec.partition_by).parquet(version.uri)
         stored = _read(version.spark, self.spec, [version])
         if check is not None:
             check(stored)
@@ -218,6 +219,8 @@ def folder_number(folder: Location) -> int:
 
 
 def _read(spark: SparkSession, spec: TableSpec, folders: Sequence[Location]) -> DataFrame:
+    if not folders:
+        return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{spec.columns}>>)) LIMIT 0")
     rows = spark.read.schema(spec.columns).parquet(*[folder.pattern for folder in folders])
     # Spark moves partition columns to the end.
     return rows.to(StructType.fromDDL(spec.columns)) if spec.partition_by else rows

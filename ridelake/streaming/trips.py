@@ -12,6 +12,8 @@ from ridelake.sources.csv_records import split_records
 from ridelake.sources.tables import Warehouse
 from ridelake.streaming.job import StreamJob
 
+REJECTED_ARRIVALS = TableSpec("rejected_arrivals", REJECTED_RECORDS.columns, sparse=True)
+
 
 class ArrivingTrips(StreamJob):
     """Type the lines of ``watch_csv_folder`` and append them; broken records go to ``rejected``."""
@@ -21,9 +23,7 @@ class ArrivingTrips(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self._trips = warehouse.append_table(self.spec)
-        self.rejected = warehouse.append_table(
-            TableSpec("rejected_arrivals", REJECTED_RECORDS.columns)
-        )
+        self.rejected = warehouse.append_table(REJECTED_ARRIVALS)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._append)

@@ -84,8 +84,15 @@ def test_flow_rank_is_the_stationary_distribution(spark, data_dir):
     assert scores == pytest.approx(expected, rel=1e-4)
 
 
-def test_flow_rank_with_a_cycle_a_dead_end_and_a_trap(spark):
-    routes = [(0, 1, 5), (1, 0, 1), (2, 0, 1), (2, 3, 9), (4, 4, 1), (5, 4, 1), (6, 5, 1)]
+@pytest.mark.parametrize(
+    "routes",
+    [
+        [(0, 1, 5), (1, 0, 1), (2, 0, 1), (2, 3, 9), (4, 4, 1), (5, 4, 1), (6, 5, 1)],
+        [(0, 1, 1), (1, 2, 1), (2, 3, 1), (3, 0, 1), (4, 0, 1), (5, 0, 1), (6, 5, 1)],
+    ],
+    ids=["dead end and trap", "one-way loop"],
+)
+def test_flow_rank_on_graphs_that_mix_slowly(spark, routes):
     counts = np.zeros((7, 7))
     for start, end, no_trips in routes:
         counts[start, end] = no_trips

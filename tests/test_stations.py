@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from ridelake.operators import distances, stations
-from tests.support import staged, staged_row, station, station_table, values
+from tests.support import in_order, staged, staged_row, station, station_table, values
 
 CITY = [(40.70, -74.00), (40.72, -73.99), (40.74, -73.98), (40.76, -73.97)]
 
@@ -74,10 +74,10 @@ def test_z_scores_use_the_sample_deviation(spark):
     ]
 
 
-@pytest.mark.parametrize("block_size", [2, 256])
-def test_the_distance_table_has_each_pair_once_and_is_symmetric(spark, block_size):
-    table = distances.station_distances(station_table(spark, [*CITY, CITY[0]]), block_size)
-    rows = values(table)
+@pytest.mark.parametrize("pairs_per_task", [1, 10, 1000])
+def test_the_distance_table_has_each_pair_in_order_and_is_symmetric(spark, pairs_per_task):
+    table = distances.station_distances(station_table(spark, [*CITY, CITY[0]]), pairs_per_task)
+    rows = in_order(table)
     assert [row[:2] for row in rows] == list(itertools.permutations(range(1, 6), 2))
     assert rows == sorted((second, first, miles) for first, second, miles in rows)
     assert (1, 5, 0) in rows
