@@ -1,5 +1,7 @@
 """The labels that the reports and their dashboards group by."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,13 +35,13 @@ def season_label(month: str) -> Column:
 
 
 def operating_year_labels(
-    first_year: int = FIRST_YEAR, start_month: int = START_MONTH, years: int = YEARS
+    first_year: int, start_month: int, years: int, suffixes: Mapping[int, str]
 ) -> list[str]:
     """The operating years in order, such as ``1st yr Jun 2013 - May 2014``."""
     opens, closes = MONTH_NAMES[start_month - 1], MONTH_NAMES[start_month - 2]
     labels = []
     for number, year in enumerate(range(first_year, first_year + years), start=1):
-        ordinal = f"{number}{ORDINAL_SUFFIXES.get(number, 'th')}"
+        ordinal = f"{number}{suffixes.get(number, 'th')}"
         closing_year = year if start_month == 1 else year + 1
         labels.append(f"{ordinal} yr {opens} {year} - {closes} {closing_year}")
     return labels
@@ -51,10 +53,14 @@ def opening_year(moment: str, start_month: int = START_MONTH) -> Column:
 
 
 def operating_year(
-    moment: str, first_year: int = FIRST_YEAR, start_month: int = START_MONTH, years: int = YEARS
+    moment: str,
+    first_year: int = FIRST_YEAR,
+    start_month: int = START_MONTH,
+    years: int = YEARS,
+    suffixes: Mapping[int, str] = ORDINAL_SUFFIXES,
 ) -> Column:
     """The label of the operating year that holds a time or date; null outside those years."""
-    labels = operating_year_labels(first_year, start_month, years)
+    labels = operating_year_labels(first_year, start_month, years, suffixes)
     return _pick(labels, f"{_opening_year(moment, start_month)} - {first_year}")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.geo import EARTH_RADIUS_MILES, cartesian_miles
 from ridelake.network import transport
 from ridelake.operators.distances import PAIR, measure_routes
+from ridelake.runtime.session import shuffle_partitions
 
 # The tasks carry this module with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(transport)
@@ -31,13 +32,12 @@ def rebalancing_plan(trips: DataFrame, stations: DataFrame) -> DataFrame:
     size however many trips it had. The months are then solved side by side.
     """
     positions = stations.withColumns(cartesian_miles("station_lat", "station_lon"))
-    no_tasks = trips.sparkSession.sparkContext.defaultParallelism
     plan_transfers = transport.plan_transfers
     transfers = (
         monthly_surplus(measure_routes(trips, stations))
         .join(positions.selectExpr("station_id", "x", "y", "z"), "station_id")
         # The balances are so few that adaptive execution would give every month to one task.
-        .repartition(no_tasks, "period")
+        .repartition(shuffle_partitions(trips.sparkSession), "period")
         .groupBy("period")
         .applyInPandas(lambda month: plan_transfers(month, EARTH_RADIUS_MILES), _TRANSFERS)
     )

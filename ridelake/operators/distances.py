@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.geo import great_circle_miles
+from ridelake.functions.geo import EARTH_RADIUS_MILES, great_circle_miles
 from ridelake.operators.ordering import number_rows
 from ridelake.operators.tuning import broadcast_if_small
 from ridelake.runtime.scratch import checkpointed
@@ -17,13 +17,15 @@ PAIR = ("from_station", "to_station")
 PAIRS_PER_TASK = 500_000
 
 
-def station_distances(stations: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+def station_distances(
+    stations: DataFrame, radius: float = EARTH_RADIUS_MILES, pairs_per_task: int = PAIRS_PER_TASK
+) -> DataFrame:
     """The distance table of stored stations: each ordered pair of different ids, in id order.
 
     The table is quadratic by definition. Only jobs that publish it should build it; the others
     get the same miles from ``measure_routes``.
     """
-    return _distance_matrix(stations, stations, pairs_per_task)
+    return _pair_up(stations, stations, pairs_per_task).select(*PAIR, _miles(radius))
 
 
 def distance_changes(
@@ -47,12 +49,12 @@ def distance_changes(
         stale = stale.join(marks, end, "left")
     stale = stale.where("from_station_altered OR to_station_altered")
 
-    outward = _distance_matrix(new_stations.join(altered, "station_id", "semi"), new_stations)
+    outward = _pair_up(new_stations.join(altered, "station_id", "semi"), new_stations)
     both_ways = """
         inline(array(struct(from_station, to_station),
                      struct(to_station AS from_station, from_station AS to_station)))
     """
-    fresh = outward.selectExpr(both_ways, "distance_miles").dropDuplicates(list(PAIR))
+    fresh = outward.select(F.expr(both_ways), _miles()).dropDuplicates(list(PAIR))
     return stale.join(fresh, list(PAIR), "full").selectExpr(
         *PAIR,
         """CASE WHEN old_miles IS NULL THEN 'insert'
@@ -65,8 +67,8 @@ def distance_changes(
 
 def apply_distance_changes(distances: DataFrame, changes: DataFrame) -> DataFrame:
     """The distance table after the rows of ``distance_changes``."""
-    written = changes.where("outcome != 'delete'").selectExpr(*PAIR, "new_miles AS distance_miles")
-    return distances.join(changes, list(PAIR), "left_anti").unionByName(written)
+    kept = changes.where("outcome != 'delete'").selectExpr(*PAIR, "new_miles AS distance_miles")
+    return distances.join(changes, list(PAIR), "left_anti").unionByName(kept)
 
 
 def measure_routes(
@@ -104,7 +106,7 @@ def add_speed(trips: DataFrame) -> DataFrame:
     )
 
 
-def _distance_matrix(
+def _pair_up(
     origins: DataFrame, destinations: DataFrame, pairs_per_task: int = PAIRS_PER_TASK
 ) -> DataFrame:
     """Give each task a stripe of consecutive origins, and join a copy of the destinations to it.
@@ -131,11 +133,10 @@ def _distance_matrix(
         own.hint("shuffle_hash")
         .join(copies, "stripe")
         .where("from_station != to_station")
-        .withColumn("distance_miles", _miles())
-        .selectExpr(*PAIR, "distance_miles")
         .sortWithinPartitions(*PAIR)
     )
 
 
-def _miles() -> Column:
-    return great_circle_miles("from_lat", "from_lon", "to_lat", "to_lon")
+def _miles(radius: float = EARTH_RADIUS_MILES) -> Column:
+    miles = great_circle_miles("from_lat", "from_lon", "to_lat", "to_lon", radius)
+    return miles.alias("distance_miles")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ridelake.operators.ordering import SLICE, sorted_slices
 from ridelake.operators.tuning import broadcast_if_small
 from ridelake.runtime.scratch import checkpointed
+from ridelake.runtime.session import shuffle_partitions
 
 # Fewer rows than this are quick work for one task, whatever their share.
 MIN_HEAVY_ROWS = 20_000
@@ -28,7 +29,7 @@ def heavy_keys(rows: DataFrame, key: str, min_rows: int = MIN_HEAVY_ROWS) -> lis
 
     There are fewer of those than there are shuffle partitions, which bounds the list.
     """
-    no_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    no_partitions = shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(key).agg(F.expr(f"count({key}) AS no_rows"))
     large = counts.where(f"no_rows > {min_rows}").orderBy(F.desc("no_rows")).take(no_partitions)
     even_share = rows.count() / no_partitions if large else 0

@@ -50,6 +50,8 @@ class CorrectedTrips:
 
     def load(self, raw: DataFrame) -> None:
         """Fill the empty table from staged rows."""
+        if self.read().inputFiles():
+            raise FileExistsError(f"{CORRECTED_TRIPS.name} is loaded already; merge into it")
         undated = raw.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS delivered_at")
         trips = _typed(undated)
         self._store(_winners(trips.where(_IDENTIFIED)).withColumn("outcome", F.lit("kept")), trips)

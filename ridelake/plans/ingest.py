@@ -55,9 +55,11 @@ def consolidate(folder: CsvFolder, warehouse: Warehouse, append: bool = False) -
     return consolidated
 
 
-def load_staging(consolidated: Location, staging: Table, quarantine: Table) -> DataFrame:
+def load_staging(
+    consolidated: Location, staging: Table, quarantine: Table, header: bool = False
+) -> DataFrame:
     """Replace the staging table with a consolidated CSV's records; quarantine its broken lines."""
-    records = read_consolidated(consolidated)
+    records = read_consolidated(consolidated, header)
     staged, _ = run_together(
         consolidated.spark,
         lambda: staging.replace(records.accepted),
@@ -88,5 +90,5 @@ def validate_staging(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
             raise DataQualityError(f"Validation stored {no_stored} of {no_staged} rows")
 
     status = f"if(size(problems) = 0, '{PASSED}', '{QUARANTINED}') AS status"
-    judged = find_problems(raw).selectExpr("*", status)
-    return warehouse.table(VALIDATED_STAGING).replace(judged, check=require_every_row)
+    validated = find_problems(raw).selectExpr("*", status)
+    return warehouse.table(VALIDATED_STAGING).replace(validated, check=require_every_row)

@@ -13,7 +13,7 @@ from ridelake.sources.tables import Warehouse
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and tail durations per month and user type before cleaning, to judge the cut-off."""
+    """Median and tail durations per month and user type before cleaning, to weigh the cut-off."""
     trips = type_trips(read_raw_trips(spark, data_dir), filtered_on=["start_time"])
     return sketches.approx_duration_quantiles(trips)
 

@@ -15,7 +15,7 @@ from ridelake.queries.trips_sql import (
 VALIDATE_STAGING = f"""
 WITH cells AS (
     UNPIVOT raw_trips ON COLUMNS(* EXCLUDE (file_name)) INTO NAME column_name VALUE cell
-), judged AS (
+), checked AS (
     SELECT *,
            CASE WHEN column_name LIKE '%station%' AND cell = 'NULL' THEN NULL
                 WHEN suffix(column_name, '_id') OR column_name = 'trip_duration'
@@ -30,7 +30,7 @@ WITH cells AS (
     FROM cells
 )
 SELECT file_name, column_name, problem, count(*) AS no_rows, min(cell) AS example
-FROM judged
+FROM checked
 WHERE problem IS NOT NULL
 GROUP BY ALL
 """

@@ -37,3 +37,8 @@ def build_session(
     log_levels = spark._jvm.org.apache.logging.log4j.core.config.Configurator
     log_levels.setLevel("org.apache.spark.sql.catalyst.csv.CSVHeaderChecker", "ERROR")
     return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

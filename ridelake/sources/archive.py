@@ -14,10 +14,12 @@ from ridelake.functions.csv_fields import has_content
 from ridelake.operators.tuning import broadcast_if_small
 from ridelake.runtime.location import Location
 from ridelake.runtime.scratch import checkpointed, fresh_location
+from ridelake.runtime.session import shuffle_partitions
 from ridelake.sources.file_names import stored_name
 from ridelake.sources.inputs import read_input
 
-LINES_PER_PIECE = 250_000
+# A file of up to this many lines is written whole, by one task.
+MAX_WHOLE_LINES = 100_000
 
 
 @dataclass(frozen=True)
@@ -41,25 +43,17 @@ def archived_files(spark: SparkSession, data_dir: str) -> list[RestoredFile]:
 
 
 def restore_files(
-    listing: DataFrame, lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE
+    listing: DataFrame, lines: DataFrame, max_whole_lines: int = MAX_WHOLE_LINES
 ) -> list[RestoredFile]:
     """Write out the listed files, lines in ``line_id`` order, and return them in arrival order.
 
     Executors write the text, a long file in pieces side by side. Only the listing is collected.
     """
     holding = fresh_location(lines.sparkSession, "restored")
-    (
-        _assign_pieces(lines, lines_per_piece)
-        .repartition("piece")
-        .sortWithinPartitions("piece", "line_id")
-        .selectExpr("piece", "line_text")
-        .write.partitionBy("piece")
-        .text(holding.uri)
-    )
+    _in_pieces(lines, max_whole_lines).write.partitionBy("file_id").text(holding.uri)
     pieces = defaultdict(list)
-    for part in holding.glob("piece=*/part-*"):
-        file_id, _ = part.parent.name.removeprefix("piece=").split("_")
-        pieces[int(file_id)].append(part)
+    for part in sorted(holding.glob("file_id=*/part-*"), key=_task_number):
+        pieces[int(part.parent.name.removeprefix("file_id="))].append(part)
     files = [
         RestoredFile(row.file_path, row.arrived_at, tuple(pieces[row.file_id]))
         for row in listing.collect()
@@ -89,23 +83,22 @@ def restore_text(lines: DataFrame) -> Location:
     return folder
 
 
-def _assign_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
-    """Add ``piece``: the file id and the number of an equal stretch of the file's line ids.
-
-    The stretches count from the header, so it is always in the first piece.
-    """
-    spans = checkpointed(
+def _in_pieces(lines: DataFrame, max_whole_lines: int) -> DataFrame:
+    """Sort the lines into even ranges that cut only long files, and never before the header."""
+    long_files = checkpointed(
         lines.withColumn("filled", has_content("line_text"))
         .groupBy("file_id")
-        .agg(
-            F.expr("double(min(if(filled, line_id, NULL))) AS header_id"),
-            F.expr("double(max(line_id)) AS last_id"),
-            F.expr(f"ceil(count(*) / {lines_per_piece}) AS no_pieces"),
-        )
+        .agg(F.expr("min(if(filled, line_id, NULL)) AS header_id"), F.expr("count(*) AS no_lines"))
+        .where(f"no_lines > {max_whole_lines}")
     )
-    stretch = "floor((line_id - header_id) / (last_id - header_id + 1) * no_pieces)"
-    return lines.join(broadcast_if_small(spans), "file_id").selectExpr(
-        f"concat(file_id, '_', lpad(greatest({stretch}, 0), 9, '0')) AS piece",
-        "line_id",
-        "line_text",
+    return (
+        lines.join(broadcast_if_small(long_files), "file_id", "left")
+        .selectExpr("*", "if(no_lines IS NULL, 0, greatest(line_id, header_id)) AS cut_at")
+        .repartitionByRange(shuffle_partitions(lines.sparkSession), "file_id", "cut_at")
+        .sortWithinPartitions("file_id", "line_id")
+        .selectExpr("file_id", "line_text")
     )
+
+
+def _task_number(part: Location) -> int:
+    return int(part.name.split("-")[1])

@@ -19,15 +19,10 @@ from ridelake.runtime.concurrency import run_together
 from ridelake.runtime.location import Location
 from ridelake.runtime.scratch import checkpointed
 from ridelake.schemas import FILE_COLUMNS
-from ridelake.sources.csv_records import Records, split_records
+from ridelake.sources.csv_records import LINE_DDL, WHOLE_LINES, Records, split_records
 from ridelake.sources.feeds import watch_files
 from ridelake.sources.file_names import file_and_piece, source_file_name, source_piece_no
 
-# Spark's CSV reader drops headers and blank lines in the same pass that reads a file's splits in
-# parallel. A line cannot hold a carriage return, so with these options it comes through whole.
-_WHOLE_LINES = {"sep": "\r\r", "quote": "\r"}
-_LINE = "line_text string"
-
 # Up to this size, scanning a file for its header beats starting a job to read only its top.
 MAX_SCANNED_BYTES = 16 * 1024 * 1024
 
@@ -59,7 +54,7 @@ class CsvFolder:
 
     def scan(self, names: Collection[str], source: str, **options) -> DataFrame:
         """The ``line_text`` of some of the listed entries, through a Spark data source."""
-        reader = self.location.spark.read.format(source).schema(_LINE).options(**options)
+        reader = self.location.spark.read.format(source).schema(LINE_DDL).options(**options)
         return reader.load([(self.location / name).pattern for name in names])
 
 
@@ -72,9 +67,9 @@ def read_csv_folder(folder: CsvFolder) -> Records:
     """The records below the headers, as the 15 text columns of a trip file plus ``file_name``."""
     continuing = {name for name in folder.sizes if file_and_piece(name)[1] > 0}
     headed = folder.sizes.keys() - continuing
-    lines = tag_source_file(folder.scan(headed, "csv", header=True, **_WHOLE_LINES))
+    lines = tag_source_file(folder.scan(headed, "csv", header=True, **WHOLE_LINES))
     if continuing:
-        lines = lines.unionByName(tag_source_file(folder.scan(continuing, "csv", **_WHOLE_LINES)))
+        lines = lines.unionByName(tag_source_file(folder.scan(continuing, "csv", **WHOLE_LINES)))
     return split_records(lines, FILE_COLUMNS)
 
 
@@ -87,7 +82,7 @@ def watch_csv_folder(folder: Location) -> DataFrame:
     at_top = f"size(split(_metadata.file_path, '/')) = {depth + 2}"
 
     def lines(headed: bool) -> DataFrame:
-        scan = watch_files(folder, "csv", _LINE, header=headed, **_WHOLE_LINES)
+        scan = watch_files(folder, "csv", LINE_DDL, header=headed, **WHOLE_LINES)
         return tag_source_file(scan.where(at_top).where((source_piece_no() == 0) == headed))
 
     return lines(headed=True).unionByName(lines(headed=False))
@@ -111,7 +106,7 @@ def header_audit(folder: CsvFolder, max_scanned_bytes: int = MAX_SCANNED_BYTES)
     if large:
         tops = run_together(spark, *[partial(_first_line, folder, name) for name in large])
         found = [(file_and_piece(name)[0], top[0]) for name, top in zip(large, tops) if top]
-        headers = headers.union(spark.createDataFrame(found, f"file_name string, {_LINE}"))
+        headers = headers.union(spark.createDataFrame(found, f"file_name string, {LINE_DDL}"))
     return headers.select("file_name", split_fields("line_text").alias("columns"))
 
 

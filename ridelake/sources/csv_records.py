@@ -16,6 +16,12 @@ from ridelake.schemas import STAGED_COLUMNS
 from ridelake.sources.exports import CSV_OPTIONS
 from ridelake.sources.tables import Versions
 
+LINE_DDL = "line_text string"
+
+# Spark's CSV reader drops headers and blank lines in the same pass that reads a file's splits in
+# parallel. A line cannot hold a carriage return, so with these options it comes through whole.
+WHOLE_LINES = {"sep": "\r\r", "quote": "\r"}
+
 
 class Records(NamedTuple):
     """Lines divided by whether they have the declared number of fields."""
@@ -56,7 +62,11 @@ def write_consolidated(staged: DataFrame, target: Location, append: bool = False
     return version
 
 
-def read_consolidated(source: Location) -> Records:
-    """Read a consolidated CSV file or folder. It has no header, so every line is a record."""
-    lines = source.spark.read.text(source.pattern).toDF("line_text")
+def read_consolidated(source: Location, header: bool = False) -> Records:
+    """Read a consolidated CSV file or folder. Without a ``header``, every line is a record."""
+    reader = source.spark.read.schema(LINE_DDL)
+    if header:
+        lines = reader.csv(source.pattern, header=True, **WHOLE_LINES)
+    else:
+        lines = reader.text(source.pattern)
     return split_records(lines.where(has_content("line_text")), STAGED_COLUMNS)

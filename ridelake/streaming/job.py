@@ -38,6 +38,8 @@ class StreamJob(ABC):
         """Look for new input ``every`` so often, or by default take what is there and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         progress = self.warehouse.folder / "progress" / self.spec.name
+        if not progress.exists() and self.read().inputFiles():
+            raise FileNotFoundError(f"{self.spec.name} holds batches, but {progress} is gone")
         writer = self.writer(stream).trigger(**trigger)
         with _unless_set(stream.sparkSession, STATE_STORE_DEFAULTS):
             return writer.start(checkpointLocation=progress.uri)

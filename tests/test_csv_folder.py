@@ -93,6 +93,7 @@ def test_staging_keeps_the_first_line_and_quarantines_broken_ones(spark, tmp_pat
     loaded = ingest.load_staging(source, warehouse.table(STAGING), quarantine)
     assert values(loaded, "file_name") == ["a.csv", "b,c", None]
     assert values(quarantine.read()) == [(15, SOUND)]
+    assert values(read_consolidated(source, header=True).accepted, "file_name") == ["b,c", None]
 
 
 @pytest.mark.parametrize("max_scanned_bytes", [0, 10**6], ids=["tops", "scan"])
@@ -154,9 +155,10 @@ def test_a_failing_row_is_quarantined_once_with_all_its_problems(spark, warehous
     assert problems == [("passed", []), ("quarantined", ["bike_id", "user_type"])]
 
 
-def test_files_restored_in_pieces_read_as_if_whole(spark, odd, tmp_path):
+def test_files_restored_in_pieces_read_as_if_whole(spark, odd, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": 30})
     tables = [read_input(spark, odd, name) for name in ("trip_files", "trip_file_lines")]
-    files = archive.restore_files(*tables, lines_per_piece=40)
+    files = archive.restore_files(*tables, max_whole_lines=40)
     assert max(len(file.pieces) for file in files) > 2
     folder = CsvFolder.listed(archive.deliver_files(files, Location(spark, str(tmp_path))))
     for result, sql in [

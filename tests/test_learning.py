@@ -105,7 +105,7 @@ def test_forecast_beats_last_years_average(cleaned, sample, warehouse):
     rows, reported = published(demand.forecast_station_departures(cleaned), warehouse)
     assert sorted(rows.drop(columns="forecast_trips").itertuples(index=False, name=None)) == [
         (station_id, month, monthly.get((station_id, month), 0), no_trips / 12)
-        for station_id, no_trips in last_year.value_counts().items()
+        for station_id, no_trips in last_year.value_counts().sort_index().items()
         for month in months
     ]
     assert rows["forecast_trips"].between(0, len(trips)).all()

@@ -47,6 +47,14 @@ def test_a_copy_is_recognised_after_a_restart(warehouse, feed):
     assert values(FirstSeenTrips(warehouse).read(), "year(start_time)") == [2014, 2020, None]
 
 
+def test_a_job_that_lost_its_progress_does_not_write_over_its_table(warehouse, feed):
+    stream = feed(RECENT)
+    FirstSeenTrips(warehouse).catch_up(stream)
+    (warehouse.folder / "progress").move_to(warehouse.folder / "mislaid")
+    with pytest.raises(FileNotFoundError, match="progress"):
+        FirstSeenTrips(warehouse).catch_up(stream)
+
+
 def test_a_late_trip_does_not_move_a_bike_back(warehouse, feed):
     job = summaries.LiveBikePositions(warehouse)
     job.catch_up(feed(RECENT, ride(1, "2020-03-01 08:50", 600, 1, 2)))
@@ -97,9 +105,10 @@ def test_a_watched_folder_takes_each_file_once_however_old(spark, tmp_path, ware
     assert values(job.rejected.read()) == [("new+1 (a).csv", 2, "cut,off")]
 
 
-def test_files_that_arrive_in_pieces_lose_only_their_header(spark, odd, warehouse):
+def test_files_that_arrive_in_pieces_lose_only_their_header(spark, odd, warehouse, many_partitions):
     tables = [read_input(spark, odd, name) for name in ("trip_files", "trip_file_lines")]
-    files = restore_files(*tables, lines_per_piece=40)
+    files = restore_files(*tables, max_whole_lines=40)
+    assert max(len(file.pieces) for file in files) > 1
     stored = backfill_files(
         ArrivingTrips(warehouse), files, warehouse.folder / "input", instalments=2
     )
