@@ -21,6 +21,9 @@ HALF_LIFE_MONTHS = 12
 # The prior odds that a station closed after its last trip, rather than just being quiet.
 _CLOSING_ODDS = 0.02
 
+# A month with this many times its usual trips is taken for a flood of repeated records.
+_FLOOD_FACTOR = 3
+
 
 def forecast_station_departures(
     trips: DataFrame, holdout_from: datetime = HOLDOUT_FROM
@@ -37,9 +40,10 @@ def forecast_station_departures(
         .agg(F.expr("count(*) AS no_trips"))
     )
     history = monthly.where("ahead < 0").selectExpr("*", "-1 - ahead AS back")
-    totals = _system_totals(history)
+    counted = _system_totals(history)
+    totals = _without_floods(counted)
     rows = (
-        _station_shares(history, totals)
+        _station_shares(history, totals, trust=totals / np.maximum(counted, 1))
         .selectExpr("*", f"posexplode({_array(_next_year(totals))}) AS (ahead, system_trips)")
         .join(monthly, ["station_id", "ahead"], "left")
         .withColumn("period", period_of(f"add_months(DATE '{holdout_from:%Y-%m-01}', ahead)"))
@@ -66,10 +70,26 @@ def _system_totals(history: DataFrame) -> np.ndarray:
     return np.array([by_month.get(back, 0) for back in range(no_months)], dtype=float)
 
 
+def _whole_years(years: np.ndarray) -> np.ndarray:
+    """Which rows of monthly totals have trips in most of their months."""
+    return np.flatnonzero((years > 0).sum(axis=1) > 6)
+
+
+def _without_floods(totals: np.ndarray) -> np.ndarray:
+    """Set flooded months back to what is usual for their year and season, going by medians."""
+    years = totals.reshape(-1, 12).copy()
+    whole = _whole_years(years)
+    if len(whole) > 2:
+        level = np.median(years[whole], axis=1, keepdims=True)
+        usual = 1 + level * np.median(years[whole] / level, axis=0)
+        years[whole] = np.where(years[whole] > _FLOOD_FACTOR * usual, usual, years[whole])
+    return years.ravel()
+
+
 def _next_year(totals: np.ndarray) -> np.ndarray:
     """The system's next twelve months: the usual seasons on a straight trend of whole years."""
     years = totals.reshape(-1, 12)
-    whole = np.flatnonzero((years > 0).sum(axis=1) > 6)
+    whole = _whole_years(years)
     if len(whole) < 2 or whole[0] > 0:
         return years[0, ::-1]
     yearly = years[whole].sum(axis=1)
@@ -77,17 +97,20 @@ def _next_year(totals: np.ndarray) -> np.ndarray:
     return years[whole].sum(axis=0)[::-1] / yearly.sum() * max(trend(-1), 0)
 
 
-def _station_shares(history: DataFrame, totals: np.ndarray) -> DataFrame:
-    """Each active station's share of the trips since it opened, less the chance that it closed."""
-    decay = 0.5 ** (1 / HALF_LIFE_MONTHS)
-    since_opening = _array(np.cumsum(totals * decay ** np.arange(len(totals))))
+def _station_shares(history: DataFrame, totals: np.ndarray, trust: np.ndarray) -> DataFrame:
+    """Each active station's share of the trips since it opened, less the chance that it closed.
+
+    ``trust`` is the part of each month's counted trips that its total keeps.
+    """
+    recency = 0.5 ** (np.arange(len(totals)) / HALF_LIFE_MONTHS)
+    since_opening = _array(np.cumsum(totals * recency))
     since_last_trip = _array(np.cumsum(totals) - totals)
     silence = f"exp(-open_share * {since_last_trip}[last_back])"
     return (
         history.groupBy("station_id")
         .agg(
             F.expr("sum(if(back < 12, no_trips, 0)) AS last_year"),
-            F.expr(f"sum(no_trips * pow({decay}D, back)) AS weighted_trips"),
+            F.expr(f"sum(no_trips * {_array(trust * recency)}[back]) AS weighted_trips"),
             F.expr("max(back) AS first_back"),
             F.expr("min(back) AS last_back"),
         )

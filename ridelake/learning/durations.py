@@ -19,7 +19,7 @@ TRAITS = {
     "is_round_trip": "start_station_id = end_station_id",
     "is_customer": "lower(trim(user_type)) = 'customer'",
     "is_female": "gender = 2",
-    "age_step": "greatest(age - 30, 0) div 5",
+    "age_step": "(greatest(age, 30) - 30) div 5",
     "is_weekend": "weekday(start_time) >= 5",
     "part_of_day": "hour(start_time) div 4",
 }
@@ -57,16 +57,17 @@ def with_traits(trips: DataFrame) -> DataFrame:
 def fit_log_duration(trips: DataFrame) -> LinearScore:
     """Regress the logarithm of the duration, which makes effects proportional and tames the tail.
 
-    Takes the rows of ``with_traits``. The fit sees one weighted row per kind of trip.
+    Takes the rows of ``with_traits``. The fit sees one row per kind of trip, weighted by the root
+    of its count so that a flood of copies of one trip cannot bend the whole model.
     """
     kinds = checkpointed(
         trips.groupBy(*TRAITS).agg(
-            F.expr("avg(ln(trip_duration_sec)) AS label"), F.expr("count(*) AS no_trips")
+            F.expr("avg(ln(trip_duration_sec)) AS label"), F.expr("sqrt(count(*)) AS weight")
         )
     )
     if kinds.isEmpty():
         return LinearScore(dict.fromkeys(FEATURES, 0.0), 0.0)
-    return LinearScore.fit(LinearRegression(weightCol="no_trips", regParam=1e-4), kinds, FEATURES)
+    return LinearScore.fit(LinearRegression(weightCol="weight", regParam=1e-4), kinds, FEATURES)
 
 
 def predict_trip_duration(

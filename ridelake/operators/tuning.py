@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _WORD_BYTES = 8
+_VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark the rows for broadcast if they measure at most ``max_bytes`` in memory.
+    """Mark the rows for broadcast if their fields and contents measure at most ``max_bytes``.
 
     Larger ones are left to a shuffle join, whose hot keys adaptive execution splits. Measuring
     runs a job, so pass rows that are stored or checkpointed.
     """
     widths = [str(_WORD_BYTES * (len(rows.columns) + 1))]
-    for name, kind in rows.dtypes:
-        if kind == "string":
-            widths.append(f"coalesce(octet_length({name}), 0)")
-        elif kind.startswith("array"):
-            widths.append(f"coalesce(array_size({name}), 0) * {_WORD_BYTES}")
+    widths += [
+        f"coalesce(octet_length(string({name})), 0)"
+        for name, kind in rows.dtypes
+        if kind.startswith(_VARIABLE_WIDTH)
+    ]
     [(size,)] = rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").collect()
     return F.broadcast(rows) if size <= max_bytes else rows
 

@@ -168,10 +168,18 @@ class KeyedTable:
             self._own.popleft()[1].versions.remove_own()
 
     def read(self) -> DataFrame:
-        """The current row of every key. A null key is a key like any other."""
+        """The current row of every key. A null key is a key like any other.
+
+        While the upserts since the last whole table are small, that table is not shuffled.
+        """
         live = self._live_batches()
-        rows = self._batches.read(live)
-        return (self._newest(rows) if len(live) > 1 else rows).drop("batch_no")
+        rows = self._batches.read(live[:1])
+        if live[1:]:
+            changes = self._batches.read(live[1:])
+            changed = changes.selectExpr(*(f"{name} AS changed_{name}" for name in self._key))
+            same_key = F.expr(" AND ".join(f"{name} <=> changed_{name}" for name in self._key))
+            rows = rows.join(changed, same_key, "anti").unionByName(self._newest(changes))
+        return rows.drop("batch_no")
 
     def _live_batches(self) -> list[int]:
         numbers = self._batches.batch_numbers()

@@ -119,6 +119,17 @@ def test_forecast_beats_last_years_average(cleaned, sample, warehouse):
     assert values(blind.rows, "forecast_trips") == pytest.approx(sorted(rows["forecast_trips"]))
 
 
+def test_a_flood_of_copies_in_training_barely_moves_the_forecast(cleaned):
+    july = cleaned.where("period = '201507' AND start_station_id IS NOT NULL")
+    one_trip = july.orderBy("id").limit(1)
+    copies = one_trip.withColumn("copy", F.expr("explode(sequence(1, 50000))")).drop("copy")
+    forecasts = [
+        demand.forecast_station_departures(rows) for rows in (cleaned, cleaned.union(copies))
+    ]
+    plain, flooded = (values(each.quality(each.rows), "model") for each in forecasts)
+    assert flooded == pytest.approx(plain, rel=0.1)
+
+
 def test_forecast_follows_growth_and_seasons_and_notices_a_closure(spark):
     months = [(year, month) for year in range(2016, 2020) for month in range(1, 13)][5:41]
     trips = [
