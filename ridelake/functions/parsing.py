@@ -58,12 +58,10 @@ def parse_mixed_timestamp(text: str) -> Column:
 
     Seconds are optional and their fractions are cut off. No time zone ever shifts the result.
     """
-    space = f"instr({text}, ' ')"
-    year, clock = f"substring({text}, {space} - 4, 4)", f"substring({text}, {space})"
-    month_and_day = f"replace(left({text}, {space} - 6), '/', '-')"
+    reordered = rf"regexp_replace({text}, r'^(\d+)/(\d+)/(\d+)', '$3-$1-$2')"
     year_first = f"""
         CASE WHEN NOT contains({text}, '/') THEN if({text} RLIKE r'{_YEAR_FIRST}', {text}, NULL)
-             WHEN {text} RLIKE r'{_MONTH_FIRST}' THEN concat({year}, '-', {month_and_day}, {clock})
+             WHEN {text} RLIKE r'{_MONTH_FIRST}' THEN {reordered}
         END
     """
     return F.expr(f"try_cast(substring_index({year_first}, '.', 1) AS timestamp_ntz)")

@@ -14,6 +14,7 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Many jobs share their parsing and cleaning stages, and the loops repeat theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # A folder per month, or a file per month, is quicker to list than to start a job for.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording a Python call site for every column expression slows plan building severalfold.

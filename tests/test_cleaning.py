@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -10,7 +11,9 @@ from pyspark.errors import PySparkException
 from ridelake.operators import cleaning
 from ridelake.operators.statistics import Moments
 from ridelake.operators.trips import add_trip_id, deduplicate_trips, type_trips
-from tests.support import staged, staged_row, values
+from ridelake.queries.trips import preview_trips
+from ridelake.queries.trips_sql import TYPE_TRIPS
+from tests.support import in_order, run_sql, staged, staged_row, values
 
 
 def trips_lasting(*seconds):
@@ -131,3 +134,10 @@ def test_the_cutoff_converges_however_little_is_fetched_at_once(spark, tail_size
     passes = cleaning.converged_duration_cutoff(trips, tail_size=tail_size)
     expected = [(1, 46, 1), (2, 45, 2), (3, 43, 1), (4, 42, 2), (5, 40, 0)]
     assert values(passes, "round_no", "no_trips", "no_removed") == expected
+
+
+def test_a_preview_is_a_hundred_of_the_typed_trips(spark, data_dir):
+    shown = Counter(in_order(preview_trips(spark, data_dir)))
+    typed = Counter(tuple(row.values()) for row in run_sql(TYPE_TRIPS, data_dir).to_pylist())
+    assert shown.total() == 100
+    assert shown <= typed
