@@ -1,5 +1,8 @@
 """Monthly transfers from the stations that gain bikes to those that lose them."""
 
+import itertools
+import random
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,11 +10,18 @@ from pyspark.sql import functions as F
 from ridelake.functions.geo import EARTH_RADIUS_MILES, cartesian_miles
 from ridelake.network import transport
 from ridelake.operators.distances import PAIR, measure_routes
+from ridelake.runtime.scratch import checkpointed, working_folder, written
 from ridelake.runtime.session import shuffle_partitions
 
 # The tasks carry this module with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(transport)
 
+STATIONS_PER_TASK = 4_000
+
+# Improving in tiles ends once this many passes in a row saved no month this share of its miles.
+_IDLE_PASSES = 3
+_MIN_SAVING = 0.005
+
 _TRANSFERS = "period string, from_station int, to_station int, no_bikes bigint"
 
 
@@ -25,20 +35,96 @@ def monthly_surplus(trips: DataFrame) -> DataFrame:
     return balances.agg(F.expr("sum(change) AS surplus")).where("surplus != 0")
 
 
-def rebalancing_plan(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """The transfers that undo each month's drift among stored stations with the fewest bike-miles.
+def rebalancing_plan(
+    trips: DataFrame, stations: DataFrame, stations_per_task: int = STATIONS_PER_TASK
+) -> DataFrame:
+    """The transfers that undo each month's drift among stored stations with few bike-miles.
 
-    Spark reduces the trips to one balance per month and station, so a month's problem has the same
-    size however many trips it had. The months are then solved side by side.
+    Spark reduces the trips to one balance per month and station. Up to ``stations_per_task``
+    stations, each month is then one task and its plan is optimal. A larger system is levelled just
+    as completely, in tiles of that size, by a plan that is close to optimal.
     """
-    positions = stations.withColumns(cartesian_miles("station_lat", "station_lon"))
+    balances = monthly_surplus(measure_routes(trips, stations))
+    located = stations.withColumns(cartesian_miles("station_lat", "station_lon"))
+    positions = located.selectExpr("station_id", "x", "y", "z")
+    if stations.count() <= stations_per_task:
+        transfers = _solve_tiles(balances.selectExpr("*", "0 AS tile"), positions)
+    else:
+        transfers = _improve_in_tiles(_match_in_line(balances), positions, stations_per_task // 2)
+    return measure_routes(transfers, stations, ends=PAIR)
+
+
+def _solve_tiles(balances: DataFrame, positions: DataFrame) -> DataFrame:
+    """The optimal transfers within each month and ``tile``, whose surpluses add up to 0."""
     plan_transfers = transport.plan_transfers
-    transfers = (
-        monthly_surplus(measure_routes(trips, stations))
-        .join(positions.selectExpr("station_id", "x", "y", "z"), "station_id")
-        # The balances are so few that adaptive execution would give every month to one task.
-        .repartition(shuffle_partitions(trips.sparkSession), "period")
-        .groupBy("period")
-        .applyInPandas(lambda month: plan_transfers(month, EARTH_RADIUS_MILES), _TRANSFERS)
+    return (
+        balances.join(positions, "station_id")
+        # The balances are so few that adaptive execution would give all tiles to one task.
+        .repartition(shuffle_partitions(balances.sparkSession), "period", "tile")
+        .groupBy("period", "tile")
+        .applyInPandas(lambda tile: plan_transfers(tile, EARTH_RADIUS_MILES), _TRANSFERS)
+    )
+
+
+def _match_in_line(balances: DataFrame) -> DataFrame:
+    """A first complete plan: line up a month's spare and missing bikes, and pair them off."""
+    own_side = "PARTITION BY period, surplus > 0"
+    in_line = "OVER (PARTITION BY period ORDER BY first_bike, station_id)"
+    return (
+        balances.selectExpr(
+            "*",
+            f"abs(sum(surplus) OVER ({own_side} ORDER BY station_id) - surplus) AS first_bike",
+            f"abs(sum(surplus) OVER ({own_side})) AS all_bikes",
+        )
+        .selectExpr(
+            "period",
+            f"max(if(surplus > 0, station_id, NULL)) {in_line} AS from_station",
+            f"max(if(surplus < 0, station_id, NULL)) {in_line} AS to_station",
+            f"coalesce(lead(first_bike) {in_line}, all_bikes) - first_bike AS no_bikes",
+        )
+        .where("no_bikes > 0")
+    )
+
+
+def _improve_in_tiles(transfers: DataFrame, positions: DataFrame, tile_size: int) -> DataFrame:
+    """Cut a plan into strips of ``tile_size`` transfers and solve each anew, until that is no use.
+
+    Any set of transfers is a balanced problem of its own, so the plan stays complete and never gets
+    dearer. Each pass cuts in a new direction, to let bikes cross the last one's borders.
+    """
+    chance, miles, no_idle = random.Random(0), {}, 0
+    with working_folder(transfers.sparkSession) as working:
+        for end in itertools.cycle(("from", "to")):
+            placed = written(_with_both_positions(transfers, positions), working)
+            earlier, miles = miles, dict(placed.groupBy("period").sum("bike_miles").collect())
+            saved = any(miles[month] < (1 - _MIN_SAVING) * earlier[month] for month in earlier)
+            no_idle = 0 if saved or not earlier else no_idle + 1
+            if no_idle == _IDLE_PASSES or not miles:
+                return checkpointed(placed.selectExpr("period", *PAIR, "no_bikes"))
+            across = " + ".join(f"{chance.gauss()}D * {end}_{axis}" for axis in "xyz")
+            transfers = _solve_tiles(_strip_balances(placed, across, tile_size), positions)
+
+
+def _with_both_positions(transfers: DataFrame, positions: DataFrame) -> DataFrame:
+    squared_miles = " + ".join(f"pow(from_{axis} - to_{axis}, 2)" for axis in "xyz")
+    return (
+        transfers.groupBy("period", *PAIR)
+        .agg(F.expr("sum(no_bikes) AS no_bikes"))
+        .join(positions.toDF("from_station", "from_x", "from_y", "from_z"), "from_station")
+        .join(positions.toDF("to_station", "to_x", "to_y", "to_z"), "to_station")
+        .selectExpr("*", f"no_bikes * sqrt({squared_miles}) AS bike_miles")
+    )
+
+
+def _strip_balances(placed: DataFrame, across: str, tile_size: int) -> DataFrame:
+    place = f"row_number() OVER (PARTITION BY period ORDER BY {across}, {', '.join(PAIR)})"
+    ends = """
+        inline(array(struct(from_station AS station_id, no_bikes AS change),
+                     struct(to_station AS station_id, -no_bikes AS change)))
+    """
+    return (
+        placed.selectExpr("*", f"({place} - 1) div {tile_size} AS tile")
+        .selectExpr("period", "tile", ends)
+        .groupBy("period", "tile", "station_id")
+        .agg(F.expr("sum(change) AS surplus"))
     )
-    return measure_routes(transfers, stations, ends=PAIR)

@@ -1,4 +1,4 @@
-"""The step of rebalancing that a task runs on one month's station balances.
+"""The step of rebalancing that a task runs on one tile of a month's station balances.
 
 It solves the transportation problem exactly, by successive shortest paths with node potentials
 (Ahuja, Magnanti and Orlin, "Network Flows", 1993). Distances are computed a batch of senders at a

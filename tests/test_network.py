@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ridelake.network import proximity, transport, walks, zones
+from ridelake.network import proximity, rebalancing, transport, walks, zones
 from ridelake.network.components import connected_components
 from ridelake.operators.distances import station_distances
 from ridelake.queries import network
@@ -144,6 +144,26 @@ def test_rebalancing_levels_every_month_at_the_least_cost(spark, data_dir):
         assert cost == pytest.approx(brute_force.least_transport_cost(*amounts, costs), rel=1e-4)
 
 
+def test_rebalancing_in_tiles_is_complete_and_nearly_as_cheap(spark):
+    chance = random.Random(4)
+    positions = [(chance.gauss(40.7, 0.02), chance.gauss(-74, 0.02)) for _ in range(150)]
+    stations = station_table(spark, positions)
+    rides = [(f"20200{n % 2 + 1}", *chance.choices(range(1, 151), k=2)) for n in range(4000)]
+    trips = spark.createDataFrame(rides, "period string, start_station_id int, end_station_id int")
+    whole = to_pandas(rebalancing.rebalancing_plan(trips, stations))
+    tiled = to_pandas(rebalancing.rebalancing_plan(trips, stations, stations_per_task=80))
+    assert (tiled["no_bikes"] > 0).all()
+    assert not tiled.duplicated(["period", "from_station", "to_station"]).any()
+    for end in ("from_station", "to_station"):
+        moved = [dict(plan.groupby(["period", end])["no_bikes"].sum()) for plan in (whole, tiled)]
+        assert moved[0] == moved[1]
+    least, found = (
+        (plan["no_bikes"] * plan["distance_miles"].astype(float)).groupby(plan["period"]).sum()
+        for plan in (whole, tiled)
+    )
+    assert (found <= 1.1 * least).all()
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_transfers_are_optimal_with_ties_and_shared_positions(seed):
     chance = np.random.default_rng(seed)
