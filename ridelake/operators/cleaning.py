@@ -5,11 +5,9 @@ everyone left; only after that do extreme durations and implausible ages go. A r
 only when it is known to apply, so a null gender or duration stays. A null age does not.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.statistics import Moments, column_stats
@@ -21,22 +19,10 @@ from ridelake.operators.trips import (
     read_trip_columns,
     type_trips,
 )
-from ridelake.runtime.scratch import checkpointed
 
 _KNOWN_RIDER = "user_type IS NOT NULL AND NOT gender <=> 0"
 _MAX_INT = 2**31 - 1
 
-_TRIM_SCHEMA = pa.schema(
-    {
-        "round_no": pa.int32(),
-        "no_trips": pa.int64(),
-        "mean_sec": pa.float64(),
-        "stddev_sec": pa.float64(),
-        "cutoff_sec": pa.float64(),
-        "no_removed": pa.int64(),
-    }
-)
-
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -65,11 +51,18 @@ def drop_implausible_ages(trips: DataFrame, max_age: int = DEFAULT_RULES.max_age
     return trips.where(f"age <= {max_age}")
 
 
+def longest_duration(durations: Moments, max_z_score: float) -> int:
+    """The longest duration that is no outlier. Without a deviation, none is one."""
+    band = durations.band(max_z_score)
+    return band[1] if band else _MAX_INT
+
+
 def drop_duration_outliers(
     trips: DataFrame, durations: Moments, max_z_score: float = DEFAULT_RULES.max_z_score
 ) -> DataFrame:
     """Drop the trips that ``duration_outliers`` lists, by a filter instead of a join on ids."""
-    return trips.where(f"coalesce(trip_duration_sec <= {_longest(durations, max_z_score)}, true)")
+    longest = longest_duration(durations, max_z_score)
+    return trips.where(f"coalesce(trip_duration_sec <= {longest}, true)")
 
 
 def duration_stats(trips: DataFrame) -> DataFrame:
@@ -90,7 +83,7 @@ def duration_outliers(
     durations = duration_moments(trips)
     return (
         drop_unknown_riders(trips)
-        .where(f"trip_duration_sec > {_longest(durations, max_z_score)}")
+        .where(f"trip_duration_sec > {longest_duration(durations, max_z_score)}")
         .withColumn("z_score", durations.z_score("trip_duration_sec"))
     )
 
@@ -123,7 +116,7 @@ def clean_trips(
 
 def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Per file, how many staged rows each rule is the first to remove, and how many are kept."""
-    longest = _longest(duration_moments(type_trips(raw)), rules.max_z_score)
+    longest = longest_duration(duration_moments(type_trips(raw)), rules.max_z_score)
     typed = read_trip_columns(raw.withColumn("located", is_located()), ["located", "file_name"])
     outcome = F.expr(
         f"""
@@ -138,55 +131,3 @@ def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
     )
     counts = add_age(typed).groupBy("file_name", outcome).agg(F.expr("count(*) AS no_rows"))
     return counts.selectExpr("*", "no_rows / sum(no_rows) OVER (PARTITION BY file_name) AS share")
-
-
-def converged_duration_cutoff(
-    trips: DataFrame, max_z_score: float = DEFAULT_RULES.max_z_score, tail_size: int = 2_000
-) -> DataFrame:
-    """Repeat the outlier rule on typed trips until it removes nothing; one row per repetition.
-
-    The trips are read once, into a histogram of durations. Each repetition only trims its upper
-    tail, so one fetch of the ``tail_size`` longest different durations serves many of them.
-    """
-    histogram = checkpointed(
-        drop_unknown_riders(trips)
-        .groupBy(F.expr("trip_duration_sec AS seconds"))
-        .agg(F.expr("count(trip_duration_sec) AS no_trips"))
-        .where("no_trips > 0")
-    )
-    states = list(_trimmed_states(histogram, max_z_score, tail_size))
-    rows = []
-    for number, (before, after) in enumerate(zip(states, states[1:] + states[-1:]), start=1):
-        cutoff = None if before.stddev is None else before.mean + max_z_score * before.stddev
-        row = (number, before.count, before.mean, before.stddev, cutoff, before.count - after.count)
-        rows.append(dict(zip(_TRIM_SCHEMA.names, row, strict=True)))
-    return trips.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _TRIM_SCHEMA))
-
-
-def _trimmed_states(histogram: DataFrame, max_z_score: float, tail_size: int) -> Iterator[Moments]:
-    """The moments of all durations, then of what each trim leaves, while trims remove any."""
-    left, tail = _moments_and_tail(histogram, tail_size)
-    while left.count:
-        yield left
-        longest = _longest(left, max_z_score)
-        if tail[-1].seconds <= longest:
-            return
-        while tail and tail[-1].seconds > longest:
-            left = left.without(*tail.pop())
-        if not tail:
-            left, tail = _moments_and_tail(histogram.where(f"seconds <= {longest}"), tail_size)
-
-
-def _moments_and_tail(histogram: DataFrame, tail_size: int) -> tuple[Moments, list[Row]]:
-    [sums] = histogram.selectExpr(
-        "sum(no_trips) AS no_values",
-        "sum(CAST(no_trips AS decimal(16,0)) * seconds) AS total",
-        "sum(CAST(no_trips AS decimal(16,0)) * seconds * seconds) AS total_squares",
-    ).collect()
-    return Moments.from_row(sums), histogram.orderBy(F.desc("seconds")).take(tail_size)[::-1]
-
-
-def _longest(durations: Moments, max_z_score: float) -> int:
-    """The longest duration that is no outlier. Without a deviation, none is one."""
-    band = durations.band(max_z_score)
-    return band[1] if band else _MAX_INT

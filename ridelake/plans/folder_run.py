@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +30,8 @@ class RunOptions:
 
     Attributes:
         rules: The cleaning thresholds.
-        resume: Continue the last run if it had the same input and rules and did not finish.
+        resume: Continue the last run if it had the same folder and options and did not finish.
+            Files that changed after it had read them wait for the next run.
         strict: Fail on any broken record, instead of only quarantining it.
         allow_empty: Publish empty reports for a folder without files. Such a folder usually means
             a failed delivery, so by default the run fails and the last reports stay.
@@ -61,7 +63,7 @@ class RunLog:
             self._folder = runs / f"run-{last_no + 1:08d}"
             (self._folder / "settings").write_text(settings)
 
-    def once(self, stage: str, work: Callable[[], object]):
+    def once(self, stage: str, work: Callable[[], Any]) -> Any:
         """Do a stage unless this run already has, and return its result, which must fit JSON.
 
         The record is written last, so a stage that was cut short is done again from its start.
@@ -96,7 +98,8 @@ class FolderRun:
         self.warehouse = warehouse
         self.options = options
         self.staging = warehouse.table(STAGING)
-        self._log = RunLog(warehouse.folder / "runs", f"{source} {options.rules}", options.resume)
+        settings = f"{source} {options.rules} strict={options.strict}"
+        self._log = RunLog(warehouse.folder / "runs", settings, options.resume)
 
     @cached_property
     def files(self) -> CsvFolder:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.operators import cleaning, ordering, trips
+from ridelake.operators import cleaning, cutoff, ordering, trips
 from ridelake.operators.checks import require_unique_trip_ids
 from ridelake.operators.reports import STATION_REPORTS_FROM, STATION_REPORTS_UNTIL
 from ridelake.plans import model
@@ -53,7 +53,7 @@ def duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def converged_duration_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the duration cut-off would fall if the outlier rule were applied until it settles."""
-    return cleaning.converged_duration_cutoff(trips.type_trips(read_raw_trips(spark, data_dir)))
+    return cutoff.converged_duration_cutoff(trips.type_trips(read_raw_trips(spark, data_dir)))
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:

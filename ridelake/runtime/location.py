@@ -40,11 +40,6 @@ class Location:
         """The path as Spark's readers need it, since they expand brackets and stars."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.uri)
 
-    @property
-    def encoded_uri(self) -> str:
-        """The path percent-encoded, as it appears in a scan's ``_metadata.file_path``."""
-        return self._path.toUri().toString()
-
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)

@@ -7,11 +7,12 @@ not blank is its header, whatever it says.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ridelake.functions.csv_fields import has_content, split_fields
@@ -23,9 +24,13 @@ from ridelake.sources.csv_records import LINE_DDL, WHOLE_LINES, Records, split_r
 from ridelake.sources.feeds import watch_files
 from ridelake.sources.file_names import file_and_piece, source_file_name, source_piece_no
 
+logger = logging.getLogger(__name__)
+
 # Up to this size, scanning a file for its header beats starting a job to read only its top.
 MAX_SCANNED_BYTES = 16 * 1024 * 1024
 
+_SPLIT = ["file_name", "piece_no", "block_start"]
+
 
 @dataclass(frozen=True)
 class CsvFolder:
@@ -39,6 +44,8 @@ class CsvFolder:
         """List the folder now."""
         sizes = location.file_sizes()
         visible = {name: size for name, size in sizes.items() if name[0] not in "._"}
+        if hidden := [name for name, size in sizes.items() if size and name not in visible]:
+            logger.warning("Skipping hidden files in %s: %s", location, ", ".join(hidden))
         complete = {name for name, piece_no in map(file_and_piece, visible) if piece_no == 0}
         return cls(location, visible).only(complete)
 
@@ -78,8 +85,8 @@ def watch_csv_folder(folder: Location) -> DataFrame:
 
     Files must appear whole, so write them elsewhere and move them in.
     """
-    depth = folder.encoded_uri.count("/")
-    at_top = f"size(split(_metadata.file_path, '/')) = {depth + 2}"
+    depth = len([part for part in folder.uri.split("/") if part])
+    at_top = f"regexp_count(_metadata.file_path, '/+') = {depth}"
 
     def lines(headed: bool) -> DataFrame:
         scan = watch_files(folder, "csv", LINE_DDL, header=headed, **WHOLE_LINES)
@@ -116,13 +123,25 @@ def ragged_records(folder: CsvFolder) -> DataFrame:
     Sound lines shrink to one count per split before the shuffle, so numbering the broken ones
     never brings a file's lines together.
     """
-    split = ["file_name", "piece_no", "block_start"]
-    ragged = f"filled AND no_fields != {len(FILE_COLUMNS)}"
+    # A second scan might cut the files elsewhere, so both uses below must see this one.
+    groups = checkpointed(_line_groups(folder))
+    return (
+        groups.where("line IS NOT NULL")
+        .join(_split_offsets(groups), _SPLIT)
+        .where("NOT line.row_id <=> header_row")
+        .selectExpr(
+            "file_name", "line.row_id + row_to_line AS line_no", "line.no_fields", "line.line_text"
+        )
+    )
+
+
+def _line_groups(folder: CsvFolder) -> DataFrame:
+    """Per split, a row for each ``line`` of the wrong width and one, with a null, for the rest."""
     lines = _positioned(folder.scan(folder.sizes, "text")).withColumns(
         {"filled": has_content("line_text"), "no_fields": F.size(split_fields("line_text"))}
     )
-    # A second scan might cut the files elsewhere, so both uses below must see this one.
-    groups = checkpointed(
+    ragged = f"filled AND no_fields != {len(FILE_COLUMNS)}"
+    return (
         lines.selectExpr("*", f"if({ragged}, struct(row_id, no_fields, line_text), NULL) AS line")
         .groupBy("scanned_name", "block_start", "line")
         .agg(
@@ -133,28 +152,24 @@ def ragged_records(folder: CsvFolder) -> DataFrame:
         .withColumn("file_name", source_file_name("scanned_name"))
         .withColumn("piece_no", source_piece_no("scanned_name"))
     )
+
+
+def _split_offsets(groups: DataFrame) -> DataFrame:
+    """Per split, what turns a row id into a line number, and the header's row id if it is there."""
     so_far = "OVER (PARTITION BY file_name ORDER BY piece_no, block_start)"
-    splits = (
-        groups.groupBy(*split)
+    return (
+        groups.groupBy(*_SPLIT)
         .agg(
             F.expr("sum(no_lines) AS no_lines"),
             F.expr("min(first_row) AS first_row"),
             F.expr("min(first_filled) AS first_filled"),
         )
         .selectExpr(
-            *split,
+            *_SPLIT,
             f"sum(no_lines) {so_far} - no_lines - first_row + 1 AS row_to_line",
             f"if(count(first_filled) {so_far} = 1, first_filled, NULL) AS header_row",
         )
     )
-    return (
-        groups.where("line IS NOT NULL")
-        .join(splits, split)
-        .where("NOT line.row_id <=> header_row")
-        .selectExpr(
-            "file_name", "line.row_id + row_to_line AS line_no", "line.no_fields", "line.line_text"
-        )
-    )
 
 
 def _positioned(scan: DataFrame) -> DataFrame:
@@ -167,5 +182,5 @@ def _positioned(scan: DataFrame) -> DataFrame:
     )
 
 
-def _first_line(folder: CsvFolder, name: str):
+def _first_line(folder: CsvFolder, name: str) -> Row | None:
     return folder.scan([name], "text").where(has_content("line_text")).first()

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ridelake.operators import cleaning
+from ridelake.operators.cutoff import converged_duration_cutoff
 from ridelake.operators.statistics import Moments
 from ridelake.operators.trips import add_trip_id, deduplicate_trips, type_trips
 from ridelake.queries.trips import preview_trips
@@ -131,7 +132,7 @@ def test_the_z_score_band_is_exact():
 def test_the_cutoff_converges_however_little_is_fetched_at_once(spark, tail_size):
     seconds = [*range(300, 340), 1000, 1001, 10_000, 100_000, 100_000, 10_000_000]
     trips = type_trips(staged(spark, trips_lasting(*seconds)))
-    passes = cleaning.converged_duration_cutoff(trips, tail_size=tail_size)
+    passes = converged_duration_cutoff(trips, tail_size=tail_size)
     expected = [(1, 46, 1), (2, 45, 2), (3, 43, 1), (4, 42, 2), (5, 40, 0)]
     assert values(passes, "round_no", "no_trips", "no_removed") == expected
 
