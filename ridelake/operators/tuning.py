@@ -12,11 +12,15 @@ _VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark the rows for broadcast if their fields and contents measure at most ``max_bytes``.
+    """Mark stored or checkpointed rows for broadcast if they measure at most ``max_bytes``.
 
-    Larger ones are left to a shuffle join, whose hot keys adaptive execution splits. Measuring
-    runs a job, so pass rows that are stored or checkpointed.
+    Larger ones are left to a shuffle join, whose hot keys adaptive execution splits.
     """
+    return F.broadcast(rows) if measured_bytes(rows) <= max_bytes else rows
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """Run a job that adds up the size of the rows: a word per field, plus what text they hold."""
     widths = [str(_WORD_BYTES * (len(rows.columns) + 1))]
     widths += [
         f"coalesce(octet_length(string({name})), 0)"
@@ -24,7 +28,7 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
         if kind.startswith(_VARIABLE_WIDTH)
     ]
     [(size,)] = rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").collect()
-    return F.broadcast(rows) if size <= max_bytes else rows
+    return size
 
 
 def evaluate_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

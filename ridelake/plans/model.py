@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.checks import require_unique_stations, require_unique_trip_ids
 from ridelake.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
-from ridelake.operators.distances import PAIR, station_distances
+from ridelake.operators.distances import PAIR, station_distances, trips_with_distance
 from ridelake.operators.ordering import in_sorted_ranges
 from ridelake.operators.stations import inlier_stations, station_catalog
 from ridelake.runtime.concurrency import run_together
@@ -34,6 +34,10 @@ class TripModel:
         specs = (INLIER_STATIONS, STATION_DISTANCES, CLEAN_TRIPS)
         return cls(*(warehouse.table(spec).read() for spec in specs))
 
+    def measured_trips(self) -> DataFrame:
+        """The trips that have a distance, with their ``distance_miles``."""
+        return trips_with_distance(self.trips, self.distances, self.stations)
+
     def describe(self) -> DataFrame:
         """Per table, empty or not: ``table_name``, ``no_rows`` and different ``no_stations``."""
         return (

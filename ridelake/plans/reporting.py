@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ridelake.operators import reports
-from ridelake.operators.distances import trips_with_distance
 from ridelake.operators.stacking import stack
 from ridelake.plans.model import TripModel
 from ridelake.runtime.concurrency import run_together
@@ -83,7 +82,7 @@ BIKE_MILEAGE = Report(
         "bike_id int, avg_miles double, total_aprox_miles decimal(25,5), no_trips bigint",
     ),
     ("bike_id",),
-    lambda model: reports.bike_mileage(trips_with_distance(model.trips, model.distances)),
+    lambda model: reports.bike_mileage(model.measured_trips()),
 )
 
 REPORTS = (

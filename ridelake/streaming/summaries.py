@@ -13,18 +13,13 @@ from ridelake.operators.distances import trips_with_distance
 from ridelake.operators.fleet import complete_trips
 from ridelake.operators.reports import bike_mileage
 from ridelake.operators.station_flow import station_hourly_flow
-from ridelake.operators.stations import (
-    all_endpoints,
-    catalog_choices,
-    final_stations,
-    type_endpoints,
-)
+from ridelake.operators.stations import all_endpoints, catalog_choices, type_endpoints
 from ridelake.operators.statistics import MOMENTS_DDL, Moments
 from ridelake.operators.trips import type_trips
-from ridelake.plans.model import store_distances
+from ridelake.plans.model import store_distances, store_stations
 from ridelake.plans.reporting import BIKE_MILEAGE
 from ridelake.runtime.concurrency import run_together
-from ridelake.schemas import STATION_DDL, STATION_DISTANCES, TableSpec
+from ridelake.schemas import INLIER_STATIONS, STATION_DDL, STATION_DISTANCES, TableSpec
 from ridelake.streaming.job import LiveSummary
 
 DURATION_STATS = TableSpec("duration_stats", MOMENTS_DDL)
@@ -96,15 +91,17 @@ class LiveBikeMileage(LiveSummary):
     key = ("bike_id",)
 
     def prepare(self, history: DataFrame) -> None:
-        """Store the distance table and the duration statistics of earlier staged rows."""
+        """Store the stations, distances and duration statistics of earlier staged rows."""
         statistics = duration_stats(type_trips(history))
         run_together(
             self.warehouse.spark,
-            lambda: store_distances(final_stations(history), self.warehouse),
+            lambda: store_distances(store_stations(history, self.warehouse), self.warehouse),
             lambda: self.warehouse.table(DURATION_STATS).replace(statistics),
         )
 
     def summarise(self, raw: DataFrame) -> DataFrame:
         durations = Moments.from_row(self.warehouse.table(DURATION_STATS).read().first())
         distances = self.warehouse.table(STATION_DISTANCES).read()
-        return bike_mileage(trips_with_distance(clean_trips(raw, durations=durations), distances))
+        stations = self.warehouse.table(INLIER_STATIONS).read()
+        trips = clean_trips(raw, durations=durations)
+        return bike_mileage(trips_with_distance(trips, distances, stations))

@@ -89,9 +89,9 @@ def test_routes_measure_the_same_with_and_without_the_table(spark):
     trips = spark.createDataFrame(ends, "start_station_id int, end_station_id int")
     measured = values(distances.measure_routes(trips, known))
     assert len(measured) == 6
-    assert measured == values(
-        distances.trips_with_distance(trips, distances.station_distances(known))
-    )
+    table = distances.station_distances(known)
+    for max_bytes in (0, 10**6):
+        assert values(distances.trips_with_distance(trips, table, known, max_bytes)) == measured
     kept = values(distances.measure_routes(trips, known, how="left"))
     assert len(kept) == 25
     assert [trip for trip in kept if trip[2] is not None] == measured
