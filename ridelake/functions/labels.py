@@ -1,6 +1,6 @@
 """The labels that the reports and their dashboards group by."""
 
-from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,12 +14,32 @@ SEASON_MONTHS = {
     "Winter": (12, 1, 2),
 }
 MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
-ORDINAL_SUFFIXES = {1: "st", 2: "nd"}
+ORDINAL_SUFFIXES = ("st", "nd")
 
-# The system opened in June 2013, and the reports cover its first seven years.
-FIRST_YEAR = 2013
-START_MONTH = 6
-YEARS = 7
+
+@dataclass(frozen=True)
+class OperatingYears:
+    """``count`` consecutive twelve-month years, of which the first opens in the given month."""
+
+    first_year: int
+    start_month: int
+    count: int
+    suffixes: tuple[str, ...] = ORDINAL_SUFFIXES
+
+    def labels(self) -> list[str]:
+        """The years' names in order, such as ``1st yr Jun 2013 - May 2014``."""
+        opens, closes = MONTH_NAMES[self.start_month - 1], MONTH_NAMES[self.start_month - 2]
+        labels = []
+        for index in range(self.count):
+            suffix = self.suffixes[index] if index < len(self.suffixes) else "th"
+            year = self.first_year + index
+            closing_year = year if self.start_month == 1 else year + 1
+            labels.append(f"{index + 1}{suffix} yr {opens} {year} - {closes} {closing_year}")
+        return labels
+
+
+# The system opened in June 2013, and the published reports cover its first seven years.
+REPORTED_YEARS = OperatingYears(first_year=2013, start_month=6, count=7)
 
 
 def gender_label(code: str) -> Column:
@@ -34,46 +54,24 @@ def season_label(month: str) -> Column:
     return _pick([seasons[number] for number in sorted(seasons)], f"{month} - 1")
 
 
-def operating_year_labels(
-    first_year: int, start_month: int, years: int, suffixes: Mapping[int, str]
-) -> list[str]:
-    """The operating years in order, such as ``1st yr Jun 2013 - May 2014``."""
-    opens, closes = MONTH_NAMES[start_month - 1], MONTH_NAMES[start_month - 2]
-    labels = []
-    for number, year in enumerate(range(first_year, first_year + years), start=1):
-        ordinal = f"{number}{suffixes.get(number, 'th')}"
-        closing_year = year if start_month == 1 else year + 1
-        labels.append(f"{ordinal} yr {opens} {year} - {closes} {closing_year}")
-    return labels
-
-
-def opening_year(moment: str, start_month: int = START_MONTH) -> Column:
+def opening_year(moment: str, years: OperatingYears = REPORTED_YEARS) -> Column:
     """The calendar year in which the operating year of a time or date began."""
-    return F.expr(_opening_year(moment, start_month))
+    return F.expr(_opening_year(moment, years))
 
 
-def operating_year(
-    moment: str,
-    first_year: int = FIRST_YEAR,
-    start_month: int = START_MONTH,
-    years: int = YEARS,
-    suffixes: Mapping[int, str] = ORDINAL_SUFFIXES,
-) -> Column:
+def operating_year(moment: str, years: OperatingYears = REPORTED_YEARS) -> Column:
     """The label of the operating year that holds a time or date; null outside those years."""
-    labels = operating_year_labels(first_year, start_month, years, suffixes)
-    return _pick(labels, f"{_opening_year(moment, start_month)} - {first_year}")
+    return _pick(years.labels(), f"{_opening_year(moment, years)} - {years.first_year}")
 
 
-def is_in_operating_years(
-    moment: str, first_year: int = FIRST_YEAR, start_month: int = START_MONTH, years: int = YEARS
-) -> Column:
+def is_in_operating_years(moment: str, years: OperatingYears = REPORTED_YEARS) -> Column:
     """True for the times or dates that have an ``operating_year``."""
-    opens, closes = (f"make_date({first_year + n}, {start_month}, 1)" for n in (0, years))
-    return F.expr(f"{moment} >= {opens} AND {moment} < {closes}")
+    opens = f"make_date({years.first_year}, {years.start_month}, 1)"
+    return F.expr(f"{moment} >= {opens} AND {moment} < add_months({opens}, {12 * years.count})")
 
 
-def _opening_year(moment: str, start_month: int) -> str:
-    return f"year({moment}) - int(month({moment}) < {start_month})"
+def _opening_year(moment: str, years: OperatingYears) -> str:
+    return f"year({moment}) - int(month({moment}) < {years.start_month})"
 
 
 def _pick(labels: list[str], index: str) -> Column:

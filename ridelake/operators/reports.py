@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.labels import (
+    REPORTED_YEARS,
+    OperatingYears,
     gender_label,
     is_in_operating_years,
     operating_year,
@@ -27,19 +29,21 @@ MILEAGE_AFTER = datetime(2019, 12, 31)
 _NO_TRIPS = "count(*) AS no_trips"
 
 
-def in_operating_years(rows: DataFrame, moment: str = "start_time") -> DataFrame:
+def in_operating_years(
+    rows: DataFrame, years: OperatingYears, moment: str = "start_time"
+) -> DataFrame:
     """The rows dated within the operating years, with the year's label in ``real_period``."""
-    inside = rows.where(is_in_operating_years(moment))
-    return inside.withColumn("real_period", operating_year(moment))
+    inside = rows.where(is_in_operating_years(moment, years))
+    return inside.withColumn("real_period", operating_year(moment, years))
 
 
-def trips_by_month(trips: DataFrame) -> DataFrame:
+def trips_by_month(trips: DataFrame, years: OperatingYears = REPORTED_YEARS) -> DataFrame:
     """Trips per month, user type and gender label, within the operating years."""
     return (
         trips.withColumns({"month": month_start("start_time"), "gender": gender_label("gender")})
         .groupBy("month", "user_type", "gender")
         .agg(F.expr(_NO_TRIPS))
-        .transform(in_operating_years, "month")
+        .transform(in_operating_years, years, "month")
         .withColumn("period", period_of("month"))
         .selectExpr("period", "real_period", "user_type", "gender", "no_trips")
     )
@@ -108,9 +112,10 @@ def reconcile_reports(
     by_month: DataFrame,
     departures: DataFrame,
     arrivals: DataFrame,
+    years: OperatingYears = REPORTED_YEARS,
 ) -> DataFrame:
     """Total the trips and the four count reports by season, and fail unless they agree."""
-    outside = (~is_in_operating_years("start_time")).cast("bigint").alias("outside_years")
+    outside = (~is_in_operating_years("start_time", years)).cast("bigint").alias("outside_years")
     by_period = [
         trips.select("period", F.expr("1L AS cleaned"), outside),
         by_month.selectExpr("period", "no_trips AS by_month"),

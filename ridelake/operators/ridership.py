@@ -5,7 +5,13 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.labels import gender_label, opening_year, season_label
+from ridelake.functions.labels import (
+    REPORTED_YEARS,
+    OperatingYears,
+    gender_label,
+    opening_year,
+    season_label,
+)
 from ridelake.functions.wall_clock import month_start, period_of
 from ridelake.operators.reports import in_operating_years
 from ridelake.runtime.scratch import checkpointed
@@ -19,7 +25,7 @@ _BIKE_MASK = "bit_or(shiftleft(1L, bike_id & 63)) AS bikes"
 _BIKES_IN_BLOCK = "coalesce(bit_count(bit_or(bikes)), 0) AS no_bikes"
 
 
-def ridership_growth(trips: DataFrame) -> DataFrame:
+def ridership_growth(trips: DataFrame, years: OperatingYears = REPORTED_YEARS) -> DataFrame:
     """Monthly trips per user type, against the same month a year before and year to date."""
     year_before = """
         OVER (PARTITION BY user_type ORDER BY year(month) * 12 + month(month)
@@ -28,8 +34,8 @@ def ridership_growth(trips: DataFrame) -> DataFrame:
     return (
         trips.groupBy(month_start("start_time").alias("month"), "user_type")
         .agg(F.expr("count(*) AS no_trips"))
-        .transform(in_operating_years, "month")
-        .withColumns({"period": period_of("month"), "opened": opening_year("month")})
+        .transform(in_operating_years, years, "month")
+        .withColumns({"period": period_of("month"), "opened": opening_year("month", years)})
         .selectExpr("*", f"max(no_trips) {year_before} AS trips_year_before")
         .selectExpr(
             "period",
@@ -42,7 +48,7 @@ def ridership_growth(trips: DataFrame) -> DataFrame:
     )
 
 
-def rider_mix_totals(trips: DataFrame) -> DataFrame:
+def rider_mix_totals(trips: DataFrame, years: OperatingYears = REPORTED_YEARS) -> DataFrame:
     """Trips, bikes and mean minutes by year, season, user type and gender, with every subtotal.
 
     ``totalled`` has one bit per dimension that is summed over, from 8 for the year down to 1 for
@@ -52,7 +58,7 @@ def rider_mix_totals(trips: DataFrame) -> DataFrame:
     subsets = [[*kept, "bike_block"] for n in range(5) for kept in combinations(dimensions, n)]
     labels = {"season": season_label("month(start_time)"), "gender": gender_label("gender")}
     return (
-        in_operating_years(trips)
+        in_operating_years(trips, years)
         .withColumns(labels)
         .groupBy(*dimensions, F.expr(_BIKE_BLOCK))
         .agg(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.functions.labels import REPORTED_YEARS, OperatingYears
 from ridelake.operators.ordering import top_per_group
 from ridelake.operators.reports import in_operating_years
 from ridelake.operators.trips import with_both_stations
@@ -14,10 +15,10 @@ def route_counts(trips: DataFrame, *within: str) -> DataFrame:
     return with_both_stations(trips).groupBy(*within, *ROUTE).agg(F.expr("count(*) AS no_trips"))
 
 
-def top_routes(trips: DataFrame, n: int = 10) -> DataFrame:
+def top_routes(trips: DataFrame, n: int = 10, years: OperatingYears = REPORTED_YEARS) -> DataFrame:
     """The ``n`` most ridden routes of each operating year and user type."""
     group = ["real_period", "user_type"]
-    counts = route_counts(in_operating_years(trips), *group)
+    counts = route_counts(in_operating_years(trips, years), *group)
     ranked = top_per_group(counts, group, ["no_trips desc", *ROUTE], n, "route_rank")
     return ranked.selectExpr(*group, "route_rank", *ROUTE, "no_trips")
 

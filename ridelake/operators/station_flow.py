@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.labels import opening_year
+from ridelake.functions.labels import REPORTED_YEARS, OperatingYears, opening_year
 from ridelake.functions.wall_clock import hour_start
 from ridelake.operators.fleet import complete_trips
 from ridelake.operators.reports import (
@@ -67,7 +67,9 @@ def station_net_flow(
     )
 
 
-def busiest_stations(trips: DataFrame, catalog: DataFrame, n: int = 10) -> DataFrame:
+def busiest_stations(
+    trips: DataFrame, catalog: DataFrame, n: int = 10, years: OperatingYears = REPORTED_YEARS
+) -> DataFrame:
     """The ``n`` busiest departure stations of each operating year, with last year's rank.
 
     The windows run over one row per station and year.
@@ -77,9 +79,9 @@ def busiest_stations(trips: DataFrame, catalog: DataFrame, n: int = 10) -> DataF
         OVER (PARTITION BY station_id ORDER BY opened RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)
     """
     return (
-        in_operating_years(trips)
+        in_operating_years(trips, years)
         .where("start_station_id IS NOT NULL")
-        .withColumn("opened", opening_year("start_time"))
+        .withColumn("opened", opening_year("start_time", years))
         .groupBy("real_period", "opened", F.expr("start_station_id AS station_id"))
         .agg(F.expr("count(*) AS no_trips"))
         .selectExpr(

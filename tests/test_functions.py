@@ -131,9 +131,8 @@ def test_operating_years_run_from_june_to_may(evaluate):
 
 
 def test_operating_years_can_follow_the_calendar(evaluate):
-    label = labels.operating_year(
-        "value", first_year=2019, start_month=1, years=3, suffixes={3: "rd"}
-    )
+    years = labels.OperatingYears(2019, start_month=1, count=3, suffixes=("st", "nd", "rd"))
+    label = labels.operating_year("value", years)
     expected = {datetime(2021, 12, 31): "3rd yr Jan 2021 - Dec 2021", datetime(2022, 1, 1): None}
     assert evaluate(label, list(expected), "timestamp_ntz") == expected
 

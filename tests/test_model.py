@@ -31,7 +31,7 @@ def in_file_order(table: Path, *columns: str) -> list[tuple]:
     [("clean_trips", ["start_time"]), ("station_distances", ["from_station", "to_station"])],
 )
 def test_rows_lie_in_order_in_the_files(built, table, order):
-    rows = in_file_order(built / table, *order)
+    rows = in_file_order(min((built / table).glob("version-*")), *order)
     assert len(rows) > 100
     assert all(earlier <= later for earlier, later in itertools.pairwise(rows))
 

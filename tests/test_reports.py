@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from ridelake.errors import DataQualityError
+from ridelake.functions.labels import OperatingYears
 from ridelake.operators import reports, ridership, routes, station_flow
 from ridelake.operators.cleaning import CleaningRules, clean_trips
 from ridelake.operators.distances import measure_routes
@@ -37,6 +38,13 @@ def test_unlabelled_genders_share_one_group(cleaned):
     assert counts == [("Female", 1), ("Male", 1), (None, 2)]
 
 
+def test_the_monthly_report_can_cover_further_years(cleaned):
+    trips = cleaned(ride(1, "2020-06-01", 600))
+    assert values(reports.trips_by_month(trips)) == []
+    longer = reports.trips_by_month(trips, OperatingYears(2013, start_month=6, count=8))
+    assert values(longer, "real_period") == ["8th yr Jun 2020 - May 2021"]
+
+
 def test_minutes_are_cut_before_they_are_averaged(cleaned):
     trips = cleaned(ride(1, "2020-01-01", 239), ride(1, "2020-01-01", 299))
     assert values(reports.duration_by_age(trips)) == [(35, 3.5)]
