@@ -71,19 +71,27 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Put a short text into a file here, which appears complete or not at all."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Like ``write_text``, for any short content."""
         draft = self.parent / f"_{self.name}.draft"
         stream = self._files.create(draft._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
 
     def read_text(self) -> str:
         """The content of a short text file."""
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
+        """The content of a short file."""
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
