@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.llm.decontamination import find_leaks
+from ridelake.llm.language_id import fit_language_model, identify_languages
+from ridelake.llm.neighbours import build_index, search_index
 from ridelake.llm.packing import cut_documents, pack_pieces
 from ridelake.llm.pii import find_pii
 from ridelake.llm.sharding import Shard, ShardTree, assign_shards
@@ -10,6 +13,7 @@ from ridelake.llm.simhash import simhash_groups
 from ridelake.llm.tables import read_corpus_table
 from ridelake.llm.token_counts import UnigramVocabulary, count_tokens
 from ridelake.llm.tokenizing import read_tokenizer_file, tokenizer_path
+from ridelake.llm.toxicity import fit_toxicity_model, score_toxicity
 
 SHARD_TREE = ShardTree.regular(regions=2, racks_per_region=4, shards_per_rack=5)
 NEXT_SHARD = Shard("region-0", "rack-0")
@@ -37,6 +41,22 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document whether it is ``contaminated``, by which items, and how closely."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    leaks = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    by_document = leaks.groupBy("doc_id").agg(
+        F.expr("array_sort(collect_set(item_id)) AS item_ids"),
+        F.expr("max(lcs_share) AS lcs_share"),
+    )
+    return docs.join(by_document, "doc_id", "left").selectExpr(
+        "doc_id",
+        "lcs_share IS NOT NULL AS contaminated",
+        "coalesce(item_ids, array()) AS item_ids",
+        "coalesce(lcs_share, 0D) AS lcs_share",
+    )
+
+
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens under a unigram model over a public vocabulary's pieces and scores."""
     model = read_tokenizer_file(spark, tokenizer_path(COUNTING_VOCABULARY))
@@ -44,6 +64,20 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(docs, UnigramVocabulary.from_sentencepiece(model))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, by a model that has not seen the ``held_out`` quarter."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = _fold(folds=4) == 2
+    predicted = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others of the largest inner product found."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return search_index(build_index(embeddings), embeddings.where("vec_id % 20 = 0"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``packing_manifest`` of all documents."""
     return packing_manifest(read_corpus_table(spark, data_dir, "documents"))
@@ -56,6 +90,16 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the ``held_out`` fifth."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = _fold(folds=5) == 0
+    model = fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")
+    )
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the four base kinds."""
     found = find_pii(read_corpus_table(spark, data_dir, "documents"))
@@ -79,3 +123,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of 3-word shingles, and the least id linked within 3 bits."""
     groups = simhash_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def _fold(folds: int) -> Column:
+    """Which of so many equal parts a document belongs to. A null id counts as an empty one."""
+    return F.expr(f"crc32(coalesce(string(doc_id), '')) % {folds}")
