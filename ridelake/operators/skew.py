@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.operators import tuning
+from ridelake.operators.tuning import is_small
 from ridelake.runtime.scratch import checkpointed
 from ridelake.runtime.session import shuffle_partitions
 
@@ -25,10 +25,12 @@ def lookup_join(
     """An inner or left join of ``rows`` to a stored ``table`` that has few rows per key.
 
     A table that measures small is broadcast, and otherwise the ``salted_sides`` are shuffled.
-    Either way the result is the same.
+    Either way the result is the same. A stream cannot be searched for hot keys, so it is not salted.
     """
-    if tuning.measured_bytes(table) <= tuning.MAX_BROADCAST_BYTES:
+    if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    if rows.isStreaming:
+        return rows.join(table, list(keys), how)
     salted, copies = salted_sides(rows, table, keys, spread_by)
     return salted.join(copies, [*keys, SALT], how).drop(SALT)
 

@@ -11,12 +11,14 @@ _WORD_BYTES = 8
 _VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark stored or checkpointed rows for broadcast if they measure at most ``max_bytes``.
+def is_small(rows: DataFrame) -> bool:
+    """Whether stored or checkpointed rows measure at most ``MAX_BROADCAST_BYTES``."""
+    return measured_bytes(rows) <= MAX_BROADCAST_BYTES
 
-    Larger ones are left to a shuffle join, whose hot keys adaptive execution splits.
-    """
-    return F.broadcast(rows) if measured_bytes(rows) <= max_bytes else rows
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark the rows for broadcast if they are small, or else leave them to a shuffle join."""
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def measured_bytes(rows: DataFrame) -> int:

@@ -34,9 +34,17 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample(pytestconfig) -> str:
+def samples() -> Path:
+    """The folder that holds the sample data folders. Without it, tests that need them are skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(samples, pytestconfig) -> str:
     """A data folder of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("sample"))
+    return str(samples / pytestconfig.getoption("sample"))
 
 
 @pytest.fixture(scope="session")

@@ -3,11 +3,10 @@
 import re
 from datetime import datetime
 
-from ridelake.operators import ordering, reports, routes
+from ridelake.operators import ordering, reports, routes, tuning
 from ridelake.operators.cleaning import clean_trips
 from ridelake.operators.timelines import heavy_keys
 from ridelake.operators.trips import started_within
-from ridelake.operators.tuning import broadcast_if_small
 from ridelake.plans.model import write_time_partitioned
 from ridelake.queries.trips import MONTHLY_TRIPS
 from ridelake.sources.inputs import read_raw_trips
@@ -48,10 +47,15 @@ def test_a_key_is_heavy_when_it_would_overfill_a_partition(spark, many_partition
     assert heavy_keys(rows, "key", min_rows=300) == []
 
 
-def test_only_a_side_that_measures_small_is_broadcast(spark, configure):
+def test_only_a_side_that_measures_small_is_broadcast(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     facts, names = spark.range(100), spark.range(10).selectExpr("id", "repeat('x', 1000) AS name")
-    small, large = (facts.join(broadcast_if_small(names, limit), "id") for limit in (20_000, 5_000))
+
+    def joined(limit: int):
+        monkeypatch.setattr(tuning, "MAX_BROADCAST_BYTES", limit)
+        return facts.join(tuning.broadcast_if_small(names), "id")
+
+    small, large = joined(20_000), joined(5_000)
     assert "BroadcastHashJoin" in plan(small)
     assert "Broadcast" not in plan(large)
     assert values(small) == values(large)
