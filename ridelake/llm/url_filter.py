@@ -34,13 +34,14 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
     ``valid_to`` is null while it still is. Entries that change nothing are passed over, as are
     those without a date, a readable pattern, a known effect or ``listed``. Of a listing and a
-    removal at the same moment, the listing wins.
+    removal at the same moment, the listing wins. A null list name counts as the empty one.
     """
     history = Window.partitionBy(*_ENTRY).orderBy("dated_at")
     pattern = F.concat(_host(F.col("pattern")), _path(F.col("pattern")))
     return (
         entries.select(pattern.alias("pattern"), "list_name", "effect", "dated_at", "listed")
         .dropna(subset=["pattern", "dated_at", "listed"])
+        .fillna({"list_name": ""})
         .where("effect IN ('block', 'allow')")
         .groupBy(*_ENTRY, "dated_at")
         .agg(F.bool_or("listed").alias("listed"))
