@@ -31,7 +31,7 @@ WORD_CLASSES = {
 
 # What a phrase's weight is multiplied by, and within how many words each context is felt.
 UNAIMED = {INSULT_MARK: 1.0, THREAT_MARK: 0.1}
-AIMED = {INSULT_MARK: 2.5, THREAT_MARK: 4.0}
+AIMED = {INSULT_MARK: 2.5, THREAT_MARK: 10.0}
 NEGATED = 0.05
 REPORTED = 0.05
 INTENT_REACH, TARGET_REACH, OBJECT_REACH, NEGATION_REACH = 3, 4, 2, 3

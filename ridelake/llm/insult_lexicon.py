@@ -1,10 +1,11 @@
 """Learn which words are insults from documents that are labelled toxic or not.
 
-Each word is given the chance that it alone makes a document toxic (a noisy-or model). A word that
-merely accompanies insults, as the words of a much copied document do, is explained away by them.
+An entry of the lexicon is a word, or a stem such as ``idio*`` that covers forms never seen. A word
+weighs the sum of its entries. The weights are those of a non-negative ridge logistic regression,
+under which a word that merely accompanies insults, as in a much copied document, earns next to none.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -26,84 +27,112 @@ SEED_INSULTS = """
     asshole bastard bitch cretin dumbass idiot idiots imbecile loser losers moron morons scum
     scumbag stupid arschloch dummkopf trottel abruti connard imbécile estúpido idiota imbécil
 """.split()
+SEED_WEIGHT = 2.0
 
-MAX_WORDS = 20_000
+STEM_LENGTHS = (4, 5, 6)
+MAX_ENTRIES = 20_000
 MAX_OCCURRENCES = 5_000_000
 
-_MIN_WEIGHT = 0.1
-_DOUBT = 1.0
-_SEED_TRUST = 4.0
-_STEPS = 200
+_MIN_WEIGHT = 0.2
+_RIDGE = 1.0
+_STEP_SIZES = np.linspace(0.3, 0, 300)
 
 
 def learn_insults(examples: DataFrame) -> dict[str, float]:
-    """The weight, between 0 and 1, of each insult in rows of ``text`` and a boolean ``toxic``.
+    """The lexicon for rows of ``text`` and a boolean ``toxic``.
 
-    The model holds the ``MAX_WORDS`` likeliest words, or as many as occur ``MAX_OCCURRENCES`` times.
+    It is chosen from the ``MAX_ENTRIES`` likeliest, or from as many as occur ``MAX_OCCURRENCES``
+    times in all, which bounds what is collected.
     """
-    words = pa.array(list(dict.fromkeys([*SEED_INSULTS, *_suspects(examples)])))
+    entries = pa.array(list(dict.fromkeys([*SEED_INSULTS, *_suspects(examples)])))
 
     def suspects_in(texts: pa.Array) -> pa.Array:
-        split = split_words(texts)
-        found = pc.index_in(split.flatten(), words).fill_null(-1).to_numpy()
-        rows, suspects = _distinct_pairs(split, found, len(words))
-        return list_array(np.bincount(rows, minlength=len(texts)), suspects)
+        rows, found, _ = _occurrences(texts, among=entries)
+        return list_array(np.bincount(rows, minlength=len(texts)), found)
 
     listed = sliced_udf(examples.sparkSession, suspects_in, "array<bigint>")("text")
-    cases = examples.select("toxic", listed.alias("suspects")).distinct().toArrow()
-    weights = _noisy_or(cases["suspects"].combine_chunks(), cases["toxic"].to_numpy(), len(words))
-    return {w: round(x, 6) for w, x in zip(words.to_pylist(), weights.tolist()) if x >= _MIN_WEIGHT}
+    cases = examples.select("toxic", listed.alias("suspects")).groupBy("toxic", "suspects").count()
+    assumed = np.where(np.arange(len(entries)) < len(SEED_INSULTS), SEED_WEIGHT, 0.0)
+    weights = _regress(cases.orderBy("toxic", "suspects").toArrow(), assumed).tolist()
+    return {e: weight for e, weight in zip(entries.to_pylist(), weights) if weight >= _MIN_WEIGHT}
+
+
+def insults_among(words: pa.Array, lexicon: Mapping[str, float]) -> dict[str, float]:
+    """The weight of each of the lower-case words that an entry covers."""
+    words = words.unique()
+    found = pc.index_in(_entries_of(words), pa.array(lexicon, pa.string())).fill_null(-1).to_numpy()
+    each = np.array([*lexicon.values(), 0.0])[found]
+    weights = each.reshape(1 + len(STEM_LENGTHS), -1).sum(axis=0)
+    return dict(zip(words.filter(weights > 0).to_pylist(), weights[weights > 0].tolist()))
+
+
+def _entries_of(words: pa.Array) -> pa.Array:
+    """All the words, and then their stems of each length, null where a word is shorter."""
+    stems = [
+        pc.if_else(
+            pc.greater_equal(pc.utf8_length(words), length),
+            pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", ""),
+            None,
+        )
+        for length in STEM_LENGTHS
+    ]
+    return pa.concat_arrays([words, *stems])
+
+
+def _occurrences(
+    texts: pa.Array, among: pa.Array | None = None
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Each text's row with the number of each different entry that it has, and those entries."""
+    split = split_words(texts)
+    words = split.flatten().dictionary_encode()
+    possible = _entries_of(words.dictionary)
+    entries = possible.drop_null().unique() if among is None else among
+    by_word = pc.index_in(possible, entries).fill_null(-1).to_numpy()
+    numbers = by_word.reshape(1 + len(STEM_LENGTHS), -1).take(words.indices.to_numpy(), axis=1)
+    rows = np.repeat(np.arange(len(texts)), list_sizes(split))
+    pairs = np.sort((rows * len(entries) + numbers)[numbers >= 0])
+    return *np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(1, len(entries))), entries
 
 
 def _suspects(examples: DataFrame) -> list[str]:
-    """The words that several documents have, most of them toxic."""
+    """The entries that several documents have, most of them toxic."""
     likeliest = (
-        mapped_batches(examples, _count_words, "word string, toxic bigint, docs bigint")
-        .groupBy("word")
+        mapped_batches(examples, _count_entries, "entry string, toxic bigint, docs bigint")
+        .groupBy("entry")
         .agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs"))
-        .withColumn("rate", F.expr(f"toxic / (docs + {_DOUBT})"))
+        .withColumn("rate", F.expr("toxic / (docs + 1)"))
         .where("rate > 0.5")
-        .orderBy(F.desc("rate"), "word")
-        .limit(MAX_WORDS)
+        .orderBy(F.desc("rate"), "entry")
+        .limit(MAX_ENTRIES)
         .toArrow()
     )
     affordable = np.cumsum(likeliest["docs"].to_numpy()) <= MAX_OCCURRENCES
-    return likeliest["word"].filter(affordable).to_pylist()
+    return likeliest["entry"].filter(affordable).to_pylist()
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels = batch["toxic"].to_numpy(zero_copy_only=False)
         for texts in slices(batch["text"], max_bytes=1 << 22):
-            split = split_words(texts)
-            encoded = split.flatten().dictionary_encode()
-            size = len(encoded.dictionary)
-            rows, words = _distinct_pairs(split, encoded.indices.to_numpy(), size)
-            toxic = np.bincount(words[labels[rows]], minlength=size)
-            docs = np.bincount(words, minlength=size)
-            yield pa.record_batch({"word": encoded.dictionary, "toxic": toxic, "docs": docs})
+            rows, found, entries = _occurrences(texts)
+            toxic = np.bincount(found[labels[rows]], minlength=len(entries))
+            docs = np.bincount(found, minlength=len(entries))
+            yield pa.record_batch({"entry": entries, "toxic": toxic, "docs": docs})
             labels = labels[len(texts) :]
 
 
-def _distinct_pairs(
-    split: pa.ListArray, numbers: np.ndarray, size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each row with each different number of its words, in order. Negative numbers are skipped."""
-    rows = np.repeat(np.arange(len(split)), list_sizes(split))
-    pairs = np.sort((rows * size + numbers)[numbers >= 0])
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(1, size))
-
-
-def _noisy_or(suspects: pa.ListArray, toxic: np.ndarray, size: int) -> np.ndarray:
-    """Expectation-maximisation, as if every word had also been seen in a harmless document."""
-    cases = np.repeat(np.arange(len(suspects)), list_sizes(suspects))
-    words = suspects.flatten().to_numpy()
-    trust = np.where(np.arange(size) < len(SEED_INSULTS), _SEED_TRUST, 0.0)
-    chances = np.bincount(words, minlength=size) + trust + _DOUBT
-    cases, words = cases[toxic[cases]], words[toxic[cases]]
-    weights = np.full(size, 0.5)
-    for _ in range(_STEPS):
-        explained = -np.expm1(np.bincount(cases, np.log1p(-weights)[words], len(suspects)))
-        blame = np.bincount(words, weights[words] / explained[cases], size)
-        weights = (blame + trust) / chances
+def _regress(cases: pa.Table, assumed: np.ndarray) -> np.ndarray:
+    """Projected gradient descent, with each weight's step scaled by its recent gradients."""
+    suspects, counts = cases["suspects"].combine_chunks(), cases["count"].to_numpy()
+    owners = np.repeat(np.arange(len(suspects)), list_sizes(suspects))
+    entries, toxic = suspects.flatten().to_numpy(), cases["toxic"].to_numpy()
+    weights, bias, recent = assumed, -3.0, 1e-9
+    for step_size in _STEP_SIZES:
+        logits = bias + np.bincount(owners, weights[entries], len(suspects))
+        errors = counts * ((1 + np.tanh(logits / 2)) / 2 - toxic)
+        pull = np.bincount(entries, errors[owners], len(weights)) + _RIDGE * (weights - assumed)
+        gradient = np.append(pull, errors.sum())
+        recent = 0.95 * recent + gradient**2
+        step = step_size * gradient / np.sqrt(recent)
+        weights, bias = np.maximum(0, weights - step[:-1]), bias - step[-1]
     return weights

@@ -5,7 +5,6 @@ logistic curve that turns the summed weight of a text's clauses into a score.
 """
 
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.abuse_grammar import ClauseScorer
 from ridelake.llm.batches import sliced_udf, split_words
-from ridelake.llm.insult_lexicon import learn_insults
+from ridelake.llm.insult_lexicon import insults_among, learn_insults
 from ridelake.llm.sampling import bounded_sample
 from ridelake.runtime.scratch import checkpointed
 
@@ -28,25 +27,22 @@ _NEWTON_STEPS = 100
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weights of insults, and the curve ``sigmoid(bias + slope * ln(1 + evidence))``."""
+    """The lexicon of insults, and the curve ``sigmoid(bias + slope * ln(1 + evidence))``."""
 
     insults: dict[str, float]
     bias: float = -3.0
-    slope: float = 6.0
+    slope: float = 4.0
 
     def matched_clauses(self, texts: pa.Array) -> pa.Array:
         """The abusive clauses of each text of a slice. Only texts with a trigger word are parsed."""
         words, clauses = split_words(texts), [[] for _ in range(len(texts))]
-        triggered = pc.is_in(words.flatten(), pa.array(self._scorer.triggers, pa.string()))
+        scorer = ClauseScorer(insults_among(words.flatten(), self.insults))
+        triggered = pc.is_in(words.flatten(), pa.array(scorer.triggers, pa.string()))
         rows = words.value_parent_indices().filter(triggered).unique()
         for row, lowered in zip(rows.to_pylist(), pc.utf8_lower(texts.take(rows)).to_pylist()):
-            clauses[row] = list(self._scorer.abusive_clauses(lowered))
+            clauses[row] = list(scorer.abusive_clauses(lowered))
         return pa.array(clauses, _CLAUSES)
 
-    @cached_property
-    def _scorer(self) -> ClauseScorer:
-        return ClauseScorer(self.insults)
-
 
 def fit_toxicity_model(
     docs: DataFrame,
