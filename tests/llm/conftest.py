@@ -1,0 +1,13 @@
+"""What the tests of the corpus operators share."""
+
+import pytest
+
+from ridelake.operators import tuning
+
+
+@pytest.fixture(params=["broadcast", "shuffle"])
+def either_join(request, monkeypatch, configure, many_partitions):
+    """Run a test as on small data, and again as if no table were small enough to broadcast."""
+    if request.param == "shuffle":
+        monkeypatch.setattr(tuning, "MAX_BROADCAST_BYTES", -1)
+        configure({"spark.sql.autoBroadcastJoinThreshold": -1})
