@@ -27,7 +27,7 @@ def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
 def near_pairs(
     fingerprints: np.ndarray, group_ends: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions ``i < j < group_ends[i]`` that differ in at most ``radius`` bits, in batches."""
+    """The positions ``i < j < group_ends[i]`` within ``radius`` bits of each other, in batches."""
     planes = bit_planes(fingerprints)
     probes = np.flatnonzero(np.arange(1, len(fingerprints) + 1) < group_ends)
     last_blocks = (group_ends[probes] - 1) // LANES

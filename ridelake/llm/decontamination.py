@@ -33,7 +33,7 @@ from ridelake.runtime.scratch import checkpointed, working_folder, written
 
 _COSINES_AT_ONCE = 1 << 18
 _WEIGHT_BUCKETS = 1024
-_EVIDENCE = {"cosine": pa.float64(), "lcs_share": pa.float64(), "answer_found": pa.bool_()}
+_EVIDENCE = {"lcs_share": pa.float64(), "answer_found": pa.bool_(), "cosine": pa.float64()}
 
 
 @dataclass(frozen=True)
@@ -100,13 +100,16 @@ class _Items:
 
     @classmethod
     def of(cls, block: pa.Table, settings: LeakSettings) -> _Items:
-        ids, texts, answers = (column.combine_chunks() for column in block.columns)
-        words = split_words(pa.concat_arrays([texts, answers])).flatten().unique().sort()
+        ids, texts, answer_texts = (column.combine_chunks() for column in block.columns)
+        words = split_words(pa.concat_arrays([texts, answer_texts])).flatten().unique().sort()
         vocabulary = Vocabulary(words)
         questions = vocabulary.decode(vocabulary.encode(texts))
-        stated = vocabulary.decode(vocabulary.encode(answers))
-        closing = [question[-settings.closing_words :] for question in questions]
-        return cls(ids, vocabulary, questions, [a if len(a) else c for a, c in zip(stated, closing)])
+        stated = vocabulary.decode(vocabulary.encode(answer_texts))
+        answers = [
+            answer if len(answer) else question[-settings.closing_words :]
+            for question, answer in zip(questions, stated)
+        ]
+        return cls(ids, vocabulary, questions, answers)
 
 
 @dataclass(frozen=True)
@@ -129,10 +132,7 @@ class _Searcher:
             if evidence := self._confirm(docs[doc], passages.starts[passage], item):
                 leaks[doc][item] = max((*evidence, cosine), leaks[doc].get(item, ()))
         ids = self.items.ids
-        rows = [
-            [(ids[i].as_py(), cosine, share, answered) for i, (share, answered, cosine) in d.items()]
-            for d in leaks
-        ]
+        rows = [[(ids[item].as_py(), *best) for item, best in found.items()] for found in leaks]
         return pa.array(rows, pa.list_(pa.struct({"item_id": ids.type, **_EVIDENCE})))
 
     def _candidates(self, passages: SparseRows) -> Iterator[tuple[int, int, float]]:
@@ -189,7 +189,7 @@ def _leaks(
     corpus = docs.select(*row_identity(id_col, text_col), F.col(text_col).alias("text"))
     leak = (
         f"struct<item_id: {benchmark.schema['item_id'].dataType.simpleString()},"
-        " cosine: double, lcs_share: double, answer_found: boolean>"
+        " lcs_share: double, answer_found: boolean, cosine: double>"
     )
     none = corpus.limit(0).select("id", "text_hash", F.inline(F.array().cast(f"array<{leak}>")))
     found = [_search(corpus, items, settings, leak) for items in _blocks(benchmark, settings)]

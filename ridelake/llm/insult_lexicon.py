@@ -2,7 +2,7 @@
 
 An entry of the lexicon is a word, or a stem such as ``idio*`` that covers forms never seen. A word
 weighs the sum of its entries. The weights are those of a non-negative ridge logistic regression,
-under which a word that merely accompanies insults, as in a much copied document, earns next to none.
+under which a word that merely accompanies insults, as in a much copied document, earns little.
 """
 
 from collections.abc import Iterator, Mapping

@@ -1,8 +1,8 @@
 """Identify the language of whole texts from their TF-IDF character n-grams.
 
 Document frequencies are counted over all labelled documents. The classifier, a sparse multinomial
-logistic regression, is fitted on a bounded sample: in each epoch every task runs FTRL over its share
-from the common state, and the states are averaged. A fifth of the sample sets the temperature.
+logistic regression, is fitted on a bounded sample: in each epoch every task runs FTRL over its
+share from the common state, and the states are averaged. A fifth of it sets the temperature.
 """
 
 import math

@@ -29,7 +29,7 @@ _COSINE_MARGIN = 0.15
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """``max_pivots`` bounds the sample that the index is fitted on; an order lists a share of it."""
+    """``max_pivots`` bounds the sample that the index is fitted on. An order lists a share."""
 
     pivots_per_dimension: int = 32
     max_pivots: int = 8192
@@ -52,6 +52,10 @@ class SearchSettings:
     rerank_per_result: int = 10
     block_rows: int = 16384
 
+    def rerank_depth(self, rows: int) -> int:
+        """How many of a shard's rows are reranked, ties aside. One may be the query's own."""
+        return math.ceil(self.rerank_share * rows) + max(1, self.rerank_per_result) * self.k + 1
+
 
 @dataclass(frozen=True)
 class PermutationIndex:
@@ -143,7 +147,11 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _search_shard(
-    pivots: Pivots, cosines: np.ndarray, settings: SearchSettings, queries: pa.Table, shard: pa.Table
+    pivots: Pivots,
+    cosines: np.ndarray,
+    settings: SearchSettings,
+    queries: pa.Table,
+    shard: pa.Table,
 ) -> pa.Table:
     shard = shard.sort_by("id")
     vectors = _matrix(shard["vector"], len(pivots.centre))
@@ -151,8 +159,7 @@ def _search_shard(
     orders = shard["order"].combine_chunks().flatten().to_numpy().reshape(-1, pivots.prefix)
     posted = InvertedFile(orders, len(pivots.directions))
     lengths = np.linalg.norm(vectors - pivots.centre, axis=1)
-    depth = math.ceil(settings.rerank_share * len(vectors)) + settings.rerank_per_result * settings.k
-    passed_over = max(0, len(vectors) - max(depth, settings.k + 1))
+    passed_over = max(0, len(vectors) - settings.rerank_depth(len(vectors)))
     ids, query_ids = shard["id"].to_numpy(), queries["id"].to_numpy()
     owners, found, scores = [], [], []
     for query, order in enumerate(pivots.orders(asked)):

@@ -81,7 +81,7 @@ def pack_pieces(
 def assemble_sequences(
     placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS
 ) -> DataFrame:
-    """One row per sequence: its padded ``ids``, real ``tokens`` and the ``offsets`` of its pieces."""
+    """One row per sequence: its padded ``ids``, real ``tokens`` and its pieces' ``offsets``."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     return (

@@ -1,7 +1,7 @@
 """Shortest-pack-first histogram packing.
 
-After Krell et al., "Efficient sequence packing without cross-contamination" (2021). The plan is made
-from how many pieces have each length, so its cost does not depend on the size of the corpus.
+After Krell et al., "Efficient sequence packing without cross-contamination" (2021). The plan is
+made from how many pieces have each length, so its cost does not depend on the size of the corpus.
 """
 
 import heapq

@@ -1,6 +1,7 @@
 """Vectors as the order of their nearest pivots, and an inverted file over those orders.
 
-After Amato and Savino, "Approximate similarity search in metric spaces using inverted files" (2008).
+After Amato and Savino, "Approximate similarity search in metric spaces using inverted files"
+(2008).
 """
 
 from __future__ import annotations

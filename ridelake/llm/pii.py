@@ -60,7 +60,8 @@ def _is_ip(value: Column) -> Column:
 
 
 def _is_card(value: Column) -> Column:
-    return let(_digits(value), lambda digits: F.length(digits).between(13, 19) & passes_luhn(digits))
+    digits = _digits(value)
+    return F.length(digits).between(13, 19) & passes_luhn(digits)
 
 
 def _is_phone(value: Column) -> Column:

@@ -84,14 +84,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 tokens, with its ids' checksum."""
+    """Where each piece of each document lies in sequences of 2048 tokens, and its checksum."""
     pieces = cut_documents(docs, tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity, by a model that has not seen the labels of the ``held_out`` fifth."""
+    """Each document's toxicity, by a model blind to the labels of the ``held_out`` fifth."""
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = _fold(folds=5) == 0
     model = fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))

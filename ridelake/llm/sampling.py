@@ -17,7 +17,7 @@ def with_lots(rows: DataFrame) -> DataFrame:
 
 
 def likely_among_lowest(size: int, among: Column) -> Column:
-    """Whether a row's lot may be one of the ``size`` lowest. Few others pass, however many exist."""
+    """Whether a row's lot may be one of the ``size`` lowest. Few others ever pass."""
     return F.col(LOT) * among < size + 6 * math.sqrt(size) + 20
 
 

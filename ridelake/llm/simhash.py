@@ -116,11 +116,11 @@ def near_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:
 
     The input is a stored table with one row per different ``fingerprint``.
     """
-    buckets = [
+    buckets = ", ".join(
         f"xxhash64({table}, fingerprint & {mask}L)"
         for table, mask in enumerate(settings.key_masks())
-    ]
-    keyed = fingerprints.selectExpr("fingerprint", f"explode(array({', '.join(buckets)})) AS bucket")
+    )
+    keyed = fingerprints.selectExpr("fingerprint", f"explode(array({buckets})) AS bucket")
     crowded = checkpointed(
         keyed.groupBy("bucket")
         .agg(F.expr(f"ceil(count(*) / {settings.tile_rows // 2}) AS parts"))
@@ -147,15 +147,14 @@ def near_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:
 
 
 def _grouped(docs: DataFrame, settings: SimHashSettings, id_col: str, text_col: str) -> DataFrame:
-    """Each row's identity and fingerprint, whether its group is ``shared``, and the ``first`` row."""
+    """Each row's identity and fingerprint, if its group is ``shared``, and the ``first`` row."""
     hashed = sliced_udf(docs.sparkSession, partial(_fingerprints, settings), "bigint")
     prints = checkpointed(
         docs.select(*row_identity(id_col, text_col), hashed(text_col).alias("fingerprint"))
     )
     own = "struct(id IS NULL AS nameless, id, text_hash)"
-    distinct = checkpointed(
-        prints.groupBy("fingerprint").agg(F.expr(f"min({own}) AS first"), F.expr("count(*) AS rows"))
-    )
+    merged = [F.expr(f"min({own}) AS first"), F.expr("count(*) AS rows")]
+    distinct = checkpointed(prints.groupBy("fingerprint").agg(*merged))
     components = connected_components(near_links(distinct, settings))
     members = checkpointed(
         distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")

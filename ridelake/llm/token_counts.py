@@ -1,6 +1,6 @@
 """Count the tokens of a unigram tokenizer without producing them.
 
-An Aho-Corasick automaton lists the pieces of the vocabulary that occur in a word, and a Viterbi pass
+An Aho-Corasick automaton lists the vocabulary's pieces that occur in a word, and a Viterbi pass
 carries only the best score and its number of pieces to each position: no lattice, no back-pointers.
 
 The rules are those of the ``tokenizers`` Unigram model behind its Metaspace step. A word starts at

@@ -29,6 +29,7 @@ _WORD_PRE_TOKENIZERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+_SPECIAL_TOKEN = re.compile(r"<\|[a-z]+\|>")
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 
@@ -39,7 +40,8 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
 
 def read_tokenizer_file(spark: SparkSession, path: str) -> bytes:
     """The content of a local file, or of a URI that Spark can reach. Tasks get it from here."""
-    return Location(spark, path if "://" in path else f"file://{os.path.abspath(path)}").read_bytes()
+    uri = path if "://" in path else f"file://{os.path.abspath(path)}"
+    return Location(spark, uri).read_bytes()
 
 
 def packed_ids(ids: list[int]) -> bytes:
@@ -97,5 +99,5 @@ def _encodes_word_by_word(definition: dict) -> bool:
         (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
         and not definition["model"].get("dropout")
-        and all(re.fullmatch(r"<\|\w+\|>", added["content"]) for added in definition["added_tokens"])
+        and all(_SPECIAL_TOKEN.fullmatch(each["content"]) for each in definition["added_tokens"])
     )

@@ -34,7 +34,7 @@ class ToxicityModel:
     slope: float = 4.0
 
     def matched_clauses(self, texts: pa.Array) -> pa.Array:
-        """The abusive clauses of each text of a slice. Only texts with a trigger word are parsed."""
+        """The abusive clauses of each text of a slice. Only texts with a trigger are parsed."""
         words, clauses = split_words(texts), [[] for _ in range(len(texts))]
         scorer = ClauseScorer(insults_among(words.flatten(), self.insults))
         triggered = pc.is_in(words.flatten(), pa.array(scorer.triggers, pa.string()))

@@ -14,8 +14,10 @@ SYLLABLES = {
 }
 
 # Names that the operators use for their own working columns and results.
-CLASHING = """id lot label size place count rank slot shard stripe score text_hash fingerprint first
-    terms host path pattern offset length vector order spans clauses evidence toxic key_salt""".split()
+CLASHING = """
+    id lot label size place count rank slot shard stripe score text_hash fingerprint first terms
+    host path pattern offset length vector order spans clauses evidence toxic key_salt
+""".split()
 
 
 def prose(chance: random.Random, words: int, lang: str = "aa") -> str:

@@ -23,7 +23,8 @@ def benchmark(spark, texts):
 
 
 def buried(passage: str, chance: random.Random) -> str:
-    return f"{prose(chance, chance.randrange(300))} {passage} {prose(chance, chance.randrange(300))}"
+    before, after = (prose(chance, chance.randrange(300)) for _ in range(2))
+    return f"{before} {passage} {after}"
 
 
 def reworded(text: str, every: int, chance: random.Random) -> str:
@@ -55,7 +56,7 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     question, answer = ITEMS[3], "Forty-two apples"
     loose = reworded(question, 2, chance)
     texts = [buried(text, chance) for text in (f"{loose}: forty two apples!", loose, answer)]
-    items = spark.createDataFrame([("q", question, answer)], "item_id string, text string, answer string")
+    items = spark.createDataFrame([("q", question, answer)], ["item_id", "text", "answer"])
     leaks = find_leaks(documents(spark, texts), items)
     assert values(leaks, "doc_id", "item_id", "answer_found", "round(lcs_share, 1)") == [
         (0, "q", True, 0.5)
@@ -108,7 +109,8 @@ def test_passages_cover_each_text_and_multiply_like_dense_counts():
 
 def test_words_are_runs_of_letters_marks_and_digits():
     texts = pa.array(["skipped", "It's ÉTÉ—2x!", None, " … ", "हिन्दी_text"])[1:]
-    assert split_words(texts).to_pylist() == [["it", "s", "été", "2x"], None, None, ["हिन्दी", "text"]]
+    words = split_words(texts).to_pylist()
+    assert words == [["it", "s", "été", "2x"], None, None, ["हिन्दी", "text"]]
 
 
 @pytest.mark.parametrize("seed", range(20))

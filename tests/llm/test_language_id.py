@@ -31,8 +31,8 @@ def labelled(spark, rows):
 @pytest.fixture(scope="module")
 def training(spark):
     chance = random.Random(1)
-    languages = ["aa"] * 300 + ["bb"] * 50 + ["cc"] * 30
-    rows = [(n, prose(chance, chance.randint(5, 80), lang), lang) for n, lang in enumerate(languages)]
+    langs = ["aa"] * 300 + ["bb"] * 50 + ["cc"] * 30
+    rows = [(n, prose(chance, chance.randint(5, 80), lang), lang) for n, lang in enumerate(langs)]
     odd = [(None, "", "aa"), (900, None, "only null texts"), (901, "unlabelled", None)]
     return labelled(spark, rows + odd + rows[:1] * 150)
 

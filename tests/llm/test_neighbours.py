@@ -44,7 +44,8 @@ def recall(found: list[tuple], exact: list[tuple]) -> float:
 def test_recall_is_high_and_a_full_rerank_is_exact(spark, shape):
     vectors = SHAPES[shape]
     rows = spark.createDataFrame(pa.table({"vec_id": range(6000), "embedding": list(vectors)}))
-    index, queries = build_index(rows, IndexSettings(shard_rows=3000)), rows.where("vec_id % 50 = 0")
+    index = build_index(rows, IndexSettings(shard_rows=3000))
+    queries = rows.where("vec_id % 50 = 0")
     exact = brute_force(vectors, every=50, k=10)
     found = values(search_index(index, queries, SearchSettings(k=10, block_rows=50)))
     assert len(found) == len(exact) and recall(found, exact) >= 0.95

@@ -71,9 +71,9 @@ def test_sequences_give_every_document_back(spark):
     chance = random.Random(2)
     texts = [None, "", " \n", "a " * 63, "a " * 64, prose(chance, 20_000)]
     texts += [prose(chance, chance.randrange(40)) for _ in range(200)]
-    pieces = cut_documents(documents(spark, texts), tokenizer_path(PACKING_TOKENIZER), 1, capacity=64)
+    pieces = cut_documents(documents(spark, texts), tokenizer_path(PACKING_TOKENIZER), 1, 64)
     placed = pack_pieces(pieces, capacity=64)
-    sequences = {row.sequence_id: row for row in assemble_sequences(placed, 7, capacity=64).collect()}
+    sequences = {row.sequence_id: row for row in assemble_sequences(placed, 7, 64).collect()}
     rebuilt = defaultdict(bytes)
     for doc_id, _, sequence, offset, length in values(
         placed, "doc_id", "start", "sequence_id", "offset", "length"
@@ -96,7 +96,8 @@ def test_a_length_that_a_third_of_the_pieces_have_is_packed_as_planned(spark, ei
 
 def test_repeated_rows_and_null_ids_are_packed_and_no_rows_give_none(spark):
     def packed(rows):
-        return pack_pieces(cut_documents(identified(spark, rows), tokenizer_path(PACKING_TOKENIZER), 1))
+        docs = identified(spark, rows)
+        return pack_pieces(cut_documents(docs, tokenizer_path(PACKING_TOKENIZER), 1))
 
     placed = packed([(1, "a"), (1, "a"), (None, "a"), (None, None)])
     assert sequence_lengths(values(placed, "sequence_id", "offset", "length")) == [7]

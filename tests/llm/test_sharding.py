@@ -20,7 +20,7 @@ def placed(spark, *trees: ShardTree) -> list:
 
 def test_shards_of_an_uneven_tree_fill_in_proportion_to_their_weights(spark):
     places = [("a", "x", 1), ("a", "x", 3), ("a", "y", 0), ("b", "x", 2), ("c", "z", 4)]
-    [counts] = [Counter(placed(spark, ShardTree(tuple(Shard(*place) for place in places))))]
+    counts = Counter(placed(spark, ShardTree(tuple(Shard(*place) for place in places))))
     assert [counts[n] / KEYS for n in range(5)] == pytest.approx([0.1, 0.3, 0, 0.2, 0.4], rel=0.06)
 
 
@@ -38,7 +38,7 @@ def test_a_new_weight_moves_rows_only_into_or_within_the_subtrees_that_it_change
 def test_draining_a_shard_leaves_the_other_regions_rows_in_place(spark):
     moves = set(placed(spark, TREE, TREE.reweighted(0, 0)))
     assert all(after != 0 for _, after in moves)
-    assert {TREE.shards[before].region for before, after in moves if before != after} == {"region-0"}
+    assert {TREE.shards[old].region for old, new in moves if old != new} == {"region-0"}
 
 
 def test_each_added_shard_takes_its_share_and_only_into_itself(spark):
@@ -59,7 +59,8 @@ def test_slots_are_gapless_and_repeatable_when_one_key_holds_a_third(spark, conf
         results.append(values(result, "shard", "slot", "source", "doc_id"))
     assert results[0] == results[1]
     sizes = Counter(shard for shard, *_ in results[0])
-    assert [row[:2] for row in results[0]] == [(s, n) for s in sorted(sizes) for n in range(sizes[s])]
+    gapless = [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
+    assert [row[:2] for row in results[0]] == gapless
     assert len({(shard, source) for shard, _, source, _ in results[0]}) == 51
 
 

@@ -43,8 +43,8 @@ def wandering_prints(chance: random.Random, count: int) -> np.ndarray:
     """Fingerprints that are each a few bits from an earlier one, or new."""
     prints = [0, ALL_BITS]
     while len(prints) < count:
-        flips = sum(1 << bit for bit in chance.sample(range(64), chance.choice([1, 2, 3, 4, 5, 30])))
-        prints.append(chance.choice(prints) ^ flips)
+        flipped = chance.sample(range(64), chance.choice([1, 2, 3, 4, 5, 30]))
+        prints.append(chance.choice(prints) ^ sum(1 << bit for bit in flipped))
     return np.array(list(dict.fromkeys(prints)), np.uint64)
 
 
@@ -108,5 +108,5 @@ def test_an_empty_table_has_no_groups(spark):
 def test_the_query_groups_the_sample_as_all_pairs_would(spark, sample):
     docs = pq.read_table(f"{sample}/documents.parquet").to_pydict()
     prints = dict(zip(docs["doc_id"], map(plain_fingerprint, docs["text"])))
-    expected = [(n, f"{prints[n]:016x}", least) for n, least in sorted(plain_groups(prints).items())]
+    expected = sorted((n, f"{prints[n]:016x}", least) for n, least in plain_groups(prints).items())
     assert values(near_duplicate_groups(spark, sample)) == expected

@@ -11,7 +11,7 @@ from ridelake.llm.queries import COUNTING_VOCABULARY, unigram_token_counts
 from ridelake.llm.token_counts import PieceCounter, UnigramVocabulary, count_tokens
 from ridelake.llm.tokenizing import read_tokenizer_file, tokenizer_path
 from tests.llm.corpus import documents, identified
-from tests.support import plan, values
+from tests.support import in_order, plan, values
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +43,8 @@ def test_ties_and_unknown_characters_are_settled_as_the_tokenizer_does(seed):
 
 def test_of_equal_paths_the_one_with_the_longer_last_piece_wins():
     scores = {"▁": -1, "a": -1, "d": -1, "▁abc": -4, "bcd": -3}
-    assert PieceCounter(UnigramVocabulary(scores)).count_texts(pa.array(["abcd"])).to_pylist() == [3]
+    counter = PieceCounter(UnigramVocabulary(scores))
+    assert counter.count_texts(pa.array(["abcd"])).to_pylist() == [3]
 
 
 def test_odd_rows_are_counted_without_a_shuffle(spark, vocabulary):
@@ -51,7 +52,7 @@ def test_odd_rows_are_counted_without_a_shuffle(spark, vocabulary):
     rows = [*enumerate(texts), (3, texts[3]), (None, "no id")]
     result = count_tokens(identified(spark, rows), vocabulary)
     assert "Exchange" not in plan(result)
-    assert [row.n_tokens for row in result.collect()] == full_counts(vocabulary, [t for _, t in rows])
+    assert in_order(result, "n_tokens") == full_counts(vocabulary, [t for _, t in rows])
     assert values(count_tokens(documents(spark, []), vocabulary)) == []
 
 

@@ -77,7 +77,8 @@ def test_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(spark
 
     truth = [n % 8 == 0 for n in range(1000)]
     texts = [*map(text, truth), *[f"harmless bystander {text(True)}"] * 300]
-    docs, known = documents(spark, texts), [(n, int(n >= 1000 or truth[n])) for n in range(200, 1300)]
+    docs = documents(spark, texts)
+    known = [(n, int(n >= 1000 or truth[n])) for n in range(200, 1300)]
     model = fit_toxicity_model(docs, labels(spark, known), sample_size=1000)
     assert set(INVENTED_INSULTS) <= model.insults.keys() and "bystander" not in model.insults
     assert in_order(score_toxicity(docs, model), "score >= 0.5")[:200] == truth[:200]
@@ -88,7 +89,8 @@ def test_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(spark
 def test_without_labels_odd_rows_are_scored_by_the_built_in_model(spark):
     at_the_end = f"{prose(random.Random(2), 200_000)} you idiot"
     harmless = list(enumerate([None, "", "?!", "You are not an idiot."]))
-    docs = identified(spark, [*harmless, (4, at_the_end), (5, "IDIOT"), (5, "IDIOT"), (None, "idiot")])
+    abusive = [(4, at_the_end), (5, "IDIOT"), (5, "IDIOT"), (None, "idiot")]
+    docs = identified(spark, harmless + abusive)
     model = fit_toxicity_model(docs, labels(spark, [(None, 1), (1, None), (99, 1)]))
     scored = score_toxicity(docs, model)
     assert in_order(scored, "score >= 0.5") == [False] * 4 + [True] * 4
@@ -109,7 +111,8 @@ def test_an_empty_table_has_no_scores(spark):
 
 def test_the_query_is_accurate_on_held_out_labels(spark, samples):
     folder = str(samples / "sf0.1")
-    scored = toxicity_scores(spark, folder).join(read_corpus_table(spark, folder, "labels"), "doc_id")
+    truth = read_corpus_table(spark, folder, "labels")
+    scored = toxicity_scores(spark, folder).join(truth, "doc_id")
     toxic, predicted = np.array(values(scored.where("held_out"), "toxic", "predicted")).T
     assert predicted[toxic == 1].mean() > 0.85
     assert predicted[toxic == 0].mean() < 0.01

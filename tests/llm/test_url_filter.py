@@ -93,7 +93,8 @@ def test_a_hot_host_with_many_intervals_is_judged_as_by_replaying_the_log(spark,
 
 
 def test_repeated_captures_count_once_and_empty_tables_are_fine(spark):
-    pages = captures(spark, [(1, "a.example", 1)] * 2 + [(1, "b.example", 1), (None, "a.example", 1)])
+    repeated = [(1, "a.example", 1)] * 2
+    pages = captures(spark, [*repeated, (1, "b.example", 1), (None, "a.example", 1)])
     listed = entries(spark, [("l", "block", "a.example", 0, True)] * 2)
     assert values(judge_captures(pages, listed), "page_id", "verdict") == [
         (1, "blocked"),
