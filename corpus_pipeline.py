@@ -20,7 +20,7 @@ DOCUMENT_COLUMNS = CORPUS_TABLES["documents"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those that are not clearly in one of the corpus's languages."""
+    """Drop texts without letters, and those not clearly in one of the corpus's languages."""
     docs = docs.select(*DOCUMENT_COLUMNS)
     return keep_identified(docs, fit_language_model(docs))
 
