@@ -72,6 +72,20 @@ def station_sites(stations: DataFrame, trips: DataFrame, miles: float = SITE_MIL
     return members.join(sites, "site_id").selectExpr("station_id", *sites.columns)
 
 
+def station_at(spots: DataFrame, stations: DataFrame, miles: float = SITE_MILES) -> DataFrame:
+    """The spots with a station within ``miles``, and the nearest; ties go to the lesser id."""
+    reach = miles + _MARGIN_MILES
+    docks = stations.groupBy(*_SPOT).agg(F.expr("min(station_id) AS station_id"))
+    nameless = spots.selectExpr("*", "int(NULL) AS station_id")
+    seekers, gridded = (_in_cells(rows, f"{2 * reach}D") for rows in (nameless, docks))
+    return (
+        _within_reach(seekers.selectExpr("*", f"{reach}D AS reach"), gridded)
+        .where(f"distance_miles <= {miles}")
+        .groupBy(*_SPOT)
+        .agg(F.expr("min_by(neighbour_id, struct(distance_miles, neighbour_id)) AS station_id"))
+    )
+
+
 def _cell_index(coordinate: str) -> str:
     return f"floor(({coordinate} - {_GRID_ORIGIN}) / cell_miles)"
 

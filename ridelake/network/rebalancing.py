@@ -1,28 +1,37 @@
-"""Monthly transfers from the stations that gain bikes to those that lose them."""
+"""Monthly transfers from the stations that gain bikes to those that lose them.
 
-import itertools
-import random
+One method serves every size. A first plan that levels all stations is improved pass by pass: it is
+cut into strips of a bounded number of transfers, and as any set of transfers is a balanced problem
+of its own, each strip is solved anew. The strips also leave a price at every station, from which
+Spark derives a lower bound for the whole month. A month is done once it is proven close to that.
+"""
+
+import math
+from collections import defaultdict
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.geo import EARTH_RADIUS_MILES, cartesian_miles
-from ridelake.network import transport
+from ridelake.network.transport import UNITS_PER_MILE, plan_transfers
 from ridelake.operators.distances import PAIR, measure_routes
+from ridelake.operators.stacking import stack
+from ridelake.operators.tuning import broadcast_if_small
 from ridelake.runtime.scratch import checkpointed, working_folder, written
 from ridelake.runtime.session import shuffle_partitions
+from ridelake.runtime.shipping import ship_library
 
-# The tasks carry this module with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(transport)
-
-STATIONS_PER_TASK = 4_000
+MAX_EXCESS = 0.09
+TILE_TRANSFERS = 128
 
-# Improving in tiles ends once this many passes in a row saved no month this share of its miles.
-_IDLE_PASSES = 3
-_MIN_SAVING = 0.005
+# A month that stays unproven gets tiles twice as large every few passes, up to a bound.
+_PASSES_PER_DOUBLING = 4
+_MAX_TILE_TRANSFERS = 2048
+_MAX_PASSES = 60
+_GOLDEN_ANGLE = math.pi * (3 - math.sqrt(5))
 
-_TRANSFERS = "period string, from_station int, to_station int, no_bikes bigint"
+_SOLVED = """period string, tile bigint, from_station int, to_station int, no_bikes bigint,
+    from_price bigint"""
 
 
 def monthly_surplus(trips: DataFrame) -> DataFrame:
@@ -36,95 +45,142 @@ def monthly_surplus(trips: DataFrame) -> DataFrame:
 
 
 def rebalancing_plan(
-    trips: DataFrame, stations: DataFrame, stations_per_task: int = STATIONS_PER_TASK
+    trips: DataFrame,
+    stations: DataFrame,
+    max_excess: float = MAX_EXCESS,
+    tile_transfers: int = TILE_TRANSFERS,
 ) -> DataFrame:
     """The transfers that undo each month's drift among stored stations with few bike-miles.
 
-    Spark reduces the trips to one balance per month and station. Up to ``stations_per_task``
-    stations, each month is then one task and its plan is optimal. A larger system is levelled just
-    as completely, in tiles of that size, by a plan that is close to optimal.
+    Each month's bike-miles are proven to exceed the least possible by at most the share
+    ``max_excess``. The job fails rather than return a month without that proof.
     """
-    balances = monthly_surplus(measure_routes(trips, stations))
-    located = stations.withColumns(cartesian_miles("station_lat", "station_lon"))
-    positions = located.selectExpr("station_id", "x", "y", "z")
-    if stations.count() <= stations_per_task:
-        transfers = _solve_tiles(balances.selectExpr("*", "0 AS tile"), positions)
-    else:
-        transfers = _improve_in_tiles(_match_in_line(balances), positions, stations_per_task // 2)
-    return measure_routes(transfers, stations, ends=PAIR)
-
-
-def _solve_tiles(balances: DataFrame, positions: DataFrame) -> DataFrame:
-    """The optimal transfers within each month and ``tile``, whose surpluses add up to 0."""
-    plan_transfers = transport.plan_transfers
-    return (
-        balances.join(positions, "station_id")
-        # The balances are so few that adaptive execution would give all tiles to one task.
-        .repartition(shuffle_partitions(balances.sparkSession), "period", "tile")
-        .groupBy("period", "tile")
-        .applyInPandas(lambda tile: plan_transfers(tile, EARTH_RADIUS_MILES), _TRANSFERS)
+    spot = F.struct(
+        *(axis.alias(name) for name, axis in cartesian_miles("station_lat", "station_lon").items()),
+        F.expr("double(station_lat) AS north"),
+        F.expr("double(station_lon) AS east"),
     )
+    spots = broadcast_if_small(checkpointed(stations.select("station_id", spot.alias("spot"))))
+    balances = monthly_surplus(measure_routes(trips, stations)).join(spots, "station_id")
+    transfers = _with_spots(_match_in_line(balances), spots)
+    floors, proven = defaultdict(float), []
+    with working_folder(trips.sparkSession) as working:
+        for pass_no in range(_MAX_PASSES):
+            size = min(_MAX_TILE_TRANSFERS, tile_transfers << pass_no // _PASSES_PER_DOUBLING)
+            solved = _solve_tiles(_strips(transfers, pass_no * _GOLDEN_ANGLE, size))
+            priced = written(_priced(written(solved, working), spots), working)
+            unproven = []
+            for period, cost, floor in _costs_and_floors(priced).collect():
+                floors[period] = max(floors[period], floor)
+                unproven += [period] if cost > (1 + max_excess) * floors[period] else []
+            proven.append(priced.where(~F.col("period").isin(unproven)))
+            if not unproven:
+                plan = checkpointed(stack(proven).selectExpr("period", *PAIR, "no_bikes"))
+                return measure_routes(plan, stations, ends=PAIR)
+            transfers = priced.where(F.col("period").isin(unproven))
+    raise RuntimeError(f"No plan within {max_excess:.0%} of the least was proven for {unproven}")
 
 
 def _match_in_line(balances: DataFrame) -> DataFrame:
-    """A first complete plan: line up a month's spare and missing bikes, and pair them off."""
+    """A first complete plan: line up spare and missing bikes from west to east, and pair them."""
     own_side = "PARTITION BY period, surplus > 0"
+    so_far = f"sum(surplus) OVER ({own_side} ORDER BY spot.east, station_id)"
     in_line = "OVER (PARTITION BY period ORDER BY first_bike, station_id)"
     return (
         balances.selectExpr(
             "*",
-            f"abs(sum(surplus) OVER ({own_side} ORDER BY station_id) - surplus) AS first_bike",
+            f"abs({so_far} - surplus) AS first_bike",
             f"abs(sum(surplus) OVER ({own_side})) AS all_bikes",
         )
         .selectExpr(
             "period",
-            f"max(if(surplus > 0, station_id, NULL)) {in_line} AS from_station",
-            f"max(if(surplus < 0, station_id, NULL)) {in_line} AS to_station",
+            f"last(if(surplus > 0, station_id, NULL), true) {in_line} AS from_station",
+            f"last(if(surplus < 0, station_id, NULL), true) {in_line} AS to_station",
             f"coalesce(lead(first_bike) {in_line}, all_bikes) - first_bike AS no_bikes",
+            "0L AS from_price",
+            "0L AS to_price",
         )
         .where("no_bikes > 0")
     )
 
 
-def _improve_in_tiles(transfers: DataFrame, positions: DataFrame, tile_size: int) -> DataFrame:
-    """Cut a plan into strips of ``tile_size`` transfers and solve each anew, until that is no use.
-
-    Any set of transfers is a balanced problem of its own, so the plan stays complete and never gets
-    dearer. Each pass cuts in a new direction, to let bikes cross the last one's borders.
+def _strips(transfers: DataFrame, angle: float, size: int) -> DataFrame:
+    """The balances of each ``tile``: a strip of at most ``size`` transfers across an angle."""
+    across = " + ".join(
+        f"{part}D * (from_spot.{axis} + to_spot.{axis})"
+        for part, axis in [(math.cos(angle), "north"), (math.sin(angle), "east")]
+    )
+    ends = """
+        inline(array(struct(from_station AS station_id, no_bikes AS change,
+                            from_price AS price, from_spot AS spot),
+                     struct(to_station AS station_id, -no_bikes AS change,
+                            to_price AS price, to_spot AS spot)))
     """
-    chance, miles, no_idle = random.Random(0), {}, 0
-    with working_folder(transfers.sparkSession) as working:
-        for end in itertools.cycle(("from", "to")):
-            placed = written(_with_both_positions(transfers, positions), working)
-            earlier, miles = miles, dict(placed.groupBy("period").sum("bike_miles").collect())
-            saved = any(miles[month] < (1 - _MIN_SAVING) * earlier[month] for month in earlier)
-            no_idle = 0 if saved or not earlier else no_idle + 1
-            if no_idle == _IDLE_PASSES or not miles:
-                return checkpointed(placed.selectExpr("period", *PAIR, "no_bikes"))
-            across = " + ".join(f"{chance.gauss()}D * {end}_{axis}" for axis in "xyz")
-            transfers = _solve_tiles(_strip_balances(placed, across, tile_size), positions)
-
-
-def _with_both_positions(transfers: DataFrame, positions: DataFrame) -> DataFrame:
-    squared_miles = " + ".join(f"pow(from_{axis} - to_{axis}, 2)" for axis in "xyz")
     return (
-        transfers.groupBy("period", *PAIR)
-        .agg(F.expr("sum(no_bikes) AS no_bikes"))
-        .join(positions.toDF("from_station", "from_x", "from_y", "from_z"), "from_station")
-        .join(positions.toDF("to_station", "to_x", "to_y", "to_z"), "to_station")
-        .selectExpr("*", f"no_bikes * sqrt({squared_miles}) AS bike_miles")
+        transfers.selectExpr(
+            "*",
+            f"row_number() OVER (PARTITION BY period ORDER BY {across}, {', '.join(PAIR)}) place",
+            "count(*) OVER (PARTITION BY period) AS places",
+        )
+        .selectExpr("period", f"(place - 1) * ceil(places / {size}) div places AS tile", ends)
+        # The rows are so few that adaptive execution would give all tiles to one task.
+        .repartition(shuffle_partitions(transfers.sparkSession), "period", "tile")
+        .groupBy("period", "tile", "station_id", "price", "spot.x", "spot.y", "spot.z")
+        .agg(F.expr("sum(change) AS surplus"))
     )
 
 
-def _strip_balances(placed: DataFrame, across: str, tile_size: int) -> DataFrame:
-    place = f"row_number() OVER (PARTITION BY period ORDER BY {across}, {', '.join(PAIR)})"
-    ends = """
-        inline(array(struct(from_station AS station_id, no_bikes AS change),
-                     struct(to_station AS station_id, -no_bikes AS change)))
+def _solve_tiles(balances: DataFrame) -> DataFrame:
+    def solve(key, tile):
+        return plan_transfers(tile, EARTH_RADIUS_MILES).assign(period=key[0], tile=key[1])
+
+    ship_library(balances.sparkSession)
+    return balances.groupBy("period", "tile").applyInPandas(solve, _SOLVED)
+
+
+def _priced(solved: DataFrame, spots: DataFrame) -> DataFrame:
+    """The merged transfers, with each sender's least price and each receiver's cheapest offer.
+
+    An offer is any sender's price plus the distance, so no pair costs less than its prices differ.
+    A receiver meets the senders a tile at a time.
     """
+    placed = _with_spots(solved, spots)
+    senders = solved.groupBy("period", "from_station").agg(F.expr("min(from_price) AS from_price"))
+    tiles = placed.groupBy("period", "tile").agg(
+        F.expr("collect_set(struct(from_spot, from_price)) AS senders")
+    )
+    offer = f"sender.from_price + {_cost('sender.from_spot', 'to_spot')}"
+    receivers = (
+        placed.selectExpr("period", "to_station", "to_spot")
+        .distinct()
+        .join(tiles, "period")
+        .groupBy("period", "to_station")
+        .agg(F.expr(f"min(array_min(transform(senders, sender -> {offer}))) AS to_price"))
+    )
     return (
-        placed.selectExpr("*", f"({place} - 1) div {tile_size} AS tile")
-        .selectExpr("period", "tile", ends)
-        .groupBy("period", "tile", "station_id")
-        .agg(F.expr("sum(change) AS surplus"))
+        placed.groupBy("period", *PAIR, "from_spot", "to_spot")
+        .agg(F.expr("sum(no_bikes) AS no_bikes"))
+        .join(senders, ["period", "from_station"])
+        .join(receivers, ["period", "to_station"])
     )
+
+
+def _costs_and_floors(priced: DataFrame) -> DataFrame:
+    """Per month, what the plan costs, and what the prices show that any plan must."""
+    return priced.groupBy("period").agg(
+        F.expr(f"sum(double(no_bikes) * {_cost('from_spot', 'to_spot')})"),
+        F.expr("sum(double(no_bikes) * (to_price - from_price))"),
+    )
+
+
+def _with_spots(transfers: DataFrame, spots: DataFrame) -> DataFrame:
+    for end in ("from", "to"):
+        transfers = transfers.join(spots.toDF(f"{end}_station", f"{end}_spot"), f"{end}_station")
+    return transfers
+
+
+def _cost(here: str, there: str) -> str:
+    """The way along the surface between two spots, in the units of the prices."""
+    chord = "sqrt(" + " + ".join(f"pow({here}.{a} - {there}.{a}, 2)" for a in "xyz") + ")"
+    diameter = 2 * EARTH_RADIUS_MILES
+    return f"bigint(rint({diameter * UNITS_PER_MILE}D * asin(least({chord} / {diameter}D, 1))))"

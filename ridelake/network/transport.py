@@ -1,35 +1,41 @@
-"""The step of rebalancing that a task runs on one tile of a month's station balances.
+"""The step of rebalancing that a task runs on one bounded tile of station balances.
 
-It solves the transportation problem exactly, by successive shortest paths with node potentials
-(Ahuja, Magnanti and Orlin, "Network Flows", 1993). Distances are computed a batch of senders at a
-time, so memory grows with the stations and not with their pairs.
+It solves the tile's transportation problem exactly, by successive shortest paths with node
+potentials (Ahuja, Magnanti and Orlin, "Network Flows", 1993).
 """
 
-from functools import lru_cache
-
 import numpy as np
 import pandas as pd
 
-_UNITS_PER_MILE = 100_000
+UNITS_PER_MILE = 100_000
+
 _UNREACHED = np.iinfo(np.int64).max // 2
-_CACHED_DISTANCES = 20_000_000
 _SENDERS_PER_BATCH = 64
 
 
 def plan_transfers(balances: pd.DataFrame, radius: float) -> pd.DataFrame:
-    """The transfers with the fewest bike-miles that level ``surplus`` at positions ``x, y, z``."""
+    """The transfers with the fewest bike-miles that level ``surplus`` at positions ``x, y, z``.
+
+    Each comes with its ``from_price``. Of all prices that prove the plan, these are the highest
+    that do not exceed any station's earlier ``price``, which keeps the tiles of a month in step.
+    """
     balances = balances.sort_values("station_id")
     senders, receivers = balances[balances["surplus"] > 0], balances[balances["surplus"] < 0]
     plan = _Plan(senders, receivers, radius)
     while plan.spare.any():
-        plan.send_along(*plan.cheapest_paths())
+        at_spare_bikes = np.where(plan.spare > 0, 0, _UNREACHED)
+        plan.send_along(*plan.cheapest_paths(at_spare_bikes, np.full(len(receivers), _UNREACHED)))
+    plan.cheapest_paths(
+        senders["price"].to_numpy() - plan.sender_price,
+        receivers["price"].to_numpy() - plan.receiver_price,
+    )
     sender, receiver = np.array(list(plan.bikes)).T
     return pd.DataFrame(
         {
-            "period": balances["period"].iloc[0],
             "from_station": senders["station_id"].to_numpy()[sender],
             "to_station": receivers["station_id"].to_numpy()[receiver],
             "no_bikes": list(plan.bikes.values()),
+            "from_price": plan.sender_price[sender],
         }
     )
 
@@ -48,33 +54,27 @@ class _Plan:
         self.receiver_price = np.zeros(len(receivers), dtype=np.int64)
         self.bikes: dict[tuple[int, int], int] = {}
         origins, targets = (side[["x", "y", "z"]].to_numpy() for side in (senders, receivers))
+        chords = np.linalg.norm(origins[:, None] - targets, axis=2)
+        miles = 2 * radius * np.arcsin(np.minimum(chords / (2 * radius), 1))
+        self.costs = np.rint(miles * UNITS_PER_MILE).astype(np.int64)
 
-        @lru_cache(_CACHED_DISTANCES // len(targets))
-        def costs_from(sender: int) -> np.ndarray:
-            chords = np.linalg.norm(targets - origins[sender], axis=1)
-            miles = 2 * radius * np.arcsin(np.minimum(chords / (2 * radius), 1))
-            return np.rint(miles * _UNITS_PER_MILE).astype(np.int64)
-
-        self.costs_from = costs_from
-
-    def cheapest_paths(self) -> tuple[list[int], list[int]]:
-        """Find the cheapest way to bring a spare bike to each receiver, and update the prices.
+    def cheapest_paths(
+        self, sender_cost: np.ndarray, receiver_cost: np.ndarray
+    ) -> tuple[list[int], list[int]]:
+        """Lower the given costs of reaching each station along paths, and add them to the prices.
 
         A path may divert planned bikes: it reaches a receiver, whose present sender then serves
         another. Returns the sender before each receiver and the receiver before each sender.
         """
         used_sender, used_receiver = np.array(list(self.bikes), dtype=int).reshape(-1, 2).T
-        sender_cost = np.where(self.spare > 0, 0, _UNREACHED)
-        receiver_cost = np.full(len(self.wanted), _UNREACHED)
         sender_before = np.full(len(self.wanted), -1)
         receiver_before = np.full(len(self.spare), -1)
-        pending = self.spare > 0
+        pending = sender_cost < _UNREACHED
         while pending.any():
             waiting = np.flatnonzero(pending)
             batch = waiting[np.argsort(sender_cost[waiting], kind="stable")[:_SENDERS_PER_BATCH]]
             pending[batch] = False
-            offers = np.stack([self.costs_from(sender) for sender in batch.tolist()])
-            offers += (sender_cost + self.sender_price)[batch, None]
+            offers = self.costs[batch] + (sender_cost + self.sender_price)[batch, None]
             best = offers.min(axis=0) - self.receiver_price
             cheaper = best < receiver_cost
             receiver_cost[cheaper] = best[cheaper]

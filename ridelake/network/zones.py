@@ -1,33 +1,31 @@
 """Service zones: groups of stations within which most riding stays.
 
 The Louvain method (Blondel et al., 2008) raises modularity by moving single nodes between zones,
-then contracting each zone to a node and moving those. Here Spark deals the nodes into blocks of a
-bounded number of edges, and the blocks make their moves side by side.
+then contracting each zone to a node and moving those. Here a sweep is joins and aggregates: every
+node works out its best zone at once, and a random share of them moves. Nodes cannot see each
+other's moves, so a sweep that does harm is taken back and tried with half the share.
 """
 
 import itertools
-import math
 from typing import NamedTuple
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ridelake.network import local_moves
 from ridelake.network.components import connected_components
 from ridelake.runtime.location import Location
 from ridelake.runtime.scratch import checkpointed, working_folder, written
 
-# The tasks carry this module with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(local_moves)
+# Moves that together promise less modularity than this are not worth another sweep.
+_MIN_GAIN = 0.004
+_FIRST_SHARE = 0.85
 
-EDGES_PER_BLOCK = 250_000
+# A node that is alone may only join a heavier zone, or two such nodes would just swap places.
+_MAY_JOIN = """own_volume > degree OR volume > degree
+    OR (volume = degree AND xxhash64(choice) >= xxhash64(zone))"""
 
-# A sweep or a level that adds less modularity than this ends the search.
-_MIN_GAIN = 0.0005
 
-
-def station_communities(routes: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+def station_communities(routes: DataFrame) -> DataFrame:
     """Zones of high modularity over the rows of ``route_counts``, ignoring direction.
 
     Gives each station its ``no_trips`` to and from other stations and its ``zone_id``, the least
@@ -39,8 +37,8 @@ def station_communities(routes: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     """
     rides = routes.where("start_station_id != end_station_id").selectExpr(both_ways, "no_trips")
     with working_folder(routes.sparkSession) as working:
-        graph = _Graph(rides, working, edges_per_block)
-        inner = graph.labelled(graph.best_zoning().zones).selectExpr(
+        graph = _Graph(rides, working)
+        inner = graph.labelled(graph.best_zoning().nodes).selectExpr(
             "node", "if(zone = neighbour_zone, neighbour, node) AS neighbour"
         )
         zones = graph.degrees.join(connected_components(inner), "node")
@@ -48,86 +46,89 @@ def station_communities(routes: DataFrame, edges_per_block: int = EDGES_PER_BLOC
 
 
 class _Zoning(NamedTuple):
-    """Each ``node`` with its ``zone`` and the zone's ``volume``, the total weight of its nodes."""
+    """Each node with its ``zone`` and the zone it has a ``wish`` for, and what those would add."""
 
-    zones: DataFrame
+    nodes: DataFrame
     modularity: float
+    promise: float
 
 
 class _Graph:
     """An undirected graph, each edge stored in both directions as ``node, neighbour, weight``."""
 
-    def __init__(self, links: DataFrame, working: Location, edges_per_block: int) -> None:
-        self.working, self.edges_per_block = working, edges_per_block
+    def __init__(self, links: DataFrame, working: Location) -> None:
+        self.working = working
         pairs = links.toDF("node", "neighbour", "weight").groupBy("node", "neighbour")
         self.edges = written(pairs.agg(F.expr("sum(weight) AS weight")), working)
-        per_node = self.edges.groupBy("node").agg(
-            F.expr("sum(weight) AS degree"),
-            F.expr("sum(if(node = neighbour, weight, 0)) AS loop"),
-            F.expr("count(*) AS no_edges"),
-        )
-        nodes = written(per_node, working)
-        self.degrees = nodes.selectExpr("node", "degree")
-        sums = ("no_edges", "degree", "loop", "pow(degree, 2)")
-        [totals] = nodes.selectExpr(*(f"coalesce(sum({term}), 0)" for term in sums)).collect()
-        no_edges, weight, loops, squared_degrees = totals
-        self.no_blocks = max(1, math.ceil(no_edges / edges_per_block))
-        self.weight = float(weight or 1)
-        self.singletons = _Zoning(
-            nodes.selectExpr("node", "node AS zone", "degree AS volume"),
-            loops / self.weight - squared_degrees / self.weight**2,
-        )
+        degrees = self.edges.groupBy("node").agg(F.expr("sum(weight) AS degree"))
+        self.degrees = written(degrees, working)
+        [(self.weight,)] = self.degrees.selectExpr("coalesce(sum(degree), 1)").collect()
 
     def best_zoning(self) -> _Zoning:
         """Move nodes, merge whole zones by doing the same one level up, and move nodes again."""
-        moved = self._swept(self.singletons)
-        if moved.modularity < self.singletons.modularity + _MIN_GAIN:
+        apart = self._assessed(self.degrees.withColumn("zone", F.col("node")))
+        moved = self._swept(apart)
+        if moved.modularity < apart.modularity + _MIN_GAIN:
             return moved
-        between_zones = self.labelled(moved.zones).selectExpr("zone", "neighbour_zone", "weight")
-        merged = _Graph(between_zones, self.working, self.edges_per_block).best_zoning()
+        between_zones = self.labelled(moved.nodes).selectExpr("zone", "neighbour_zone", "weight")
+        merged = _Graph(between_zones, self.working).best_zoning()
         if merged.modularity < moved.modularity + _MIN_GAIN:
             return moved
-        parents = moved.zones.selectExpr("node AS child", "zone AS node")
-        inherited = parents.join(merged.zones, "node").selectExpr("child AS node", "zone", "volume")
-        return self._swept(_Zoning(inherited, merged.modularity))
-
-    def labelled(self, zones: DataFrame) -> DataFrame:
-        """The edges with the zone and its volume at both ends."""
-        far_end = zones.toDF("neighbour", "neighbour_zone", "neighbour_volume")
-        return self.edges.join(zones, "node").join(far_end, "neighbour")
+        parents = merged.nodes.selectExpr("node AS zone", "zone AS parent")
+        inherited = moved.nodes.join(parents, "zone").selectExpr("node", "degree", "parent AS zone")
+        return self._swept(self._assessed(inherited))
+
+    def labelled(self, nodes: DataFrame) -> DataFrame:
+        """The edges with the zone at both ends."""
+        zones = nodes.selectExpr("node", "zone")
+        return self.edges.join(zones, "node").join(
+            zones.toDF("neighbour", "neighbour_zone"), "neighbour"
+        )
 
     def _swept(self, best: _Zoning) -> _Zoning:
-        """Let all blocks move their nodes, dealing them out anew, for as long as that helps.
-
-        Blocks cannot see each other's moves, so a sweep can do harm. It is then discarded, and
-        only half as many blocks move in the next. A single block never does harm.
-        """
-        no_moving = self.no_blocks
-        for deal in itertools.count():
-            trial = self._measured(self._moves(best, deal, no_moving))
-            gain = trial.modularity - best.modularity
-            best = trial if gain > 0 else best
-            if self.no_blocks == 1 or (gain < _MIN_GAIN and (gain >= 0 or no_moving == 1)):
+        share = _FIRST_SHARE
+        for sweep in itertools.count():
+            if share * best.promise < _MIN_GAIN:
                 return best
-            no_moving = no_moving if gain > 0 else no_moving // 2
-
-    def _moves(self, zoning: _Zoning, deal: int, no_moving: int) -> DataFrame:
-        block = F.expr(f"int(pmod(xxhash64({deal}, node), {self.no_blocks}))")
-        total_weight, move_nodes = self.weight, local_moves.move_nodes
-        moved = (
-            self.labelled(zoning.zones)
-            .withColumn("block", block)
-            .where(f"block < {no_moving}")
-            .repartitionById(no_moving, "block")
-            .groupBy("block")
-            .applyInPandas(lambda edges: move_nodes(edges, total_weight), "node int, zone int")
+            moves = f"pmod(xxhash64({sweep}, node), 1000000) < {1000000 * share}"
+            zone = f"if({moves}, wish, zone) AS zone"
+            trial = self._assessed(best.nodes.selectExpr("node", "degree", zone))
+            if trial.modularity > best.modularity + _MIN_GAIN / 100:
+                best, share = trial, min(_FIRST_SHARE, 1.5 * share)
+            else:
+                share /= 2
+
+    def _assessed(self, nodes: DataFrame) -> _Zoning:
+        """Find what each zone that a node has edges to is worth to it, and what its own is.
+
+        Edges are summed per node and zone before they are shuffled, and so are the zones' volumes.
+        """
+        volumes = nodes.groupBy("zone").agg(F.expr("sum(degree) AS own_volume"))
+        far_ends = nodes.selectExpr("node AS neighbour", "zone AS choice")
+        staying = far_ends.selectExpr("*", "neighbour AS node", "0L AS weight")
+        by_chance = f"degree / {self.weight}"
+        wishes = (
+            self.edges.join(far_ends, "neighbour")
+            .unionByName(staying)
+            .groupBy("node", "choice")
+            .agg(
+                F.expr("sum(weight) AS weight"),
+                F.expr("sum(if(node = neighbour, 0, weight)) AS pull"),
+            )
+            .join(volumes.toDF("choice", "volume"), "choice")
+            .join(nodes.join(volumes, "zone"), "node")
+            .where(_MAY_JOIN)
+            .selectExpr("*", f"pull - {by_chance} * (volume - if(choice = zone, degree, 0)) worth")
+            .groupBy("node", "degree", "zone")
+            .agg(
+                F.expr("max_by(choice, struct(worth, choice = zone, choice)) AS wish"),
+                F.expr("max(worth) - sum(if(choice = zone, worth, 0)) AS gain"),
+                F.expr(f"sum(if(choice = zone, weight - {by_chance} * volume, 0)) AS excess"),
+            )
         )
-        return moved.unionByName(zoning.zones.where(block >= no_moving).drop("volume"))
-
-    def _measured(self, zones: DataFrame) -> _Zoning:
-        volume = "sum(degree) OVER (PARTITION BY zone) AS volume"
-        zones = zones.join(self.degrees, "node").selectExpr("node", "zone", volume)
-        zones = written(zones, self.working)
-        excess = f"weight * (int(zone = neighbour_zone) - volume / {self.weight}D)"
-        [(total,)] = self.labelled(zones).selectExpr(f"coalesce(sum({excess}), 0)").collect()
-        return _Zoning(zones, total / self.weight)
+        totals, terms = Observation(), {"modularity": "excess", "promise": "2 * gain"}
+        shares = [
+            F.expr(f"coalesce(sum({term}), 0) / {self.weight} AS {name}")
+            for name, term in terms.items()
+        ]
+        return _Zoning(written(wishes.observe(totals, *shares), self.working), **totals.get)

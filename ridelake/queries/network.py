@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.network import proximity, rebalancing, walks, zones
+from ridelake.network import proximity, rebalancing, recovery, walks, zones
 from ridelake.operators.cleaning import clean_trips
 from ridelake.operators.model_views import stations_and_trips
 from ridelake.operators.routes import route_counts, route_travel_times
@@ -20,6 +20,12 @@ def station_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity.station_sites(*stations_and_trips(read_raw_trips(spark, data_dir)))
 
 
+def recover_trip_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All typed trips, with missing station ids filled in from the coordinates where possible."""
+    raw = read_raw_trips(spark, data_dir)
+    return recovery.recover_trip_stations(raw, final_stations(raw))
+
+
 def station_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each station is, as the long-run share of a bike's stops."""
     return walks.station_flow_rank(route_counts(clean_trips(read_raw_trips(spark, data_dir))))

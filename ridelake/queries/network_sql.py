@@ -1,8 +1,9 @@
 """The results of ``ridelake.queries.network`` that are fixed exactly, in DuckDB SQL."""
 
 from ridelake.queries.reports_sql import over_model
-from ridelake.queries.stations_sql import STATION_DISTANCES
+from ridelake.queries.stations_sql import STATION_DISTANCES, inliers, is_number, miles
 from ridelake.queries.traffic_sql import ROUTE_TRAVEL_TIMES
+from ridelake.queries.trips_sql import typed
 
 NEAREST_STATIONS = f"""
 SELECT from_station AS station_id,
@@ -52,3 +53,38 @@ SELECT station_id, (FROM hub) AS hub_id, total_sec, no_legs
 FROM (SELECT DISTINCT unnest([start_station_id, end_station_id]) AS station_id FROM links)
 LEFT JOIN best USING (station_id)
 """
+
+
+def _degrees(side: str, axis: str) -> str:
+    text = f"{side}_station_{axis}"
+    return f"if({is_number(text)}, try_cast({text} AS DECIMAL(8, 4)), NULL) AS {side}_{axis}"
+
+
+def _nearest(side: str) -> str:
+    apart = miles(f"{side}_lat", f"{side}_lon", "station_lat", "station_lon")
+    return f"""(
+        SELECT station_id FROM stations
+        WHERE abs({side}_lat) <= 90 AND abs({side}_lon) <= 180 AND {apart} <= 0.05
+        ORDER BY {apart}, station_id LIMIT 1
+    ) AS {side}_nearest"""
+
+
+def _source(side: str) -> str:
+    return f"""CASE WHEN {side}_station_id IS NOT NULL THEN 'stated'
+                    WHEN {side}_nearest IS NOT NULL THEN 'position'
+                    ELSE 'unknown' END AS {side}_source"""
+
+
+_POSITIONS = ", ".join(_degrees(side, axis) for side in ("start", "end") for axis in ("lat", "lon"))
+
+RECOVER_TRIP_STATIONS = f"""
+WITH stations AS MATERIALIZED ({inliers("raw_trips")})
+SELECT trip_duration_sec, start_time, end_time,
+       coalesce(start_station_id, start_nearest) AS start_station_id,
+       coalesce(end_station_id, end_nearest) AS end_station_id,
+       bike_id, user_type, birth_year, gender, {_source("start")}, {_source("end")}
+FROM (
+    SELECT *, {_nearest("start")}, {_nearest("end")}
+    FROM ({typed("raw_trips", _POSITIONS, condition="true")})
+)
+"""

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ridelake.network import proximity, rebalancing, transport, walks, zones
+from ridelake.network import proximity, rebalancing, recovery, transport, walks, zones
 from ridelake.network.components import connected_components
 from ridelake.operators.distances import station_distances
 from ridelake.queries import network
@@ -16,7 +16,7 @@ from ridelake.queries.traffic_sql import TRIPS_WITH_DISTANCE
 from ridelake.queries.trips_sql import CLEAN_TRIPS
 from ridelake.schemas import ROUTE
 from tests import brute_force
-from tests.support import sql_frame, station_table, to_pandas, values
+from tests.support import sql_frame, staged, staged_row, station_table, to_pandas, values
 
 ROUTES = "start_station_id int, end_station_id int, no_trips bigint"
 
@@ -115,12 +115,19 @@ def test_zones_are_connected_and_near_the_best_modularity(spark, data_dir):
     assert_good_zones(result, sql_frame(CLEAN_TRIPS, data_dir))
 
 
-def test_zones_are_as_good_when_many_blocks_move_at_once(spark, sample):
-    trips = sql_frame(CLEAN_TRIPS, sample)
-    counts = trips[list(ROUTE)].dropna().astype(int).value_counts().reset_index()
-    routes = spark.createDataFrame(counts.to_numpy().tolist(), ROUTES)
-    result = zones.station_communities(routes, edges_per_block=len(counts) // 4)
-    assert_good_zones(to_pandas(result), trips)
+@pytest.mark.parametrize(
+    "rides",
+    [
+        [(1, 2)],
+        [(0, leaf) for leaf in range(1, 30)],
+        [(n, (n + 1) % 40) for n in range(40)],
+        [(a, b) for a in range(6) for b in range(6, 12)],
+    ],
+    ids=["pair", "star", "ring", "two sides"],
+)
+def test_zones_settle_where_simultaneous_moves_would_swap_for_ever(spark, rides):
+    result = zones.station_communities(spark.createDataFrame([(*r, 1) for r in rides], ROUTES))
+    assert_good_zones(to_pandas(result), pd.DataFrame(rides, columns=ROUTE))
 
 
 def test_rebalancing_levels_every_month_at_the_least_cost(spark, data_dir):
@@ -141,17 +148,20 @@ def test_rebalancing_levels_every_month_at_the_least_cost(spark, data_dir):
         assert (sent, received) == (spare, wanted)
         amounts = [np.array(list(side.values()), dtype=int) for side in (spare, wanted)]
         costs = miles.loc[list(spare), list(wanted)].to_numpy()
-        assert cost == pytest.approx(brute_force.least_transport_cost(*amounts, costs), rel=1e-4)
+        least = brute_force.least_transport_cost(*amounts, costs)
+        in_one_tile = len(spare) + len(wanted) <= rebalancing.TILE_TRANSFERS
+        assert cost == pytest.approx(least, rel=1e-4 if in_one_tile else 0.1)
 
 
-def test_rebalancing_in_tiles_is_complete_and_nearly_as_cheap(spark):
+@pytest.mark.parametrize("max_excess", [0.09, 0.01])
+def test_rebalancing_in_small_tiles_is_complete_and_as_cheap_as_promised(spark, max_excess):
     chance = random.Random(4)
     positions = [(chance.gauss(40.7, 0.02), chance.gauss(-74, 0.02)) for _ in range(150)]
     stations = station_table(spark, positions)
     rides = [(f"20200{n % 2 + 1}", *chance.choices(range(1, 151), k=2)) for n in range(4000)]
     trips = spark.createDataFrame(rides, "period string, start_station_id int, end_station_id int")
-    whole = to_pandas(rebalancing.rebalancing_plan(trips, stations))
-    tiled = to_pandas(rebalancing.rebalancing_plan(trips, stations, stations_per_task=80))
+    whole = to_pandas(rebalancing.rebalancing_plan(trips, stations, tile_transfers=150))
+    tiled = to_pandas(rebalancing.rebalancing_plan(trips, stations, max_excess, tile_transfers=40))
     assert (tiled["no_bikes"] > 0).all()
     assert not tiled.duplicated(["period", "from_station", "to_station"]).any()
     for end in ("from_station", "to_station"):
@@ -161,7 +171,37 @@ def test_rebalancing_in_tiles_is_complete_and_nearly_as_cheap(spark):
         (plan["no_bikes"] * plan["distance_miles"].astype(float)).groupby(plan["period"]).sum()
         for plan in (whole, tiled)
     )
-    assert (found <= 1.1 * least).all()
+    assert (found <= (1 + max_excess) * least).all()
+
+
+def test_rebalancing_fails_rather_than_return_an_unproven_month(spark, monkeypatch):
+    monkeypatch.setattr(rebalancing, "_MAX_PASSES", 1)
+    stations = station_table(spark, [(40.7, -74), (40.8, -73.99), (40.8, -74), (40.7, -73.99)])
+    rides = [("202001", 3, 1), ("202001", 4, 2)]
+    trips = spark.createDataFrame(rides, "period string, start_station_id int, end_station_id int")
+    with pytest.raises(RuntimeError, match="202001"):
+        rebalancing.rebalancing_plan(trips, stations, tile_transfers=1)
+
+
+def test_an_end_without_an_id_gets_the_station_at_its_position(spark):
+    stations = station_table(spark, [(40.7014, -74), (40.7, -74), (40.7, -74)])
+    ends = [
+        ("9", "40.7", "-74"),
+        ("NULL", "40.70034", "-74"),
+        ("D-12", "40.7007", "-74"),
+        (None, "40.6992", "-74"),
+        (None, "40.7", "286"),
+        (None, "40,7", "-74"),
+    ]
+    names = ("end_station_id", "end_station_lat", "end_station_lon")
+    rows = [staged_row(bike_id=n, **dict(zip(names, end))) for n, end in enumerate(ends)]
+    recovered = recovery.recover_trip_stations(staged(spark, rows), stations)
+    assert [row[1:] for row in values(recovered, "bike_id", "end_station_id", "end_source")] == [
+        (9, "stated"),
+        (2, "position"),
+        (1, "position"),
+        *[(None, "unknown")] * 3,
+    ]
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -171,7 +211,7 @@ def test_transfers_are_optimal_with_ties_and_shared_positions(seed):
     surplus[0] -= surplus.sum()
     points = chance.integers(4, size=(30, 3)).astype(float)
     balances = pd.DataFrame(points, columns=["x", "y", "z"]).assign(
-        period="202001", station_id=range(30), surplus=surplus
+        station_id=range(30), surplus=surplus, price=0
     )
     plan = transport.plan_transfers(balances, radius=1e6)
     apart = np.linalg.norm(points[:, None] - points, axis=2)
