@@ -1,7 +1,8 @@
 """Forecast each station's monthly departures a year ahead.
 
 A forecast is the system's expected trips in that month times the station's share of them. Pooling
-the trend and the seasons over all stations keeps the forecasts of quiet stations steady.
+the trend and the seasons over all stations keeps the forecasts of quiet stations steady. Both are
+fitted by medians, which treat all months alike and which no single month can bend.
 """
 
 from datetime import datetime
@@ -21,8 +22,7 @@ HALF_LIFE_MONTHS = 12
 # The prior odds that a station closed after its last trip, rather than just being quiet.
 _CLOSING_ODDS = 0.02
 
-# A month with this many times its usual trips is taken for a flood of repeated records.
-_FLOOD_FACTOR = 3
+_POLISH_STEPS = 10
 
 
 def forecast_station_departures(
@@ -41,10 +41,10 @@ def forecast_station_departures(
     )
     history = monthly.where("ahead < 0").selectExpr("*", "-1 - ahead AS back")
     counted = _system_totals(history)
-    totals = _without_floods(counted)
+    fitted = _fitted(counted)
     rows = (
-        _station_shares(history, totals, trust=totals / np.maximum(counted, 1))
-        .selectExpr("*", f"posexplode({_array(_next_year(totals))}) AS (ahead, system_trips)")
+        _station_shares(history, counted, fitted)
+        .selectExpr("*", f"posexplode({_array(_next_year(fitted))}) AS (ahead, system_trips)")
         .join(monthly, ["station_id", "ahead"], "left")
         .withColumn("period", period_of(f"add_months(DATE '{holdout_from:%Y-%m-01}', ahead)"))
         .selectExpr(
@@ -75,14 +75,16 @@ def _whole_years(years: np.ndarray) -> np.ndarray:
     return np.flatnonzero((years > 0).sum(axis=1) > 6)
 
 
-def _without_floods(totals: np.ndarray) -> np.ndarray:
-    """Set flooded months back to what is usual for their year and season, going by medians."""
+def _fitted(totals: np.ndarray) -> np.ndarray:
+    """Each month of the whole years as its year's level times its season's, by median polish."""
     years = totals.reshape(-1, 12).copy()
     whole = _whole_years(years)
-    if len(whole) > 2:
-        level = np.median(years[whole], axis=1, keepdims=True)
-        usual = 1 + level * np.median(years[whole] / level, axis=0)
-        years[whole] = np.where(years[whole] > _FLOOD_FACTOR * usual, usual, years[whole])
+    if len(whole):
+        logs, seasons = np.log(years[whole] + 0.5), np.zeros(12)
+        for _ in range(_POLISH_STEPS):
+            levels = np.median(logs - seasons, axis=1, keepdims=True)
+            seasons = np.median(logs - levels, axis=0)
+        years[whole] = np.exp(levels + seasons)
     return years.ravel()
 
 
@@ -97,20 +99,23 @@ def _next_year(totals: np.ndarray) -> np.ndarray:
     return years[whole].sum(axis=0)[::-1] / yearly.sum() * max(trend(-1), 0)
 
 
-def _station_shares(history: DataFrame, totals: np.ndarray, trust: np.ndarray) -> DataFrame:
+def _station_shares(history: DataFrame, counted: np.ndarray, fitted: np.ndarray) -> DataFrame:
     """Each active station's share of the trips since it opened, less the chance that it closed.
 
-    ``trust`` is the part of each month's counted trips that its total keeps.
+    It is the mean of the station's monthly shares, weighted by recency and by the harmonic mean of
+    the month's counted and fitted totals.
     """
-    recency = 0.5 ** (np.arange(len(totals)) / HALF_LIFE_MONTHS)
-    since_opening = _array(np.cumsum(totals * recency))
-    since_last_trip = _array(np.cumsum(totals) - totals)
+    recency = 0.5 ** (np.arange(len(fitted)) / HALF_LIFE_MONTHS)
+    weights = recency * counted * fitted / np.maximum(counted + fitted, 1)
+    per_trip = _array(weights / np.maximum(counted, 1))
+    since_opening = _array(np.cumsum(weights))
+    since_last_trip = _array(np.cumsum(fitted) - fitted)
     silence = f"exp(-open_share * {since_last_trip}[last_back])"
     return (
         history.groupBy("station_id")
         .agg(
             F.expr("sum(if(back < 12, no_trips, 0)) AS last_year"),
-            F.expr(f"sum(no_trips * {_array(trust * recency)}[back]) AS weighted_trips"),
+            F.expr(f"sum(no_trips * {per_trip}[back]) AS weighted_trips"),
             F.expr("max(back) AS first_back"),
             F.expr("min(back) AS last_back"),
         )

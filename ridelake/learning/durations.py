@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridelake.learning.holdout import HOLDOUT_FROM, Predictions, started_before
 from ridelake.learning.linear import LinearScore
-from ridelake.operators.tuning import broadcast_if_small
+from ridelake.operators.skew import lookup_join
 from ridelake.runtime.scratch import checkpointed
 from ridelake.schemas import ROUTE
 
@@ -116,7 +116,7 @@ def score_unusual_trips(trips: DataFrame, threshold: float = UNUSUAL_SCORE) -> D
     evidence = f"(no_trips - 1 + {_PRIOR_TRIPS})"
     mean_square = f"(squares - residual * residual + {_PRIOR_TRIPS * usual_variance}D) / {evidence}"
     return (
-        residuals.join(broadcast_if_small(routes), "route")
+        lookup_join(residuals, routes, ["route"], spread_by=["id"])
         .selectExpr("*", f"(total - residual) / {evidence} AS route_effect")
         .selectExpr(
             "id",
