@@ -13,53 +13,71 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 MOMENTS_DDL = "no_values bigint, total decimal(38,0), total_squares decimal(38,0)"
 
+# The square of a longer decimal would be rounded.
+_MAX_DIGITS = 18
+
 
 def column_stats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per integer column, from a single pass, ignoring nulls.
+    """One row per integer or decimal column, from a single pass, ignoring nulls.
 
     Gives ``column_name``, ``no_values``, the exact ``total`` and ``total_squares``, and the
-    ``mean`` and sample ``stddev``.
+    ``mean`` and sample ``stddev``. A type whose sums cannot be exact is refused.
     """
-    summaries = ", ".join(
-        f"""
+    types = {name: rows.schema[name].dataType for name in columns}
+    scale = max(map(_scale, types.values()))
+
+    def summary(name: str) -> str:
+        factor = name if isinstance(types[name], DecimalType) else f"bigint({name})"
+        return f"""
         struct('{name}' AS column_name,
                count({name}) AS no_values,
-               sum(CAST({name} AS decimal(28,0))) AS total,
-               sum(CAST(bigint({name}) * {name} AS decimal(28,0))) AS total_squares,
-               avg({name}) AS mean,
+               sum(CAST({name} AS decimal(38,{scale}))) AS total,
+               sum(CAST({factor} * {name} AS decimal(38,{2 * scale}))) AS total_squares,
+               avg(double({name})) AS mean,
                stddev_samp({name}) AS stddev)
         """
-        for name in columns
-    )
+
+    summaries = ", ".join(map(summary, columns))
     return rows.selectExpr(f"array({summaries}) AS summaries").selectExpr("inline(summaries)")
 
 
+def _scale(kind: DataType) -> int:
+    if isinstance(kind, IntegralType):
+        return 0
+    if isinstance(kind, DecimalType) and kind.precision <= _MAX_DIGITS:
+        return kind.scale
+    raise TypeError(f"Cast {kind.simpleString()} to a decimal of at most {_MAX_DIGITS} digits")
+
+
 @dataclass(frozen=True)
 class Moments:
-    """The count, sum and sum of squares of some integers."""
+    """The count, sum and sum of squares of some exact numbers."""
 
     count: int
-    total: int
-    total_squares: int
+    total: Fraction | int
+    total_squares: Fraction | int
 
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> list[Moments]:
-        """The moments of each integer column."""
+        """The moments of each integer or decimal column."""
         found = {row.column_name: row for row in column_stats(rows, columns).collect()}
         return [cls.from_row(found[name]) for name in columns]
 
     @classmethod
     def from_row(cls, row: Row) -> Moments:
         """The moments in a row with the columns of ``MOMENTS_DDL``."""
-        return cls(row.no_values or 0, int(row.total or 0), int(row.total_squares or 0))
+        if not row.no_values:
+            return cls(0, 0, 0)
+        return cls(row.no_values, Fraction(row.total), Fraction(row.total_squares))
 
     @property
     def mean(self) -> float | None:
         """The mean; ``None`` without values."""
-        return self.total / self.count if self.count else None
+        return float(self.total / self.count) if self.count else None
 
     @property
     def stddev(self) -> float | None:
@@ -79,9 +97,10 @@ class Moments:
         """
         if not self.stddev:
             return None
-        # |x - mean| <= limit * stddev, multiplied through by the count to stay among integers.
-        reach = math.isqrt(math.floor((Fraction(str(limit)) * self.count) ** 2 * self._variance))
-        return -((reach - self.total) // self.count), (self.total + reach) // self.count
+        # |x - mean| <= limit * stddev, multiplied through to stay among integers.
+        centre, times = Fraction(self.total, self.count).as_integer_ratio()
+        reach = math.isqrt(math.floor((Fraction(str(limit)) * times) ** 2 * self._variance))
+        return -((reach - centre) // times), (centre + reach) // times
 
     def z_score(self, value: str) -> Column:
         """A value's distance from the mean in deviations; null if the deviation is 0 or unknown."""

@@ -142,3 +142,13 @@ def test_a_preview_is_a_hundred_of_the_typed_trips(spark, data_dir):
     typed = Counter(tuple(row.values()) for row in run_sql(TYPE_TRIPS, data_dir).to_pylist())
     assert shown.total() == 100
     assert shown <= typed
+
+
+def test_statistics_are_exact_on_decimals_and_refuse_floating_point(spark):
+    degrees = "CAST(40.75 + id * 0.01 AS decimal(15,12)) AS lat"
+    rows = spark.range(3).selectExpr("id", degrees, "id / 3 AS third")
+    lat, ids = Moments.of(rows, "lat", "id")
+    assert (lat.total, lat.mean, lat.stddev) == (Fraction("122.28"), 40.76, 0.01)
+    assert (ids, ids.band(1), lat.band(24)) == (Moments(3, 3, 5), (0, 2), (41, 41))
+    with pytest.raises(TypeError, match="double"):
+        Moments.of(rows, "third")
