@@ -5,16 +5,22 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from ridelake.errors import DataQualityError
+from ridelake.functions.labels import OperatingYears
 from ridelake.operators.cleaning import DEFAULT_RULES, CleaningRules
 from ridelake.operators.quality import header_drift
 from ridelake.plans import ingest
-from ridelake.plans.folder_run import RunOptions, csv_folder_to_reports
-from ridelake.plans.model import build_model
-from ridelake.plans.reporting import PublishedReport, publish_reports
+from ridelake.plans.folder_run import (
+    RunOptions,
+    consolidated_csv_to_reports,
+    csv_folder_to_reports,
+    rebuild_from_staging,
+)
+from ridelake.plans.reporting import DEFAULT_EDITION, Edition, PublishedReport
 from ridelake.plans.staging import IncrementalStaging
 from ridelake.queries import all_queries
 from ridelake.runtime.location import Location
@@ -23,11 +29,13 @@ from ridelake.sources.csv_folder import CsvFolder, watch_csv_folder
 from ridelake.sources.tables import Warehouse
 from ridelake.streaming.trips import ArrivingTrips
 
+_REPORT_DATES = ("stations_from", "stations_until", "mileage_after")
+
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Turn a folder of trip files into the model and six reports, resuming a stopped run."""
-    options = RunOptions(_rules(arguments), arguments.resume, arguments.strict)
-    _show_files(csv_folder_to_reports(spark, arguments.folder, arguments.output, options))
+    job = consolidated_csv_to_reports if arguments.consolidated else csv_folder_to_reports
+    _show_files(job(spark, arguments.folder, arguments.output, _options(arguments)))
 
 
 def check(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -48,12 +56,7 @@ def append(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def rebuild(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Build the model and the six reports from everything that 'append' has staged."""
-    warehouse = Warehouse(spark, arguments.output)
-    staging = IncrementalStaging(warehouse)
-    if staging.loaded_files().isEmpty():
-        raise DataQualityError(f"Nothing is staged in {warehouse.folder}")
-    model = build_model(staging.read(), warehouse, _rules(arguments))
-    _show_files(publish_reports(model, warehouse))
+    _show_files(rebuild_from_staging(Warehouse(spark, arguments.output), _options(arguments)))
 
 
 def watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -107,12 +110,16 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         return command
 
-    add(run, folder, output, strict, rules).add_argument(
+    whole_job = add(run, folder, output, strict, rules, _edition_parser())
+    whole_job.add_argument(
         "--start-over", dest="resume", action="store_false", help="do not resume a stopped run"
     )
+    whole_job.add_argument(
+        "--consolidated", action="store_true", help="the input is a headerless consolidated CSV"
+    )
     add(check, folder, output, strict)
     add(append, folder, output)
-    add(rebuild, output, rules)
+    add(rebuild, output, strict, rules, _edition_parser()).set_defaults(resume=False)
     add(watch, folder, output).add_argument(
         "--every", help="keep running and look this often, such as '1 minute'"
     )
@@ -124,9 +131,29 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _rules(arguments: argparse.Namespace) -> CleaningRules:
-    return CleaningRules(arguments.max_z_score, arguments.min_seconds, arguments.max_age)
+def _edition_parser() -> argparse.ArgumentParser:
+    parser, years = argparse.ArgumentParser(add_help=False), DEFAULT_EDITION.years
+    option = parser.add_argument_group("report years and dates").add_argument
+    option("--edition", default=DEFAULT_EDITION.name, help="keep these reports beside the others")
+    option("--first-year", type=int, default=years.first_year)
+    option("--start-month", type=int, choices=range(1, 13), default=years.start_month)
+    option("--years", type=int, default=years.count, help="how many the monthly report covers")
+    for name in _REPORT_DATES:
+        default = getattr(DEFAULT_EDITION, name)
+        option(f"--{name.replace('_', '-')}", type=datetime.fromisoformat, default=default)
+    return parser
+
+
+def _options(arguments: argparse.Namespace) -> RunOptions:
+    rules = CleaningRules(arguments.max_z_score, arguments.min_seconds, arguments.max_age)
+    years = OperatingYears(arguments.first_year, arguments.start_month, arguments.years)
+    dates = {name: getattr(arguments, name) for name in _REPORT_DATES}
+    edition = Edition(arguments.edition, years, **dates)
+    return RunOptions(rules, arguments.resume, arguments.strict, editions=(edition,))
 
 
 def _show_files(published: list[PublishedReport]) -> None:
-    print(*(file for report in published for file in report.files), sep="\n")
+    for report in published:
+        print(report.file)
+        if report.rows.isEmpty():
+            print(f"warning: {report.file.name} is empty; check the report dates", file=sys.stderr)

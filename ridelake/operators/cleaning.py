@@ -19,6 +19,8 @@ from ridelake.operators.trips import (
     read_trip_columns,
     type_trips,
 )
+from ridelake.runtime.concurrency import run_together
+from ridelake.runtime.location import Location
 
 _KNOWN_RIDER = "user_type IS NOT NULL AND NOT gender <=> 0"
 _MAX_INT = 2**31 - 1
@@ -77,10 +79,12 @@ def duration_moments(trips: DataFrame) -> Moments:
 
 
 def duration_outliers(
-    trips: DataFrame, max_z_score: float = DEFAULT_RULES.max_z_score
+    trips: DataFrame,
+    max_z_score: float = DEFAULT_RULES.max_z_score,
+    durations: Moments | None = None,
 ) -> DataFrame:
     """The trips of known riders that last far longer than the mean, with their ``z_score``."""
-    durations = duration_moments(trips)
+    durations = durations or duration_moments(trips)
     return (
         drop_unknown_riders(trips)
         .where(f"trip_duration_sec > {longest_duration(durations, max_z_score)}")
@@ -93,19 +97,23 @@ def clean_trips(
     with_id: bool = False,
     rules: CleaningRules = DEFAULT_RULES,
     durations: Moments | None = None,
+    working: Location | None = None,
 ) -> DataFrame:
     """Type, enrich and clean staged rows.
 
     Without ids this takes one narrow pass for the statistics and no shuffle. Ids are given before
-    cleaning and cost a sort. Pass stored ``durations`` to clean a stream or a late batch by the
-    statistics of an earlier load.
+    cleaning and cost a sort; ``add_trip_id`` explains ``working``. Pass stored ``durations`` to
+    clean a stream or a late batch by the statistics of an earlier load.
     """
-    if with_id:
-        trips = enrich_trips(type_trips(raw))
-        durations = durations or duration_moments(trips)
-    else:
-        trips = add_age(add_period(type_trips(raw, filtered_on=["start_time"])))
-        durations = durations or duration_moments(type_trips(raw))
+
+    def enriched() -> DataFrame:
+        if with_id:
+            return enrich_trips(type_trips(raw), working)
+        return add_age(add_period(type_trips(raw, filtered_on=["start_time"])))
+
+    trips, durations = run_together(
+        raw.sparkSession, enriched, lambda: durations or duration_moments(type_trips(raw))
+    )
     return (
         drop_unknown_riders(trips)
         .transform(drop_duration_outliers, durations, rules.max_z_score)

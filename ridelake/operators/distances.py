@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.geo import EARTH_RADIUS_MILES, great_circle_miles
 from ridelake.operators.ordering import number_rows
-from ridelake.operators.tuning import MAX_BROADCAST_BYTES, broadcast_if_small, measured_bytes
+from ridelake.operators.skew import lookup_join
+from ridelake.operators.tuning import broadcast_if_small
 from ridelake.runtime.scratch import checkpointed
 from ridelake.schemas import ROUTE
 
@@ -93,21 +94,14 @@ def measure_routes(
     return measured.selectExpr(*rows.columns, "distance_miles")
 
 
-def trips_with_distance(
-    trips: DataFrame,
-    distances: DataFrame,
-    stations: DataFrame,
-    max_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
+def trips_with_distance(trips: DataFrame, distances: DataFrame) -> DataFrame:
     """The trips whose route is in the stored distance table, with its ``distance_miles``.
 
-    A table over ``max_bytes`` is not joined, as that would shuffle the trips by route, hot routes
-    and all. The same miles then come from the ``stations`` that it was built from.
+    If the table is too large to broadcast, a hot route is split by bike and start time.
     """
-    if measured_bytes(distances) > max_bytes:
-        return measure_routes(trips, stations)
-    by_route = F.broadcast(distances).withColumnsRenamed(dict(zip(PAIR, ROUTE)))
-    return trips.join(by_route, list(ROUTE)).selectExpr(*trips.columns, "distance_miles")
+    by_route = distances.withColumnsRenamed(dict(zip(PAIR, ROUTE)))
+    measured = lookup_join(trips, by_route, ROUTE, spread_by=["bike_id", "start_time"])
+    return measured.selectExpr(*trips.columns, "distance_miles")
 
 
 def add_speed(trips: DataFrame) -> DataFrame:

@@ -14,10 +14,10 @@ from ridelake.functions.literals import array_literal
 from ridelake.runtime.scratch import checkpointed
 
 SLICE = "slice_no"
+# monotonically_increasing_id() counts the rows of a partition in its low 33 bits.
+ROW_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 
 _DESCENDING = " desc"
-# monotonically_increasing_id() counts the rows of a partition in its low 33 bits.
-_ROW_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
 def sort_columns(order: Sequence[str]) -> list[Column]:
@@ -78,7 +78,7 @@ def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Spark samples the cuts anew in every job, so they are checkpointed to fix them for all readers.
     """
-    positions = [f"spark_partition_id() AS {SLICE}", f"{_ROW_IN_PARTITION} AS row_in_slice"]
+    positions = [f"spark_partition_id() AS {SLICE}", f"{ROW_IN_PARTITION} AS row_in_slice"]
     return checkpointed(sort_by_keys(rows, order).selectExpr("*", *positions))
 
 

@@ -1,7 +1,5 @@
 """Audits of the input: header drift, unreadable values, file profiles and clock faults."""
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +11,12 @@ from ridelake.functions.parsing import (
     read_integer,
 )
 from ridelake.functions.wall_clock import seconds_between
+from ridelake.operators.skew import lookup_join
 from ridelake.operators.trips import is_located
 from ridelake.operators.tuning import evaluate_once
+from ridelake.runtime.scratch import checkpointed
 from ridelake.schemas import COORDINATE_COLUMNS, ROUTE, STAGED_COLUMNS
+from ridelake.sources.layouts import plain_names
 
 _INTEGERS = ("trip_duration", *ROUTE, "bike_id")
 _TIMES = ("start_time", "stop_time")
@@ -34,8 +35,7 @@ def header_drift(headers: DataFrame) -> DataFrame:
 
     Case, spaces and underscores are only spelling, and do not count as a difference.
     """
-    spelling = f"translate(field, '{string.ascii_uppercase} _', '{string.ascii_lowercase}')"
-    layouts = headers.selectExpr("file_name", f"transform(columns, field -> {spelling}) AS found")
+    layouts = headers.selectExpr("file_name", f"{plain_names('columns')} AS found")
     usual = (
         layouts.groupBy("found")
         .agg(F.expr("count(*) AS no_files"), F.expr("min(file_name) AS first_file"))
@@ -78,7 +78,6 @@ def file_quality_profile(raw: DataFrame) -> DataFrame:
 
     A row is late if it starts before the month that leads its file's name.
     """
-    different = raw.groupBy(*STAGED_COLUMNS).agg(F.expr("count(*) AS copies"))
     readings = {
         "started": parse_mixed_timestamp("start_time"),
         "born": digits_or_null("birth_year"),
@@ -87,14 +86,13 @@ def file_quality_profile(raw: DataFrame) -> DataFrame:
     }
 
     def rows_where(condition: str, name: str) -> Column:
-        return F.expr(f"sum(if({condition}, copies, 0)) AS {name}")
+        return F.expr(f"count_if({condition}) AS {name}")
 
-    return (
-        evaluate_once(different.withColumns(readings), ["started"])
+    measured = (
+        evaluate_once(raw.withColumns(readings), ["started"])
         .groupBy("file_name")
         .agg(
-            F.expr("sum(copies) AS no_rows"),
-            F.expr("sum(copies - 1) AS no_repeats"),
+            F.expr("count(*) AS no_rows"),
             rows_where("NOT located", "no_unlocated"),
             rows_where("started IS NULL", "no_bad_start"),
             rows_where("born IS NULL", "no_bad_birth"),
@@ -104,6 +102,9 @@ def file_quality_profile(raw: DataFrame) -> DataFrame:
             rows_where("year(started) * 100 + month(started) < file_month", "no_late"),
         )
     )
+    return measured.join(_repeats(raw), "file_name", "left").selectExpr(
+        "file_name", "no_rows", "coalesce(no_repeats, 0) AS no_repeats", *measured.columns[2:]
+    )
 
 
 def clock_mismatches(trips: DataFrame, tolerance_sec: int = CLOCK_TOLERANCE_SEC) -> DataFrame:
@@ -127,6 +128,21 @@ def clock_mismatches(trips: DataFrame, tolerance_sec: int = CLOCK_TOLERANCE_SEC)
     )
 
 
+def _repeats(raw: DataFrame) -> DataFrame:
+    """Per file, the rows that copy another. Only rows whose hash repeats are compared in full."""
+    hashed = raw.withColumn("row_hash", F.xxhash64(*STAGED_COLUMNS))
+    repeated = checkpointed(hashed.groupBy("row_hash").count().where("count > 1").drop("count"))
+    # Copies differ in nothing but where they were read, so that is what spreads a flood of them.
+    located = hashed.withColumn("origin", F.spark_partition_id())
+    return (
+        lookup_join(located, repeated, ["row_hash"], spread_by=["origin"])
+        .groupBy(*STAGED_COLUMNS)
+        .count()
+        .groupBy("file_name")
+        .agg(F.expr("sum(count - 1) AS no_repeats"))
+    )
+
+
 def _faults() -> dict[str, tuple[str, Column]]:
     """Per checked column, the name of its problem and the test that finds it."""
     return {

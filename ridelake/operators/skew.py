@@ -25,7 +25,7 @@ def lookup_join(
     """An inner or left join of ``rows`` to a stored ``table`` that has few rows per key.
 
     A table that measures small is broadcast, and otherwise the ``salted_sides`` are shuffled.
-    Either way the result is the same. A stream cannot be searched for hot keys, so it is not salted.
+    Either way the result is the same. A stream has no known hot keys, so it is not salted.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)

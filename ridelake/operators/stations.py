@@ -72,6 +72,14 @@ def station_variants(raw: DataFrame) -> DataFrame:
     return type_endpoints(distinct_endpoints(raw), EXACT_DEGREES).distinct()
 
 
+def variants_of(raw: DataFrame, ids: Iterable[int]) -> DataFrame:
+    """The ``station_variants`` of some ids. The other stations' endpoints are never shuffled."""
+    numbered = all_endpoints(raw).withColumn("station_id", read_integer("station_id"))
+    spellings = lookup_stations(numbered, ids).distinct()
+    as_text = spellings.withColumn("station_id", F.expr("string(station_id)"))
+    return type_endpoints(as_text, EXACT_DEGREES).distinct()
+
+
 def duplicate_station_audit(variants: DataFrame) -> DataFrame:
     """The station ids with several variants, ranked by how many they have."""
     repeated = duplicate_keys(variants, ["station_id"])

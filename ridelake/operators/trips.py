@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.parsing import digits_or_null, is_given, parse_mixed_timestamp, read_integer
 from ridelake.functions.wall_clock import period_of
-from ridelake.operators.ordering import number_rows
+from ridelake.operators.numbering import number_in_one_sort
 from ridelake.operators.tuning import evaluate_once
-from ridelake.runtime.scratch import checkpointed
+from ridelake.runtime.location import Location
+from ridelake.runtime.scratch import checkpointed, working_folder
 from ridelake.schemas import ROUTE, TRIP_COLUMNS
 
 TRIP_ORDER = ("start_time", *(name for name in TRIP_COLUMNS if name != "start_time"))
@@ -61,10 +62,16 @@ def type_trips(
     return read_trip_columns(drop_unlocated_trips(raw), keep, strict, filtered_on)
 
 
-def add_trip_id(trips: DataFrame) -> DataFrame:
-    """Add ``id``, from 1 in start-time order. The other columns break ties, so it is repeatable."""
-    # A sort reads its input twice, first for a sample, and parsing is the dearest part of that.
-    return number_rows(checkpointed(trips), TRIP_ORDER, "id")
+def add_trip_id(trips: DataFrame, working: Location | None = None) -> DataFrame:
+    """Add ``id``, from 1 in start-time order. The other columns break ties, so it is repeatable.
+
+    A job that stores the result passes its ``working`` folder, which then holds the only copy of
+    the trips. Otherwise the result is a checkpoint, cheap to read many times.
+    """
+    if working is not None:
+        return number_in_one_sort(trips, TRIP_ORDER, "id", working)
+    with working_folder(trips.sparkSession) as own:
+        return checkpointed(add_trip_id(trips, own))
 
 
 def add_period(trips: DataFrame) -> DataFrame:
@@ -78,9 +85,9 @@ def add_age(trips: DataFrame) -> DataFrame:
     return trips.selectExpr("*", "year(start_time) - birth_year AS age")
 
 
-def enrich_trips(trips: DataFrame) -> DataFrame:
+def enrich_trips(trips: DataFrame, working: Location | None = None) -> DataFrame:
     """Typed trips in start-time order, with their id, calendar keys and the rider's age."""
-    enriched = add_age(add_period(add_trip_id(trips)))
+    enriched = add_age(add_period(add_trip_id(trips, working)))
     return enriched.selectExpr(*trips.columns, "id", "period", "yr", "age", "mnt")
 
 

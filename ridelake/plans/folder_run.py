@@ -1,7 +1,9 @@
-"""The whole job: a folder of trip CSV files becomes the stored model and six exported reports."""
+"""The whole job: trip CSV files become the stored model and six exported reports."""
 
+import itertools
 import json
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -10,11 +12,26 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.errors import DataQualityError
+from ridelake.operators.checks import require_none
 from ridelake.operators.cleaning import DEFAULT_RULES, CleaningRules
 from ridelake.operators.stacking import stack
 from ridelake.plans import ingest
-from ridelake.plans.model import TripModel, store_distances, store_stations, store_trips
-from ridelake.plans.reporting import REPORTS, PublishedReport, Report
+from ridelake.plans.model import (
+    TripModel,
+    build_model,
+    store_distances,
+    store_stations,
+    store_trips,
+)
+from ridelake.plans.reporting import (
+    DEFAULT_EDITION,
+    REPORTS,
+    Edition,
+    PublishedReport,
+    Report,
+    publish_reports,
+)
+from ridelake.plans.staging import IncrementalStaging
 from ridelake.runtime.concurrency import run_together
 from ridelake.runtime.location import Location
 from ridelake.schemas import CLEAN_TRIPS, INLIER_STATIONS, STAGING, STATION_DISTANCES
@@ -30,17 +47,23 @@ class RunOptions:
 
     Attributes:
         rules: The cleaning thresholds.
-        resume: Continue the last run if it had the same folder and options and did not finish.
+        resume: Continue the last run if it had the same input and options and did not finish.
             Files that changed after it had read them wait for the next run.
         strict: Fail on any broken record, instead of only quarantining it.
         allow_empty: Publish empty reports for a folder without files. Such a folder usually means
             a failed delivery, so by default the run fails and the last reports stay.
+        editions: The sets of report years and dates to export, all from one model.
     """
 
     rules: CleaningRules = DEFAULT_RULES
     resume: bool = True
     strict: bool = False
     allow_empty: bool = False
+    editions: tuple[Edition, ...] = (DEFAULT_EDITION,)
+
+    def __post_init__(self) -> None:
+        if len({edition.name for edition in self.editions}) < len(self.editions):
+            raise ValueError("Editions need different names")
 
 
 DEFAULT_OPTIONS = RunOptions()
@@ -53,6 +76,31 @@ def csv_folder_to_reports(
     return FolderRun(Location(spark, input_folder), Warehouse(spark, output), options).finish()
 
 
+def consolidated_csv_to_reports(
+    spark: SparkSession, consolidated: str, output: str, options: RunOptions = DEFAULT_OPTIONS
+) -> list[PublishedReport]:
+    """Like ``csv_folder_to_reports``, from a headerless consolidated CSV that is left untouched."""
+    source = Location(spark, consolidated)
+    return ConsolidatedRun(source, Warehouse(spark, output), options).finish()
+
+
+def rebuild_from_staging(
+    warehouse: Warehouse, options: RunOptions = DEFAULT_OPTIONS
+) -> list[PublishedReport]:
+    """Replace the model and the reports with those of all that ``IncrementalStaging`` holds.
+
+    No input file is read again, and the staged rows stay for later loads.
+    """
+    staging = IncrementalStaging(warehouse)
+    if not options.allow_empty and staging.loaded_files().isEmpty():
+        raise DataQualityError(f"Nothing is staged in {warehouse.folder}")
+    if options.strict:
+        require_none(staging.rejected_records(), "Records have the wrong number of fields")
+    model = build_model(staging.read(), warehouse, options.rules)
+    editions = (publish_reports(model, warehouse, edition) for edition in options.editions)
+    return list(itertools.chain.from_iterable(editions))
+
+
 class RunLog:
     """The durable record of one run: a small file per finished stage, holding its result."""
 
@@ -88,7 +136,7 @@ class RunLog:
         return recorded.read_text() == settings
 
 
-class FolderRun:
+class Run(ABC):
     """One run of the job. Stages hand over through stored tables, so any can come first."""
 
     def __init__(
@@ -98,17 +146,9 @@ class FolderRun:
         self.warehouse = warehouse
         self.options = options
         self.staging = warehouse.table(STAGING)
-        settings = f"{source} {options.rules} strict={options.strict}"
+        settings = f"{source} {options.rules} strict={options.strict} {options.editions}"
         self._log = RunLog(warehouse.folder / "runs", settings, options.resume)
 
-    @cached_property
-    def files(self) -> CsvFolder:
-        """The input files, listed only if a stage that reads them has yet to run."""
-        files = CsvFolder.listed(self.source)
-        if not (files.sizes or self.options.allow_empty):
-            raise DataQualityError(f"There are no files in {self.source}")
-        return files
-
     def finish(self) -> list[PublishedReport]:
         """Do the stages that are not done yet, independent ones side by side."""
         spark, once = self.warehouse.spark, self._log.once
@@ -117,36 +157,25 @@ class FolderRun:
             once(INLIER_STATIONS.name, self.store_stations)
             once(STATION_DISTANCES.name, self.store_distances)
 
-        if self.options.strict:
-            once("checked", self.require_sound_records)
-        _, consolidated = run_together(
-            spark,
-            partial(once, "headers", self.list_headers),
-            partial(once, "consolidated", self.consolidate),
-        )
-        once(STAGING.name, partial(self.load_staging, Location(spark, consolidated)))
+        once(STAGING.name, self.load_staging)
         run_together(spark, station_tables, partial(once, CLEAN_TRIPS.name, self.store_trips))
         self.staging.drop()
         model = TripModel.read(self.warehouse)
-        published = run_together(spark, *[partial(self._publish, each, model) for each in REPORTS])
+        wanted = itertools.product(self.options.editions, REPORTS)
+        published = run_together(spark, *[partial(self._publish, model, *each) for each in wanted])
         self._log.close()
         return published
 
-    def require_sound_records(self) -> None:
-        """Fail, before anything is replaced, if any record has the wrong number of fields."""
-        ingest.quarantine_ragged_records(self.files, self.warehouse, strict=True)
-
-    def list_headers(self) -> None:
-        """Export the header of every input file."""
-        ingest.list_headers(self.files, self.warehouse)
-
-    def consolidate(self) -> str:
-        """Merge the input files, and return the path of the consolidated CSV."""
-        return ingest.consolidate(self.files, self.warehouse).uri
+    @abstractmethod
+    def consolidated(self) -> list[Location]:
+        """Where the consolidated CSV is, once any stages that make it are done."""
 
-    def load_staging(self, consolidated: Location) -> None:
+    def load_staging(self) -> None:
         """Stage the consolidated CSV."""
-        ingest.load_staging(consolidated, self.staging, self.warehouse.table(ingest.REJECTED_LINES))
+        quarantine = self.warehouse.table(ingest.REJECTED_LINES)
+        ingest.load_staging(self.consolidated(), self.staging, quarantine)
+        if self.options.strict:
+            require_none(quarantine.read(), "Records have the wrong number of fields")
 
     def store_stations(self) -> None:
         """Store the final station table."""
@@ -160,13 +189,57 @@ class FolderRun:
         """Store the cleaned trips."""
         store_trips(self.staging.read(), self.warehouse, self.options.rules)
 
-    def _publish(self, report: Report, model: TripModel) -> PublishedReport:
-        def refresh() -> list[str]:
-            return [file.name for file in report.refresh(model, self.warehouse).files]
+    def _publish(self, model: TripModel, edition: Edition, report: Report) -> PublishedReport:
+        table = self.warehouse.table(edition.own(report.spec))
+        file_name = self._log.once(
+            table.spec.name, lambda: report.refresh(model, self.warehouse, edition).file.name
+        )
+        file = self.warehouse.exports / file_name
+        return PublishedReport(report.spec, edition, table.read(), file)
+
+
+class ConsolidatedRun(Run):
+    """A run whose source is a consolidated CSV file or folder."""
+
+    def consolidated(self) -> list[Location]:
+        if not self.source.exists():
+            raise FileNotFoundError(f"There is no file or folder {self.source}")
+        return [self.source]
+
+
+class FolderRun(Run):
+    """A run whose source is a folder of trip files."""
+
+    @cached_property
+    def files(self) -> CsvFolder:
+        """The input files, listed only if a stage that reads them has yet to run."""
+        files = CsvFolder.listed(self.source)
+        if not (files.sizes or self.options.allow_empty):
+            raise DataQualityError(f"There are no files in {self.source}")
+        return files
+
+    def consolidated(self) -> list[Location]:
+        spark, once = self.warehouse.spark, self._log.once
+        if self.options.strict:
+            once("checked", self.require_sound_records)
+        _, batches = run_together(
+            spark,
+            partial(once, "headers", self.list_headers),
+            partial(once, "consolidated", self.consolidate),
+        )
+        return [Location(spark, batch) for batch in batches]
+
+    def require_sound_records(self) -> None:
+        """Fail, before anything is replaced, if any record has the wrong number of fields."""
+        ingest.quarantine_ragged_records(self.files, self.warehouse, strict=True)
+
+    def list_headers(self) -> None:
+        """Export the header of every input file."""
+        ingest.list_headers(self.files, self.warehouse)
 
-        file_names = self._log.once(report.spec.name, refresh)
-        files = [self.warehouse.exports / name for name in file_names]
-        return PublishedReport(report.spec, self.warehouse.table(report.spec).read(), files)
+    def consolidate(self) -> list[str]:
+        """Merge the input files, and return the paths of the consolidated CSV."""
+        return [batch.uri for batch in ingest.consolidate(self.files, self.warehouse)]
 
 
 def describe_outputs(model: TripModel, published: list[PublishedReport]) -> DataFrame:
@@ -175,7 +248,7 @@ def describe_outputs(model: TripModel, published: list[PublishedReport]) -> Data
         INLIER_STATIONS.name: model.stations,
         STATION_DISTANCES.name: model.distances,
         CLEAN_TRIPS.name: model.trips,
-        **{report.spec.name: report.read_files() for report in published},
+        **{report.spec.name: report.read_file() for report in published},
     }
     return stack(
         rows.selectExpr(

@@ -1,22 +1,34 @@
 """From a folder of CSV files, by way of one consolidated CSV, to the staging table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridelake.errors import DataQualityError
 from ridelake.operators.checks import require_none
 from ridelake.operators.quality import PROBLEMS_DDL, find_problems
 from ridelake.runtime.concurrency import run_together
 from ridelake.runtime.location import Location
-from ridelake.runtime.scratch import checkpointed
+from ridelake.runtime.scratch import temporary_folder, working_folder
 from ridelake.schemas import STAGED_DDL, TableSpec
-from ridelake.sources.csv_folder import CsvFolder, header_audit, ragged_records, read_csv_folder
-from ridelake.sources.csv_records import read_consolidated, write_consolidated
+from ridelake.sources.consolidated import read_consolidated, write_consolidated
+from ridelake.sources.csv_folder import (
+    CsvFolder,
+    header_audit,
+    ragged_records,
+    read_csv_folder,
+    read_drifted_folder,
+)
+from ridelake.sources.csv_records import ACCEPTED, REJECTED
 from ridelake.sources.exports import export_field_lists
 from ridelake.sources.tables import Table, Warehouse
 
-REJECTED_RECORDS = TableSpec(
-    "rejected_records", "file_name string, no_fields int, line_text string", sparse=True
-)
+REJECTED_DDL = "file_name string, no_fields int, line_text string"
+
+REJECTED_RECORDS = TableSpec("rejected_records", f"{REJECTED_DDL}, batch string", sparse=True)
+REALIGNED_STAGING = TableSpec("realigned_staging", f"{STAGED_DDL}, layout string")
+REJECTED_REALIGNED = TableSpec("rejected_realigned", REJECTED_DDL, sparse=True)
 REJECTED_LINES = TableSpec("rejected_lines", "no_fields int, line_text string", sparse=True)
 RAGGED_RECORDS = TableSpec(
     "ragged_records", "file_name string, line_no bigint, no_fields int, line_text string"
@@ -31,40 +43,60 @@ QUARANTINED = "quarantined"
 
 def list_headers(folder: CsvFolder, warehouse: Warehouse) -> DataFrame:
     """Export ``headers.csv``, each file's header followed by its name, and return the headers."""
-    headers = checkpointed(header_audit(folder))
+    headers = header_audit(folder)
     listed = headers.selectExpr("file_name", "array_append(columns, file_name) AS fields")
     export_field_lists(listed, warehouse.exports, "headers", ["file_name"])
     return headers
 
 
-def consolidate(folder: CsvFolder, warehouse: Warehouse, append: bool = False) -> Location:
-    """Merge the folder's records into the consolidated CSV, and return where that is.
+def consolidate(
+    folder: CsvFolder, warehouse: Warehouse, append_as: str | None = None
+) -> list[Location]:
+    """Merge the folder's records into the consolidated CSV, and return the folders that hold it.
 
     Records with the wrong number of fields go to ``rejected_records``. Both outputs replace
-    earlier ones, or with ``append`` add to them.
+    earlier ones, or with ``append_as`` are added to them as the one batch of that name.
     """
-    accepted, rejected = read_csv_folder(folder)
-    quarantine = warehouse.table(REJECTED_RECORDS)
-    if append and quarantine.exists():
-        rejected = quarantine.read().unionByName(rejected)
-    consolidated, _ = run_together(
-        warehouse.spark,
-        lambda: write_consolidated(accepted, warehouse.folder / "consolidated", append),
-        lambda: quarantine.replace(rejected),
-    )
-    return consolidated
+    target, quarantine = warehouse.folder / "consolidated", warehouse.table(REJECTED_RECORDS)
+    with working_folder(warehouse.spark) as working:
+        records = read_csv_folder(folder, working)
+        rejected = records.rejected.withColumn("batch", F.lit(append_as or ""))
+        if append_as and quarantine.exists():
+            rejected = quarantine.read().where(F.col("batch") != append_as).unionByName(rejected)
+        batches, _ = run_together(
+            warehouse.spark,
+            lambda: write_consolidated(records.accepted, target, append_as),
+            lambda: quarantine.replace(rejected),
+        )
+    return batches
 
 
 def load_staging(
-    consolidated: Location, staging: Table, quarantine: Table, header: bool = False
+    consolidated: Sequence[Location], staging: Table, quarantine: Table, header: bool = False
 ) -> DataFrame:
-    """Replace the staging table with a consolidated CSV's records; quarantine its broken lines."""
-    records = read_consolidated(consolidated, header)
-    staged, _ = run_together(
-        consolidated.spark,
-        lambda: staging.replace(records.accepted),
-        lambda: quarantine.replace(records.rejected),
-    )
+    """Replace the staging table with a consolidated CSV's records; quarantine its broken lines.
+
+    One pass writes the lines into a folder per status, and that of the accepted becomes the table.
+    """
+    with temporary_folder(staging.versions.folder) as working:
+        sorted_out = working / "lines"
+        lines = read_consolidated(consolidated, header, working).lines
+        lines.write.partitionBy("status").parquet(sorted_out.uri)
+        rejected = (sorted_out / f"status={REJECTED}").make_folder()
+        reader = working.spark.read.schema(quarantine.spec.columns)
+        quarantine.replace(reader.parquet(rejected.pattern))
+        return staging.adopt(sorted_out / f"status={ACCEPTED}")
+
+
+def stage_drifted_files(folder: CsvFolder, warehouse: Warehouse) -> DataFrame:
+    """Stage a folder by each file's own header, so that no value lands in the wrong column."""
+    with working_folder(warehouse.spark) as working:
+        records = read_drifted_folder(folder, working)
+        staged, _ = run_together(
+            warehouse.spark,
+            lambda: warehouse.table(REALIGNED_STAGING).replace(records.accepted),
+            lambda: warehouse.table(REJECTED_REALIGNED).replace(records.rejected),
+        )
     return staged
 
 

@@ -13,7 +13,7 @@ from ridelake.operators.distances import PAIR, station_distances, trips_with_dis
 from ridelake.operators.ordering import in_sorted_ranges
 from ridelake.operators.stations import inlier_stations, station_catalog
 from ridelake.runtime.concurrency import run_together
-from ridelake.runtime.scratch import checkpointed, working_folder, written
+from ridelake.runtime.scratch import working_folder, written
 from ridelake.schemas import CLEAN_TRIPS, INLIER_STATIONS, ROUTE, STATION_DISTANCES
 from ridelake.sources.tables import Table, Warehouse
 
@@ -36,7 +36,7 @@ class TripModel:
 
     def measured_trips(self) -> DataFrame:
         """The trips that have a distance, with their ``distance_miles``."""
-        return trips_with_distance(self.trips, self.distances, self.stations)
+        return trips_with_distance(self.trips, self.distances)
 
     def describe(self) -> DataFrame:
         """Per table, empty or not: ``table_name``, ``no_rows`` and different ``no_stations``."""
@@ -50,7 +50,10 @@ class TripModel:
 def build_model(
     raw: DataFrame, warehouse: Warehouse, rules: CleaningRules = DEFAULT_RULES
 ) -> TripModel:
-    """Replace the model tables with those of the staged rows, which are left untouched."""
+    """Replace the model tables with those of the staged rows, which are left untouched.
+
+    Working copies, and earlier versions that the same warehouse wrote, are gone on return.
+    """
 
     def station_tables() -> tuple[DataFrame, DataFrame]:
         stations = store_stations(raw, warehouse)
@@ -66,20 +69,22 @@ def store_stations(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the final station table. The working catalogue is dropped afterwards."""
     with working_folder(warehouse.spark) as working:
         stations = inlier_stations(written(station_catalog(raw), working))
-        return warehouse.table(INLIER_STATIONS).replace(stations, check=require_unique_stations)
+        return warehouse.table(INLIER_STATIONS).rebuild(stations, check=require_unique_stations)
 
 
 def store_distances(stations: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the distance table, ordered by its two station ids."""
-    return warehouse.table(STATION_DISTANCES).replace(station_distances(stations))
+    return warehouse.table(STATION_DISTANCES).rebuild(station_distances(stations))
 
 
 def store_trips(
     raw: DataFrame, warehouse: Warehouse, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """Replace the cleaned trips, stored by month. The sort that gave them ids also orders them."""
-    trips = clean_trips(raw, with_id=True, rules=rules).sortWithinPartitions(*_MONTH_ORDER)
-    return warehouse.table(CLEAN_TRIPS).replace(trips, check=require_unique_trip_ids)
+    with working_folder(warehouse.spark) as working:
+        trips = clean_trips(raw, with_id=True, rules=rules, working=working)
+        by_month = trips.sortWithinPartitions(*_MONTH_ORDER)
+        return warehouse.table(CLEAN_TRIPS).rebuild(by_month, check=require_unique_trip_ids)
 
 
 def write_time_partitioned(trips: DataFrame, table: Table) -> DataFrame:
@@ -87,8 +92,9 @@ def write_time_partitioned(trips: DataFrame, table: Table) -> DataFrame:
 
     Tasks get equal ranges of time rather than a month each, so a busy month has many writers.
     """
-    ranges = in_sorted_ranges(checkpointed(table.conform(trips)), ["start_time"])
-    return table.replace(ranges.sortWithinPartitions(*_MONTH_ORDER))
+    with working_folder(trips.sparkSession) as working:
+        ranges = in_sorted_ranges(written(table.conform(trips), working), ["start_time"])
+        return table.replace(ranges.sortWithinPartitions(*_MONTH_ORDER))
 
 
 def _describe(rows: DataFrame, name: str, id_columns: tuple[str, ...]) -> DataFrame:

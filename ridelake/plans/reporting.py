@@ -1,11 +1,14 @@
 """Store the dashboard reports and export them as CSV."""
 
+import re
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from ridelake.functions.labels import REPORTED_YEARS, OperatingYears
 from ridelake.operators import reports
 from ridelake.operators.stacking import stack
 from ridelake.plans.model import TripModel
@@ -16,17 +19,47 @@ from ridelake.sources.exports import export_csv, read_export
 from ridelake.sources.tables import Warehouse
 
 
+@dataclass(frozen=True)
+class Edition:
+    """The years and dates that one set of the six reports covers. They never change the model.
+
+    Attributes:
+        name: Any but ``default`` is appended to the names of the edition's tables and files.
+        years: The operating years of the monthly report.
+        stations_from, stations_until: The first and the last start in the two station reports.
+        mileage_after: The mileage report counts the starts strictly after this.
+    """
+
+    name: str = "default"
+    years: OperatingYears = REPORTED_YEARS
+    stations_from: datetime = reports.STATION_REPORTS_FROM
+    stations_until: datetime = reports.STATION_REPORTS_UNTIL
+    mileage_after: datetime = reports.MILEAGE_AFTER
+
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[\w-]+", self.name):
+            raise ValueError(f"{self.name!r} cannot be part of a file name")
+
+    def own(self, spec: TableSpec) -> TableSpec:
+        """A report's table in this edition."""
+        return spec if self.name == Edition.name else replace(spec, name=f"{spec.name}.{self.name}")
+
+
+DEFAULT_EDITION = Edition()
+
+
 @dataclass(frozen=True)
 class PublishedReport:
-    """A report's stored rows and the files that they were exported to."""
+    """A report's stored rows in one edition, and the file that they were exported to."""
 
     spec: TableSpec
+    edition: Edition
     rows: DataFrame
-    files: list[Location]
+    file: Location
 
-    def read_files(self) -> DataFrame:
+    def read_file(self) -> DataFrame:
         """The rows as the dashboards will get them."""
-        return read_export(self.files, self.spec.columns)
+        return read_export(self.file, self.spec.columns)
 
 
 @dataclass(frozen=True)
@@ -35,17 +68,20 @@ class Report:
 
     spec: TableSpec
     order: tuple[str, ...]
-    compute: Callable[[TripModel], DataFrame]
+    compute: Callable[[TripModel, Edition], DataFrame]
 
-    def publish(self, rows: DataFrame, warehouse: Warehouse) -> PublishedReport:
+    def publish(
+        self, rows: DataFrame, warehouse: Warehouse, edition: Edition = DEFAULT_EDITION
+    ) -> PublishedReport:
         """Replace the report's table and its exported file with these rows."""
-        stored = warehouse.table(self.spec).replace(rows)
-        files = export_csv(stored, warehouse.exports, self.spec.name, self.order)
-        return PublishedReport(self.spec, stored, files)
+        table = warehouse.table(edition.own(self.spec))
+        stored = table.replace(rows)
+        file = export_csv(stored, warehouse.exports, table.spec.name, self.order)
+        return PublishedReport(self.spec, edition, stored, file)
 
-    def refresh(self, model: TripModel, warehouse: Warehouse) -> PublishedReport:
+    def refresh(self, model: TripModel, warehouse: Warehouse, edition: Edition) -> PublishedReport:
         """Compute the report from a model and publish it."""
-        return self.publish(self.compute(model), warehouse)
+        return self.publish(self.compute(model, edition), warehouse, edition)
 
 
 TRIPS_BY_MONTH = Report(
@@ -54,27 +90,31 @@ TRIPS_BY_MONTH = Report(
         "period string, real_period string, user_type string, gender string, no_trips bigint",
     ),
     ("period", "user_type", "gender"),
-    lambda model: reports.trips_by_month(model.trips),
+    lambda model, edition: reports.trips_by_month(model.trips, edition.years),
 )
 TRIPS_BY_SEASON_HOUR = Report(
     TableSpec("trips_by_season_hour", "season string, hour int, no_trips bigint"),
     ("season", "hour"),
-    lambda model: reports.trips_by_season_hour(model.trips),
+    lambda model, _: reports.trips_by_season_hour(model.trips),
 )
 DEPARTURES_BY_STATION = Report(
     TableSpec("departures_by_station", "period string, start_station_id int, no_trips bigint"),
     ("no_trips desc", "period", "start_station_id"),
-    lambda model: reports.departures_by_station(model.trips),
+    lambda model, edition: reports.departures_by_station(
+        model.trips, edition.stations_from, edition.stations_until
+    ),
 )
 ARRIVALS_BY_STATION = Report(
     TableSpec("arrivals_by_station", "period string, end_station_id int, no_trips bigint"),
     ("no_trips desc", "period", "end_station_id"),
-    lambda model: reports.arrivals_by_station(model.trips),
+    lambda model, edition: reports.arrivals_by_station(
+        model.trips, edition.stations_from, edition.stations_until
+    ),
 )
 DURATION_BY_AGE = Report(
     TableSpec("duration_by_age", "age int, avg double"),
     ("age",),
-    lambda model: reports.duration_by_age(model.trips),
+    lambda model, _: reports.duration_by_age(model.trips),
 )
 BIKE_MILEAGE = Report(
     TableSpec(
@@ -82,7 +122,7 @@ BIKE_MILEAGE = Report(
         "bike_id int, avg_miles double, total_aprox_miles decimal(25,5), no_trips bigint",
     ),
     ("bike_id",),
-    lambda model: reports.bike_mileage(model.measured_trips()),
+    lambda model, edition: reports.bike_mileage(model.measured_trips(), edition.mileage_after),
 )
 
 REPORTS = (
@@ -95,6 +135,7 @@ REPORTS = (
 )
 
 _STACKED_COLUMNS = (
+    "edition",
     "report",
     "period",
     "real_period",
@@ -113,13 +154,19 @@ _STACKED_COLUMNS = (
 )
 
 
-def publish_reports(model: TripModel, warehouse: Warehouse) -> list[PublishedReport]:
+def publish_reports(
+    model: TripModel, warehouse: Warehouse, edition: Edition = DEFAULT_EDITION
+) -> list[PublishedReport]:
     """Compute, store and export all six reports from one model."""
-    jobs = [partial(report.refresh, model, warehouse) for report in REPORTS]
+    jobs = [partial(report.refresh, model, warehouse, edition) for report in REPORTS]
     return run_together(warehouse.spark, *jobs)
 
 
 def stack_reports(published: Iterable[PublishedReport]) -> DataFrame:
-    """The six exported reports as one table led by ``report``, null where one lacks a column."""
-    named = [one.read_files().selectExpr(f"'{one.spec.name}' AS report", "*") for one in published]
-    return stack(named).selectExpr(*_STACKED_COLUMNS)
+    """Exported reports as one table led by ``edition`` and ``report``, with nulls to fill it."""
+
+    def named(report: PublishedReport) -> DataFrame:
+        names = (f"'{report.edition.name}' AS edition", f"'{report.spec.name}' AS report")
+        return report.read_file().selectExpr(*names, "*")
+
+    return stack(map(named, published)).selectExpr(*_STACKED_COLUMNS)

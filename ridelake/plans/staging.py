@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.deliveries import latest_deliveries
 from ridelake.operators.tuning import broadcast_if_small
-from ridelake.plans.ingest import REJECTED_RECORDS
+from ridelake.plans.ingest import REJECTED_DDL
 from ridelake.runtime.concurrency import run_together
-from ridelake.runtime.scratch import checkpointed
+from ridelake.runtime.scratch import checkpointed, working_folder
 from ridelake.schemas import STAGED_COLUMNS, STAGED_DDL, TableSpec
 from ridelake.sources.csv_folder import CsvFolder, read_csv_folder
 from ridelake.sources.tables import Warehouse
 
 STAGED_LOADS = TableSpec("staged_loads", f"{STAGED_DDL}, load_no int")
-REJECTED_LOADS = TableSpec("rejected_loads", REJECTED_RECORDS.columns, sparse=True)
+REJECTED_LOADS = TableSpec("rejected_loads", REJECTED_DDL, sparse=True)
 LOADED_FILES = TableSpec(
     "loaded_files", "file_name string, delivered_at timestamp_ntz, load_no int"
 )
@@ -59,8 +59,10 @@ class IncrementalStaging:
         """Load the files whose names no earlier load took, and return the load's number."""
         arrived = pa.table({"file_name": pa.array(folder.file_names, pa.string())})
         new = self._spark.createDataFrame(arrived).join(self._ledger.read(), "file_name", "anti")
-        records = read_csv_folder(folder.only({row.file_name for row in new.collect()}))
-        return self._load(records.accepted, new.selectExpr("*", _UNDATED), records.rejected)
+        new_files = folder.only({row.file_name for row in new.collect()})
+        with working_folder(self._spark) as working:
+            records = read_csv_folder(new_files, working)
+            return self._load(records.accepted, new.selectExpr("*", _UNDATED), records.rejected)
 
     def replace_redelivered_files(self, redeliveries: DataFrame) -> int:
         """Load each file's latest delivery, unless it has that or a later one already."""

@@ -7,7 +7,7 @@ from ridelake.operators.cleaning import clean_trips
 from ridelake.operators.sampling import stratified_sample
 from ridelake.operators.trips import type_trips
 from ridelake.schemas import TRIP_COLUMNS
-from ridelake.sources.exports import export_csv
+from ridelake.sources.exports import export_csv_parts
 from ridelake.sources.inputs import read_raw_trips
 from ridelake.sources.tables import Warehouse
 
@@ -38,5 +38,5 @@ def sample_trips_by_month(spark: SparkSession, data_dir: str, seed: int = 0) ->
     )
     warehouse = Warehouse.fresh(spark)
     sample = warehouse.materialize(drawn, "trip_sample")
-    export_csv(sample, warehouse.exports, "trip_sample", ["id"])
+    export_csv_parts(sample, warehouse.exports, "trip_sample", ["id"])
     return sample

@@ -1,30 +1,64 @@
 """Queries that load trip files: headers, broken records, consolidation, staging, the whole job."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake.functions.labels import OperatingYears
 from ridelake.operators import quality
 from ridelake.plans import folder_run, ingest
-from ridelake.plans.reporting import stack_reports
+from ridelake.plans.reporting import DEFAULT_EDITION, Edition, stack_reports
 from ridelake.plans.staging import IncrementalStaging
-from ridelake.runtime.scratch import checkpointed, fresh_location
+from ridelake.runtime.scratch import fresh_location
 from ridelake.schemas import STAGING
 from ridelake.sources import csv_folder
 from ridelake.sources.archive import archived_files, deliver_files, restore_folder, restore_text
+from ridelake.sources.consolidated import read_consolidated
 from ridelake.sources.csv_folder import CsvFolder
-from ridelake.sources.csv_records import read_consolidated
 from ridelake.sources.inputs import read_input
 from ridelake.sources.tables import Warehouse
 
 FIRST_LOAD_AT = datetime(2019, 6, 1)
 
+# The reports moved on to the operating year that opened in June 2020.
+FOLLOWING_YEAR = Edition(
+    name="custom",
+    years=OperatingYears(first_year=2019, start_month=6, count=2),
+    stations_from=datetime(2020, 6, 1),
+    stations_until=datetime(2021, 5, 31),
+    mileage_after=datetime(2020, 5, 31),
+)
+
 
 def csv_folder_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the archived folder, and return the six reports as exported."""
     source, output = restore_folder(spark, data_dir), fresh_location(spark, "warehouse")
     options = folder_run.RunOptions(allow_empty=True)
-    return stack_reports(folder_run.csv_folder_to_reports(spark, source.uri, output.uri, options))
+    published = folder_run.csv_folder_to_reports(spark, source.uri, output.uri, options)
+    return stack_reports(published).drop("edition")
+
+
+def consolidated_csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job on the archived consolidated CSV, for two editions of the reports."""
+    source = restore_text(read_input(spark, data_dir, "consolidated_lines")).uri
+    options = folder_run.RunOptions(editions=(DEFAULT_EDITION, FOLLOWING_YEAR))
+    output = fresh_location(spark, "warehouse").uri
+    return stack_reports(folder_run.consolidated_csv_to_reports(spark, source, output, options))
+
+
+def rebuild_from_appended_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the reports after the first and the last load of ``append_new_files``.
+
+    The final reports, which are returned, equal those of ``csv_folder_to_reports``.
+    """
+    warehouse, options = Warehouse.fresh(spark), folder_run.RunOptions(allow_empty=True)
+    staging, arrivals = IncrementalStaging(warehouse), _folder_at_each_load(spark, data_dir)
+    staging.append_new_files(next(arrivals))
+    folder_run.rebuild_from_staging(warehouse, options)
+    for folder in arrivals:
+        staging.append_new_files(folder)
+    return stack_reports(folder_run.rebuild_from_staging(warehouse, options)).drop("edition")
 
 
 def read_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +79,12 @@ def header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and positions at which loading by position would misplace values."""
-    return quality.header_drift(checkpointed(csv_folder.header_audit(_folder(spark, data_dir))))
+    return quality.header_drift(csv_folder.header_audit(_folder(spark, data_dir)))
+
+
+def realign_drifted_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the archived folder by each file's own header, whatever its order of columns."""
+    return ingest.stage_drifted_files(_folder(spark, data_dir), Warehouse.fresh(spark))
 
 
 def reject_ragged_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +97,7 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     consolidated = restore_text(read_input(spark, data_dir, "consolidated_lines"))
     quarantine = warehouse.table(ingest.REJECTED_LINES)
-    return ingest.load_staging(consolidated, warehouse.table(STAGING), quarantine)
+    return ingest.load_staging([consolidated], warehouse.table(STAGING), quarantine)
 
 
 def append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +106,17 @@ def append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     The first load runs at ``FIRST_LOAD_AT``, the second once all files are in, and a third finds
     nothing left to do.
     """
-    files = archived_files(spark, data_dir)
+    staging = IncrementalStaging(Warehouse.fresh(spark))
+    for folder in _folder_at_each_load(spark, data_dir):
+        staging.append_new_files(folder)
+    return staging.read().drop("delivered_at")
+
+
+def _folder_at_each_load(spark: SparkSession, data_dir: str) -> Iterator[CsvFolder]:
+    files, folder = archived_files(spark, data_dir), fresh_location(spark, "input")
     early = [file for file in files if file.arrived_at < FIRST_LOAD_AT]
-    folder, staging = fresh_location(spark, "input"), IncrementalStaging(Warehouse.fresh(spark))
     for arrivals in (early, files[len(early) :], []):
-        staging.append_new_files(CsvFolder.listed(deliver_files(arrivals, folder)))
-    return staging.read().drop("delivered_at")
+        yield CsvFolder.listed(deliver_files(arrivals, folder))
 
 
 def _folder(spark: SparkSession, data_dir: str) -> CsvFolder:

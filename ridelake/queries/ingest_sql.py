@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from ridelake.queries.reports_sql import ALL_REPORTS, over_model
+from ridelake.queries.reports_sql import ALL_REPORTS, over_model, six_reports, stacked
 from ridelake.schemas import FILE_COLUMNS, STAGED_COLUMNS
 
 _FIELD = ',(?:"((?:[^"]|"")*)"?)?([^,]*)'
@@ -76,3 +76,42 @@ APPEND_NEW_FILES = f"""
 SELECT records.*, if(arrived_at < TIMESTAMP '2019-06-01', 1, 2) AS load_no
 FROM ({CONSOLIDATE_TRIP_FILES}) records JOIN trip_files ON file_path = file_name
 """
+
+REBUILD_FROM_APPENDED_FILES = CSV_FOLDER_TO_REPORTS
+
+_FOLLOWING_YEAR = six_reports(
+    """CASE WHEN period BETWEEN '201906' AND '202005' THEN '1st yr Jun 2019 - May 2020'
+            WHEN period BETWEEN '202006' AND '202105' THEN '2nd yr Jun 2020 - May 2021' END""",
+    "start_time BETWEEN TIMESTAMP '2020-06-01' AND TIMESTAMP '2021-05-31'",
+    "2020-05-31",
+)
+
+CONSOLIDATED_CSV_TO_REPORTS = over_model(
+    f"""SELECT 'default' AS edition, * FROM ({ALL_REPORTS})
+        UNION ALL SELECT 'custom', * FROM ({stacked(_FOLLOWING_YEAR)})""",
+    f"({LOAD_STAGING})",
+)
+
+_NAMES = [name.replace("_", "") for name in FILE_COLUMNS]
+_BY_NAME = [
+    f"""nullif(fields[coalesce(list_position(header, '{plain}'),
+                               if(header[{own}] IN {_NAMES}, NULL, {own}))], '') AS {name}"""
+    for own, (name, plain) in enumerate(zip(FILE_COLUMNS, _NAMES), 1)
+]
+
+REALIGN_DRIFTED_FILES = f"""
+WITH headers AS (
+    SELECT file_name,
+           [translate(field, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ _', 'abcdefghijklmnopqrstuvwxyz')
+            FOR field IN "columns"] AS header,
+           list_has_any(header, {_NAMES}) AS headed
+    FROM ({HEADER_AUDIT})
+)
+SELECT {", ".join(_BY_NAME)}, file_name,
+       CASE WHEN NOT headed THEN 'headerless'
+            WHEN len(header) = 15 AND list_bool_and(
+                [header[n] = {_NAMES}[n] OR header[n] NOT IN {_NAMES} FOR n IN range(1, 16)])
+            THEN 'usual' ELSE 'realigned' END AS layout
+FROM ({_FOLDER_LINES}) JOIN headers USING (file_name)
+WHERE NOT (headed AND is_header) AND len(fields) = if(headed, len(header), 15)
+"""

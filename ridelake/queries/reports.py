@@ -56,7 +56,7 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all six reports from one stored model, and return the files' rows as one table."""
     warehouse = Warehouse.fresh(spark)
     model = build_model(read_raw_trips(spark, data_dir), warehouse)
-    return reporting.stack_reports(reporting.publish_reports(model, warehouse))
+    return reporting.stack_reports(reporting.publish_reports(model, warehouse)).drop("edition")
 
 
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,42 +32,50 @@ def over_model(query: str, source: str = "raw_trips") -> str:
     """
 
 
-def _station_report(side: str) -> str:
+def six_reports(real_period: str, in_station_reports: str, mileage_after: str) -> dict[str, str]:
+    """The reports over a model, given a trip's operating year, if any, and the other dates."""
+    station_report = f"""
+        SELECT period, {{}}_station_id, count(*) AS no_trips
+        FROM trips WHERE {in_station_reports} GROUP BY ALL
+    """
+    return {
+        "trips_by_month": f"""
+            SELECT period, {real_period} AS real_period, user_type, {GENDER} AS gender,
+                   count(*) AS no_trips
+            FROM trips WHERE real_period IS NOT NULL GROUP BY ALL
+        """,
+        "trips_by_season_hour": f"""
+            SELECT {SEASON} AS season, hour(start_time)::INTEGER AS hour, count(*) AS no_trips
+            FROM trips GROUP BY ALL
+        """,
+        "departures_by_station": station_report.format("start"),
+        "arrivals_by_station": station_report.format("end"),
+        "duration_by_age": """
+            SELECT age, avg(trip_duration_sec // 60) AS avg FROM trips GROUP BY ALL
+        """,
+        "bike_mileage": f"""
+            SELECT bike_id,
+                   sum(distance_miles)::DOUBLE / count(*) AS avg_miles,
+                   sum(distance_miles)::DECIMAL(25, 5) AS total_aprox_miles,
+                   count(*) AS no_trips
+            FROM measured WHERE start_time > TIMESTAMP '{mileage_after}' GROUP BY ALL
+        """,
+    }
+
+
+def stacked(reports: dict[str, str]) -> str:
+    """The six reports as one table."""
+    named = [f"SELECT '{name}' AS report, * FROM ({query})" for name, query in reports.items()]
     return f"""
-    SELECT period, {side}_station_id, count(*) AS no_trips
-    FROM trips WHERE {IN_STATION_REPORTS} GROUP BY ALL
+    SELECT report, period, real_period, user_type, gender, season, hour, start_station_id,
+           end_station_id, age, bike_id, no_trips, avg, avg_miles, total_aprox_miles
+    FROM ({" UNION ALL BY NAME ".join(named)})
     """
 
 
-REPORTS = {
-    "trips_by_month": f"""
-        SELECT period, {REAL_PERIOD} AS real_period, user_type, {GENDER} AS gender,
-               count(*) AS no_trips
-        FROM trips WHERE {IN_OPERATING_YEARS} GROUP BY ALL
-    """,
-    "trips_by_season_hour": f"""
-        SELECT {SEASON} AS season, hour(start_time)::INTEGER AS hour, count(*) AS no_trips
-        FROM trips GROUP BY ALL
-    """,
-    "departures_by_station": _station_report("start"),
-    "arrivals_by_station": _station_report("end"),
-    "duration_by_age": "SELECT age, avg(trip_duration_sec // 60) AS avg FROM trips GROUP BY ALL",
-    "bike_mileage": """
-        SELECT bike_id,
-               sum(distance_miles)::DOUBLE / count(*) AS avg_miles,
-               sum(distance_miles)::DECIMAL(25, 5) AS total_aprox_miles,
-               count(*) AS no_trips
-        FROM measured WHERE start_time > TIMESTAMP '2019-12-31' GROUP BY ALL
-    """,
-}
-
-_NAMED_REPORTS = [f"SELECT '{name}' AS report, * FROM ({query})" for name, query in REPORTS.items()]
-
-ALL_REPORTS = f"""
-SELECT report, period, real_period, user_type, gender, season, hour, start_station_id,
-       end_station_id, age, bike_id, no_trips, avg, avg_miles, total_aprox_miles
-FROM ({" UNION ALL BY NAME ".join(_NAMED_REPORTS)})
-"""
+REPORTS = six_reports(REAL_PERIOD, IN_STATION_REPORTS, "2019-12-31")
+
+ALL_REPORTS = stacked(REPORTS)
 
 BUILD_TRIP_MODEL = over_model("""
 SELECT 'inlier_stations' AS table_name, count(*) AS no_rows,

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import stations
 from ridelake.operators.model_views import catalog_and_trips
+from ridelake.operators.ordering import preview
+from ridelake.operators.stacking import stack
 from ridelake.plans import model, refresh
-from ridelake.schemas import STATION_VARIANTS
+from ridelake.schemas import INLIER_STATIONS, STATION_DISTANCES, STATION_VARIANTS
 from ridelake.sources.inputs import read_raw_trips
 from ridelake.sources.tables import Warehouse
 
@@ -27,8 +29,7 @@ def duplicate_station_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recorded name and position of ``STATIONS_TO_INSPECT``."""
-    variants = stations.station_variants(read_raw_trips(spark, data_dir))
-    return stations.lookup_stations(variants, STATIONS_TO_INSPECT)
+    return stations.variants_of(read_raw_trips(spark, data_dir), STATIONS_TO_INSPECT)
 
 
 def station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,17 @@ def station_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.store_distances(final, Warehouse.fresh(spark))
 
 
+def preview_station_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the final stations and their distances, and show any hundred rows of each."""
+    warehouse = Warehouse.fresh(spark)
+    final = model.store_stations(read_raw_trips(spark, data_dir), warehouse)
+    model.store_distances(final, warehouse)
+    return stack(
+        preview(warehouse.table(spec).read()).selectExpr(f"'{spec.name}' AS table_name", "*")
+        for spec in (INLIER_STATIONS, STATION_DISTANCES)
+    )
+
+
 def rejected_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations that the final table lacks, and the cleaned trips that lose their distance."""
     return stations.rejected_stations(*catalog_and_trips(read_raw_trips(spark, data_dir)))

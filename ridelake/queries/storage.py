@@ -8,29 +8,34 @@ from ridelake.operators.stacking import stack
 from ridelake.operators.trips import type_trips
 from ridelake.schemas import (
     INLIER_STATIONS,
+    STAGED_DDL,
     STATION_CATALOG,
     STATION_COLUMNS,
     STATION_VARIANTS,
     TYPED_TRIPS,
+    TableSpec,
 )
-from ridelake.sources import csv_folder, csv_records, exports
+from ridelake.sources import consolidated, csv_folder, exports
 from ridelake.sources.archive import restore_folder
 from ridelake.sources.inputs import read_raw_trips, read_redeliveries
 from ridelake.sources.tables import Warehouse
 
+MULTILINE_ROWS = TableSpec("multiline_rows", STAGED_DDL, sparse=True)
+
 
 def tag_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines, of any kind, each file of the archived folder contributes to a scan."""
     folder = csv_folder.CsvFolder.listed(restore_folder(spark, data_dir))
-    lines = csv_folder.tag_source_file(folder.scan(folder.sizes, "text"))
+    lines = csv_folder.tag_source_file(folder.scan(folder.sizes))
     return lines.groupBy("file_name").agg(F.expr("count(*) AS no_lines"))
 
 
 def write_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unload the staging table as a consolidated CSV."""
-    target = Warehouse.fresh(spark).folder / "consolidated"
-    consolidated = csv_records.write_consolidated(read_raw_trips(spark, data_dir), target)
-    return csv_records.read_consolidated(consolidated).accepted
+    """Unload the staging table as a consolidated CSV, setting rows with a line break aside."""
+    raw, warehouse = read_raw_trips(spark, data_dir), Warehouse.fresh(spark)
+    target, quarantine = warehouse.folder / "consolidated", warehouse.table(MULTILINE_ROWS)
+    batches = consolidated.write_consolidated(raw, target, quarantine=quarantine)
+    return consolidated.read_consolidated(batches).accepted
 
 
 def insert_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,5 +71,5 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     variants = stations.station_variants(read_raw_trips(spark, data_dir))
     stored = warehouse.table(STATION_VARIANTS).replace(variants)
-    files = exports.export_csv(stored, warehouse.exports, STATION_VARIANTS.name, STATION_COLUMNS)
-    return exports.read_export(files, STATION_VARIANTS.columns)
+    file = exports.export_csv(stored, warehouse.exports, STATION_VARIANTS.name, STATION_COLUMNS)
+    return exports.read_export(file, STATION_VARIANTS.columns)

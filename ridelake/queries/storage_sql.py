@@ -11,7 +11,10 @@ WHERE NOT contains(file_path, '/')
 GROUP BY file_path
 """
 
-WRITE_CONSOLIDATED = r"""SELECT nullif(COLUMNS('(.*)'), '') AS "\1" FROM raw_trips"""
+WRITE_CONSOLIDATED = r"""
+SELECT nullif(COLUMNS('(.*)'), '') AS "\1" FROM raw_trips
+WHERE regexp_full_match(coalesce(COLUMNS(*), ''), '[^\r\n]*')
+"""
 
 INSERT_TYPED = f"{typed('raw_trips')} UNION ALL {typed('trip_redeliveries')}"
 

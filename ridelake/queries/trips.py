@@ -6,7 +6,8 @@ from ridelake.operators import cleaning, cutoff, ordering, trips
 from ridelake.operators.checks import require_unique_trip_ids
 from ridelake.operators.reports import STATION_REPORTS_FROM, STATION_REPORTS_UNTIL
 from ridelake.plans import model
-from ridelake.runtime.scratch import checkpointed
+from ridelake.runtime.concurrency import run_together
+from ridelake.runtime.scratch import working_folder, written
 from ridelake.schemas import ENRICHED_TRIPS, TRIP_DDL, TYPED_TRIPS, TableSpec
 from ridelake.sources.inputs import read_raw_trips
 from ridelake.sources.tables import Warehouse
@@ -22,8 +23,9 @@ MONTHLY_TRIPS = TableSpec("monthly_trips", f"{TRIP_DDL}, period string", partiti
 def type_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed trips that have both stations, in start-time order."""
     typed = trips.type_trips(read_raw_trips(spark, data_dir))
-    in_order = ordering.sort_by_keys(checkpointed(typed), ["start_time"])
-    return Warehouse.fresh(spark).table(TYPED_TRIPS).replace(in_order)
+    with working_folder(spark) as working:
+        in_order = ordering.sort_by_keys(written(typed, working), ["start_time"])
+        return Warehouse.fresh(spark).table(TYPED_TRIPS).replace(in_order)
 
 
 def preview_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +35,10 @@ def preview_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed trips with a repeatable serial id, calendar keys and the rider's age."""
-    enriched = trips.enrich_trips(trips.type_trips(read_raw_trips(spark, data_dir)))
+    typed = trips.type_trips(read_raw_trips(spark, data_dir))
     table = Warehouse.fresh(spark).table(ENRICHED_TRIPS)
-    return table.replace(enriched, check=require_unique_trip_ids)
+    with working_folder(spark) as working:
+        return table.replace(trips.enrich_trips(typed, working), check=require_unique_trip_ids)
 
 
 def deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +49,15 @@ def deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ids of the trips that cleaning removes for lasting far longer than the mean."""
-    numbered = trips.add_trip_id(trips.type_trips(read_raw_trips(spark, data_dir)))
+    typed = trips.type_trips(read_raw_trips(spark, data_dir))
     table = Warehouse.fresh(spark).table(DURATION_OUTLIERS)
-    return table.replace(cleaning.duration_outliers(numbered))
+    with working_folder(spark) as working:
+        numbered, durations = run_together(
+            spark,
+            lambda: trips.add_trip_id(typed, working),
+            lambda: cleaning.duration_moments(typed),
+        )
+        return table.replace(cleaning.duration_outliers(numbered, durations=durations))
 
 
 def converged_duration_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:

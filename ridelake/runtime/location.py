@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import copy
 import re
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -73,14 +75,14 @@ class Location:
         """Put a short text into a file here, which appears complete or not at all."""
         self.write_bytes(text.encode())
 
-    def write_bytes(self, content: bytes) -> None:
-        """Like ``write_text``, for any short content."""
+    def write_bytes(self, content: bytes, followed_by: Iterable[Location] = ()) -> None:
+        """Like ``write_text``. Other files can follow the content; they stream through a buffer."""
         draft = self.parent / f"_{self.name}.draft"
-        stream = self._files.create(draft._path, True)
-        try:
+        with closing(self._files.create(draft._path, True)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
+            for file in followed_by:
+                with closing(file._files.open(file._path)) as source:
+                    source.transferTo(stream)
         draft.move_to(self)
 
     def read_text(self) -> str:
@@ -89,11 +91,8 @@ class Location:
 
     def read_bytes(self) -> bytes:
         """The content of a short file."""
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def move_to(self, target: Location) -> None:
         """Rename to ``target``, whose folder must exist. A file there gets the new content."""

@@ -15,6 +15,7 @@ from ridelake.operators.tuning import broadcast_if_small
 from ridelake.runtime.location import Location
 from ridelake.runtime.scratch import checkpointed, fresh_location
 from ridelake.runtime.session import shuffle_partitions
+from ridelake.sources.exports import task_number
 from ridelake.sources.file_names import stored_name
 from ridelake.sources.inputs import read_input
 
@@ -52,7 +53,7 @@ def restore_files(
     holding = fresh_location(lines.sparkSession, "restored")
     _in_pieces(lines, max_whole_lines).write.partitionBy("file_id").text(holding.uri)
     pieces = defaultdict(list)
-    for part in sorted(holding.glob("file_id=*/part-*"), key=_task_number):
+    for part in sorted(holding.glob("file_id=*/part-*"), key=task_number):
         pieces[int(part.parent.name.removeprefix("file_id="))].append(part)
     files = [
         RestoredFile(row.file_path, row.arrived_at, tuple(pieces[row.file_id]))
@@ -98,7 +99,3 @@ def _in_pieces(lines: DataFrame, max_whole_lines: int) -> DataFrame:
         .sortWithinPartitions("file_id", "line_id")
         .selectExpr("file_id", "line_text")
     )
-
-
-def _task_number(part: Location) -> int:
-    return int(part.name.split("-")[1])

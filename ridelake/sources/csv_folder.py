@@ -1,33 +1,34 @@
 """A folder of trip CSV files, read as a batch or watched as a stream.
 
-Every file directly in the folder counts, whatever its extension, except those that Spark hides
-(names that begin with ``_`` or ``.``). Subfolders do not count. The first line of a file that is
-not blank is its header, whatever it says.
+Every file directly in the folder counts, whatever its extension. Subfolders do not. The first line
+of a file that is not blank is its header, whatever it says. No file is passed over silently: if one
+has content under a name that Spark refuses to read, the load fails and names it.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.errors import DataQualityError
 from ridelake.functions.csv_fields import has_content, split_fields
-from ridelake.runtime.concurrency import run_together
+from ridelake.operators.skew import lookup_join
 from ridelake.runtime.location import Location
 from ridelake.runtime.scratch import checkpointed
 from ridelake.schemas import FILE_COLUMNS
-from ridelake.sources.csv_records import LINE_DDL, WHOLE_LINES, Records, split_records
+from ridelake.sources.csv_records import (
+    LINE_DDL,
+    Records,
+    in_sequence,
+    in_splits,
+    split_headed_records,
+)
 from ridelake.sources.feeds import watch_files
 from ridelake.sources.file_names import file_and_piece, source_file_name, source_piece_no
-
-logger = logging.getLogger(__name__)
-
-# Up to this size, scanning a file for its header beats starting a job to read only its top.
-MAX_SCANNED_BYTES = 16 * 1024 * 1024
+from ridelake.sources.layouts import HEADERLESS, file_layouts
 
 _SPLIT = ["file_name", "piece_no", "block_start"]
 
@@ -41,13 +42,12 @@ class CsvFolder:
 
     @classmethod
     def listed(cls, location: Location) -> CsvFolder:
-        """List the folder now."""
-        sizes = location.file_sizes()
-        visible = {name: size for name, size in sizes.items() if name[0] not in "._"}
-        if hidden := [name for name, size in sizes.items() if size and name not in visible]:
-            logger.warning("Skipping hidden files in %s: %s", location, ", ".join(hidden))
-        complete = {name for name, piece_no in map(file_and_piece, visible) if piece_no == 0}
-        return cls(location, visible).only(complete)
+        """List the folder now. Empty hidden files, such as ``_SUCCESS``, are only markers."""
+        sizes = _visible_sizes(location)
+        pieces = set(map(file_and_piece, sizes))
+        if headless := sorted({name for name, _ in pieces if (name, 0) not in pieces}):
+            raise DataQualityError(f"Files in {location} lack their first piece: {headless}")
+        return cls(location, sizes)
 
     @property
     def file_names(self) -> list[str]:
@@ -59,10 +59,10 @@ class CsvFolder:
         kept = {n: size for n, size in self.sizes.items() if file_and_piece(n)[0] in file_names}
         return CsvFolder(self.location, kept)
 
-    def scan(self, names: Collection[str], source: str, **options) -> DataFrame:
-        """The ``line_text`` of some of the listed entries, through a Spark data source."""
-        reader = self.location.spark.read.format(source).schema(LINE_DDL).options(**options)
-        return reader.load([(self.location / name).pattern for name in names])
+    def scan(self, names: Collection[str]) -> DataFrame:
+        """The ``line_text`` of some of the listed entries."""
+        reader = self.location.spark.read.schema(LINE_DDL)
+        return reader.text([(self.location / name).pattern for name in names])
 
 
 def tag_source_file(scan: DataFrame) -> DataFrame:
@@ -70,51 +70,51 @@ def tag_source_file(scan: DataFrame) -> DataFrame:
     return scan.withColumn("file_name", source_file_name())
 
 
-def read_csv_folder(folder: CsvFolder) -> Records:
-    """The records below the headers, as the 15 text columns of a trip file plus ``file_name``."""
-    continuing = {name for name in folder.sizes if file_and_piece(name)[1] > 0}
-    headed = folder.sizes.keys() - continuing
-    lines = tag_source_file(folder.scan(headed, "csv", header=True, **WHOLE_LINES))
-    if continuing:
-        lines = lines.unionByName(tag_source_file(folder.scan(continuing, "csv", **WHOLE_LINES)))
-    return split_records(lines, FILE_COLUMNS)
+def read_csv_folder(folder: CsvFolder, working: Location | None = None) -> Records:
+    """All lines from one scan. Records have a trip file's 15 fields by position, and ``file_name``.
+
+    They are kept in ``working``, or else in a checkpoint.
+    """
+    return folder_records(in_splits(folder.scan(folder.sizes)), working)
+
+
+def read_drifted_folder(folder: CsvFolder, working: Location | None = None) -> Records:
+    """Like ``read_csv_folder``, but by each file's own header, and with the file's ``layout``."""
+    layouts = checkpointed(file_layouts(header_audit(folder)))
+    lines = _of_files(in_splits(folder.scan(folder.sizes)))
+    laid_out = lookup_join(in_sequence(lines), layouts, ["file_name"], ["line_text"], "left")
+    headed = F.expr(f"headed AND layout != '{HEADERLESS}'")
+    return split_headed_records(laid_out.withColumn("headed", headed), FILE_COLUMNS, working)
 
 
 def watch_csv_folder(folder: Location) -> DataFrame:
-    """A stream of the lines below the headers of arriving files: ``line_text``, ``file_name``.
+    """A stream of all lines of the arriving files, whose batches ``folder_records`` reads.
 
     Files must appear whole, so write them elsewhere and move them in.
     """
+    _visible_sizes(folder)
     depth = len([part for part in folder.uri.split("/") if part])
     at_top = f"regexp_count(_metadata.file_path, '/+') = {depth}"
+    return in_splits(watch_files(folder, "text", LINE_DDL).where(at_top))
 
-    def lines(headed: bool) -> DataFrame:
-        scan = watch_files(folder, "csv", LINE_DDL, header=headed, **WHOLE_LINES)
-        return tag_source_file(scan.where(at_top).where((source_piece_no() == 0) == headed))
 
-    return lines(headed=True).unionByName(lines(headed=False))
+def folder_records(lines: DataFrame, working: Location | None = None) -> Records:
+    """Sort out the lines of whole trip files, as they come from a scan ``in_splits``."""
+    return split_headed_records(in_sequence(_of_files(lines)), FILE_COLUMNS, working)
 
 
-def header_audit(folder: CsvFolder, max_scanned_bytes: int = MAX_SCANNED_BYTES) -> DataFrame:
+def header_audit(folder: CsvFolder) -> DataFrame:
     """One row per file that has a header: ``file_name`` and the header's fields, ``columns``.
 
-    Small files are scanned together. Of a large file only the top is read.
+    One job looks at the first split of every file. A second looks further into those few files
+    whose first split is blank, if there are any.
     """
-    spark = folder.location.spark
-    firsts = {name: size for name, size in folder.sizes.items() if file_and_piece(name)[1] == 0}
-    large = [name for name, size in firsts.items() if size > max_scanned_bytes]
-    headers = (
-        _positioned(folder.scan(firsts.keys() - large, "text"))
-        .where(has_content("line_text"))
-        .groupBy("scanned_name")
-        .agg(F.expr("min_by(line_text, struct(block_start, row_id)) AS line_text"))
-        .select(source_file_name("scanned_name").alias("file_name"), "line_text")
-    )
-    if large:
-        tops = run_together(spark, *[partial(_first_line, folder, name) for name in large])
-        found = [(file_and_piece(name)[0], top[0]) for name, top in zip(large, tops) if top]
-        headers = headers.union(spark.createDataFrame(found, f"file_name string, {LINE_DDL}"))
-    return headers.select("file_name", split_fields("line_text").alias("columns"))
+    firsts = [name for name in folder.sizes if file_and_piece(name)[1] == 0]
+    tops = checkpointed(_first_lines(in_splits(folder.scan(firsts)).where("block_start = 0")))
+    if blank := {row.file_name for row in tops.where("line_text IS NULL").collect()}:
+        further = in_splits(folder.scan(folder.only(blank).sizes.keys() & firsts))
+        tops = tops.union(checkpointed(_first_lines(further)))
+    return tops.dropna().select("file_name", split_fields("line_text").alias("columns"))
 
 
 def ragged_records(folder: CsvFolder) -> DataFrame:
@@ -137,7 +137,7 @@ def ragged_records(folder: CsvFolder) -> DataFrame:
 
 def _line_groups(folder: CsvFolder) -> DataFrame:
     """Per split, a row for each ``line`` of the wrong width and one, with a null, for the rest."""
-    lines = _positioned(folder.scan(folder.sizes, "text")).withColumns(
+    lines = in_sequence(in_splits(folder.scan(folder.sizes))).withColumns(
         {"filled": has_content("line_text"), "no_fields": F.size(split_fields("line_text"))}
     )
     ragged = f"filled AND no_fields != {len(FILE_COLUMNS)}"
@@ -172,15 +172,26 @@ def _split_offsets(groups: DataFrame) -> DataFrame:
     )
 
 
-def _positioned(scan: DataFrame) -> DataFrame:
-    """Add each line's split and a ``row_id`` that counts up by one within the split."""
-    return scan.selectExpr(
-        "line_text",
-        "_metadata.file_name AS scanned_name",
-        "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS row_id",
-    )
+def _visible_sizes(folder: Location) -> dict[str, int]:
+    sizes = folder.file_sizes()
+    hidden = {name for name in sizes if name[0] in "._" or name.endswith("._COPYING_")}
+    if unreadable := sorted(name for name in hidden if sizes[name]):
+        raise DataQualityError(f"Spark cannot read the hidden files in {folder}: {unreadable}")
+    return {name: size for name, size in sizes.items() if name not in hidden}
+
+
+def _of_files(lines: DataFrame) -> DataFrame:
+    """Add each line's ``file_name``, and whether it is in the piece that the header is in."""
+    named = lines.withColumn("file_name", source_file_name("scanned_name"))
+    return named.withColumn("headed", source_piece_no("scanned_name") == 0)
 
 
-def _first_line(folder: CsvFolder, name: str) -> Row | None:
-    return folder.scan([name], "text").where(has_content("line_text")).first()
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Per file, the first of these lines that is not blank, or null."""
+    position = F.when(has_content("line_text"), F.struct("block_start", "row_id"))
+    return (
+        in_sequence(lines)
+        .groupBy("scanned_name")
+        .agg(F.min_by("line_text", position).alias("line_text"))
+        .select(source_file_name("scanned_name").alias("file_name"), "line_text")
+    )

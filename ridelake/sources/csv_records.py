@@ -1,72 +1,96 @@
-"""From lines of CSV to records of text columns, and the consolidated CSV in between.
+"""From lines of CSV to records of text columns.
 
-Fields are taken by position, never by header name. A line with the wrong number of fields is set
-aside rather than padded or cut, since its values would land in the wrong columns.
+Every line is split once and gets one status: ``blank``, ``header``, ``accepted`` or ``rejected``. A
+line with the wrong number of fields is rejected rather than padded or cut, since its values would
+land in the wrong columns.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridelake.functions.csv_fields import has_content, split_fields
-from ridelake.operators.tuning import evaluate_once
+from ridelake.operators.tuning import broadcast_if_small, evaluate_once
 from ridelake.runtime.location import Location
-from ridelake.schemas import STAGED_COLUMNS
-from ridelake.sources.exports import CSV_OPTIONS
-from ridelake.sources.tables import Versions
+from ridelake.runtime.scratch import checkpointed, written
 
 LINE_DDL = "line_text string"
+BLANK, HEADER, ACCEPTED, REJECTED = "blank", "header", "accepted", "rejected"
 
-# Spark's CSV reader drops headers and blank lines in the same pass that reads a file's splits in
-# parallel. A line cannot hold a carriage return, so with these options it comes through whole.
-WHOLE_LINES = {"sep": "\r\r", "quote": "\r"}
+_SPLIT = ("scanned_name", "block_start")
 
 
-class Records(NamedTuple):
-    """Lines divided by whether they have the declared number of fields."""
+@dataclass(frozen=True)
+class Records:
+    """All ``lines`` with their ``status``, their ``no_fields`` and their values in ``columns``."""
 
-    accepted: DataFrame
-    rejected: DataFrame
+    lines: DataFrame
+    columns: Sequence[str]
+
+    @property
+    def accepted(self) -> DataFrame:
+        """The sound records, followed by the other columns that their lines had."""
+        return self.lines.where(f"status = '{ACCEPTED}'").drop("status", "no_fields", "line_text")
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The broken lines, unchanged in ``line_text``."""
+        return self.lines.where(f"status = '{REJECTED}'").drop("status", *self.columns)
 
 
 def split_records(lines: DataFrame, columns: Sequence[str]) -> Records:
     """Split each ``line_text`` into the text ``columns``, carrying the lines' other columns along.
 
-    Empty fields become null and all other text stays as it is. A rejected line keeps its text and
-    gains ``no_fields``.
+    Fields go by position, unless the lines have a ``width`` to meet and ``picks``, the position of
+    the field that each column takes. Empty fields become null and all other text stays as it is.
     """
-    carried = [name for name in lines.columns if name != "line_text"]
+    picking = "picks" in lines.columns
+    carried = [name for name in lines.columns if name not in ("line_text", "width", "picks")]
+    positions = [f"picks[{index}]" if picking else index for index in range(len(columns))]
+    fits = f"size(fields) = {'width' if picking else len(columns)}"
     split = evaluate_once(lines.withColumn("fields", split_fields("line_text")), ["fields"])
-    values = [f"nullif(fields[{index}], '') AS {name}" for index, name in enumerate(columns)]
-    fits = f"size(fields) = {len(columns)}"
-    return Records(
-        split.where(fits).selectExpr(*values, *carried),
-        split.where(f"NOT {fits}").selectExpr(*carried, "size(fields) AS no_fields", "line_text"),
+    sorted_out = split.withColumn("filled", has_content("line_text")).selectExpr(
+        *(f"nullif(get(fields, {at}), '') AS {name}" for at, name in zip(positions, columns)),
+        *carried,
+        "size(fields) AS no_fields",
+        f"if({fits}, NULL, line_text) AS line_text",
+        f"if(filled, if({fits}, '{ACCEPTED}', '{REJECTED}'), '{BLANK}') AS status",
+    )
+    return Records(sorted_out, columns)
+
+
+def in_splits(scan: DataFrame) -> DataFrame:
+    """Add the split that each row of a file scan or file stream is in."""
+    return scan.selectExpr(
+        "*", "_metadata.file_name AS scanned_name", "_metadata.file_block_start AS block_start"
     )
 
 
-def write_consolidated(staged: DataFrame, target: Location, append: bool = False) -> Location:
-    """Write staged rows as a headerless CSV data set, and return the folder that holds it.
+def in_sequence(lines: DataFrame) -> DataFrame:
+    """Add a ``row_id`` that counts up by one within each split. It holds for one scan only."""
+    return lines.withColumn("row_id", F.monotonically_increasing_id())
+
 
-    The rows replace the data set at ``target``, or with ``append`` are added to it.
+def split_headed_records(
+    lines: DataFrame, columns: Sequence[str], working: Location | None = None
+) -> Records:
+    """``split_records`` for lines ``in_splits`` and ``in_sequence``, marked if ``headed``.
+
+    The header is the first line that is not blank, whatever it says. Which that is shows only after
+    the scan, so its outcome is stored, in ``working`` or else as a checkpoint.
     """
-    writer = staged.selectExpr(*STAGED_COLUMNS).write.options(**CSV_OPTIONS)
-    versions = Versions(target)
-    if append and (current := versions.current()):
-        writer.csv(current.uri, mode="append")
-        return current
-    version = versions.begin()
-    writer.csv(version.uri)
-    versions.publish(version)
-    return version
-
-
-def read_consolidated(source: Location, header: bool = False) -> Records:
-    """Read a consolidated CSV file or folder. Without a ``header``, every line is a record."""
-    reader = source.spark.read.schema(LINE_DDL)
-    if header:
-        lines = reader.csv(source.pattern, header=True, **WHOLE_LINES)
-    else:
-        lines = reader.text(source.pattern)
-    return split_records(lines.where(has_content("line_text")), STAGED_COLUMNS)
+    outcome = split_records(lines, columns).lines
+    stored = written(outcome, working) if working else checkpointed(outcome)
+    headers = checkpointed(
+        stored.where(f"headed AND status != '{BLANK}'")
+        .groupBy(*_SPLIT)
+        .agg(F.expr("min(row_id) AS row_id"))
+        .groupBy("scanned_name")
+        .agg(F.expr("min_by(row_id, block_start) AS row_id"))
+        .selectExpr("row_id", f"'{HEADER}' AS first")
+    )
+    marked = stored.join(broadcast_if_small(headers), "row_id", "left")
+    marked = marked.withColumn("status", F.coalesce("first", "status"))
+    return Records(marked.drop("first", "headed", "row_id", *_SPLIT), columns)

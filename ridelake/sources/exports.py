@@ -1,19 +1,19 @@
 """CSV files for dashboards and charting tools.
 
-A file appears complete or not at all, and takes the place of an earlier export of that name. Up
-to ``ROWS_PER_FILE`` rows make one file. More are sorted and written in parallel, and continue in
-``<name>.2-of-3.csv`` and so on. The rows are counted first, so pass stored ones.
+The caller chooses the layout, never the size: ``export_csv`` always gives one file and
+``export_csv_parts`` always a folder. Either appears complete or not at all, and wholly takes the
+place of an earlier export of that name. The rows are read twice, so pass stored ones.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from ridelake.functions.csv_fields import join_fields
-from ridelake.operators.ordering import sort_columns
+from ridelake.operators.ordering import sort_by_keys
 from ridelake.runtime.location import Location
 from ridelake.runtime.scratch import temporary_folder
+from ridelake.sources.tables import Versions
 
 # RFC 4180 quoting, applied only where needed, with outer spaces kept.
 CSV_OPTIONS = {
@@ -24,52 +24,55 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-ROWS_PER_FILE = 5_000_000
-
 # With a Unicode noncharacter as the null marker, only a bare empty field is null: "" stays text.
 _UNUSED_TEXT = chr(0xFFFF)
 
 
-def export_csv(
-    rows: DataFrame,
-    folder: Location,
-    name: str,
-    order: Sequence[str],
-    rows_per_file: int = ROWS_PER_FILE,
-) -> list[Location]:
-    """Write the rows in order, under a header, to ``<name>.csv`` and return the files written."""
-    writer = _in_file_order(rows, order, rows_per_file).write.format("csv")
-    return _save_as(writer.options(header=True, **CSV_OPTIONS), folder, name)
+def export_csv(rows: DataFrame, folder: Location, name: str, order: Sequence[str]) -> Location:
+    """Write a report in order, under one header, to ``<name>.csv``, and return that file.
+
+    Tasks sort and format the rows side by side, and their output is then joined as plain bytes.
+    """
+    writer = sort_by_keys(rows, order).write.format("csv").options(**CSV_OPTIONS)
+    return _save_as(writer, folder / f"{name}.csv", header=",".join(rows.columns) + "\n")
+
+
+def export_csv_parts(
+    rows: DataFrame, folder: Location, name: str, order: Sequence[str]
+) -> Location:
+    """Write rows that grow with the trips as a new version of ``<name>/``, and return that folder.
+
+    Its parts follow the order, and each has a header.
+    """
+    versions = Versions(folder / name)
+    version = versions.begin()
+    sort_by_keys(rows, order).write.options(header=True, **CSV_OPTIONS).csv(version.uri)
+    versions.publish(version)
+    return version
 
 
 def export_field_lists(
     rows: DataFrame, folder: Location, name: str, order: Sequence[str]
-) -> list[Location]:
+) -> Location:
     """Write the array ``fields`` of each row as one line, however long, without a header."""
-    lines = _in_file_order(rows, order, ROWS_PER_FILE).select(join_fields("fields"))
-    return _save_as(lines.write.format("text"), folder, name)
+    lines = sort_by_keys(rows, order).select(join_fields("fields"))
+    return _save_as(lines.write.format("text"), folder / f"{name}.csv", header="")
 
 
-def read_export(files: Sequence[Location], columns: str) -> DataFrame:
-    """Read the files of ``export_csv`` under the given DDL, every value as it was exported."""
+def read_export(export: Location, columns: str) -> DataFrame:
+    """Read an exported file or folder under the given DDL, every value as it was exported."""
     options = {**CSV_OPTIONS, "nullValue": _UNUSED_TEXT, "multiLine": True, "mode": "FAILFAST"}
-    reader = files[0].spark.read.schema(columns).options(header=True, **options)
-    return reader.csv([file.pattern for file in files])
+    return export.spark.read.schema(columns).options(header=True, **options).csv(export.pattern)
 
 
-def _in_file_order(rows: DataFrame, order: Sequence[str], rows_per_file: int) -> DataFrame:
-    keys = sort_columns(order)
-    no_files = math.ceil(rows.count() / rows_per_file)
-    divided = rows.repartitionByRange(no_files, *keys) if no_files > 1 else rows.coalesce(1)
-    return divided.sortWithinPartitions(*keys)
+def task_number(part: Location) -> int:
+    """Which task of its job wrote a part file."""
+    return int(part.name.split("-")[1])
 
 
-def _save_as(writer: DataFrameWriter, folder: Location, name: str) -> list[Location]:
-    with temporary_folder(folder) as working:
+def _save_as(writer: DataFrameWriter, file: Location, header: str) -> Location:
+    with temporary_folder(file.parent) as working:
         writer.save(working.uri)
-        parts = working.glob("part-*")
-        files = [folder / f"{name}.csv"]
-        files += [folder / f"{name}.{n}-of-{len(parts)}.csv" for n in range(2, len(parts) + 1)]
-        for part, file in zip(parts, files, strict=True):
-            part.move_to(file)
-    return files
+        parts = sorted(working.glob("part-*"), key=task_number)
+        file.write_bytes(header.encode(), followed_by=parts)
+    return file

@@ -1,9 +1,9 @@
 """How a trip file is named in a folder.
 
 Normally a file carries its own name. One too long for a single task to write, or with a name that
-Spark would skip or take for an archive, is stored as ``<percent-encoded name>.piece-000000``,
-``.piece-000001`` and so on. The readers treat the pieces as one file, headed by the first, so
-that one is delivered last: a listing ignores the others until it is there.
+Spark would skip or take for an archive, is stored as ``<percent-encoded name>`` followed by
+``.ridelake-piece-000000``, ``-000001`` and so on. The readers treat the pieces as one file, headed
+by the first. That one is delivered last, and a listing fails while it is missing.
 """
 
 import re
@@ -12,7 +12,8 @@ from urllib.parse import quote, unquote
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PIECE = r"^(.*)\.piece-(\d{6})$"
+_MARK = ".ridelake-piece-"
+_PIECE = rf"^(.*){re.escape(_MARK)}(\d{{6}})$"
 _READABLE_AS_IS = re.compile(r"[^\W_][\w +()\[\].,&-]*\.(csv|txt)", re.ASCII | re.IGNORECASE)
 
 
@@ -21,7 +22,7 @@ def stored_name(file_name: str, piece_no: int = 0) -> str:
     if piece_no == 0 and _READABLE_AS_IS.fullmatch(file_name):
         return file_name
     encoded = re.sub(r"^[._]", lambda hiding: f"%{ord(hiding[0]):X}", quote(file_name, safe=""))
-    return f"{encoded}.piece-{piece_no:06d}"
+    return f"{encoded}{_MARK}{piece_no:06d}"
 
 
 def file_and_piece(name_in_folder: str) -> tuple[str, int]:
@@ -49,4 +50,4 @@ def source_piece_no(scanned_name: str = "_metadata.file_name") -> Column:
 
 
 def _is_piece(scanned_name: str) -> str:
-    return f"contains({scanned_name}, '.piece-') AND {scanned_name} RLIKE r'{_PIECE}'"
+    return f"contains({scanned_name}, '{_MARK}') AND {scanned_name} RLIKE r'{_PIECE}'"

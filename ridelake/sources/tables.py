@@ -52,6 +52,11 @@ class Versions:
             (self._next() / _DROPPED).touch()
         self.remove_own()
 
+    def remove_superseded(self) -> None:
+        """Delete the versions that this object began before its last. Their readers will fail."""
+        while len(self._own) > 1:
+            self._own.pop(0).remove()
+
     def remove_own(self) -> None:
         """Delete the versions that this object began, and no others."""
         while self._own:
@@ -65,9 +70,9 @@ class Versions:
 class Table:
     """A table with declared column types that is replaced as a whole."""
 
-    def __init__(self, folder: Location, spec: TableSpec) -> None:
+    def __init__(self, versions: Versions, spec: TableSpec) -> None:
         self.spec = spec
-        self.versions = Versions(folder)
+        self.versions = versions
 
     def exists(self) -> bool:
         """Whether a complete version is there to read."""
@@ -98,8 +103,21 @@ class Table:
         self.versions.publish(version)
         return stored
 
+    def rebuild(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
+        """``replace`` the rows, and free the earlier versions that the same warehouse wrote."""
+        stored = self.replace(rows, check)
+        self.versions.remove_superseded()
+        return stored
+
+    def adopt(self, files: Location) -> DataFrame:
+        """Move a folder of Parquet files, if it was written at all, in as the next version."""
+        version = self.versions.begin()
+        files.make_folder().move_to(version)
+        self.versions.publish(version)
+        return _read(version.spark, self.spec, [version])
+
     def drop(self) -> None:
-        """Drop the table if it exists. Only files written through this object are deleted."""
+        """Drop the table if it exists, and delete the files that the same warehouse wrote."""
         self.versions.drop()
 
 
@@ -112,7 +130,7 @@ class AppendTable:
 
     def batch(self, batch_no: int) -> Table:
         """One batch, as a table of its own."""
-        return Table(self.folder / f"batch-{batch_no:08d}", self.spec)
+        return Table(Versions(self.folder / f"batch-{batch_no:08d}"), self.spec)
 
     def batch_numbers(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -132,7 +150,7 @@ class AppendTable:
         return _read(self.folder.spark, self.spec, [published[number] for number in wanted])
 
     def _published(self) -> dict[int, Location]:
-        versions = (marker.parent for marker in self.folder.glob(f"batch-*/version-*/{_PUBLISHED}"))
+        versions = current_versions(self.folder, "batch-*")
         return {folder_number(version.parent): version for version in versions}
 
 
@@ -191,12 +209,16 @@ class KeyedTable:
 
 
 class Warehouse:
-    """An output place: one folder per table, and the exported files in ``exports``."""
+    """An output place: one folder per table, and the exported files in ``exports``.
+
+    The object remembers which table versions it wrote. Only those can be deleted through it.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Location(spark, path)
         self.exports = self.folder / "exports"
+        self._versions: dict[str, Versions] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
@@ -205,7 +227,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table of that name, whether or not it is stored yet."""
-        return Table(self.folder / spec.name, spec)
+        return Table(self._versions.setdefault(spec.name, Versions(self.folder / spec.name)), spec)
 
     def append_table(self, spec: TableSpec) -> AppendTable:
         """The append-only table of that name."""
@@ -221,6 +243,12 @@ class Warehouse:
         return self.table(TableSpec(name, columns)).replace(rows)
 
 
+def current_versions(folder: Location, pattern: str) -> list[Location]:
+    """The last published version of each data set that matches a pattern below a folder."""
+    versions = [marker.parent for marker in folder.glob(f"{pattern}/version-*/{_PUBLISHED}")]
+    return list({version.parent.uri: version for version in versions}.values())
+
+
 def folder_number(folder: Location) -> int:
     """The number that ends a name such as ``batch-00000012``."""
     return int(folder.name.rpartition("-")[2])

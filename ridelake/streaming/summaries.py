@@ -19,7 +19,7 @@ from ridelake.operators.trips import type_trips
 from ridelake.plans.model import store_distances, store_stations
 from ridelake.plans.reporting import BIKE_MILEAGE
 from ridelake.runtime.concurrency import run_together
-from ridelake.schemas import INLIER_STATIONS, STATION_DDL, STATION_DISTANCES, TableSpec
+from ridelake.schemas import STATION_DDL, STATION_DISTANCES, TableSpec
 from ridelake.streaming.job import LiveSummary
 
 DURATION_STATS = TableSpec("duration_stats", MOMENTS_DDL)
@@ -102,6 +102,5 @@ class LiveBikeMileage(LiveSummary):
     def summarise(self, raw: DataFrame) -> DataFrame:
         durations = Moments.from_row(self.warehouse.table(DURATION_STATS).read().first())
         distances = self.warehouse.table(STATION_DISTANCES).read()
-        stations = self.warehouse.table(INLIER_STATIONS).read()
         trips = clean_trips(raw, durations=durations)
-        return bike_mileage(trips_with_distance(trips, distances, stations))
+        return bike_mileage(trips_with_distance(trips, distances))

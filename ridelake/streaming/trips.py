@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ridelake.operators.trips import add_period, type_trips
-from ridelake.plans.ingest import REJECTED_RECORDS
+from ridelake.plans.ingest import REJECTED_DDL
 from ridelake.runtime.concurrency import run_together
-from ridelake.schemas import FILE_COLUMNS, TRIP_COLUMNS, TRIP_DDL, TableSpec
-from ridelake.sources.csv_records import split_records
+from ridelake.runtime.scratch import working_folder
+from ridelake.schemas import TRIP_COLUMNS, TRIP_DDL, TableSpec
+from ridelake.sources.csv_folder import folder_records
 from ridelake.sources.tables import Warehouse
 from ridelake.streaming.job import StreamJob
 
-REJECTED_ARRIVALS = TableSpec("rejected_arrivals", REJECTED_RECORDS.columns, sparse=True)
+REJECTED_ARRIVALS = TableSpec("rejected_arrivals", REJECTED_DDL, sparse=True)
 
 
 class ArrivingTrips(StreamJob):
@@ -32,13 +33,14 @@ class ArrivingTrips(StreamJob):
         return self._trips.read()
 
     def _append(self, lines: DataFrame, batch_no: int) -> None:
-        records = split_records(lines, FILE_COLUMNS)
-        trips = add_period(type_trips(records.accepted, keep=["file_name"]))
-        run_together(
-            lines.sparkSession,
-            lambda: self._trips.batch(batch_no).replace(trips),
-            lambda: self.rejected.batch(batch_no).replace(records.rejected),
-        )
+        with working_folder(lines.sparkSession) as working:
+            records = folder_records(lines, working)
+            trips = add_period(type_trips(records.accepted, keep=["file_name"]))
+            run_together(
+                lines.sparkSession,
+                lambda: self._trips.batch(batch_no).replace(trips),
+                lambda: self.rejected.batch(batch_no).replace(records.rejected),
+            )
 
 
 class FirstSeenTrips(StreamJob):

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from ridelake.operators import numbering, tuning
 from ridelake.runtime.session import build_session
 from ridelake.sources.tables import Versions, Warehouse
 from tests.odd_tables import write_odd_tables
@@ -35,7 +36,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
-    """The folder that holds the sample data folders. Without it, tests that need them are skipped."""
+    """The folder of the sample data folders. Without it, tests that need them are skipped."""
     if "TEST_DATA_DIR" not in os.environ:
         pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
@@ -81,13 +82,27 @@ def configure(spark):
 
 
 @pytest.fixture
-def many_partitions(configure):
+def many_partitions(configure, monkeypatch):
     """Keep tiny shuffles in several partitions, as large ones are."""
+    monkeypatch.setattr(numbering, "MIN_SLICE_ROWS", 1)
     configure(
         {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 7}
     )
 
 
+@pytest.fixture
+def no_broadcasts(configure, monkeypatch, many_partitions):
+    """Act as if no table were small enough to broadcast."""
+    monkeypatch.setattr(tuning, "MAX_BROADCAST_BYTES", -1)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+
+
+@pytest.fixture(params=["many_partitions", "no_broadcasts"], ids=["broadcast", "shuffle"])
+def either_join(request):
+    """Run a test with the joins of small data, and again with those of large data."""
+    request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def stop_before():
     """Expect a job to die with a table's new files written but not yet published."""

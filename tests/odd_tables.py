@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from ridelake.schemas import COORDINATE_COLUMNS, ROUTE, STAGED_COLUMNS
+from ridelake.schemas import COORDINATE_COLUMNS, FILE_COLUMNS, ROUTE, STAGED_COLUMNS
 from tests.support import HEADER, STAGED_SCHEMA, csv_line, ride, station
 
 _MISSING = [None, "", "NULL", " NULL", "\\N"]
@@ -82,7 +82,7 @@ def write_tables(folder: Path, **rows_by_table: list[dict]) -> Path:
 def write_odd_tables(folder: Path, seed: int = 7) -> Path:
     """Write input tables in which every odd value occurs."""
     chance = random.Random(seed)
-    raw = odd_rows(chance)
+    raw = [*odd_rows(chance), ride(4, "2020-02-03 10:00", 900, end_station_name="two\nlines")]
     files, lines = _archive(chance)
     consolidated = _broken(chance, [csv_line(row, STAGED_COLUMNS) for row in odd_rows(chance)])
     return write_tables(
@@ -156,6 +156,9 @@ def _archive(chance: random.Random) -> tuple[list[dict], list[dict]]:
         contents[path] = ["", "  "][: number % 3] + [headers[number % 4]] + _broken(chance, records)
     contents |= {
         "no header.csv": [csv_line(rows[0])] * 3,
+        "tab first.csv": ["\t", csv_line(rows[1]), "\t", csv_line(rows[2])],
+        "reversed.csv": [",".join(FILE_COLUMNS[::-1]), csv_line(rows[3], FILE_COLUMNS[::-1])],
+        "narrow.csv": ["Bike_ID,began,GENDER,gender", "1,2,3,4", "1,2,3"],
         "header only.csv": [HEADER],
         "blank.csv": ["", " "],
         "empty.csv": [],

@@ -10,11 +10,12 @@ from ridelake.operators.quality import header_drift
 from ridelake.plans import ingest
 from ridelake.queries import ingest_sql
 from ridelake.runtime.location import Location
-from ridelake.schemas import STAGING
+from ridelake.schemas import FILE_COLUMNS, STAGING
 from ridelake.sources import archive
+from ridelake.sources.consolidated import read_consolidated, write_consolidated
 from ridelake.sources.csv_folder import CsvFolder, header_audit, ragged_records, read_csv_folder
-from ridelake.sources.csv_records import read_consolidated
 from ridelake.sources.inputs import read_input
+from tests.plan_guard import name_job, recorded_plans
 from tests.support import (
     HEADER,
     assert_same_table,
@@ -48,15 +49,67 @@ def test_files_are_merged_by_position_below_their_first_line(folder_of, ending):
         "a b+c%20.csv": ["", " ", "Any,Header", quoted, "", quoted],
         "no header.dat": [SOUND, SOUND],
         "month=1/old.csv": [HEADER, SOUND],
-        "still arriving.csv.piece-000001": [SOUND],
+        "z.piece-000001": [HEADER, SOUND],
         "_SUCCESS": [],
     }
     records = read_csv_folder(folder_of(files, ending))
     expected = [("a b+c%20.csv", "7", "1")] * 2 + [("no header.dat", "100", "1")]
+    expected += [("z.piece-000001", "100", "1")]
     assert values(records.accepted, "file_name", "bike_id", "gender") == expected
     assert values(records.rejected) == []
 
 
+def test_a_line_of_tabs_is_a_line_and_every_line_is_accounted_for(folder_of):
+    folder = folder_of({"a.csv": ["\t", SOUND, SOUND], "b.csv": [" ", HEADER, "\t", "", SOUND]})
+    records = read_csv_folder(folder)
+    assert values(records.accepted, "file_name") == ["a.csv", "a.csv", "b.csv"]
+    assert values(records.rejected) == [("b.csv", 1, "\t")]
+    tally = dict(values(records.lines.groupBy("status").count()))
+    assert tally == {"accepted": 3, "rejected": 1, "header": 2, "blank": 2}
+    assert dict(values(header_audit(folder)))["a.csv"] == ["\t"]
+
+
+@pytest.mark.parametrize(
+    "name", ["_b.csv", ".b.csv", "b.csv._COPYING_", "b.csv.ridelake-piece-000001"]
+)
+def test_a_file_that_cannot_be_read_fails_the_load_by_name(folder_of, name):
+    with pytest.raises(DataQualityError, match="b.csv"):
+        folder_of({"a.csv": [HEADER, SOUND], name: [HEADER, SOUND]})
+
+
+def test_each_stage_splits_the_text_once_and_the_headers_take_one_scan(folder_of, warehouse):
+    folder = folder_of({f"{number}.csv": [HEADER, SOUND, "cut,off"] for number in range(20)})
+    tables = warehouse.table(STAGING), warehouse.table(ingest.REJECTED_LINES)
+    with recorded_plans(warehouse.spark) as plans:
+        name_job(warehouse.spark, "headers")
+        ingest.list_headers(folder, warehouse)
+        name_job(warehouse.spark, "consolidate")
+        consolidated = ingest.consolidate(folder, warehouse)
+        name_job(warehouse.spark, "stage")
+        ingest.load_staging(consolidated, *tables)
+    assert ["".join(steps).count("FileScan text") for steps in plans.values()] == [1, 1, 1]
+
+
+def test_drifted_files_are_staged_by_their_own_headers(folder_of, warehouse):
+    row, swapped = staged_row(), [*FILE_COLUMNS[:-2], "gender", "birth_year"]
+    files = {
+        "headerless": ["", SOUND],
+        "narrow": ["Bike ID,began,Gender,gender", "7,noon,2,3", "7,noon"],
+        "renamed": [HEADER.replace("gender", "sex"), SOUND],
+        "swapped": [",".join(swapped), csv_line(row, swapped)],
+    }
+    stored = ingest.stage_drifted_files(folder_of(files), warehouse)
+    usual = ("600", row["start_time"], "100", "1985", "1")
+    shown = ("trip_duration", "start_time", "bike_id", "birth_year", "gender")
+    assert values(stored, "file_name", "layout", *shown) == [
+        ("headerless", "headerless", *usual),
+        ("narrow", "realigned", None, "noon", "7", None, "2"),
+        ("renamed", "usual", *usual),
+        ("swapped", "realigned", *usual),
+    ]
+    assert values(warehouse.table(ingest.REJECTED_REALIGNED).read()) == [("narrow", 2, "7,noon")]
+
+
 def test_compressed_files_are_unpacked(spark, tmp_path):
     (tmp_path / "trips.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{SOUND}\n".encode()))
     records = read_csv_folder(CsvFolder.listed(Location(spark, str(tmp_path))))
@@ -74,21 +127,44 @@ def test_text_survives_consolidation_and_staging(folder_of, warehouse):
         ingest.consolidate(folder, warehouse), warehouse.table(STAGING), quarantine
     )
     assert values(loaded) == values(staged(warehouse.spark, rows))
-    assert values(warehouse.table(ingest.REJECTED_RECORDS).read()) == [("a,b.csv", 2, "cut,off")]
+    rejected = warehouse.table(ingest.REJECTED_RECORDS).read()
+    assert values(rejected) == [("a,b.csv", 2, "cut,off", "")]
 
 
 def test_consolidating_again_replaces_unless_asked_to_append(folder_of, warehouse):
     folder, counts = folder_of({"a.csv": [HEADER, SOUND, SOUND, "cut,off"]}), []
-    for append in (False, False, True):
-        consolidated = ingest.consolidate(folder, warehouse, append)
+    for append_as in (None, None, "May", "June", None):
+        consolidated = ingest.consolidate(folder, warehouse, append_as)
         rejected = warehouse.table(ingest.REJECTED_RECORDS).read()
         counts.append((read_consolidated(consolidated).accepted.count(), rejected.count()))
-    assert counts == [(2, 1), (2, 1), (4, 2)]
+    assert counts == [(2, 1), (2, 1), (4, 2), (6, 3), (2, 1)]
+
+
+@pytest.mark.parametrize("stop", ["stop_before", "stop_after"])
+def test_a_stopped_and_repeated_append_doubles_nothing(folder_of, warehouse, request, stop):
+    folder = folder_of({"a.csv": [HEADER, SOUND, SOUND, "cut,off"]})
+    before = ingest.consolidate(folder, warehouse)
+    with request.getfixturevalue(stop)("consolidated"):
+        ingest.consolidate(folder, warehouse, append_as="2020/05")
+    assert read_consolidated(before).accepted.count() == 2
+    after = ingest.consolidate(folder, warehouse, append_as="2020/05")
+    assert read_consolidated(after).accepted.count() == 4
+    assert warehouse.table(ingest.REJECTED_RECORDS).read().count() == 2
+
+
+def test_a_row_with_a_line_break_is_refused_or_quarantined(spark, warehouse):
+    rows = staged(spark, [staged_row(end_station_name=name) for name in ("a", "b\nc", "d\re")])
+    target, quarantine = warehouse.folder / "unloaded", warehouse.table(STAGING)
+    with pytest.raises(Exception, match="A row has a line break"):
+        write_consolidated(rows, target)
+    read_back = read_consolidated(write_consolidated(rows, target, quarantine=quarantine))
+    assert values(read_back.lines, "end_station_name") == ["a"]
+    assert values(quarantine.read(), "end_station_name") == ["b\nc", "d\re"]
 
 
 def test_staging_keeps_the_first_line_and_quarantines_broken_ones(spark, tmp_path, warehouse):
     write_lines(tmp_path / "all.csv", [f"{SOUND},a.csv", " ", f"{SOUND},", SOUND, f'{SOUND},"b,c'])
-    source = Location(spark, str(tmp_path / "all.csv"))
+    source = [Location(spark, str(tmp_path / "all.csv"))]
     quarantine = warehouse.table(ingest.REJECTED_LINES)
     loaded = ingest.load_staging(source, warehouse.table(STAGING), quarantine)
     assert values(loaded, "file_name") == ["a.csv", "b,c", None]
@@ -96,8 +172,7 @@ def test_staging_keeps_the_first_line_and_quarantines_broken_ones(spark, tmp_pat
     assert values(read_consolidated(source, header=True).accepted, "file_name") == ["b,c", None]
 
 
-@pytest.mark.parametrize("max_scanned_bytes", [0, 10**6], ids=["tops", "scan"])
-def test_headers_and_line_numbers_hold_across_splits(folder_of, configure, max_scanned_bytes):
+def test_headers_and_line_numbers_hold_across_splits(folder_of, configure):
     configure({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1})
     lines = ["", "short,header", *[SOUND, "", "cut,off", f"{SOUND},"] * 12]
     folder = folder_of({"a.csv": lines, "b.csv": lines[1:], "blank.csv": [" "]})
@@ -108,10 +183,18 @@ def test_headers_and_line_numbers_hold_across_splits(folder_of, configure, max_s
         if line not in (SOUND, "")
     ]
     assert read_csv_folder(folder).accepted.count() == 24
-    headers = values(header_audit(folder, max_scanned_bytes))
+    headers = values(header_audit(folder))
     assert headers == [("a.csv", ["short", "header"]), ("b.csv", ["short", "header"])]
 
 
+def test_a_header_is_found_below_whole_splits_of_blank_lines(folder_of, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1})
+    folder = folder_of({"a.csv": [" " * 50] * 40 + ["late,header", *[SOUND] * 9]})
+    assert values(header_audit(folder)) == [("a.csv", ["late", "header"])]
+    records = read_csv_folder(folder)
+    assert (records.accepted.count(), records.rejected.count()) == (9, 0)
+
+
 def test_strict_mode_fails_after_quarantining(folder_of, warehouse):
     ingest.quarantine_ragged_records(folder_of({"a.csv": [HEADER, SOUND]}), warehouse, strict=True)
     with pytest.raises(DataQualityError, match="b.csv"):

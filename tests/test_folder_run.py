@@ -6,7 +6,7 @@ from ridelake.cli import main
 from ridelake.plans.folder_run import FolderRun, describe_outputs
 from ridelake.plans.model import TripModel
 from ridelake.runtime.location import Location
-from ridelake.schemas import STAGING
+from ridelake.schemas import STAGED_COLUMNS, STAGING
 from ridelake.sources.tables import Warehouse
 from tests.support import HEADER, csv_line, ride, station, values, write_lines
 
@@ -99,6 +99,25 @@ def test_appended_files_can_be_rebuilt_into_the_same_reports(folder, output, cap
     assert exported(output) == EXPORTS
 
 
+def test_a_later_year_fills_the_reports_once_its_dates_are_given(spark, tmp_path, output, capsys):
+    lines = [csv_line(row, STAGED_COLUMNS).replace("2020", "2021") for row in RIDES]
+    write_lines(tmp_path / "2021.csv", [*lines, "cut,off"])
+    run = ["run", str(tmp_path / "2021.csv"), str(output), "--consolidated"]
+    assert main([*run, "--strict"]) == 1
+    assert main(run) == 0
+    assert "trips_by_month.csv is empty" in capsys.readouterr().err
+    dates = "--stations-from 2021-01-01 --stations-until 2021-01-16 --mileage-after 2021-01-16T12"
+    years = "--edition 2021 --first-year 2021 --start-month 1 --years 1"
+    assert main([*run, *years.split(), *dates.split()]) == 0
+    rows = {name: text.splitlines()[1:] for name, text in exported(output).items()}
+    assert rows["trips_by_month.csv"] == rows["departures_by_station.csv"] == []
+    assert "202101,1st yr Jan 2021 - Dec 2021,Subscriber,Male,2" in rows["trips_by_month.2021.csv"]
+    assert rows["departures_by_station.2021.csv"] == ["202101,1,1"]
+    assert rows["bike_mileage.2021.csv"] == ["2,0.52399,0.52399,1"]
+    assert (tmp_path / "2021.csv").read_text().splitlines() == [*lines, "cut,off"]
+    assert not Warehouse(spark, str(output)).table(STAGING).exists()
+
+
 def test_commands_fail_plainly_on_bad_input(folder, output, capsys):
     write_lines(folder / "broken.csv", [HEADER, "cut,off"])
     for command in ("run", "check"):

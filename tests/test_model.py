@@ -1,6 +1,7 @@
 """The stored model: what lies in its files, and what a second build does."""
 
 import itertools
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 from ridelake.plans.model import TripModel, build_model
 from ridelake.runtime.location import Location
 from ridelake.runtime.scratch import shared_folder
+from ridelake.schemas import CLEAN_TRIPS
 from ridelake.sources.inputs import read_raw_trips
 from ridelake.sources.tables import Warehouse
 from tests.support import values
@@ -45,3 +47,17 @@ def test_a_second_build_gives_the_same_model_and_leaves_no_working_tables(spark,
     for table in ("stations", "distances", "trips"):
         assert values(getattr(first, table)) == values(getattr(second, table))
     assert Location(spark, shared_folder(spark)).glob("_working-*") == []
+
+
+def test_building_twice_keeps_one_copy_of_the_trips_and_a_drop_frees_it(spark, odd, tmp_path):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    warehouse, before = Warehouse(spark, str(tmp_path)), set(shared.rglob("part-*"))
+    for _ in range(2):
+        build_model(read_raw_trips(spark, odd), warehouse)
+    for file in set(shared.rglob("part-*")) - before:
+        # Spark may clean a checkpoint of the stations away at any moment.
+        with suppress(FileNotFoundError):
+            assert b"Subscriber" not in file.read_bytes()
+    assert len(list(tmp_path.glob("clean_trips/version-*"))) == 1
+    warehouse.table(CLEAN_TRIPS).drop()
+    assert list(tmp_path.glob("clean_trips/**/*.parquet")) == []

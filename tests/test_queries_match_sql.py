@@ -7,11 +7,12 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from ridelake.queries import all_queries
+from ridelake.runtime.concurrency import run_together
 from tests.odd_tables import write_tables
-from tests.support import assert_same_table, plan, run_sql
+from tests.plan_guard import name_job, recorded_plans, unscalable_steps
+from tests.support import assert_same_table, run_sql
 
 QUERIES = all_queries()
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def stated_sql(name: str) -> str | None:
@@ -31,22 +32,37 @@ def results(request, spark, folders):
     """The selected cases, started together: tiny jobs mostly wait, so this is much quicker."""
 
     def run(name: str, tables: str):
-        result = QUERIES[name](spark, str(folders[tables]))
-        return plan(result), result.toArrow()
+        name_job(spark, f"{name} {tables}")
+        return QUERIES[name](spark, str(folders[tables])).toArrow(), plans[f"{name} {tables}"]
 
-    cases = [
-        item.callspec.params for item in request.session.items if item.module is request.module
-    ]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    cases = [item.callspec.params for item in request.session.items if item.function is test_query]
+    with recorded_plans(spark) as plans:
+        pool = ThreadPoolExecutor(6)
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    "planted",
+    [
+        lambda rows: rows.crossJoin(rows.toDF("other")),
+        lambda rows: rows.groupBy().applyInPandas(lambda group: group, "id bigint"),
+        lambda rows: rows.selectExpr("0 AS n").groupBy("n").applyInPandas(lambda n: n, "n int"),
+    ],
+    ids=["cross join", "no group key", "constant group key"],
+)
+def test_the_guard_catches_a_step_planted_in_a_stored_query(spark, warehouse, planted):
+    name_job(spark, "planted")
+    with recorded_plans(spark) as plans:
+        run_together(spark, lambda: warehouse.materialize(planted(spark.range(3)), "stored"))
+    assert unscalable_steps(plans["planted"])
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(name, tables, results, folders):
-    physical_plan, rows = results[name, tables].result()
-    assert not [step for step in UNSCALABLE_STEPS if step in physical_plan]
+    rows, plans = results[name, tables].result()
+    assert plans and unscalable_steps(plans) == []
     if sql := stated_sql(name):
         assert_same_table(rows, run_sql(sql, folders[tables]))
     else:

@@ -1,19 +1,33 @@
 """Properties of the plans that matter only on large data: pruning, pushdown and even tasks."""
 
 import re
+from collections import Counter
 from datetime import datetime
 
+import pytest
+
+from ridelake.learning.durations import score_unusual_trips
 from ridelake.operators import ordering, reports, routes, tuning
 from ridelake.operators.cleaning import clean_trips
+from ridelake.operators.numbering import number_in_one_sort
+from ridelake.operators.quality import file_quality_profile
+from ridelake.operators.skew import lookup_join
 from ridelake.operators.timelines import heavy_keys
 from ridelake.operators.trips import started_within
 from ridelake.plans.model import write_time_partitioned
+from ridelake.queries.stations import lookup_stations
 from ridelake.queries.trips import MONTHLY_TRIPS
 from ridelake.sources.inputs import read_raw_trips
 from ridelake.sources.tables import Warehouse
+from tests.plan_guard import name_job, recorded_plans
 from tests.support import in_order, plan, ride, staged, values
 
 
+def largest_task_share(rows) -> float:
+    sizes = Counter(in_order(rows, "spark_partition_id()"))
+    return max(sizes.values()) / sizes.total()
+
+
 def test_a_report_reads_only_its_columns_parses_once_and_shuffles_once(spark, sample, configure):
     configure({"spark.sql.maxMetadataStringLength": 10_000})
     steps = plan(reports.departures_by_station(clean_trips(read_raw_trips(spark, sample))))
@@ -71,3 +85,47 @@ def test_a_date_range_never_opens_the_other_months(spark, tmp_path):
         file.write_text("corrupted on purpose, so that reading it would fail")
     february = started_within(table.read(), datetime(2020, 2, 1), datetime(2020, 2, 9))
     assert in_order(february, "period", "day(start_time)") == [("202002", day) for day in (1, 5, 9)]
+
+
+def test_one_sort_numbers_copies_and_nulls_in_even_slices(spark, many_partitions, warehouse):
+    value = "CASE id % 10 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 5 END AS value"
+    rows = spark.range(21_000, numPartitions=21).selectExpr(value, "'\"\\\\' AS text")
+    numbered = number_in_one_sort(rows, ["text", "value"], "number", warehouse.folder)
+    assert in_order(numbered, "number", "value") == list(enumerate(values(rows, "value"), start=1))
+    assert largest_task_share(numbered) < 1.5 / 7
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_is_even_and_equals_the_plain_one(spark, no_broadcasts, how):
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END AS key"
+    rows = spark.range(9000).selectExpr("id", key)
+    table = spark.range(800).selectExpr("id % 400 key")
+    joined = lookup_join(rows, table, ["key"], spread_by=["id"], how=how)
+    assert values(joined) == values(rows.join(table, "key", how))
+    assert largest_task_share(joined) < 0.33
+
+
+def test_a_hot_route_is_scored_in_even_tasks(spark, no_broadcasts, configure):
+    configure({"spark.sql.shuffle.partitions": 30})
+    trips = spark.range(9000).selectExpr(
+        "id",
+        "TIMESTAMP_NTZ '2020-01-01' AS start_time",
+        "int(if(id % 3 = 0, -1, id % 700)) AS start_station_id",
+        "int(300 + id % 50) AS trip_duration_sec",
+        *("1 AS end_station_id", "1.0 AS distance_miles", "'' AS user_type", "1 gender", "30 age"),
+    )
+    assert largest_task_share(score_unusual_trips(trips)) < 0.15
+
+
+def test_a_lookup_filters_its_ids_before_any_shuffle(spark, sample):
+    steps = plan(lookup_stations(spark, sample))
+    assert "IN (521," in steps[steps.rindex("Exchange") :]
+
+
+def test_the_file_profile_shuffles_only_the_text_of_repeated_rows(spark, sample):
+    name_job(spark, "profile")
+    with recorded_plans(spark) as plans:
+        file_quality_profile(read_raw_trips(spark, sample)).collect()
+    wide_shuffle = re.compile(r"Exchange [^\n]*station_name(.*?)FileScan", re.DOTALL)
+    below_wide_shuffles = wide_shuffle.findall("".join(plans["profile"]))
+    assert ["Join [row_hash" in steps for steps in below_wide_shuffles] == [True]

@@ -6,7 +6,10 @@ from decimal import Decimal
 import pytest
 
 from ridelake.operators import distances, stations
-from tests.support import in_order, staged, staged_row, station, station_table, values
+from ridelake.operators.trips import type_trips
+from ridelake.queries.stations import preview_station_tables
+from ridelake.queries.stations_sql import INLIER_STATIONS, STATION_DISTANCES
+from tests.support import in_order, run_sql, staged, staged_row, station, station_table, values
 
 CITY = [(40.70, -74.00), (40.72, -73.99), (40.74, -73.98), (40.76, -73.97)]
 
@@ -90,13 +93,30 @@ def test_routes_measure_the_same_with_and_without_the_table(spark):
     measured = values(distances.measure_routes(trips, known))
     assert len(measured) == 6
     table = distances.station_distances(known)
-    for max_bytes in (0, 10**6):
-        assert values(distances.trips_with_distance(trips, table, known, max_bytes)) == measured
+    assert values(distances.trips_with_distance(trips, table)) == measured
     kept = values(distances.measure_routes(trips, known, how="left"))
     assert len(kept) == 25
     assert [trip for trip in kept if trip[2] is not None] == measured
 
 
+def test_miles_come_from_the_stored_table_at_any_size(spark, either_join):
+    in_kilometres = distances.station_distances(station_table(spark, [(0, 0), (0, 1)]), 6378.0)
+    trips = type_trips(staged(spark, [staged_row(bike_id=bike) for bike in range(30)]))
+    measured = distances.trips_with_distance(trips, in_kilometres)
+    assert values(measured, "string(distance_miles)") == ["111.31710"] * 30
+
+
+def test_the_previews_show_a_hundred_rows_at_most_of_each_stored_table(spark, data_dir):
+    shown = preview_station_tables(spark, data_dir).toArrow().to_pylist()
+    tables = {"inlier_stations": INLIER_STATIONS, "station_distances": STATION_DISTANCES}
+    for name, sql in tables.items():
+        table = run_sql(f"SELECT COLUMNS('^[^z]') FROM ({sql})", data_dir)
+        own = [row for row in shown if row["table_name"] == name]
+        rows = [tuple(row[column] for column in table.column_names) for row in own]
+        assert len(rows) == len(set(rows)) == min(100, table.num_rows)
+        assert set(rows) <= {tuple(row.values()) for row in table.to_pylist()}
+
+
 def test_history_skips_quiet_months_and_counts_a_return_as_new(spark):
     names_by_month = {
         1: ["A", "A", "typo"],

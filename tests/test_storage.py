@@ -11,8 +11,8 @@ from ridelake.operators.checks import require_unique_stations, require_unique_tr
 from ridelake.runtime.location import Location, NewFolder
 from ridelake.runtime.scratch import shared_folder, temporary_folder
 from ridelake.schemas import TableSpec
-from ridelake.sources.exports import export_csv, read_export
-from ridelake.sources.tables import AppendTable, KeyedTable
+from ridelake.sources.exports import export_csv, export_csv_parts, read_export
+from ridelake.sources.tables import AppendTable, KeyedTable, Warehouse
 from tests.support import values
 
 DOCKS = TableSpec("docks", "station_id int, label string")
@@ -43,10 +43,11 @@ def test_a_failed_write_or_check_leaves_the_table_as_it_was(warehouse, docks):
 
 def test_dropping_frees_only_what_the_same_run_wrote(warehouse, docks, tmp_path):
     warehouse.table(DOCKS).drop()
-    earlier = warehouse.table(DOCKS).replace(docks((1, "a")))
+    earlier_run = Warehouse(warehouse.spark, warehouse.folder.uri)
+    earlier = earlier_run.table(DOCKS).replace(docks((1, "a")))
     files_of_earlier_run = set(tmp_path.rglob("*.parquet"))
+    warehouse.table(DOCKS).replace(docks((2, "b")))
     table = warehouse.table(DOCKS)
-    table.replace(docks((2, "b")))
     table.drop()
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -90,20 +91,29 @@ def test_an_export_is_one_ordered_file_whose_values_read_back(spark, tmp_path, d
     labels = [' a, "b" ', "NULL", "", None, "back\\slash\\", "two\r\nlines\n", "#", "🚲"]
     folder, rows = Location(spark, str(tmp_path)), list(enumerate(labels))
     export_csv(docks((99, "from an earlier run")), folder, "docks", ["station_id"])
-    files = export_csv(docks(*rows).repartition(3), folder, "docks", ["station_id desc"])
+    export = export_csv(docks(*rows).repartition(3), folder, "docks", ["station_id desc"])
     assert [path.name for path in tmp_path.glob("[!.]*")] == ["docks.csv"]
     with open(tmp_path / "docks.csv", newline="", encoding="utf-8") as file:
         header, *records = csv.reader(file)
     assert header == ["station_id", "label"]
     assert records == [[str(number), label or ""] for number, label in reversed(rows)]
-    assert values(read_export(files, DOCKS.columns)) == rows
+    assert values(read_export(export, DOCKS.columns)) == rows
 
 
-def test_a_long_export_continues_in_further_files(spark, tmp_path):
-    rows = spark.range(30).repartition(4)
-    files = export_csv(rows, Location(spark, str(tmp_path)), "ids", ["id"], rows_per_file=10)
-    assert [file.name for file in files] == ["ids.csv", "ids.2-of-3.csv", "ids.3-of-3.csv"]
-    assert [int(line) for file in files for line in file.read_text().split()[1:]] == list(range(30))
+def test_an_export_of_many_tasks_has_one_header_and_no_old_rows(spark, tmp_path, many_partitions):
+    folder = Location(spark, str(tmp_path))
+    for size in (3000, 5, 0):
+        export = export_csv(spark.range(size).repartition(4), folder, "ids", ["id"])
+        assert export.read_text().split() == ["id", *map(str, range(size))]
+        assert [path.name for path in tmp_path.glob("[!.]*")] == ["ids.csv"]
+
+
+def test_an_export_in_parts_is_a_new_folder_each_time(spark, tmp_path, many_partitions):
+    folder = Location(spark, str(tmp_path))
+    large, small = (export_csv_parts(spark.range(n), folder, "ids", ["id"]) for n in (3000, 5))
+    assert len(large.glob("part-*")) > 1
+    assert values(read_export(large, "id bigint")) == list(range(3000))
+    assert values(read_export(small, "id bigint")) == list(range(5))
 
 
 def test_a_temporary_folder_goes_even_after_an_error(spark, tmp_path):

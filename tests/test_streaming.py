@@ -105,6 +105,13 @@ def test_a_watched_folder_takes_each_file_once_however_old(spark, tmp_path, ware
     assert values(job.rejected.read()) == [("new+1 (a).csv", 2, "cut,off")]
 
 
+def test_a_watched_folder_takes_a_line_of_tabs_for_a_line(spark, tmp_path, warehouse):
+    folder, job = tmp_path / "input", ArrivingTrips(warehouse)
+    write_lines(folder / "a.csv", ["\t", csv_line(RECENT), csv_line(RECENT), "\t"])
+    job.catch_up(watch_csv_folder(Location(spark, str(folder))))
+    assert (job.read().count(), values(job.rejected.read())) == (2, [("a.csv", 1, "\t")])
+
+
 def test_files_that_arrive_in_pieces_lose_only_their_header(spark, odd, warehouse, many_partitions):
     tables = [read_input(spark, odd, name) for name in ("trip_files", "trip_file_lines")]
     files = restore_files(*tables, max_whole_lines=40)
