@@ -77,6 +77,7 @@ def _is_issued_ssn(value: Column) -> Column:
     return ~value.rlike("^(000|666|9)|-00-|-0000")
 
 
+_CARD_CUES = "card|credit|debit|visa|mastercard|amex|kreditkarte|carte|tarjeta"
 _PHONE_CUES = "phone|telephone|tel|call|mobile|cell|fax|telefon|téléphone|teléfono"
 
 RECOGNISERS = (
@@ -104,7 +105,7 @@ RECOGNISERS = (
         pattern=r"[0-9](?:[ -]?[0-9]){12,}+",
         confirms=_is_card,
         score=0.75,
-        cues="card|credit|debit|visa|mastercard|amex|kreditkarte|carte|tarjeta",
+        cues=_CARD_CUES,
     ),
     Recogniser(
         kind="phone",
@@ -114,6 +115,14 @@ RECOGNISERS = (
         score=0.7,
         cues=_PHONE_CUES,
     ),
+    Recogniser(
+        kind="card_among_numbers",
+        sign="0-9",
+        pattern=r"(?<=[0-9][ -])[0-9]{13,19}+(?![0-9])|(?<![0-9])[0-9]{13,19}+(?=[ -][0-9])",
+        confirms=_is_card,
+        score=0.55,
+        cues=_CARD_CUES,
+    ),
     Recogniser(
         kind="iban",
         sign="0-9",
@@ -149,6 +158,14 @@ RECOGNISERS = (
         score=0.3,
         cues=_PHONE_CUES,
     ),
+    Recogniser(
+        kind="credential",
+        sign="0-9",
+        pattern=r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[\w-]{32,}+",
+        confirms=_always,
+        score=0.3,
+        cues="token|password|secret|bearer|api[ _]?key",
+    ),
 )
 
 

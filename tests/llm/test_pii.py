@@ -63,6 +63,9 @@ def test_checksums_confirm_and_context_adjusts(spark):
         f"{CARD} is the order": [("card", 0.55)],
         f"card {'far ' * 11}{CARD}": [("card", 0.75)],
         "card 4111 1111 1111 1112": [],
+        "4111111111111111 12/29": [("card_among_numbers", 0.55)],
+        f"token = '{'a1' * 20}'": [("credential", 0.6)],
+        f"commit {'a1' * 20}": [],
         f"pay to {IBAN}.": [("iban", 0.85)],
         "IBAN DE89370400440532013000": [("iban", 1.0)],
         "IBAN DE88370400440532013000": [],
@@ -110,4 +113,7 @@ def test_the_query_digests_the_base_spans_of_the_sample(spark, sample):
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in BASE_PII_KINDS]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
-    assert values(personal_data(spark, sample)) == sorted(expected)
+    for (*found, spans), (*wanted, base) in zip(
+        values(personal_data(spark, sample)), sorted(expected), strict=True
+    ):
+        assert found == wanted and spans.startswith(base)
