@@ -1,7 +1,7 @@
 """Pack tokenised documents into training sequences with little padding.
 
-``cut_documents`` makes the pieces, ``pack_pieces`` gives each its place, and ``assemble_sequences``
-puts the ids together. A document is cut only where it fills a whole sequence.
+``cut_documents`` makes the pieces and ``pack_pieces`` gives each its place; ``pack_documents`` does
+both. ``assemble_sequences`` puts the ids together. A document is cut only at a full sequence.
 """
 
 from functools import partial
@@ -15,6 +15,7 @@ from ridelake.llm.packing_plan import Slots, plan_patterns, slots_of
 from ridelake.llm.ranking import rank_within
 from ridelake.llm.tokenizing import ID_BYTES, packed_ids, read_tokenizer_file, text_encoder
 from ridelake.operators.skew import lookup_join
+from ridelake.operators.tuning import broadcast_if_small
 from ridelake.runtime.scratch import checkpointed
 
 SEQUENCE_TOKENS = 2048
@@ -78,6 +79,22 @@ def pack_pieces(
     )
 
 
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    capacity: int = SEQUENCE_TOKENS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The pieces of ``cut_documents`` in their places. The ids are kept out of the ranking."""
+    pieces = cut_documents(docs, tokenizer_file, end_id, capacity, id_col, text_col)
+    stored = checkpointed(pieces.withColumn("piece_no", F.monotonically_increasing_id()))
+    placed = pack_pieces(stored.select(id_col, "start", "length", "piece_no"), capacity, id_col)
+    places = checkpointed(placed.select("piece_no", "sequence_id", "offset"))
+    return stored.join(broadcast_if_small(places), "piece_no").drop("piece_no")
+
+
 def assemble_sequences(
     placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS
 ) -> DataFrame:

@@ -27,7 +27,7 @@ class Pattern(NamedTuple):
 class Slots(NamedTuple):
     """Where the pieces of a length go whose rank lies in ``first_rank`` up to ``end_rank``.
 
-    They fill consecutive sequences from ``first_sequence``, ``repeats`` each, from ``first_offset``.
+    They fill consecutive sequences from ``first_sequence``, ``repeats`` each, at ``first_offset``.
     """
 
     length: int

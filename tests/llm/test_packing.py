@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ridelake.llm.batches import WordMemo
-from ridelake.llm.packing import assemble_sequences, cut_documents, pack_pieces
+from ridelake.llm.packing import assemble_sequences, pack_documents, pack_pieces
 from ridelake.llm.packing_plan import plan_patterns
 from ridelake.llm.queries import PACKING_TOKENIZER, packed_sequences
 from ridelake.llm.tokenizing import TextEncoder, packed_ids, tokenizer_path
@@ -71,8 +71,7 @@ def test_sequences_give_every_document_back(spark):
     chance = random.Random(2)
     texts = [None, "", " \n", "a " * 63, "a " * 64, prose(chance, 20_000)]
     texts += [prose(chance, chance.randrange(40)) for _ in range(200)]
-    pieces = cut_documents(documents(spark, texts), tokenizer_path(PACKING_TOKENIZER), 1, 64)
-    placed = pack_pieces(pieces, capacity=64)
+    placed = pack_documents(documents(spark, texts), tokenizer_path(PACKING_TOKENIZER), 1, 64)
     sequences = {row.sequence_id: row for row in assemble_sequences(placed, 7, 64).collect()}
     rebuilt = defaultdict(bytes)
     for doc_id, _, sequence, offset, length in values(
@@ -96,8 +95,7 @@ def test_a_length_that_a_third_of_the_pieces_have_is_packed_as_planned(spark, ei
 
 def test_repeated_rows_and_null_ids_are_packed_and_no_rows_give_none(spark):
     def packed(rows):
-        docs = identified(spark, rows)
-        return pack_pieces(cut_documents(docs, tokenizer_path(PACKING_TOKENIZER), 1))
+        return pack_documents(identified(spark, rows), tokenizer_path(PACKING_TOKENIZER), 1)
 
     placed = packed([(1, "a"), (1, "a"), (None, "a"), (None, None)])
     assert sequence_lengths(values(placed, "sequence_id", "offset", "length")) == [7]
