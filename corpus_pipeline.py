@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.decontamination import drop_contaminated
 from ridelake.llm.language_id import fit_language_model, keep_identified
+from ridelake.llm.packing import pack_documents
 from ridelake.llm.pii import redact_pii
-from ridelake.llm.queries import packing_manifest
+from ridelake.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
 from ridelake.llm.simhash import SimHashSettings, drop_near_duplicates
 from ridelake.llm.tables import CORPUS_TABLES, read_corpus_table
-from ridelake.runtime.scratch import checkpointed, working_folder, written
+from ridelake.llm.tokenizing import tokenizer_path
+from ridelake.runtime.scratch import working_folder, written
 
 DOCUMENT_COLUMNS = CORPUS_TABLES["documents"]
 
@@ -45,8 +47,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place their pieces in sequences of 2048 tokens."""
-    return packing_manifest(docs)
+    """Place the documents' pieces, with their token ``ids``, in sequences of 2048 tokens."""
+    placed = pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return placed.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 STAGES = [
@@ -62,10 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet for the next to read.
 
     Those copies lie in the shared folder, so a lost executor repeats only its own tasks. They are
-    removed once the last stage is stored.
+    removed on return, since packing keeps its pieces in a checkpoint of its own.
     """
+    *filters, (_, pack) = STAGES
     docs = read_corpus_table(spark, sf_dir, "documents")
     with working_folder(spark) as working:
-        for name, stage in STAGES:
+        for name, stage in filters:
             docs = written(stage(spark, docs, sf_dir), working / name)
-        return checkpointed(docs)
+        return pack(spark, docs, sf_dir)
