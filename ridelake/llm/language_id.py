@@ -1,6 +1,6 @@
 """Identify the language of whole texts from their TF-IDF character n-grams.
 
-Document frequencies are counted over all labelled documents. The classifier, a sparse multinomial
+Document frequencies are counted over all given documents. The classifier, a sparse multinomial
 logistic regression, is fitted on a bounded sample: in each epoch every task runs FTRL over its
 share from the common state, and the states are averaged. A fifth of it sets the temperature.
 """
@@ -19,7 +19,6 @@ from ridelake.llm.ftrl import Ftrl, fit_temperature, softmax
 from ridelake.llm.sampling import LOT, likely_among_lowest, with_lots
 from ridelake.llm.sparse import SparseRows, inverse_frequencies
 from ridelake.llm.sums import STRIPES, as_stripes, sum_over_slices, sum_stripes
-from ridelake.operators.ordering import top_per_group
 from ridelake.runtime.scratch import checkpointed
 
 UNDETERMINED = "und"
@@ -27,7 +26,7 @@ MIN_SCORE = 0.65
 MAX_WEIGHTS = 1 << 24
 
 _EXAMPLES_PER_LEARNER = 2000
-_CALIBRATES = "place % 5 = 0"
+_CALIBRATES = "place % 5 = 4"
 
 
 @dataclass(frozen=True)
@@ -93,8 +92,8 @@ def fit_language_model(
     ``MAX_WEIGHTS`` has room for are refused. Without any labelled row no language is learned.
     """
     spark, buckets = docs.sparkSession, 2**settings.bucket_bits
-    labelled = docs.select(id_col, text_col, F.col(lang_col).cast("string"))
-    labelled = labelled.toDF("id", "text", "lang").dropna(subset=["text", "lang"])
+    given = docs.select(id_col, text_col, F.col(lang_col).cast("string")).toDF("id", "text", "lang")
+    labelled = given.dropna(subset=["text", "lang"])
     sizes = sorted(labelled.groupBy("lang").count().take(MAX_WEIGHTS // buckets + 1))
     if len(sizes) * buckets > MAX_WEIGHTS:
         raise ValueError(f"Over {MAX_WEIGHTS // buckets} languages need fewer bucket_bits")
@@ -102,7 +101,7 @@ def fit_language_model(
     def documents_with(texts: pa.Array) -> np.ndarray:
         return np.bincount(settings.counts(texts).columns, minlength=buckets)
 
-    frequencies = sum_over_slices(labelled, "text", documents_with, (buckets,))
+    frequencies = sum_over_slices(given, "text", documents_with, (buckets,))
     idf = inverse_frequencies(frequencies, frequencies[BLANK_BUCKET])
     idf[BLANK_BUCKET] = 0
     untrained = np.zeros((buckets, len(sizes)), np.float32)
@@ -137,10 +136,14 @@ def keep_identified(
 
 
 def _sample(labelled: DataFrame, classes: DataFrame, size: int) -> DataFrame:
-    thinned = with_lots(labelled).join(F.broadcast(classes), "lang")
-    thinned = thinned.where(likely_among_lowest(size, F.col("size")))
-    lowest = top_per_group(thinned, ["label"], [LOT], size, "place")
-    return checkpointed(lowest.select("place", "label", "text"))
+    """Each language's different rows of the lowest lots. Only the lots meet by language."""
+    drawn = with_lots(labelled).join(F.broadcast(classes), "lang")
+    likely = drawn.where(likely_among_lowest(size, F.col("size")))
+    thinned = checkpointed(likely.select("label", LOT, "text").distinct())
+    lowest = F.slice(F.sort_array(F.collect_set(LOT)), 1, size).alias("lots")
+    in_order = F.posexplode("lots").alias("place", LOT)
+    places = checkpointed(thinned.groupBy("label").agg(lowest).select("label", in_order))
+    return thinned.join(F.broadcast(places), ["label", LOT])
 
 
 def _trained_weights(model: LanguageModel, examples: DataFrame) -> np.ndarray:
