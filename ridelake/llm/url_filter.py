@@ -13,7 +13,7 @@ The log becomes validity intervals. A URL is expanded into the few patterns that
 an as-of join on the pattern and the fetch time finds the entries in force.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridelake.llm.columns import let
@@ -36,21 +36,26 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     those without a date, a readable pattern, a known effect or ``listed``. Of a listing and a
     removal at the same moment, the listing wins. A null list name counts as the empty one.
     """
-    history = Window.partitionBy(*_ENTRY).orderBy("dated_at")
     pattern = F.concat(_host(F.col("pattern")), _path(F.col("pattern")))
-    return (
+    log = (
         entries.select(pattern.alias("pattern"), "list_name", "effect", "dated_at", "listed")
         .dropna(subset=["pattern", "dated_at", "listed"])
         .fillna({"list_name": ""})
         .where("effect IN ('block', 'allow')")
         .groupBy(*_ENTRY, "dated_at")
         .agg(F.bool_or("listed").alias("listed"))
-        .withColumn("was_listed", F.lag("listed", default=False).over(history))
-        .where("listed != was_listed")
-        .withColumn("valid_to", F.lead("dated_at").over(history))
-        .where("listed")
-        .select(*_ENTRY, F.col("dated_at").alias("valid_from"), "valid_to")
+        .withColumn("month", F.trunc("dated_at", "month"))
     )
+    # Intervals inside a month are settled there, so a busy pattern's history shrinks to at most
+    # three entries a month before it meets in one task.
+    month = Window.partitionBy(*_ENTRY, "month").orderBy("dated_at")
+    inside = F.col("listed") & F.col("valid_to").isNotNull() & F.col("before").isNotNull()
+    changes = _changes(log, month).withColumn("opens", inside)
+    changes = checkpointed(changes.withColumn("closes", F.lag("opens", 1, False).over(month)))
+    unsettled = changes.where("NOT (opens OR closes)").select(*log.columns)
+    across = _changes(unsettled, Window.partitionBy(*_ENTRY).orderBy("dated_at")).where("listed")
+    interval = [*_ENTRY, F.col("dated_at").alias("valid_from"), "valid_to"]
+    return changes.where("opens").select(*interval).union(across.select(*interval))
 
 
 def judge_captures(
@@ -93,6 +98,15 @@ def judge_captures(
     )
 
 
+def _changes(log: DataFrame, history: WindowSpec) -> DataFrame:
+    """The first entry of each history and those that differ from the one ``before``, until when."""
+    return (
+        log.withColumn("before", F.lag("listed").over(history))
+        .where("NOT listed <=> before")
+        .withColumn("valid_to", F.lead("dated_at").over(history))
+    )
+
+
 def _ever_listed(parsed: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each dated capture with every list entry that covers its URL at some time."""
     listings = checkpointed(intervals.select(*_ENTRY).distinct())
