@@ -77,7 +77,7 @@ def build_index(
     A row takes no part if its id is null, or its vector is null, empty or zero or holds a null or
     a value that is not finite. Shorter vectors count as padded with zeros.
     """
-    usable = checkpointed(_usable(vectors, id_col, vector_col))
+    usable = _usable(vectors, id_col, vector_col)
     [(rows, width)] = usable.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").collect()
     wanted = min(settings.max_pivots, settings.pivots_per_dimension * width)
     sample = _matrix(bounded_sample(usable, wanted).toArrow()["vector"], width)
