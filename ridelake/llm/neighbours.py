@@ -44,7 +44,7 @@ class IndexSettings:
 @dataclass(frozen=True)
 class SearchSettings:
     """A query reranks ``rerank_share`` of each shard, ``rerank_per_result`` rows for each of its
-    ``k`` results, and all that tie with those. A share of 1 makes the search exact.
+    ``k`` results, and any more that look as good. A share of 1 makes the search exact.
     """
 
     k: int = 20
@@ -146,35 +146,61 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.ascontiguousarray(matrix[:, :width])
 
 
+class _Shard:
+    """The entries that one task searches, in id order."""
+
+    def __init__(self, entries: pa.Table, pivots: Pivots, cosines: np.ndarray) -> None:
+        self._centre, self._cosines = pivots.centre, cosines
+        self._ids = entries["id"].to_numpy()
+        self._vectors = _matrix(entries["vector"], len(pivots.centre))
+        self._lengths = np.linalg.norm(self._vectors - pivots.centre, axis=1)
+        orders = entries["order"].combine_chunks().flatten().to_numpy()
+        self._posted = InvertedFile(orders.reshape(-1, pivots.prefix), len(pivots.directions))
+
+    def nearest(
+        self, query_id: object, query: np.ndarray, order: np.ndarray, settings: SearchSettings
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The best rows and their scores.
+
+        After the most promising rows, all others are reranked that promise to beat the worst
+        result so far. A cluster too tight for the footrule to order is thus searched whole.
+        """
+        promise = self._cosines.take(self._posted.footrules(order)) * self._lengths
+        passed_over = max(0, len(promise) - settings.rerank_depth(len(promise)))
+        cutoff = np.partition(promise, passed_over)[passed_over]
+
+        def reranked(least_promise: float) -> tuple[np.ndarray, np.ndarray]:
+            rows = np.flatnonzero(promise >= least_promise)
+            rows = rows[self._ids[rows] != query_id]
+            exact = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
+            best = _largest(exact, settings.k)
+            return rows[best], exact[best]
+
+        rows, scores = reranked(cutoff)
+        needed = (scores.min(initial=np.inf) - query @ self._centre) / (np.linalg.norm(query) or 1)
+        return reranked(needed) if needed < cutoff else (rows, scores)
+
+
 def _search_shard(
     pivots: Pivots,
     cosines: np.ndarray,
     settings: SearchSettings,
     queries: pa.Table,
-    shard: pa.Table,
+    entries: pa.Table,
 ) -> pa.Table:
-    shard = shard.sort_by("id")
-    vectors = _matrix(shard["vector"], len(pivots.centre))
-    asked = _matrix(queries["vector"], len(pivots.centre))[: None if len(vectors) else 0]
-    orders = shard["order"].combine_chunks().flatten().to_numpy().reshape(-1, pivots.prefix)
-    posted = InvertedFile(orders, len(pivots.directions))
-    lengths = np.linalg.norm(vectors - pivots.centre, axis=1)
-    passed_over = max(0, len(vectors) - settings.rerank_depth(len(vectors)))
-    ids, query_ids = shard["id"].to_numpy(), queries["id"].to_numpy()
-    owners, found, scores = [], [], []
-    for query, order in enumerate(pivots.orders(asked)):
-        promise = (cosines.take(posted.footrules(order)) + _COSINE_MARGIN) * lengths
-        rows = np.flatnonzero(promise >= np.partition(promise, passed_over)[passed_over])
-        rows = rows[ids[rows] != query_ids[query]]
-        exact = np.einsum("ij,j->i", vectors.take(rows, axis=0), asked[query])
-        best = _largest(exact, settings.k)
-        owners += [query] * len(best)
-        found += rows[best].tolist()
-        scores += exact[best].tolist()
+    entries, owners, found, scores = entries.sort_by("id"), [], [], []
+    if entries.num_rows:
+        shard = _Shard(entries, pivots, cosines + _COSINE_MARGIN)
+        asked = _matrix(queries["vector"], len(pivots.centre))
+        for owner, query in enumerate(zip(queries["id"].to_numpy(), asked, pivots.orders(asked))):
+            rows, exact = shard.nearest(*query, settings)
+            owners += [owner] * len(rows)
+            found += rows.tolist()
+            scores += exact.tolist()
     return pa.table(
         {
             "query_id": queries["id"].take(pa.array(owners, pa.int64())),
-            "id": shard["id"].take(pa.array(found, pa.int64())),
+            "id": entries["id"].take(pa.array(found, pa.int64())),
             "score": pa.array(scores, pa.float64()),
         }
     )

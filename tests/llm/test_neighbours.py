@@ -20,6 +20,7 @@ SHAPES = {
     "unequal lengths": ROUND * CHANCE.lognormal(0, 0.5, size=(6000, 1)),
     "narrow cone": ROUND + 3,
     "a third equal": np.where(np.arange(6000)[:, None] % 3 == 0, ROUND[0], ROUND),
+    "a third alike": np.where(np.arange(6000)[:, None] % 3 == 0, ROUND[0] + ROUND / 50, ROUND),
 }
 
 
