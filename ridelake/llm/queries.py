@@ -49,7 +49,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("array_sort(collect_set(item_id)) AS item_ids"),
         F.expr("max(lcs_share) AS lcs_share"),
     )
-    return docs.join(by_document, "doc_id", "left").selectExpr(
+    every_document = docs.select("doc_id").join(by_document, "doc_id", "left")
+    return every_document.selectExpr(
         "doc_id",
         "lcs_share IS NOT NULL AS contaminated",
         "coalesce(item_ids, array()) AS item_ids",

@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-CORPUS_TABLES = {
-    "documents": ("doc_id", "text", "lang", "source", "n_chars"),
-    "labels": ("doc_id", "toxic"),
-    "benchmark": ("item_id", "text"),
-    "embeddings": ("vec_id", "embedding"),
-    "pages": ("page_id", "url"),
-}
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The columns of one of ``CORPUS_TABLES``, without any others that its files hold."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet").select(*CORPUS_TABLES[table])
+    """One of these tables, with any further columns that its files hold.
+
+    ``documents`` has the ``DOCUMENT_COLUMNS``; ``labels`` has ``doc_id`` and ``toxic``;
+    ``benchmark`` has ``item_id``, ``text`` and maybe ``answer``; ``embeddings`` has ``vec_id`` and
+    ``embedding``; and ``pages`` has ``page_id`` and ``url``.
+    """
+    return spark.read.parquet(f"{data_dir}/{table}.parquet")
