@@ -14,12 +14,10 @@ from ridelake.llm.packing import pack_documents
 from ridelake.llm.pii import redact_pii
 from ridelake.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
 from ridelake.llm.simhash import SimHashSettings, drop_near_duplicates
-from ridelake.llm.tables import CORPUS_TABLES, read_corpus_table
+from ridelake.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
 from ridelake.llm.tokenizing import tokenizer_path
 from ridelake.runtime.scratch import working_folder, written
 
-DOCUMENT_COLUMNS = CORPUS_TABLES["documents"]
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those not clearly in one of the corpus's languages."""
