@@ -57,7 +57,7 @@ class LeakSettings:
     excerpt_words: int = 13
     closing_words: int = 4
     min_item_words: int = 4
-    block_bytes: int = 1 << 19
+    block_bytes: int = 1 << 17
 
 
 def find_leaks(
