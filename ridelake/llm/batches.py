@@ -13,6 +13,9 @@ from ridelake.runtime.shipping import ship_library
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
+# Both the executor and its Python worker hold a batch several times over, outside the heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 _OTHER_SEPARATORS = r"[^\x00-\x7f\pL\pM\pN]+"
 _ASCII_SEPARATORS_TO_SPACES = bytes(
     byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)
@@ -34,7 +37,7 @@ def sliced_udf(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column | str], Column]:
     """A column function that gives ``function`` one slice after another, for a value per row."""
-    ship_library(spark)
+    _prepare(spark)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -49,7 +52,7 @@ def mapped_batches(
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` for a function that needs this library."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -102,3 +105,10 @@ class WordMemo(dict):
                 self.clear()
             self[word] = value
         return value
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless the session has chosen their size."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

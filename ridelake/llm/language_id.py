@@ -108,8 +108,8 @@ def fit_language_model(
     model = LanguageModel(settings, tuple(lang for lang, _ in sizes), idf, untrained)
     if not sizes:
         return model
-    numbered = [(lang, label, size) for label, (lang, size) in enumerate(sizes)]
-    classes = spark.createDataFrame(numbered, "lang string, label int, size bigint")
+    numbered = [{"lang": lang, "label": n, "size": size} for n, (lang, size) in enumerate(sizes)]
+    classes = spark.createDataFrame(pa.Table.from_pylist(numbered))
     sample = _sample(labelled, classes, settings.sample_per_language)
     model = replace(model, weights=_trained_weights(model, sample.where(f"NOT {_CALIBRATES}")))
     return replace(model, temperature=_temperature(model, sample.where(_CALIBRATES)))
