@@ -1,12 +1,13 @@
-"""Serial numbers for very many rows, from one working copy and one sort.
+"""Serial numbers for very many rows, from one narrow aggregation and one sort.
 
-The sort order is cut at rows that are sampled once and then fixed. Every job therefore puts a row
-into the same slice, so the slices can be counted without sorting them, and sorted without storing.
+The sort order is cut at fixed places, so every job puts a row into the same slice. The slices can
+therefore be counted without sorting them, and sorted without storing them.
 """
 
 import itertools
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,46 +24,78 @@ _SAMPLES_PER_SLICE = 200
 _MAX_SAMPLES = 1_000_000
 
 
+class _Slices(NamedTuple):
+    rows: DataFrame
+    sizes: list[int]
+
+
 def number_in_one_sort(
-    rows: DataFrame, ascending: Sequence[str], name: str, working: Location
+    rows: DataFrame, ascending: Sequence[str], step: Column, name: str, working: Location
 ) -> DataFrame:
-    """The rows in order, nulls last, numbered from 1. They can be read while ``working`` exists."""
-    # The input partition breaks ties, so that even copies of one row spread over many slices.
-    stored = written(rows.withColumn("origin", F.spark_partition_id()), working)
-    key = ", ".join(f"{column} IS NULL AS no_{column}, {column}" for column in ascending)
-    keyed = stored.selectExpr(*rows.columns, f"struct({key}, origin) AS sort_key")
-    no_rows = stored.count()
+    """Repeatable rows in order, nulls last, numbered from 1. Read them while ``working`` exists.
+
+    ``step`` is a whole number of few values that never falls along the order, such as the hour of a
+    leading time. Slices are cut between steps. Only if one step would overfill its slice are the
+    rows copied to ``working``, to be cut anywhere.
+    """
+    slices = _between_steps(rows, step)
+    no_rows = sum(slices.sizes)
     no_slices = max(1, min(shuffle_partitions(rows.sparkSession), no_rows // MIN_SLICE_ROWS))
-    sliced = _in_slices(keyed, no_rows, no_slices).drop("sort_key")
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
-    firsts = itertools.accumulate((sizes.get(n, 0) for n in range(no_slices)), initial=1)
-    number = f"{array_literal(list(firsts), 'bigint')}[{SLICE}] + ({ROW_IN_PARTITION})"
+    if max(slices.sizes) > 2 * no_rows / no_slices:
+        slices = _between_rows(rows, ascending, no_rows, no_slices, working)
+    firsts = array_literal(list(itertools.accumulate(slices.sizes, initial=1)), "bigint")
     return (
-        sliced.repartitionById(no_slices, SLICE)
+        slices.rows.select(*rows.columns, SLICE)
+        .repartitionById(len(slices.sizes), SLICE)
         .sortWithinPartitions(*sort_columns(ascending))
-        .selectExpr(*rows.columns, f"{number} AS {name}")
+        .selectExpr(*rows.columns, f"{firsts}[{SLICE}] + ({ROW_IN_PARTITION}) AS {name}")
     )
 
 
-def _in_slices(keyed: DataFrame, no_rows: int, no_slices: int) -> DataFrame:
-    """A row's slice is the number of cuts before it, found by an unrolled binary search."""
-    sliced, cuts = keyed.withColumn(SLICE, F.lit(0)), _cuts(keyed, no_rows, no_slices)
-    for power in reversed(range(math.ceil(math.log2(no_slices)))):
-        further = F.col(SLICE) + 2**power
-        is_beyond = F.get(cuts, further - 1) < F.col("sort_key")
-        sliced = sliced.withColumn(SLICE, F.when(is_beyond, further).otherwise(F.col(SLICE)))
-    return sliced
+def _between_steps(rows: DataFrame, step: Column) -> _Slices:
+    """Cuts and sizes both follow from the count of each step. The window has a row per step."""
+    keyed = rows.withColumn("sort_key", F.coalesce(step, F.lit(2**63 - 1)))
+    tasks = shuffle_partitions(rows.sparkSession)
+    wanted = f"greatest({MIN_SLICE_ROWS}, ceil(sum(count) OVER () / {tasks}))"
+    slices = sorted(
+        keyed.groupBy("sort_key")
+        .count()
+        .selectExpr("*", f"(sum(count) OVER (ORDER BY sort_key) - count) div {wanted} AS {SLICE}")
+        .groupBy(SLICE)
+        .agg(F.expr("max(sort_key) AS last_step"), F.expr("sum(count) AS no_rows"))
+        .collect()
+    )
+    cuts = F.expr(array_literal([each.last_step for each in slices], "bigint"))
+    sizes = [each.no_rows for each in slices] or [0]
+    return _Slices(_in_slices(keyed, cuts, len(sizes)), sizes)
 
 
-def _cuts(keyed: DataFrame, no_rows: int, no_slices: int) -> Column:
-    """A constant: fewer than ``no_slices`` evenly spaced sort keys of a bounded sample."""
+def _between_rows(
+    rows: DataFrame, ascending: Sequence[str], no_rows: int, no_slices: int, working: Location
+) -> _Slices:
+    """Cut at evenly spaced rows of a bounded sample. The input partition tells copies apart."""
+    stored = written(rows.withColumn("origin", F.spark_partition_id()), working)
+    key = ", ".join(f"{column} IS NULL AS no_{column}, {column}" for column in ascending)
+    keyed = stored.selectExpr("*", f"struct({key}, origin) AS sort_key")
     wanted = min(_MAX_SAMPLES, _SAMPLES_PER_SLICE * no_slices)
     spaced = f"at > 0 AND bigint(at) * {no_slices} % size(keys) < {no_slices}"
-    [(cuts,)] = (
-        keyed.sample(wanted / max(wanted, no_rows), seed=0)
+    [(sampled,)] = (
+        keyed.sample(min(1.0, wanted / no_rows), seed=0)
         .selectExpr("sort_array(collect_list(sort_key)) AS keys")
         .selectExpr(f"to_json(filter(keys, (key, at) -> {spaced}))")
         .collect()
     )
-    key_type = keyed.schema["sort_key"].dataType.simpleString()
-    return F.sort_array(F.from_json(F.lit(cuts), f"array<{key_type}>"))
+    cuts = F.from_json(F.lit(sampled), f"array<{keyed.schema['sort_key'].dataType.simpleString()}>")
+    sliced = _in_slices(keyed, F.sort_array(cuts), no_slices)
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    return _Slices(sliced, [sizes.get(number, 0) for number in range(no_slices)])
+
+
+def _in_slices(keyed: DataFrame, cuts: Column, no_slices: int) -> DataFrame:
+    """A row's slice is the number of cuts before it, found by an unrolled binary search."""
+    sliced = keyed.withColumn(SLICE, F.lit(0))
+    for power in reversed(range(math.ceil(math.log2(no_slices)))):
+        further = F.col(SLICE) + 2**power
+        is_beyond = F.get(cuts, further - 1) < F.col("sort_key")
+        sliced = sliced.withColumn(SLICE, F.when(is_beyond, further).otherwise(F.col(SLICE)))
+    return sliced

@@ -65,11 +65,12 @@ def type_trips(
 def add_trip_id(trips: DataFrame, working: Location | None = None) -> DataFrame:
     """Add ``id``, from 1 in start-time order. The other columns break ties, so it is repeatable.
 
-    A job that stores the result passes its ``working`` folder, which then holds the only copy of
-    the trips. Otherwise the result is a checkpoint, cheap to read many times.
+    A job that stores the result passes its ``working`` folder, which then holds at most one copy
+    of the trips. Otherwise the result is a checkpoint, cheap to read many times.
     """
     if working is not None:
-        return number_in_one_sort(trips, TRIP_ORDER, "id", working)
+        hour = F.expr("unix_date(date(start_time)) * 24L + hour(start_time)")
+        return number_in_one_sort(trips, TRIP_ORDER, hour, "id", working)
     with working_folder(trips.sparkSession) as own:
         return checkpointed(add_trip_id(trips, own))
 

@@ -90,11 +90,19 @@ def test_a_date_range_never_opens_the_other_months(spark, tmp_path):
 def test_one_sort_numbers_copies_and_nulls_in_even_slices(spark, many_partitions, warehouse):
     value = "CASE id % 10 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 5 END AS value"
     rows = spark.range(21_000, numPartitions=21).selectExpr(value, "'\"\\\\' AS text")
-    numbered = number_in_one_sort(rows, ["text", "value"], "number", warehouse.folder)
+    order = ["text", "value"]
+    numbered = number_in_one_sort(rows, order, rows["value"], "number", warehouse.folder)
     assert in_order(numbered, "number", "value") == list(enumerate(values(rows, "value"), start=1))
     assert largest_task_share(numbered) < 1.5 / 7
 
 
+def test_rows_without_a_hot_step_are_numbered_without_a_copy(spark, many_partitions, warehouse):
+    rows = spark.range(7000).selectExpr("nullif(id * 37 % 700, 0) AS value")
+    numbered = number_in_one_sort(rows, ["value"], rows["value"], "number", warehouse.folder)
+    assert in_order(numbered, "number", "value") == list(enumerate(values(rows), start=1))
+    assert largest_task_share(numbered) < 1.1 / 7 and not warehouse.folder.exists()
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_is_even_and_equals_the_plain_one(spark, no_broadcasts, how):
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END AS key"
