@@ -22,7 +22,7 @@ from ridelake.runtime.session import shuffle_partitions
 from ridelake.runtime.shipping import ship_library
 
 MAX_EXCESS = 0.09
-TILE_TRANSFERS = 128
+TILE_TRANSFERS = 256
 
 # A month that stays unproven gets tiles twice as large every few passes, up to a bound.
 _PASSES_PER_DOUBLING = 4
