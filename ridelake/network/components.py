@@ -2,15 +2,15 @@
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). Every node
 merges into its neighbour of least hash, which shrinks any graph by a constant factor on average.
-The number of steps is therefore logarithmic even for a long chain, and no step gathers a component
-or a node's neighbours in one task.
+The number of steps is therefore logarithmic even for a long chain. The merges are then followed
+from the last step back to the first, so that the work of all steps together is linear. A hub's
+links and a large component's members are salted in every join, so no task gathers either.
 """
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.operators.skew import Join, join_for, lookup_join
 from ridelake.runtime.scratch import checkpointed, working_folder, written
 
 
@@ -20,15 +20,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     The links, ``node`` and ``neighbour``, must be given in both directions.
     """
     with working_folder(links.sparkSession) as working:
-        links, members = written(links, working), None
-        for step in itertools.count():
-            leaders = written(_leaders(links, step), working)
-            members = leaders if members is None else written(_follow(members, leaders), working)
-            links = written(_between_leaders(links, leaders), working)
-            if links.isEmpty():
-                break
-        least = members.groupBy("leader").agg(F.expr("min(node) AS component"))
-        return checkpointed(members.join(least, "leader").drop("leader"))
+        links, steps = written(links, working), []
+        while not steps or not links.isEmpty():
+            leaders = written(_leaders(links, seed=len(steps)), working)
+            join = join_for(leaders)
+            halfway = written(_towards_leaders(links, leaders, join), working)
+            merged = _towards_leaders(halfway, leaders, join)
+            links = written(merged.where("node != neighbour"), working)
+            steps.append((leaders, join))
+        members, join = steps.pop()
+        for leaders, earlier_join in reversed(steps):
+            members, join = written(_follow(leaders, members, join), working), earlier_join
+        least = written(members.groupBy("leader").agg(F.expr("min(node) AS component")), working)
+        return checkpointed(lookup_join(members, least, ["leader"], ["node"]).drop("leader"))
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -42,16 +46,13 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _follow(members: DataFrame, leaders: DataFrame) -> DataFrame:
-    onward = members.join(leaders.toDF("leader", "next_leader"), "leader", "left")
-    return onward.selectExpr("node", "coalesce(next_leader, leader) AS leader")
+def _towards_leaders(links: DataFrame, leaders: DataFrame, join: Join) -> DataFrame:
+    """Each link turned round to end at its node's leader. Doing so twice replaces both ends."""
+    led = join(links, leaders, ["node"], ["neighbour"], "inner")
+    return led.selectExpr("neighbour AS node", "leader AS neighbour").distinct()
 
 
-def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    return (
-        links.join(leaders, "node")
-        .join(leaders.toDF("neighbour", "other_leader"), "neighbour")
-        .where("leader != other_leader")
-        .selectExpr("leader AS node", "other_leader AS neighbour")
-        .distinct()
-    )
+def _follow(leaders: DataFrame, later: DataFrame, join: Join) -> DataFrame:
+    """Each node of a step with the leader that it has after all the ``later`` steps."""
+    onward = join(leaders, later.toDF("leader", "last_leader"), ["leader"], ["node"], "left")
+    return onward.selectExpr("node", "coalesce(last_leader, leader) AS leader")

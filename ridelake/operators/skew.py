@@ -1,7 +1,7 @@
 """Joins that stay even when one key holds much of the data."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from ridelake.runtime.session import shuffle_partitions
 
 SALT = "key_salt"
 
+Join = Callable[[DataFrame, DataFrame, Sequence[str], Sequence[str], str], DataFrame]
+
 _SPLITS = "key_splits"
 
 
@@ -27,12 +29,12 @@ def lookup_join(
     A table that measures small is broadcast, and otherwise the ``salted_sides`` are shuffled.
     Either way the result is the same. A stream has no known hot keys, so it is not salted.
     """
-    if is_small(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    if rows.isStreaming:
-        return rows.join(table, list(keys), how)
-    salted, copies = salted_sides(rows, table, keys, spread_by)
-    return salted.join(copies, [*keys, SALT], how).drop(SALT)
+    return join_for(table)(rows, table, keys, spread_by, how)
+
+
+def join_for(table: DataFrame) -> Join:
+    """Measure a stored table once, for every ``lookup_join`` to it or to one that is no larger."""
+    return _broadcast_join if is_small(table) else _salted_join
 
 
 def salted_sides(
@@ -55,6 +57,21 @@ def salted_sides(
     )
 
 
+def _broadcast_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], _: Sequence[str], how: str
+) -> DataFrame:
+    return rows.join(F.broadcast(table), list(keys), how)
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    if rows.isStreaming:
+        return rows.join(table, list(keys), how)
+    salted, copies = salted_sides(rows, table, keys, spread_by)
+    return salted.join(copies, [*keys, SALT], how).drop(SALT)
+
+
 def _hot_keys(rows: DataFrame, keys: list[str], tasks: int) -> DataFrame:
     """The keys above one task's share, which are fewer than ``tasks``, and their splits."""
     share = max(1, math.ceil(rows.count() / tasks))

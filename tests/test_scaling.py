@@ -7,11 +7,12 @@ from datetime import datetime
 import pytest
 
 from ridelake.learning.durations import score_unusual_trips
+from ridelake.network.components import connected_components
 from ridelake.operators import ordering, reports, routes, tuning
 from ridelake.operators.cleaning import clean_trips
 from ridelake.operators.numbering import number_in_one_sort
 from ridelake.operators.quality import file_quality_profile
-from ridelake.operators.skew import lookup_join
+from ridelake.operators.skew import SALT, lookup_join
 from ridelake.operators.timelines import heavy_keys
 from ridelake.operators.trips import started_within
 from ridelake.plans.model import write_time_partitioned
@@ -113,6 +114,18 @@ def test_a_salted_join_is_even_and_equals_the_plain_one(spark, no_broadcasts, ho
     assert largest_task_share(joined) < 0.33
 
 
+def test_a_hub_and_its_large_component_are_salted_in_every_join(spark, no_broadcasts):
+    spokes = spark.range(1, 6000).selectExpr("id AS node", "if(id < 4000, 0, id ^ 1) AS neighbour")
+    name_job(spark, "components")
+    with recorded_plans(spark) as plans:
+        found = connected_components(spokes.union(spokes.select("neighbour", "node")))
+    expected = [(node, 0 if node < 4000 else node & ~1) for node in range(6000)]
+    assert values(found, "node", "component") == expected
+    assert largest_task_share(found) < 0.5
+    join_keys = re.findall(r"(?:SortMerge|ShuffledHash)Join \[(.*?)]", "".join(plans["components"]))
+    assert join_keys and all(SALT in keys for keys in join_keys)
+
+
 def test_a_hot_route_is_scored_in_even_tasks(spark, no_broadcasts, configure):
     configure({"spark.sql.shuffle.partitions": 30})
     trips = spark.range(9000).selectExpr(
