@@ -6,6 +6,7 @@ under which a word that merely accompanies insults, as in a much copied document
 """
 
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,21 +31,25 @@ SEED_INSULTS = """
 SEED_WEIGHT = 2.0
 
 STEM_LENGTHS = (4, 5, 6)
-MAX_ENTRIES = 20_000
-MAX_OCCURRENCES = 5_000_000
 
 _MIN_WEIGHT = 0.2
 _RIDGE = 1.0
 _STEP_SIZES = np.linspace(0.3, 0, 300)
 
 
-def learn_insults(examples: DataFrame) -> dict[str, float]:
-    """The lexicon for rows of ``text`` and a boolean ``toxic``.
-
-    It is chosen from the ``MAX_ENTRIES`` likeliest, or from as many as occur ``MAX_OCCURRENCES``
-    times in all, which bounds what is collected.
+@dataclass(frozen=True)
+class LexiconBounds:
+    """How large a regression is collected: the ``entries`` likeliest to be insults take part, or
+    as many of them as have ``occurrences`` in all, counted once per example.
     """
-    entries = pa.array(list(dict.fromkeys([*SEED_INSULTS, *_suspects(examples)])))
+
+    entries: int = 20_000
+    occurrences: int = 5_000_000
+
+
+def learn_insults(examples: DataFrame, bounds: LexiconBounds = LexiconBounds()) -> dict[str, float]:
+    """The lexicon for rows of ``text`` and a boolean ``toxic``."""
+    entries = pa.array(list(dict.fromkeys([*SEED_INSULTS, *_suspects(examples, bounds)])))
 
     def suspects_in(texts: pa.Array) -> pa.Array:
         rows, found, _ = _occurrences(texts, among=entries)
@@ -94,7 +99,7 @@ def _occurrences(
     return *np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(1, len(entries))), entries
 
 
-def _suspects(examples: DataFrame) -> list[str]:
+def _suspects(examples: DataFrame, bounds: LexiconBounds) -> list[str]:
     """The entries that several documents have, most of them toxic."""
     likeliest = (
         mapped_batches(examples, _count_entries, "entry string, toxic bigint, docs bigint")
@@ -103,10 +108,10 @@ def _suspects(examples: DataFrame) -> list[str]:
         .withColumn("rate", F.expr("toxic / (docs + 1)"))
         .where("rate > 0.5")
         .orderBy(F.desc("rate"), "entry")
-        .limit(MAX_ENTRIES)
+        .limit(bounds.entries)
         .toArrow()
     )
-    affordable = np.cumsum(likeliest["docs"].to_numpy()) <= MAX_OCCURRENCES
+    affordable = np.cumsum(likeliest["docs"].to_numpy()) <= bounds.occurrences
     return likeliest["entry"].filter(affordable).to_pylist()
 
 

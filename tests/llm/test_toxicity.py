@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from ridelake.llm.abuse_grammar import ClauseScorer
+from ridelake.llm.insult_lexicon import SEED_INSULTS, LexiconBounds
 from ridelake.llm.queries import toxicity_scores
 from ridelake.llm.tables import read_corpus_table
 from ridelake.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -104,6 +105,13 @@ def test_labels_can_clear_a_built_in_insult(spark):
     assert "loser" not in model.insults and "idiot" in model.insults
 
 
+@pytest.mark.parametrize("bounds", [LexiconBounds(entries=1), LexiconBounds(occurrences=45)])
+def test_a_bounded_lexicon_keeps_the_likeliest_insults(spark, bounds):
+    docs = documents(spark, ["zva"] * 40 + ["klu"] * 20 + ["fine"] * 200)
+    known = labels(spark, [(n, int(n < 60)) for n in range(260)])
+    assert fit_toxicity_model(docs, known, lexicon=bounds).insults.keys() - SEED_INSULTS == {"zva"}
+
+
 def test_an_empty_table_has_no_scores(spark):
     none = documents(spark, [])
     assert values(score_toxicity(none, fit_toxicity_model(none, labels(spark, [])))) == []
