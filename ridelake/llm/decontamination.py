@@ -7,15 +7,14 @@
 3. Every passage is compared with every benchmark passage by its cosine in that space.
 4. A candidate is confirmed by the longest common subsequence of words and by the item's answer.
 
-No text is shuffled. The benchmark is the side that tasks hold, in blocks of a bounded size.
+No text is shuffled. The benchmark is the side that tasks hold, in blocks of a bounded size. The
+texts are read and their frequencies counted once for a whole volume of such blocks.
 """
 
-from __future__ import annotations
-
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.alignment import common_subsequence, share_a_run
-from ridelake.llm.batches import concatenated_ranges, list_sizes, sliced_udf, split_words
+from ridelake.llm.batches import concatenated_ranges, sliced_udf
+from ridelake.llm.benchmark_items import Block, Volume, volumes
 from ridelake.llm.columns import join_identities, row_identity
-from ridelake.llm.passages import OTHER_WORD, Passages, Vocabulary
+from ridelake.llm.passages import OTHER_WORD, Passages, decoded
 from ridelake.llm.randomised_svd import randomised_svd
 from ridelake.llm.sparse import SparseRows, inverse_frequencies
 from ridelake.llm.sums import sum_over_slices
+from ridelake.operators.skew import lookup_join
 from ridelake.runtime.scratch import checkpointed, working_folder, written
 
 _COSINES_AT_ONCE = 1 << 18
@@ -43,7 +44,8 @@ class LeakSettings:
     A candidate has ``min_cosine`` and holds ``min_coverage`` of the benchmark passage's weight. It
     is a leak if the words around it share ``min_lcs_share`` of the item's in order, or only
     ``min_answered_share`` and the answer too, or ``excerpt_words`` in a row. A share must come to
-    ``min_lcs_words``, or to the whole of a shorter item.
+    ``min_lcs_words``, or to the whole of a shorter item. The benchmark is fetched in volumes of
+    about ``volume_bytes``, and each ``block_bytes`` of them get a latent space of their own.
     """
 
     stride: int = 16
@@ -58,6 +60,7 @@ class LeakSettings:
     closing_words: int = 4
     min_item_words: int = 4
     block_bytes: int = 1 << 17
+    volume_bytes: int = 1 << 23
 
 
 def find_leaks(
@@ -73,10 +76,39 @@ def find_leaks(
     to close with it. Null or empty texts leak nothing, items of under ``min_item_words`` words are
     too short to be told from chance, and an empty corpus or benchmark gives no rows.
     """
-    leaks = _leaks(docs, benchmark, settings, id_col, text_col)
+    leaks = _findings(docs, benchmark, settings, id_col, text_col).leaks
     return leaks.select(F.col("id").alias(id_col), "item_id", *_EVIDENCE)
 
 
+def flag_leaks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    settings: LeakSettings = LeakSettings(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """One row per input row: the id, ``contaminated``, the ``item_ids`` and the best ``lcs_share``.
+
+    Each row is judged by its own text, as in ``find_leaks``, also if its id is null or repeated.
+    A clean row has no items and a share of 0.
+    """
+    rows, leaks = _findings(docs, benchmark, settings, id_col, text_col)
+    # Unlike bare columns, structs are equal if they hold the same nulls.
+    document = F.struct("id", "text_hash").alias("document")
+    by_document = leaks.groupBy(document).agg(
+        F.expr("array_sort(collect_set(item_id)) AS item_ids"),
+        F.expr("max(lcs_share) AS lcs_share"),
+    )
+    numbered = rows.select(document, "row_no")
+    flagged = lookup_join(numbered, checkpointed(by_document), ["document"], ["row_no"], "left")
+    return flagged.select(
+        F.col("document.id").alias(id_col),
+        F.expr("lcs_share IS NOT NULL AS contaminated"),
+        F.expr("coalesce(item_ids, array()) AS item_ids"),
+        F.expr("coalesce(lcs_share, 0D) AS lcs_share"),
+    )
+
+
 def drop_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -85,31 +117,15 @@ def drop_contaminated(
     text_col: str = "text",
 ) -> DataFrame:
     """All columns of the rows, repeats included, in which ``find_leaks`` finds nothing."""
-    leaks = _leaks(docs, benchmark, settings, id_col, text_col)
+    leaks = _findings(docs, benchmark, settings, id_col, text_col).leaks
     return join_identities(docs, leaks, id_col, text_col, "anti")
 
 
-@dataclass(frozen=True)
-class _Items:
-    """A block of the benchmark, in terms of its own vocabulary."""
-
-    ids: pa.Array
-    vocabulary: Vocabulary
-    questions: list[np.ndarray]
-    answers: list[np.ndarray]
-
-    @classmethod
-    def of(cls, block: pa.Table, settings: LeakSettings) -> _Items:
-        ids, texts, answer_texts = (column.combine_chunks() for column in block.columns)
-        words = split_words(pa.concat_arrays([texts, answer_texts])).flatten().unique().sort()
-        vocabulary = Vocabulary(words)
-        questions = vocabulary.decode(vocabulary.encode(texts))
-        stated = vocabulary.decode(vocabulary.encode(answer_texts))
-        answers = [
-            answer if len(answer) else question[-settings.closing_words :]
-            for question, answer in zip(questions, stated)
-        ]
-        return cls(ids, vocabulary, questions, answers)
+class _Findings(NamedTuple):
+    """The identity and a ``row_no`` of all ``rows``, and the ``leaks`` of each identity."""
+
+    rows: DataFrame
+    leaks: DataFrame
 
 
 @dataclass(frozen=True)
@@ -117,14 +133,14 @@ class _Searcher:
     """What a task needs to search its documents for one block of items."""
 
     settings: LeakSettings
-    items: _Items
+    items: Block
     targets: Passages
     idf: np.ndarray
     basis: np.ndarray
 
     def search(self, encoded: pa.Array) -> pa.Array:
         """For each document of a slice, the best evidence for each item that it leaks."""
-        docs = self.items.vocabulary.decode(encoded)
+        docs = self.items.decode(encoded)
         passages = Passages.of(docs, self.settings.stride)
         leaks: list[dict[int, tuple]] = [{} for _ in docs]
         for passage, target, cosine in self._candidates(passages.counts.tf_idf(self.idf)):
@@ -183,54 +199,41 @@ class _Searcher:
         return weights
 
 
-def _leaks(
+def _findings(
     docs: DataFrame, benchmark: DataFrame, settings: LeakSettings, id_col: str, text_col: str
-) -> DataFrame:
+) -> _Findings:
+    """The texts are split into words once a volume, and the later passes read the stored terms."""
+    spark = docs.sparkSession
     corpus = docs.select(*row_identity(id_col, text_col), F.col(text_col).alias("text"))
-    leak = (
-        f"struct<item_id: {benchmark.schema['item_id'].dataType.simpleString()},"
-        " lcs_share: double, answer_found: boolean, cosine: double>"
+    leak_list = (
+        f"array<struct<item_id: {benchmark.schema['item_id'].dataType.simpleString()},"
+        " lcs_share: double, answer_found: boolean, cosine: double>>"
     )
-    none = corpus.limit(0).select("id", "text_hash", F.inline(F.array().cast(f"array<{leak}>")))
-    found = [_search(corpus, items, settings, leak) for items in _blocks(benchmark, settings)]
-    return reduce(DataFrame.union, found, none)
-
-
-def _blocks(benchmark: DataFrame, settings: LeakSettings) -> Iterator[_Items]:
-    """The benchmark, measured and dealt into blocks of about ``block_bytes``, one at a time."""
-    answer = "string(answer)" if "answer" in benchmark.columns else "string(NULL)"
-    items = benchmark.selectExpr("item_id", "string(text) text", f"{answer} answer").distinct()
-    [(size,)] = items.selectExpr("sum(octet_length(concat_ws(' ', text, answer)))").collect()
-    count = math.ceil((size or 0) / settings.block_bytes)
-    for number in range(count):
-        block = items.where(f"pmod(xxhash64(item_id, text), {count}) = {number}").toArrow()
-        if block.num_rows:
-            words = list_sizes(split_words(block["text"].combine_chunks()))
-            block = block.filter(words >= settings.min_item_words).sort_by("text")
-        if block.num_rows:
-            yield _Items.of(block, settings)
-
-
-def _search(corpus: DataFrame, items: _Items, settings: LeakSettings, leak: str) -> DataFrame:
-    """The texts are split into words once, and the later passes read the stored terms."""
-    spark = corpus.sparkSession
-    terms = sliced_udf(spark, items.vocabulary.encode, "binary")("text").alias("terms")
-    with working_folder(spark) as working:
-        encoded = written(corpus.select("id", "text_hash", terms), working)
-        searcher = _fit(encoded, items, settings)
-        leaks = sliced_udf(spark, searcher.search, f"array<{leak}>")("terms")
-        return checkpointed(encoded.select("id", "text_hash", F.inline(leaks)).distinct())
-
-
-def _fit(encoded: DataFrame, items: _Items, settings: LeakSettings) -> _Searcher:
-    vocabulary, width = items.vocabulary, items.vocabulary.size
+    rows = None
+    found = [corpus.limit(0).select("id", "text_hash", F.inline(F.array().cast(leak_list)))]
+    for volume in volumes(benchmark, settings.volume_bytes, settings.min_item_words):
+        terms = sliced_udf(spark, volume.vocabulary.encode, "binary")("text").alias("terms")
+        with working_folder(spark) as working:
+            encoded = written(corpus.select("id", "text_hash", terms), working)
+            rows = _numbered(encoded) if rows is None else rows
+            for searcher in _searchers(encoded, volume, settings):
+                leaks = F.inline(sliced_udf(spark, searcher.search, leak_list)("terms"))
+                found.append(checkpointed(encoded.select("id", "text_hash", leaks).distinct()))
+    return _Findings(_numbered(corpus) if rows is None else rows, reduce(DataFrame.union, found))
 
-    def counts(docs: pa.Array) -> SparseRows:
-        return Passages.of(vocabulary.decode(docs), settings.stride).counts
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    return checkpointed(rows.select("id", "text_hash", row_no))
+
+
+def _searchers(encoded: DataFrame, volume: Volume, settings: LeakSettings) -> Iterator[_Searcher]:
+    """A searcher for each block. How many passages have a word is the same for all of them."""
+    width = volume.vocabulary.size
 
     def passages_with(docs: pa.Array) -> np.ndarray:
         """How many passages have each term. The place of ``OTHER_WORD`` counts them all."""
-        passages = counts(docs)
+        passages = Passages.of(decoded(docs, width), settings.stride).counts
         found = np.bincount(passages.columns, minlength=width)
         found[OTHER_WORD] = len(passages.sizes)
         return found
@@ -238,7 +241,17 @@ def _fit(encoded: DataFrame, items: _Items, settings: LeakSettings) -> _Searcher
     frequencies = sum_over_slices(encoded, "terms", passages_with, (width,))
     corpus_passages = max(1, frequencies[OTHER_WORD])
     idf = inverse_frequencies(frequencies, corpus_passages)
-    targets = Passages.of(items.questions, settings.stride)
+    for items in volume.blocks(settings.block_bytes, settings.closing_words):
+        yield _fit(encoded, items, idf.take(items.volume_terms), corpus_passages, settings)
+
+
+def _fit(
+    encoded: DataFrame, items: Block, idf: np.ndarray, corpus_passages: int, settings: LeakSettings
+) -> _Searcher:
+    width, targets = len(idf), Passages.of(items.questions, settings.stride)
+
+    def counts(docs: pa.Array) -> SparseRows:
+        return Passages.of(items.decode(docs), settings.stride).counts
 
     def gram_times(probes: np.ndarray) -> np.ndarray:
         probes = probes.astype(np.float32)

@@ -25,21 +25,26 @@ class Vocabulary:
         """How many terms there are."""
         return len(self.words) + 1
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The terms of each text of a slice, packed into a byte string."""
+    def terms(self, texts: pa.Array) -> list[np.ndarray]:
+        """The terms of each text of a slice."""
         words = split_words(texts)
         known = pc.index_in(words.flatten(), self.words).fill_null(-1).to_numpy()
-        terms = (known + 1).astype(self._term_type)
-        each = np.split(terms, np.cumsum(list_sizes(words))[:-1])
-        return pa.array([text.tobytes() for text in each], pa.binary())
+        return np.split((known + 1).astype(term_type(self.size)), np.cumsum(list_sizes(words))[:-1])
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The terms of each text of a slice, packed into a byte string."""
+        return pa.array([text.tobytes() for text in self.terms(texts)], pa.binary())
 
-    def decode(self, encoded: pa.Array) -> list[np.ndarray]:
-        """The terms of each encoded text."""
-        return [np.frombuffer(text, self._term_type) for text in encoded.to_pylist()]
 
-    @property
-    def _term_type(self) -> np.dtype:
-        return np.dtype("<u2" if self.size <= 2**16 else "<u4")
+def term_type(terms: int) -> np.dtype:
+    """The numbers in which a vocabulary of so many terms is encoded."""
+    return np.dtype("<u2" if terms <= 2**16 else "<u4")
+
+
+def decoded(encoded: pa.Array, terms: int) -> list[np.ndarray]:
+    """The terms of each text that a vocabulary of so many ``terms`` has encoded."""
+    numbers = term_type(terms)
+    return [np.frombuffer(text, numbers) for text in encoded.to_pylist()]
 
 
 @dataclass(frozen=True)

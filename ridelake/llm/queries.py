@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.decontamination import find_leaks
+from ridelake.llm.decontamination import flag_leaks
 from ridelake.llm.language_id import fit_language_model, identify_languages
 from ridelake.llm.neighbours import build_index, search_index
 from ridelake.llm.packing import cut_documents, pack_pieces
@@ -44,18 +44,7 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document whether it is ``contaminated``, by which items, and how closely."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    leaks = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
-    by_document = leaks.groupBy("doc_id").agg(
-        F.expr("array_sort(collect_set(item_id)) AS item_ids"),
-        F.expr("max(lcs_share) AS lcs_share"),
-    )
-    every_document = docs.select("doc_id").join(by_document, "doc_id", "left")
-    return every_document.selectExpr(
-        "doc_id",
-        "lcs_share IS NOT NULL AS contaminated",
-        "coalesce(item_ids, array()) AS item_ids",
-        "coalesce(lcs_share, 0D) AS lcs_share",
-    )
+    return flag_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
 
 
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

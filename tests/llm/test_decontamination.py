@@ -8,10 +8,12 @@ import pytest
 
 from ridelake.llm.alignment import common_subsequence, share_a_run
 from ridelake.llm.batches import split_words
-from ridelake.llm.decontamination import LeakSettings, drop_contaminated, find_leaks
+from ridelake.llm.benchmark_items import volumes
+from ridelake.llm.decontamination import LeakSettings, drop_contaminated, find_leaks, flag_leaks
 from ridelake.llm.passages import Passages
 from ridelake.llm.randomised_svd import randomised_svd
 from tests.llm.corpus import documents, identified, prose
+from tests.plan_guard import name_job, recorded_plans
 from tests.support import values
 
 CHANCE = random.Random(2)
@@ -33,8 +35,12 @@ def reworded(text: str, every: int, chance: random.Random) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 19, 4000], ids=["one block", "three blocks"])
-def test_quoted_restyled_reworded_and_excerpted_items_are_found(spark, block_bytes):
+@pytest.mark.parametrize(
+    "settings",
+    [LeakSettings(), LeakSettings(block_bytes=4000), LeakSettings(volume_bytes=6000)],
+    ids=["one block", "three blocks", "two volumes"],
+)
+def test_quoted_restyled_reworded_and_excerpted_items_are_found(spark, settings):
     chance = random.Random(3)
     forms = [
         lambda item: item,
@@ -46,7 +52,6 @@ def test_quoted_restyled_reworded_and_excerpted_items_are_found(spark, block_byt
     scrambled = [" ".join(reversed(item.split())) for item in ITEMS]
     phrases = [" ".join(item.split()[3:8]) for item in ITEMS]
     texts = [buried(text, chance) for text in [*(p for _, p in planted), *scrambled, *phrases]]
-    settings = LeakSettings(block_bytes=block_bytes)
     leaks = find_leaks(documents(spark, texts), benchmark(spark, ITEMS), settings)
     assert values(leaks, "doc_id", "item_id") == list(enumerate(item for item, _ in planted))
 
@@ -73,6 +78,41 @@ def test_odd_rows_are_judged_one_by_one(spark, either_join):
     assert values(result, "doc_id", "text") == kept
 
 
+def test_each_row_is_flagged_by_its_own_text_whatever_its_id(spark, either_join):
+    rows = [(1, None), (2, "clean"), (2, ITEMS[1]), (2, ITEMS[1]), (None, "ok"), (None, ITEMS[0])]
+    flagged = flag_leaks(identified(spark, rows), benchmark(spark, ITEMS[:2]))
+    assert values(flagged, "doc_id", "contaminated", "array_join(item_ids, ',')", "lcs_share") == [
+        (1, False, "", 0),
+        (2, False, "", 0),
+        (2, True, "1", 1),
+        (2, True, "1", 1),
+        (None, False, "", 0),
+        (None, True, "0", 1),
+    ]
+
+
+def test_the_texts_are_read_once_however_many_blocks_the_benchmark_has(spark, tmp_path):
+    documents(spark, ITEMS).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    name_job(spark, "leaks")
+    with recorded_plans(spark) as plans:
+        rows = flag_leaks(docs, benchmark(spark, ITEMS), LeakSettings(block_bytes=4000)).collect()
+    assert [row.contaminated for row in rows] == [True] * len(ITEMS)
+    assert "".join(plans["leaks"]).count("ReadSchema: struct<doc_id:bigint,text:string>") == 1
+
+
+def test_a_block_sees_only_its_own_words_of_a_vocabulary_too_large_for_two_bytes(spark):
+    items = [" ".join(f"w{n}" for n in range(first, 70_000, 4)) for first in range(4)]
+    [volume] = volumes(benchmark(spark, items), volume_bytes=1 << 20, min_words=1)
+    encoded = volume.vocabulary.encode(pa.array(items))
+    blocks = list(volume.blocks(block_bytes=1, closing_words=2))
+    assert [block.ids.to_pylist() for block in blocks] == [[0], [1], [2], [3]]
+    for number, block in enumerate(blocks):
+        seen = block.decode(encoded)
+        assert seen.pop(number).tolist() == block.questions[0].tolist()
+        assert len(set(block.questions[0])) == 17_500 and not np.any(seen)
+
+
 def test_an_item_is_found_although_a_third_of_the_corpus_quotes_it(spark):
     chance = random.Random(6)
     texts = [buried(ITEMS[0] if n % 3 == 0 else "", chance) for n in range(300)]
@@ -84,6 +124,8 @@ def test_an_item_is_found_although_a_third_of_the_corpus_quotes_it(spark):
 def test_an_empty_corpus_or_benchmark_has_no_leaks(spark):
     assert values(find_leaks(documents(spark, []), benchmark(spark, ITEMS))) == []
     assert drop_contaminated(documents(spark, ITEMS), benchmark(spark, [])).count() == len(ITEMS)
+    unflagged = flag_leaks(documents(spark, ITEMS), benchmark(spark, []))
+    assert values(unflagged, "contaminated") == [False] * len(ITEMS)
 
 
 @pytest.mark.parametrize("power_iterations, tolerance", [(0, 0.05), (2, 1e-6)])
