@@ -62,15 +62,20 @@ class Pivots:
 
 
 class InvertedFile:
-    """For each pivot, the rows whose order lists it and how early they do."""
+    """For each pivot, the rows whose order lists it and how early they do.
+
+    Both are kept in the narrowest numbers that will do, so that the postings stay in the cache.
+    """
 
     def __init__(self, orders: np.ndarray, pivots: int) -> None:
         self._rows, self._prefix = orders.shape
         rows, places = np.divmod(np.argsort(orders.ravel(), kind="stable"), self._prefix)
         self._sizes = np.bincount(orders.ravel(), minlength=pivots)
         cuts = np.cumsum(self._sizes)[:-1]
-        self._posted_rows = np.split(rows, cuts)
-        self._posted_earliness = np.split((self._prefix - places).astype(np.int16), cuts)
+        self._farthest = self._prefix * (self._prefix + 1)
+        self._earliness = np.arange(self._prefix, 0, -1).astype(np.min_scalar_type(self._farthest))
+        self._posted_rows = np.split(rows.astype(np.min_scalar_type(self._rows)), cuts)
+        self._posted_earliness = np.split(self._earliness.take(places), cuts)
 
     def footrules(self, order: np.ndarray) -> np.ndarray:
         """Every row's sum of differences in place, where an unlisted pivot comes just after all.
@@ -79,11 +84,12 @@ class InvertedFile:
         lesser earliness, so only the postings of the order's own pivots are read.
         """
         pivots = order.tolist()
-        rows = np.concatenate([self._posted_rows[pivot] for pivot in pivots])
+        rows = np.concatenate([self._posted_rows[pivot] for pivot in pivots]).astype(np.intp)
         theirs = np.concatenate([self._posted_earliness[pivot] for pivot in pivots])
-        ours = np.repeat(np.arange(self._prefix, 0, -1, dtype=np.int16), self._sizes[order])
-        saved = np.bincount(rows, np.minimum(ours, theirs), self._rows).astype(np.intp)
-        return self._prefix * (self._prefix + 1) - 2 * saved
+        ours = np.repeat(self._earliness, self._sizes.take(order))
+        saved = np.zeros(self._rows, ours.dtype)
+        np.add.at(saved, rows, np.minimum(ours, theirs, out=ours))
+        return self._farthest - 2 * saved
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

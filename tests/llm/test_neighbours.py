@@ -76,12 +76,13 @@ def test_an_empty_or_lonely_index_finds_nothing(spark):
         assert values(search_index(build_index(indexed), queries)) == []
 
 
-def test_the_inverted_file_gives_the_plain_footrule():
-    orders = np.array([np.random.default_rng(seed).permutation(20)[:5] for seed in range(50)])
-    places = np.full((50, 20), 5)
-    np.put_along_axis(places, orders, np.arange(5), axis=1)
+@pytest.mark.parametrize("rows, pivots, prefix", [(50, 20, 5), (300, 200, 128), (300, 600, 512)])
+def test_the_inverted_file_gives_the_plain_footrule(rows, pivots, prefix):
+    orders = np.array([np.random.default_rng(n).permutation(pivots)[:prefix] for n in range(rows)])
+    places = np.full((rows, pivots), prefix)
+    np.put_along_axis(places, orders, np.arange(prefix), axis=1)
     expected = np.abs(places - places[7]).sum(axis=1)
-    assert InvertedFile(orders, 20).footrules(orders[7]).tolist() == expected.tolist()
+    assert InvertedFile(orders, pivots).footrules(orders[7]).tolist() == expected.tolist()
 
 
 def test_the_query_finds_the_nearest_sample_embeddings(spark, sample):
