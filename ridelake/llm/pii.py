@@ -59,6 +59,12 @@ def _is_ip(value: Column) -> Column:
     return F.forall(parts, lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
+def _is_ipv6(value: Column) -> Column:
+    """Eight groups, or fewer and one gap. Two groups alone are more often a slice in code."""
+    groups, gaps = F.size(F.split(value, ":+")), F.regexp_count(value, F.lit("::"))
+    return F.when(gaps == 0, groups == 8).otherwise((gaps == 1) & groups.between(3, 7))
+
+
 def _is_card(value: Column) -> Column:
     digits = _digits(value)
     return F.length(digits).between(13, 19) & passes_luhn(digits)
@@ -77,6 +83,25 @@ def _is_issued_ssn(value: Column) -> Column:
     return ~value.rlike("^(000|666|9)|-00-|-0000")
 
 
+# The countries whose IBANs end with a full group of four, by length. Only the length tells such an
+# account from a short word or number that follows it.
+_IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_IBANS_OF_FULL_GROUPS = "|".join(
+    f"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+_GROUPED_CARD_BEFORE_EXPIRY = (
+    r"(?<![0-9])[0-9]{4}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})"
+    r"(?= (?:[0-9]{3,4} )?[01]?[0-9]/[0-9]{2})"
+)
+
+_IP_CUES = "ip|ipv4|ipv6|address|host|server|client|login"
 _CARD_CUES = "card|credit|debit|visa|mastercard|amex|kreditkarte|carte|tarjeta"
 _PHONE_CUES = "phone|telephone|tel|call|mobile|cell|fax|telefon|téléphone|teléfono"
 
@@ -97,7 +122,7 @@ RECOGNISERS = (
         pattern=r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         confirms=_is_ip,
         score=0.7,
-        cues="ip|ipv4|address|host|server|client|login",
+        cues=_IP_CUES,
     ),
     Recogniser(
         kind="card",
@@ -118,7 +143,10 @@ RECOGNISERS = (
     Recogniser(
         kind="card_among_numbers",
         sign="0-9",
-        pattern=r"(?<=[0-9][ -])[0-9]{13,19}+(?![0-9])|(?<![0-9])[0-9]{13,19}+(?=[ -][0-9])",
+        pattern=(
+            r"(?<=[0-9][ -])[0-9]{13,19}+(?![0-9])|(?<![0-9])[0-9]{13,19}+(?=[ -][0-9])"
+            f"|{_GROUPED_CARD_BEFORE_EXPIRY}"
+        ),
         confirms=_is_card,
         score=0.55,
         cues=_CARD_CUES,
@@ -126,11 +154,22 @@ RECOGNISERS = (
     Recogniser(
         kind="iban",
         sign="0-9",
-        pattern=r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        pattern=(
+            rf"\b(?=[A-Z]{{2}}[0-9])(?:{_IBANS_OF_FULL_GROUPS}"
+            r"|[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"
+        ),
         confirms=_is_iban,
         score=0.85,
         cues="iban|account|bank|transfer|konto|compte|cuenta",
     ),
+    Recogniser(
+        kind="ipv6",
+        sign=":",
+        pattern=r"(?i)\b(?:[23][0-9a-f]{3}|fe80|fd[0-9a-f]{2})(?:::?+[0-9a-f]{1,4}+\b)++",
+        confirms=_is_ipv6,
+        score=0.7,
+        cues=_IP_CUES,
+    ),
     Recogniser(
         kind="ssn",
         sign="0-9",

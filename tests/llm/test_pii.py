@@ -81,6 +81,29 @@ def test_checksums_confirm_and_context_adjusts(spark):
     assert dict(zip(expected, spans_of(spark, expected, "kind", "score"))) == expected
 
 
+def test_an_account_or_card_is_masked_whatever_follows_it(spark):
+    expected = {
+        "BE68 5390 0754 7034 BIC ABCDBEBB": "<IBAN> BIC ABCDBEBB",
+        "AT611904300234573201 EUR": "<IBAN> EUR",
+        "ES91 2100 0418 4502 0005 1332 2020": "<IBAN> 2020",
+        "BE69 5390 0754 7034 BIC": "BE69 5390 0754 7034 BIC",
+        f"{CARD} 12/29": "<CARD_AMONG_NUMBERS> 12/29",
+        f"{CARD} 123 1/2029": "<CARD_AMONG_NUMBERS> 123 1/2029",
+        "3782-822463-10005 12/29": "<CARD_AMONG_NUMBERS> 12/29",
+        f"{CARD} 1111 2222": f"{CARD} 1111 2222",
+    }
+    masked = in_order(redact_pii(documents(spark, expected)), "text")
+    assert dict(zip(expected, masked)) == expected
+
+
+def test_ipv6_addresses_are_told_from_times_and_code(spark):
+    full = "2001:0db8:85a3:0000:0000:8a2e:0370:7334"
+    harmless = ["at 2020:10:30", "rows[2000::2]", "2001:db8::1::2", f"{full}:1", "2001:db8::12345"]
+    texts = [f"from {full}.", "[2001:DB8::7]:443", "fe80::1ff:fe23:4567:890a: down", *harmless]
+    masked = in_order(redact_pii(documents(spark, texts)), "text")
+    assert masked == ["from <IPV6>.", "[<IPV6>]:443", "<IPV6>: down", *harmless]
+
+
 def test_very_long_runs_and_very_many_spans_are_handled(spark):
     runs = ["a" * 500_000 + " @", "1" * 500_000, "1 " * 250_000, "+1" + " " * 500_000]
     texts = [*runs, "a@b" + ".c" * 200_000, "🚲 10.0.0.1 " * 30_000]
