@@ -4,6 +4,7 @@
 both. ``assemble_sequences`` puts the ids together. A document is cut only at a full sequence.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -44,20 +45,19 @@ def cut_documents(
 def pack_pieces(
     pieces: DataFrame,
     capacity: int = SEQUENCE_TOKENS,
-    id_col: str = "doc_id",
     length_col: str = "length",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Every piece with its ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
-    Only the histogram of lengths is collected. Pieces of one length are ranked by the hash of the
-    id and then by their other columns, and each takes the slot that the plan holds for its rank.
+    Only the histogram of lengths is collected. Pieces of one length are ranked by the hash of
+    ``spread_by``, by default of all columns, and each takes the plan's slot for its rank.
     Repeated pieces get a slot each, input columns with the two names are replaced, and no pieces
     give no rows. A length that is null or outside 1 to ``capacity`` is refused.
     """
     kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     stored = checkpointed(
         pieces.select(
-            F.col(id_col).alias("id"),
             F.col(length_col).cast("bigint").alias("length"),
             F.struct(*(F.col(f"`{name}`") for name in kept)).alias("piece"),
         )
@@ -67,7 +67,8 @@ def pack_pieces(
     schema = pa.schema([(name, pa.int64()) for name in Slots._fields])
     planned = [slots._asdict() for slots in slots_of(plan_patterns(histogram, capacity))]
     slots = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(planned, schema))
-    ranked = rank_within(stored, "length", ["id", "piece"], "rank")
+    hashed = [f"piece.`{name}`" for name in spread_by or kept]
+    ranked = rank_within(stored, "length", hashed, "rank", ties=["piece"])
     return (
         lookup_join(ranked, slots, ["length"], spread_by=["rank"])
         .where("rank >= first_rank AND rank < end_rank")
@@ -90,7 +91,10 @@ def pack_documents(
     """The pieces of ``cut_documents`` in their places. The ids are kept out of the ranking."""
     pieces = cut_documents(docs, tokenizer_file, end_id, capacity, id_col, text_col)
     stored = checkpointed(pieces.withColumn("piece_no", F.monotonically_increasing_id()))
-    placed = pack_pieces(stored.select(id_col, "start", "length", "piece_no"), capacity, id_col)
+    # Unlike the piece's number, this hash does not depend on how the input was partitioned.
+    content = F.xxhash64(id_col, "start", "doc_tokens", "ids").alias("content")
+    narrow = stored.select(content, "length", "piece_no")
+    placed = pack_pieces(narrow, capacity, spread_by=["content"])
     places = checkpointed(placed.select("piece_no", "sequence_id", "offset"))
     return stored.join(broadcast_if_small(places), "piece_no").drop("piece_no")
 

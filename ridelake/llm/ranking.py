@@ -1,20 +1,24 @@
 """Gapless numbers within groups of any size."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.runtime.session import shuffle_partitions
 
 
-def rank_within(rows: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
-    """Number the rows of each non-null ``group`` from 0, in the order of the first column's hash.
+def rank_within(
+    rows: DataFrame, group: str, spread_by: Sequence[str], name: str, ties: Sequence[str] = ()
+) -> DataFrame:
+    """Number each non-null ``group``'s rows from 0, by the hash of ``spread_by``, then by ``ties``.
 
     The leading bits of that hash cut every group into as many stripes as there are tasks, or more.
     A stripe numbers its own rows and adds the sizes of the stripes before it, so no task sees a
     whole group, and the numbers depend neither on the partitioning nor on the count of stripes.
     """
     bits = shuffle_partitions(rows.sparkSession).bit_length()
-    lot = F.xxhash64(F.lit("rank"), order[0])
+    lot = F.xxhash64(F.lit("rank"), *spread_by)
     striped = rows.withColumn("stripe", F.shiftright(lot, 64 - bits))
     earlier_stripes = Window.partitionBy(group).orderBy("stripe")
     firsts = (
@@ -23,7 +27,7 @@ def rank_within(rows: DataFrame, group: str, order: list[str], name: str) -> Dat
         .withColumn("stripe_first", F.sum("count").over(earlier_stripes) - F.col("count"))
         .drop("count")
     )
-    in_stripe = Window.partitionBy(group, "stripe").orderBy(lot, *order)
+    in_stripe = Window.partitionBy(group, "stripe").orderBy(lot, *spread_by, *ties)
     return (
         striped.withColumn(name, F.row_number().over(in_stripe) - 1)
         .join(firsts, [group, "stripe"])

@@ -12,6 +12,7 @@ import itertools
 import json
 import math
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -107,17 +108,23 @@ class ShardTree:
 
 
 def assign_shards(
-    rows: DataFrame, tree: ShardTree, id_col: str = "doc_id", key_col: str | None = None
+    rows: DataFrame,
+    tree: ShardTree,
+    id_col: str = "doc_id",
+    key_col: str | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Every row with its ``region``, ``rack``, ``shard`` and gapless ``slot`` there, from 0.
 
     Rows with the same key, by default the id, share a shard; null is a key like any other. Slots
     follow the hash of the id, which shuffles each shard repeatably, and repeated rows get a slot
-    each. Input columns with one of the four names are replaced. No rows give no rows.
+    each. If ids are often null or repeated, name columns that tell such rows apart in
+    ``spread_by``: they are hashed too, so that no one task numbers them all. Input columns with
+    one of the four names are replaced. No rows give no rows.
     """
     kept = [name for name in rows.columns if name.lower() not in (*_LEVELS, "slot")]
     placed = rows.select(
-        F.col(id_col).alias("id"),
+        F.struct(id_col, *spread_by).alias("id"),
         F.struct(*(F.col(f"`{name}`") for name in kept)).alias("row"),
         tree.shard_of(F.col(key_col or id_col)).alias("shard"),
     )

@@ -1,11 +1,12 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import plan
+from tests.support import in_order, plan
 
 SYLLABLES = {
     "aa": "th er on an re he in ed nd ha at ou ing wh sh".split(),
@@ -45,3 +46,9 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 def assert_native(rows: DataFrame) -> None:
     """Require a plan without Python."""
     assert not [step for step in ("Python", "Pandas", "Arrow") if step in plan(rows)]
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task yields."""
+    tasks = Counter(task for task, *_ in in_order(rows, "spark_partition_id()", "*"))
+    return max(tasks.values()) / tasks.total()

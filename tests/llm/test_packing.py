@@ -15,7 +15,7 @@ from ridelake.llm.packing import assemble_sequences, pack_documents, pack_pieces
 from ridelake.llm.packing_plan import plan_patterns
 from ridelake.llm.queries import PACKING_TOKENIZER, packed_sequences
 from ridelake.llm.tokenizing import TextEncoder, packed_ids, tokenizer_path
-from tests.llm.corpus import documents, identified, prose
+from tests.llm.corpus import documents, identified, largest_task_share, prose
 from tests.support import values
 
 # Made-up fragments that a tokenizer might treat differently alone than beside others.
@@ -93,6 +93,13 @@ def test_a_length_that_a_third_of_the_pieces_have_is_packed_as_planned(spark, ei
     assert values(placed, "doc_id", "length", "rank") == values(pieces, "doc_id", "length", "rank")
 
 
+def test_pieces_without_ids_are_not_ranked_by_one_task(spark, many_partitions):
+    pieces = spark.range(3000).selectExpr("bigint(NULL) AS doc_id", "7 AS length", "id AS checksum")
+    placed = pack_pieces(pieces, capacity=70)
+    assert sequence_lengths(values(placed, "sequence_id", "offset", "length")) == [70] * 300
+    assert largest_task_share(placed) < 0.6
+
+
 def test_repeated_rows_and_null_ids_are_packed_and_no_rows_give_none(spark):
     def packed(rows):
         return pack_documents(identified(spark, rows), tokenizer_path(PACKING_TOKENIZER), 1)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.llm.sharding import Shard, ShardTree, assign_shards
-from tests.llm.corpus import assert_native, documents, identified
+from tests.llm.corpus import assert_native, documents, identified, largest_task_share
 from tests.support import in_order, values
 
 TREE = ShardTree.regular(regions=3, racks_per_region=2, shards_per_rack=2)
@@ -64,6 +64,16 @@ def test_slots_are_gapless_and_repeatable_when_one_key_holds_a_third(spark, conf
     assert len({(shard, source) for shard, _, source, _ in results[0]}) == 51
 
 
+def test_rows_of_one_id_are_numbered_by_many_tasks_and_in_any_order_alike(spark, many_partitions):
+    rows = spark.range(3000).selectExpr("bigint(NULL) AS doc_id", "string(id) AS text")
+    results = [
+        assign_shards(ordered, TREE, spread_by=["text"]) for ordered in (rows, rows.repartition(5))
+    ]
+    assert values(results[0], "slot") == list(range(3000))
+    assert values(results[0]) == values(results[1])
+    assert largest_task_share(results[0]) < 0.6
+
+
 def test_null_and_repeated_ids_get_slots_and_other_columns_stay(spark):
     rows = identified(spark, [(None, "a"), (None, None), (7, ""), (7, ""), (-1, "x" * 10**6)])
     result = assign_shards(rows, TREE)
