@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+_STEPS_PER_ITEM = 8
+
 
 def common_subsequence(item: list[int], stretch: list[int]) -> int:
     """The length of the longest common subsequence, with a row of the table held as one integer.
@@ -19,6 +21,16 @@ def common_subsequence(item: list[int], stretch: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
+def compact_subsequence(item: list[int], stretch: list[int], span: int) -> int:
+    """The longest ``common_subsequence`` with a window of ``span`` terms of the stretch.
+
+    The window moves by an eighth of the item, so that long items need no more steps than short.
+    """
+    step = max(1, len(item) // _STEPS_PER_ITEM)
+    starts = range(0, max(0, len(stretch) - span) + step, step)
+    return max(common_subsequence(item, stretch[start : start + span]) for start in starts)
+
+
 def share_a_run(item: list[int], stretch: list[int], length: int) -> bool:
     """Whether both have the same ``length`` terms in a row. Nothing shares a run of none."""
 

@@ -2,7 +2,8 @@
 
 A volume is as much of it as one reading of the corpus serves: the texts are stored as terms of the
 volume's vocabulary. A block is as much of a volume as one latent space can tell apart, and sees
-only its own words in those stored terms.
+only its own words in those stored terms. Short items form blocks of their own, with shorter
+passages, because the other words of a long passage would drown them.
 """
 
 from __future__ import annotations
@@ -59,6 +60,15 @@ class Volume:
         words = split_words(pa.concat_arrays([batch["text"], batch["answer"]]))
         return cls(batch, Vocabulary(words.flatten().unique().sort()))
 
+    def by_stride(self, longest: int, min_fill: float) -> Iterator[tuple[int, Volume]]:
+        """The items by their stride: ``longest``, halved until they fill enough of a passage."""
+        words = list_sizes(split_words(self.items["text"]))
+        strides = np.full(len(words), longest)
+        while (too_long := (words < min_fill * 2 * strides) & (strides > 1)).any():
+            strides[too_long] //= 2
+        for stride in np.unique(strides).tolist():
+            yield stride, Volume(self.items.filter(strides == stride), self.vocabulary)
+
     def blocks(self, block_bytes: int, closing_words: int) -> Iterator[Block]:
         """Blocks of about ``block_bytes``. An item's ``closing_words`` stand in for no answer."""
         count = min(len(self.items), math.ceil(self.items["size"].to_numpy().sum() / block_bytes))

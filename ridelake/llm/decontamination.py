@@ -11,8 +11,9 @@ No text is shuffled. The benchmark is the side that tasks hold, in blocks of a b
 texts are read and their frequencies counted once for a whole volume of such blocks.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from typing import NamedTuple
 
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.alignment import common_subsequence, share_a_run
+from ridelake.llm.alignment import common_subsequence, compact_subsequence, share_a_run
 from ridelake.llm.batches import concatenated_ranges, sliced_udf
 from ridelake.llm.benchmark_items import Block, Volume, volumes
 from ridelake.llm.columns import join_identities, row_identity
@@ -41,14 +42,21 @@ _EVIDENCE = {"lcs_share": pa.float64(), "answer_found": pa.bool_(), "cosine": pa
 class LeakSettings:
     """How candidates are found, and what confirms them.
 
+    Passages have twice ``stride`` words, or fewer for an item that would not fill ``min_fill`` of
+    one. Each further length of passage costs two more passes over the stored terms.
+
     A candidate has ``min_cosine`` and holds ``min_coverage`` of the benchmark passage's weight. It
     is a leak if the words around it share ``min_lcs_share`` of the item's in order, or only
     ``min_answered_share`` and the answer too, or ``excerpt_words`` in a row. A share must come to
-    ``min_lcs_words``, or to the whole of a shorter item. The benchmark is fetched in volumes of
-    about ``volume_bytes``, and each ``block_bytes`` of them get a latent space of their own.
+    ``min_lcs_words``, or to the whole of a shorter item, and lie within ``max_spread`` times the
+    item's length, since any long stretch holds the common words in order.
+
+    The benchmark is fetched in volumes of about ``volume_bytes``, and each ``block_bytes`` of them
+    get a latent space of their own.
     """
 
     stride: int = 16
+    min_fill: float = 0.375
     rank: int = 64
     power_iterations: int = 0
     min_cosine: float = 0.5
@@ -56,6 +64,7 @@ class LeakSettings:
     min_lcs_share: float = 0.6
     min_answered_share: float = 0.4
     min_lcs_words: int = 8
+    max_spread: float = 1.5
     excerpt_words: int = 13
     closing_words: int = 4
     min_item_words: int = 4
@@ -176,7 +185,10 @@ class _Searcher:
         answered = share_a_run(answer, stretch, len(answer))
         share = rules.min_answered_share if answered else rules.min_lcs_share
         needed = max(share * len(question), min(rules.min_lcs_words, len(question)))
-        if common >= needed or share_a_run(question, stretch, rules.excerpt_words):
+        run = min(rules.excerpt_words, len(question))
+        span = math.ceil(rules.max_spread * len(question))
+        quoted = common >= run and share_a_run(question, stretch, run)
+        if quoted or (common >= needed and compact_subsequence(question, stretch, span) >= needed):
             return common / len(question), answered
         return None
 
@@ -241,8 +253,11 @@ def _searchers(encoded: DataFrame, volume: Volume, settings: LeakSettings) -> It
     frequencies = sum_over_slices(encoded, "terms", passages_with, (width,))
     corpus_passages = max(1, frequencies[OTHER_WORD])
     idf = inverse_frequencies(frequencies, corpus_passages)
-    for items in volume.blocks(settings.block_bytes, settings.closing_words):
-        yield _fit(encoded, items, idf.take(items.volume_terms), corpus_passages, settings)
+    for stride, alike in volume.by_stride(settings.stride, settings.min_fill):
+        fitting = replace(settings, stride=stride)
+        passages = corpus_passages * settings.stride // stride
+        for items in alike.blocks(settings.block_bytes, settings.closing_words):
+            yield _fit(encoded, items, idf.take(items.volume_terms), passages, fitting)
 
 
 def _fit(

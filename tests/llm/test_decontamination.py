@@ -170,3 +170,27 @@ def test_the_common_subsequence_equals_that_of_the_plain_table(seed):
 def test_a_shared_run_must_be_unbroken():
     shared = [share_a_run([1, 2, 3, 4], [9, 2, 3, 4, 1], length) for length in range(5)]
     assert shared == [False, True, True, True, False]
+
+
+def test_short_items_are_found_amid_other_words_of_the_benchmark(spark):
+    chance = random.Random(7)
+    vocabulary = [f"w{number}" for number in range(1500)]
+
+    def text(words: int) -> str:
+        return " ".join(chance.choices(vocabulary, k=words))
+
+    items = [text(words) for words in [*range(4, 20), 60, 60, 60, 60] * 10]
+    leaking = [f"{text(40 + number % 17)} {item} {text(50)}" for number, item in enumerate(items)]
+    docs = documents(spark, [*leaking, *(text(200) for _ in range(200))])
+    found = values(find_leaks(docs, benchmark(spark, items)), "doc_id", "item_id")
+    assert found == [(number, number) for number in range(len(items))]
+
+
+def test_an_items_words_leak_if_they_lie_close_together_but_not_if_scattered(spark):
+    words = "what is the name of the capital of the largest northern state".split()
+
+    def with_fillers(every: int, fillers: int) -> str:
+        return " ".join(word + " x" * fillers * (n % every == 0) for n, word in enumerate(words))
+
+    docs = documents(spark, [with_fillers(every=3, fillers=1), with_fillers(every=1, fillers=3)])
+    assert values(find_leaks(docs, benchmark(spark, [" ".join(words)])), "doc_id") == [0]
