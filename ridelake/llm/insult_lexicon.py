@@ -3,10 +3,10 @@
 An entry of the lexicon is a word, or a stem such as ``idio*`` that covers forms never seen. A word
 weighs the sum of its entries. The weights are those of a non-negative ridge logistic regression,
 under which a word that merely accompanies insults, as in a much copied document, earns little.
+Every suspect takes part. The examples stay on the executors, which sum the loss and its gradient.
 """
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,10 @@ from ridelake.llm.batches import (
     slices,
     split_words,
 )
+from ridelake.llm.descent import minimise
+from ridelake.llm.sums import STRIPES, as_stripes, sum_stripes
+from ridelake.operators.skew import lookup_join
+from ridelake.runtime.scratch import checkpointed, working_folder, written
 
 # Insults that are assumed until the labels say otherwise, in English, German, French and Spanish.
 SEED_INSULTS = """
@@ -34,31 +38,25 @@ STEM_LENGTHS = (4, 5, 6)
 
 _MIN_WEIGHT = 0.2
 _RIDGE = 1.0
-_STEP_SIZES = np.linspace(0.3, 0, 300)
+_FIRST_BIAS = -3.0
+_LEAST_CURVATURE = 1e-9
 
 
-@dataclass(frozen=True)
-class LexiconBounds:
-    """How large a regression is collected: the ``entries`` likeliest to be insults take part, or
-    as many of them as have ``occurrences`` in all, counted once per example.
-    """
-
-    entries: int = 20_000
-    occurrences: int = 5_000_000
-
-
-def learn_insults(examples: DataFrame, bounds: LexiconBounds = LexiconBounds()) -> dict[str, float]:
-    """The lexicon for rows of ``text`` and a boolean ``toxic``."""
-    entries = pa.array(list(dict.fromkeys([*SEED_INSULTS, *_suspects(examples, bounds)])))
+def learn_insults(examples: DataFrame) -> dict[str, float]:
+    """The lexicon for rows of an ``id``, a ``text`` and a boolean ``toxic``."""
+    spark = examples.sparkSession
+    entries = pa.array(list(dict.fromkeys([*SEED_INSULTS, *_suspects(examples)])))
 
     def suspects_in(texts: pa.Array) -> pa.Array:
         rows, found, _ = _occurrences(texts, among=entries)
         return list_array(np.bincount(rows, minlength=len(texts)), found)
 
-    listed = sliced_udf(examples.sparkSession, suspects_in, "array<bigint>")("text")
+    listed = sliced_udf(spark, suspects_in, "array<bigint>")("text")
     cases = examples.select("toxic", listed.alias("suspects")).groupBy("toxic", "suspects").count()
     assumed = np.where(np.arange(len(entries)) < len(SEED_INSULTS), SEED_WEIGHT, 0.0)
-    weights = _regress(cases.orderBy("toxic", "suspects").toArrow(), assumed).tolist()
+    with working_folder(spark) as working:
+        stored = written(cases, working).coalesce(spark.sparkContext.defaultParallelism)
+        weights = _regress(stored, assumed).tolist()
     return {e: weight for e, weight in zip(entries.to_pylist(), weights) if weight >= _MIN_WEIGHT}
 
 
@@ -99,45 +97,81 @@ def _occurrences(
     return *np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(1, len(entries))), entries
 
 
-def _suspects(examples: DataFrame, bounds: LexiconBounds) -> list[str]:
-    """The entries that several documents have, most of them toxic."""
-    likeliest = (
-        mapped_batches(examples, _count_entries, "entry string, toxic bigint, docs bigint")
+def _suspects(examples: DataFrame) -> list[str]:
+    """The entries that several documents have, most of them toxic, with or without their copies.
+
+    The copies of a text and label share one vote, which counts them once and shuffles no text.
+    """
+    hashed = examples.withColumn("text_hash", F.xxhash64("text", "toxic"))
+    copied = checkpointed(hashed.groupBy("text_hash").count().where("count > 1"))
+    voters = lookup_join(hashed, copied, ["text_hash"], ["id"], "left").selectExpr(
+        "text", "toxic", "1D / coalesce(count, 1) AS vote"
+    )
+    counted = "entry string, toxic bigint, docs bigint, toxic_votes double, votes double"
+    suspects = (
+        mapped_batches(voters, _count_entries, counted)
         .groupBy("entry")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs"))
-        .withColumn("rate", F.expr("toxic / (docs + 1)"))
-        .where("rate > 0.5")
-        .orderBy(F.desc("rate"), "entry")
-        .limit(bounds.entries)
-        .toArrow()
+        .agg(
+            F.expr("sum(toxic) / (sum(docs) + 1) AS rate"),
+            F.expr("round(sum(toxic_votes) / (sum(votes) + 1), 9) AS rate_without_copies"),
+        )
+        .where("rate > 0.5 OR rate_without_copies > 0.5")
     )
-    affordable = np.cumsum(likeliest["docs"].to_numpy()) <= bounds.occurrences
-    return likeliest["entry"].filter(affordable).to_pylist()
+    return suspects.select("entry").toArrow()["entry"].sort().to_pylist()
 
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        labels = batch["toxic"].to_numpy(zero_copy_only=False)
+        labels, votes = batch["toxic"].to_numpy(zero_copy_only=False), batch["vote"].to_numpy()
         for texts in slices(batch["text"], max_bytes=1 << 22):
             rows, found, entries = _occurrences(texts)
-            toxic = np.bincount(found[labels[rows]], minlength=len(entries))
-            docs = np.bincount(found, minlength=len(entries))
-            yield pa.record_batch({"entry": entries, "toxic": toxic, "docs": docs})
-            labels = labels[len(texts) :]
+            if len(entries):
+                counts = {
+                    "toxic": np.bincount(found[labels[rows]], minlength=len(entries)),
+                    "docs": np.bincount(found, minlength=len(entries)),
+                    "toxic_votes": np.bincount(found, (votes * labels)[rows], len(entries)),
+                    "votes": np.bincount(found, votes[rows], len(entries)),
+                }
+                yield pa.record_batch({"entry": entries, **counts})
+            labels, votes = labels[len(texts) :], votes[len(texts) :]
+
+
+def _regress(cases: DataFrame, assumed: np.ndarray) -> np.ndarray:
+    """The weights of the least loss. A point of the search has the weights and then the bias."""
+    start = np.append(assumed, _FIRST_BIAS)
+    ridge = np.append(np.full(len(assumed), _RIDGE), 0)
+
+    def measure(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        shape = (len(points), 1 + 2 * points.shape[1])
+
+        def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(shape)
+            for batch in batches:
+                total += [_logistic_loss(batch, point) for point in points]
+            yield as_stripes(total)
+
+        sums = sum_stripes(mapped_batches(cases, task_total, STRIPES), shape)
+        gradients, curvatures = np.hsplit(sums[:, 1:], 2)
+        return (
+            sums[:, 0] + (points - start) ** 2 @ ridge / 2,
+            gradients + ridge * (points - start),
+            np.maximum(curvatures + ridge, _LEAST_CURVATURE),
+        )
 
+    return minimise(measure, start, np.append(np.zeros(len(assumed)), -np.inf))[:-1]
 
-def _regress(cases: pa.Table, assumed: np.ndarray) -> np.ndarray:
-    """Projected gradient descent, with each weight's step scaled by its recent gradients."""
-    suspects, counts = cases["suspects"].combine_chunks(), cases["count"].to_numpy()
+
+def _logistic_loss(cases: pa.RecordBatch, point: np.ndarray) -> np.ndarray:
+    """The loss of some cases, followed by its gradient and the diagonal of its Hessian."""
+    suspects, counts = cases["suspects"], cases["count"].to_numpy()
     owners = np.repeat(np.arange(len(suspects)), list_sizes(suspects))
-    entries, toxic = suspects.flatten().to_numpy(), cases["toxic"].to_numpy()
-    weights, bias, recent = assumed, -3.0, 1e-9
-    for step_size in _STEP_SIZES:
-        logits = bias + np.bincount(owners, weights[entries], len(suspects))
-        errors = counts * ((1 + np.tanh(logits / 2)) / 2 - toxic)
-        pull = np.bincount(entries, errors[owners], len(weights)) + _RIDGE * (weights - assumed)
-        gradient = np.append(pull, errors.sum())
-        recent = 0.95 * recent + gradient**2
-        step = step_size * gradient / np.sqrt(recent)
-        weights, bias = np.maximum(0, weights - step[:-1]), bias - step[-1]
-    return weights
+    entries, toxic = suspects.flatten().to_numpy(), cases["toxic"].to_numpy(zero_copy_only=False)
+    logits = point[-1] + np.bincount(owners, point[entries], len(suspects))
+    chances = (1 + np.tanh(logits / 2)) / 2
+
+    def by_weight(each: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(entries, each[owners], len(point) - 1), each.sum())
+
+    loss = counts @ np.logaddexp(0, np.where(toxic, -logits, logits))
+    errors, spreads = counts * (chances - toxic), counts * chances * (1 - chances)
+    return np.r_[loss, by_weight(errors), by_weight(spreads)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.abuse_grammar import ClauseScorer
 from ridelake.llm.batches import sliced_udf, split_words
-from ridelake.llm.insult_lexicon import LexiconBounds, insults_among, learn_insults
+from ridelake.llm.insult_lexicon import insults_among, learn_insults
 from ridelake.llm.sampling import bounded_sample
 from ridelake.runtime.scratch import checkpointed
 
@@ -48,7 +48,6 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     sample_size: int = SAMPLE_SIZE,
-    lexicon: LexiconBounds = LexiconBounds(),
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
@@ -61,8 +60,8 @@ def fit_toxicity_model(
     known = labels.select(F.col(id_col).alias("id"), (F.col(label_col).cast("int") != 0).alias("y"))
     by_id = known.dropna().groupBy("id").agg(F.bool_or("y").alias("toxic"))
     sample = F.broadcast(checkpointed(bounded_sample(by_id, sample_size)))
-    examples = docs.select(id_col, text_col).toDF("id", "text").join(sample, "id").drop("id")
-    model = ToxicityModel(learn_insults(examples, lexicon))
+    examples = docs.select(id_col, text_col).toDF("id", "text").join(sample, "id")
+    model = ToxicityModel(learn_insults(examples))
     scored = score_toxicity(examples, model, id_col="toxic")
     cells = scored.groupBy(F.round(F.log1p("evidence"), 2), F.col("toxic").cast("int")).count()
     return _calibrated(model, *np.array(sorted(cells.collect()), float).reshape(-1, 3).T)

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from ridelake.llm.abuse_grammar import ClauseScorer
-from ridelake.llm.insult_lexicon import SEED_INSULTS, LexiconBounds
+from ridelake.llm.descent import minimise
+from ridelake.llm.insult_lexicon import SEED_INSULTS
 from ridelake.llm.queries import toxicity_scores
 from ridelake.llm.tables import read_corpus_table
 from ridelake.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -105,11 +106,39 @@ def test_labels_can_clear_a_built_in_insult(spark):
     assert "loser" not in model.insults and "idiot" in model.insults
 
 
-@pytest.mark.parametrize("bounds", [LexiconBounds(entries=1), LexiconBounds(occurrences=45)])
-def test_a_bounded_lexicon_keeps_the_likeliest_insults(spark, bounds):
+def test_the_less_likely_insults_are_learned_too(spark):
     docs = documents(spark, ["zva"] * 40 + ["klu"] * 20 + ["fine"] * 200)
     known = labels(spark, [(n, int(n < 60)) for n in range(260)])
-    assert fit_toxicity_model(docs, known, lexicon=bounds).insults.keys() - SEED_INSULTS == {"zva"}
+    assert fit_toxicity_model(docs, known).insults.keys() - SEED_INSULTS == {"zva", "klu"}
+
+
+@pytest.mark.parametrize("words, copies", [(21_000, 100), (4000, 700)])
+def test_a_long_toxic_text_with_a_third_of_the_labels_crowds_out_no_insult(spark, words, copies):
+    chance = random.Random(3)
+    # The long text is junk made up for the test.
+    junk = " ".join(f"q{number:05}" for number in range(words))
+    abusive = [f"{prose(chance, 20)} {insult}" for insult in INVENTED_INSULTS * 10]
+    harmless = [prose(chance, 20) for _ in range(2 * copies - len(abusive))]
+    docs = documents(spark, [*harmless, *abusive, *[junk] * copies])
+    known = labels(spark, [(n, int(n >= len(harmless))) for n in range(3 * copies)])
+    model = fit_toxicity_model(docs, known)
+    assert set(INVENTED_INSULTS) <= model.insults.keys()
+    unseen = documents(spark, [*(f"you {insult}" for insult in INVENTED_INSULTS), "you q00007"])
+    assert in_order(score_toxicity(unseen, model), "score >= 0.5") == [True] * 4 + [False]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_descent_finds_a_known_minimum_that_touches_its_bounds(seed):
+    chance = np.random.default_rng(seed)
+    factors = chance.standard_normal((40, 30))
+    hessian, best = factors.T @ factors + np.eye(30), np.maximum(0, chance.standard_normal(30))
+
+    def measure(points):
+        pulls, slope = (points - best) @ hessian, 1.0 * (best == 0)
+        losses = ((pulls / 2 + slope) * (points - best)).sum(axis=1)
+        return losses, pulls + slope, np.tile(hessian.diagonal(), (len(points), 1))
+
+    assert minimise(measure, np.ones(30), np.zeros(30)) == pytest.approx(best, abs=0.01)
 
 
 def test_an_empty_table_has_no_scores(spark):
