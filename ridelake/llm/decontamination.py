@@ -6,6 +6,7 @@
    weigh as much as the corpus's, so that the space resolves them however large the corpus is.
 3. Every passage is compared with every benchmark passage by its cosine in that space.
 4. A candidate is confirmed by the longest common subsequence of words and by the item's answer.
+   That is skipped only where an upper bound on the shared words proves that it would fail.
 
 No text is shuffled. The benchmark is the side that tasks hold, in blocks of a bounded size. The
 texts are read and their frequencies counted once for a whole volume of such blocks.
@@ -23,9 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.alignment import common_subsequence, compact_subsequence, share_a_run
-from ridelake.llm.batches import concatenated_ranges, sliced_udf
+from ridelake.llm.batches import sliced_udf
 from ridelake.llm.benchmark_items import Block, Volume, volumes
 from ridelake.llm.columns import join_identities, row_identity
+from ridelake.llm.match_bounds import RunBound, SubsequenceBound
 from ridelake.llm.passages import OTHER_WORD, Passages, decoded
 from ridelake.llm.randomised_svd import randomised_svd
 from ridelake.llm.sparse import SparseRows, inverse_frequencies
@@ -34,7 +36,7 @@ from ridelake.operators.skew import lookup_join
 from ridelake.runtime.scratch import checkpointed, working_folder, written
 
 _COSINES_AT_ONCE = 1 << 18
-_WEIGHT_BUCKETS = 1024
+_CANDIDATES_AT_ONCE = 1 << 14
 _EVIDENCE = {"lcs_share": pa.float64(), "answer_found": pa.bool_(), "cosine": pa.float64()}
 
 
@@ -45,11 +47,10 @@ class LeakSettings:
     Passages have twice ``stride`` words, or fewer for an item that would not fill ``min_fill`` of
     one. Each further length of passage costs two more passes over the stored terms.
 
-    A candidate has ``min_cosine`` and holds ``min_coverage`` of the benchmark passage's weight. It
-    is a leak if the words around it share ``min_lcs_share`` of the item's in order, or only
-    ``min_answered_share`` and the answer too, or ``excerpt_words`` in a row. A share must come to
-    ``min_lcs_words``, or to the whole of a shorter item, and lie within ``max_spread`` times the
-    item's length, since any long stretch holds the common words in order.
+    A candidate has ``min_cosine``. It is a leak if the words around it share ``min_lcs_share`` of
+    the item's in order, or only ``min_answered_share`` and the answer too, or ``excerpt_words`` in
+    a row. A share must come to ``min_lcs_words``, or to the whole of a shorter item, and lie within
+    ``max_spread`` times the item's length, since any long stretch holds the common words in order.
 
     The benchmark is fetched in volumes of about ``volume_bytes``, and each ``block_bytes`` of them
     get a latent space of their own.
@@ -60,7 +61,6 @@ class LeakSettings:
     rank: int = 64
     power_iterations: int = 0
     min_cosine: float = 0.5
-    min_coverage: float = 0.25
     min_lcs_share: float = 0.6
     min_answered_share: float = 0.4
     min_lcs_words: int = 8
@@ -137,6 +137,15 @@ class _Findings(NamedTuple):
     leaks: DataFrame
 
 
+class _Needs(NamedTuple):
+    """Per item, how far around a passage to look, and the run or subsequence that makes a leak."""
+
+    reach: np.ndarray
+    run: np.ndarray
+    answered: np.ndarray
+    unanswered: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Searcher:
     """What a task needs to search its documents for one block of items."""
@@ -152,40 +161,56 @@ class _Searcher:
         docs = self.items.decode(encoded)
         passages = Passages.of(docs, self.settings.stride)
         leaks: list[dict[int, tuple]] = [{} for _ in docs]
-        for passage, target, cosine in self._candidates(passages.counts.tf_idf(self.idf)):
-            doc, item = passages.texts[passage], int(self.targets.texts[target])
+        for passage, item, cosine in self._possible_leaks(docs, passages):
+            doc = passages.texts[passage]
             if evidence := self._confirm(docs[doc], passages.starts[passage], item):
                 leaks[doc][item] = max((*evidence, cosine), leaks[doc].get(item, ()))
         ids = self.items.ids
         rows = [[(ids[item].as_py(), *best) for item, best in found.items()] for found in leaks]
         return pa.array(rows, pa.list_(pa.struct({"item_id": ids.type, **_EVIDENCE})))
 
-    def _candidates(self, passages: SparseRows) -> Iterator[tuple[int, int, float]]:
+    def _candidates(self, passages: SparseRows) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of the passages, in order, that are close to an item, with it and the cosine."""
         points, targets = self._directions(passages), self._target_directions
         step = max(1, _COSINES_AT_ONCE // targets.shape[1])
-        starts = passages.starts
+        batch, size = [], 0
         for first in range(0, len(points), step):
             cosines = points[first : first + step] @ targets
             close = np.flatnonzero(cosines >= self.settings.min_cosine)
             rows, near = np.divmod(close, targets.shape[1])
-            rows += first
-            sizes = passages.sizes[rows]
-            terms = passages.columns.take(concatenated_ranges(starts[rows], sizes))
-            held = self._target_weights[np.repeat(near, sizes), terms % _WEIGHT_BUCKETS]
-            kept = SparseRows(sizes, terms, held).row_sums(held) >= self.settings.min_coverage
-            yield from zip(rows[kept], near[kept], cosines.take(close[kept]).tolist())
+            batch.append((rows + first, self.targets.texts[near], cosines.take(close)))
+            size += len(close)
+            if size >= _CANDIDATES_AT_ONCE or (size and first + step >= len(points)):
+                yield tuple(map(np.concatenate, zip(*batch)))
+                batch, size = [], 0
+
+    def _possible_leaks(
+        self, docs: list[np.ndarray], passages: Passages
+    ) -> Iterator[tuple[int, int, float]]:
+        """All candidates but those that provably share too little for ``_confirm``."""
+        needs, (subsequences, excerpts, answers) = self._needs, self._bounds
+        least = np.minimum(needs.answered, needs.unanswered)
+        terms, edges = np.concatenate(docs), np.cumsum([0, *map(len, docs)])
+        for rows, items, cosines in self._candidates(passages.counts.tf_idf(self.idf)):
+            owners, reach = passages.texts[rows], needs.reach[items]
+            places = edges[owners] + passages.starts[rows]
+            starts = np.maximum(edges[owners], places - reach)
+            stops = np.minimum(edges[owners + 1], places + 2 * self.settings.stride + reach)
+            first = starts.min()
+            pairs = items, terms[first : stops.max()], starts - first, stops - first
+            needed = np.where(answers.possible(*pairs), least[items], needs.unanswered[items])
+            kept = excerpts.possible(*pairs) | (subsequences.at_most(*pairs) >= needed)
+            yield from zip(rows[kept].tolist(), items[kept].tolist(), cosines[kept].tolist())
 
     def _confirm(self, doc: np.ndarray, start: int, item: int) -> tuple[float, bool] | None:
         """The item's share in the common subsequence and whether it is answered, if it leaks."""
-        rules = self.settings
+        rules, needs = self.settings, self._needs
         question, answer = self.items.questions[item].tolist(), self.items.answers[item].tolist()
-        reach = len(question) + len(answer) + rules.stride
+        reach, run = needs.reach[item], needs.run[item]
         stretch = doc[max(0, start - reach) : start + 2 * rules.stride + reach].tolist()
         common = common_subsequence(question, stretch)
         answered = share_a_run(answer, stretch, len(answer))
-        share = rules.min_answered_share if answered else rules.min_lcs_share
-        needed = max(share * len(question), min(rules.min_lcs_words, len(question)))
-        run = min(rules.excerpt_words, len(question))
+        needed = (needs.answered if answered else needs.unanswered)[item]
         span = math.ceil(rules.max_spread * len(question))
         quoted = common >= run and share_a_run(question, stretch, run)
         if quoted or (common >= needed and compact_subsequence(question, stretch, span) >= needed):
@@ -202,13 +227,26 @@ class _Searcher:
         return np.ascontiguousarray(self._directions(self.targets.counts.tf_idf(self.idf)).T)
 
     @cached_property
-    def _target_weights(self) -> np.ndarray:
-        """Each term's share of each benchmark passage. Shared buckets can only overstate it."""
-        sizes, terms, values = self.targets.counts.tf_idf(self.idf)
-        weights = np.zeros((len(sizes), _WEIGHT_BUCKETS), np.float32)
-        targets = np.repeat(np.arange(len(sizes)), sizes)
-        np.add.at(weights, (targets, terms % _WEIGHT_BUCKETS), values**2)
-        return weights
+    def _needs(self) -> _Needs:
+        return _needs_of(self.items, self.settings)
+
+    @cached_property
+    def _bounds(self) -> tuple[SubsequenceBound, RunBound, RunBound]:
+        """Bounds on each item's common subsequence, on its excerpts and on its answer."""
+        questions, answers = self.items.questions, self.items.answers
+        whole_answers = RunBound(answers, np.array([len(answer) for answer in answers]))
+        return SubsequenceBound(questions), RunBound(questions, self._needs.run), whole_answers
+
+
+def _needs_of(items: Block, rules: LeakSettings) -> _Needs:
+    lengths = np.array([len(question) for question in items.questions])
+    floor = np.minimum(rules.min_lcs_words, lengths)
+    return _Needs(
+        reach=lengths + [len(answer) for answer in items.answers] + rules.stride,
+        run=np.minimum(rules.excerpt_words, lengths),
+        answered=np.maximum(rules.min_answered_share * lengths, floor),
+        unanswered=np.maximum(rules.min_lcs_share * lengths, floor),
+    )
 
 
 def _findings(

@@ -10,6 +10,7 @@ from ridelake.llm.alignment import common_subsequence, share_a_run
 from ridelake.llm.batches import split_words
 from ridelake.llm.benchmark_items import volumes
 from ridelake.llm.decontamination import LeakSettings, drop_contaminated, find_leaks, flag_leaks
+from ridelake.llm.match_bounds import RunBound, SubsequenceBound
 from ridelake.llm.passages import Passages
 from ridelake.llm.randomised_svd import randomised_svd
 from tests.llm.corpus import documents, identified, prose
@@ -68,6 +69,41 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     ]
 
 
+def test_a_paraphrase_that_replaces_all_the_rare_words_is_found(spark):
+    chance = random.Random(8)
+    common = [f"w{number}" for number in range(40)]
+
+    def item(number: int, rare: str) -> str:
+        words = random.Random(number).sample(common, 30)
+        words[1::3] = [f"{rare}{number}x{place}" for place in range(10)]
+        return " ".join(words)
+
+    clean = [" ".join(chance.choices(common, k=300)) for _ in range(100)]
+    docs = documents(spark, [*(item(number, "swapped") for number in range(20)), *clean])
+    items = benchmark(spark, [item(number, "rare") for number in range(20)])
+    # Every passage is a candidate, so that the shared words alone decide.
+    leaks = find_leaks(docs, items, LeakSettings(min_cosine=-1))
+    assert values(leaks, "doc_id", "item_id") == [(number, number) for number in range(20)]
+
+
+@pytest.mark.parametrize("vocabulary", [3, 30, 3000])
+def test_the_bounds_never_understate_what_a_stretch_shares(vocabulary):
+    chance = np.random.default_rng(vocabulary)
+    terms = chance.integers(vocabulary, size=400).astype(np.uint16)
+    items = [terms[size : 2 * size] for size in (1, 5, 20, 63, 64, 65, 200)]
+    runs = np.array([1, 5, 4, 13, 13, 20, 13])
+    numbers = chance.integers(len(items), size=500)
+    starts, stops = np.sort(chance.integers(len(terms) + 1, size=(2, 500)), axis=0)
+    most = SubsequenceBound(items).at_most(numbers, terms, starts, stops)
+    possible = RunBound(items, runs).possible(numbers, terms, starts, stops)
+    for pair, number in enumerate(numbers):
+        item, stretch = items[number].tolist(), terms[starts[pair] : stops[pair]].tolist()
+        exact = common_subsequence(item, stretch)
+        assert most[pair] == exact if len(item) <= 64 and vocabulary < 1024 else most[pair] >= exact
+        assert possible[pair] or not share_a_run(item, stretch, runs[number])
+    assert not possible.all()
+
+
 def test_odd_rows_are_judged_one_by_one(spark, either_join):
     long_text = f"{prose(random.Random(5), 200_000)} {ITEMS[0]}"
     kept = [(1, None), (2, ""), (3, "?!"), (4, "fine"), (4, "fine"), (5, "same id"), (None, "ok")]
