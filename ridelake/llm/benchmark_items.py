@@ -14,10 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from ridelake.llm.batches import list_sizes, split_words
-from ridelake.llm.passages import OTHER_WORD, Vocabulary, decoded, term_type
+from ridelake.llm.batches import list_sizes
+from ridelake.llm.passages import (
+    OTHER_WORD,
+    Vocabulary,
+    decoded,
+    split_terms,
+    term_type,
+    terms_per_word,
+)
 
 
 @dataclass(frozen=True)
@@ -27,18 +35,24 @@ class Block:
     ids: pa.Array
     questions: list[np.ndarray]
     answers: list[np.ndarray]
+    terms_per_word: np.ndarray
     volume_terms: np.ndarray
     own_terms: np.ndarray
 
     @classmethod
     def of(
-        cls, ids: pa.Array, questions: list[np.ndarray], answers: list[np.ndarray], terms: int
+        cls,
+        items: pa.RecordBatch,
+        questions: list[np.ndarray],
+        answers: list[np.ndarray],
+        terms: int,
     ) -> Block:
         """Renumber items that are given in a volume's so many ``terms``."""
         used = np.unique(np.concatenate([[OTHER_WORD], *questions, *answers]))
         own = np.full(terms, OTHER_WORD, term_type(len(used)))
         own[used] = np.arange(len(used))
-        return cls(ids, list(map(own.take, questions)), list(map(own.take, answers)), used, own)
+        questions, answers = list(map(own.take, questions)), list(map(own.take, answers))
+        return cls(items["item_id"], questions, answers, terms_per_word(items["text"]), used, own)
 
     def decode(self, encoded: pa.Array) -> list[np.ndarray]:
         """Texts that the volume's vocabulary has encoded, in the terms of this block."""
@@ -57,12 +71,12 @@ class Volume:
         """The items, at least one, in an order that does not depend on how they were read."""
         order = [(name, "ascending") for name in ("text", "answer", "item_id")]
         [batch] = items.sort_by(order).combine_chunks().to_batches()
-        words = split_words(pa.concat_arrays([batch["text"], batch["answer"]]))
+        words = split_terms(pa.concat_arrays([batch["text"], batch["answer"]]))
         return cls(batch, Vocabulary(words.flatten().unique().sort()))
 
     def by_stride(self, longest: int, min_fill: float) -> Iterator[tuple[int, Volume]]:
         """The items by their stride: ``longest``, halved until they fill enough of a passage."""
-        words = list_sizes(split_words(self.items["text"]))
+        words = list_sizes(split_terms(self.items["text"]))
         strides = np.full(len(words), longest)
         while (too_long := (words < min_fill * 2 * strides) & (strides > 1)).any():
             strides[too_long] //= 2
@@ -76,10 +90,10 @@ class Volume:
             dealt = self.items.take(np.arange(number, len(self.items), count))
             questions, stated = map(self.vocabulary.terms, (dealt["text"], dealt["answer"]))
             answers = [
-                answer if len(answer) else question[-closing_words:]
-                for question, answer in zip(questions, stated)
+                answer if len(answer) else question[-round(closing_words * scale) :]
+                for question, answer, scale in zip(questions, stated, terms_per_word(dealt["text"]))
             ]
-            yield Block.of(dealt["item_id"], questions, answers, self.vocabulary.size)
+            yield Block.of(dealt, questions, answers, self.vocabulary.size)
 
 
 def volumes(benchmark: DataFrame, volume_bytes: int, min_words: int) -> Iterator[Volume]:
@@ -95,7 +109,15 @@ def volumes(benchmark: DataFrame, volume_bytes: int, min_words: int) -> Iterator
     for number in range(count):
         dealt = items.where(f"pmod(xxhash64(item_id, text), {count}) = {number}").toArrow()
         if dealt.num_rows:
-            words = list_sizes(split_words(dealt["text"].combine_chunks()))
-            dealt = dealt.filter(words >= min_words)
+            dealt = _searchable(dealt, min_words)
         if dealt.num_rows:
             yield Volume.of(dealt)
+
+
+def _searchable(items: pa.Table, min_words: int) -> pa.Table:
+    """The items of ``min_words``. A question that has fewer is continued by its answer."""
+    texts, answers = (items[name].combine_chunks().cast(pa.string()) for name in ("text", "answer"))
+    answered = pc.binary_join_element_wise(texts, answers, " ", null_handling="replace")
+    texts = pc.if_else(list_sizes(split_terms(texts)) < min_words, answered, texts)
+    items = items.drop_columns("text").append_column("text", texts)
+    return items.filter(list_sizes(split_terms(texts)) >= min_words)

@@ -82,8 +82,10 @@ def find_leaks(
     """One row per different document and leaked item: the id, ``item_id`` and the evidence.
 
     The benchmark has ``item_id``, ``text`` and optionally ``answer``; an item without one is taken
-    to close with it. Null or empty texts leak nothing, items of under ``min_item_words`` words are
-    too short to be told from chance, and an empty corpus or benchmark gives no rows.
+    to close with it. A question of under ``min_item_words`` words is sought together with its
+    answer; if both together have fewer, they cannot be told from chance. In scripts without spaces
+    each character counts as a word, and as half of one in an excerpt or the closing words. Null or
+    empty texts leak nothing, and an empty corpus or benchmark gives no rows.
     """
     leaks = _findings(docs, benchmark, settings, id_col, text_col).leaks
     return leaks.select(F.col("id").alias(id_col), "item_id", *_EVIDENCE)
@@ -243,7 +245,7 @@ def _needs_of(items: Block, rules: LeakSettings) -> _Needs:
     floor = np.minimum(rules.min_lcs_words, lengths)
     return _Needs(
         reach=lengths + [len(answer) for answer in items.answers] + rules.stride,
-        run=np.minimum(rules.excerpt_words, lengths),
+        run=np.minimum(np.rint(rules.excerpt_words * items.terms_per_word).astype(int), lengths),
         answered=np.maximum(rules.min_answered_share * lengths, floor),
         unanswered=np.maximum(rules.min_lcs_share * lengths, floor),
     )

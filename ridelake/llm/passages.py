@@ -13,6 +13,24 @@ from ridelake.llm.sparse import SparseRows
 
 OTHER_WORD = 0
 
+_UNSPACED_LETTER = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*)"
+_UNSPACED_LETTERS_PER_WORD = 2
+
+
+def split_terms(texts: pa.Array) -> pa.ListArray:
+    """Like ``split_words``, but each character of a script without spaces stands alone."""
+    spaced = pc.replace_substring_regex(texts.cast(pa.string()), _UNSPACED_LETTER, r" \1 ")
+    return split_words(spaced)
+
+
+def terms_per_word(texts: pa.Array) -> np.ndarray:
+    """How many of each text's terms say as much as a word: 1 unless some are single characters."""
+    terms = split_terms(texts)
+    letters = pc.match_substring_regex(terms.flatten(), _UNSPACED_LETTER)
+    shares = np.where(letters.to_numpy(zero_copy_only=False), 1 / _UNSPACED_LETTERS_PER_WORD, 1)
+    words = np.bincount(terms.value_parent_indices().to_numpy(), shares, len(texts))
+    return list_sizes(terms) / np.maximum(1, words)
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -27,7 +45,7 @@ class Vocabulary:
 
     def terms(self, texts: pa.Array) -> list[np.ndarray]:
         """The terms of each text of a slice."""
-        words = split_words(texts)
+        words = split_terms(texts)
         known = pc.index_in(words.flatten(), self.words).fill_null(-1).to_numpy()
         return np.split((known + 1).astype(term_type(self.size)), np.cumsum(list_sizes(words))[:-1])
 

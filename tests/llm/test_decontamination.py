@@ -230,3 +230,26 @@ def test_an_items_words_leak_if_they_lie_close_together_but_not_if_scattered(spa
 
     docs = documents(spark, [with_fillers(every=3, fillers=1), with_fillers(every=1, fillers=3)])
     assert values(find_leaks(docs, benchmark(spark, [" ".join(words)])), "doc_id") == [0]
+
+
+def test_a_very_short_question_leaks_together_with_its_answer(spark):
+    # The questions and answers are made up for the test.
+    rows = [(0, "Who built Zorn?", "The masons of the lower valley"), (1, "Why?", "It was so cold")]
+    items = spark.createDataFrame(rows, "item_id bigint, text string, answer string")
+    texts = [f"Q: {text} A: {answer}" for _, text, answer in rows] + [text for _, text, _ in rows]
+    docs = documents(spark, [buried(text, random.Random(9)) for text in texts])
+    assert values(find_leaks(docs, items), "doc_id", "item_id") == [(0, 0), (1, 1)]
+
+
+def test_items_without_spaces_are_found_but_not_by_a_stock_phrase(spark):
+    # The questions and the texts around them are made up for the test.
+    stock_phrase = "次のうち正しいものはどれか"
+    items = ["小明有五个苹果，吃了两个，还剩几个？", f"{stock_phrase}。北の村で冬に育つ野菜を選べ"]
+    texts = [
+        f"今天的题目是{items[0]}请回答",
+        f"今日の問題は{items[1]}という問いです",
+        "小红有五个苹果，吃掉两个，还剩几个？",
+        f"電車の運賃に関し{stock_phrase}",
+    ]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items))
+    assert values(leaks, "doc_id", "item_id") == [(0, 0), (1, 1), (2, 0)]
