@@ -1,6 +1,7 @@
 """The Spark session settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,3 +46,21 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession, no_folders: int) -> Iterator[None]:
+    """Let each task of a partitioned write keep a file open in each of a few folders.
+
+    By default a task first sorts all its rows by folder, which takes many times their stored size
+    in memory and then spills. A session that has set its own limit of open files keeps it.
+    """
+    if spark.conf.get(OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    # Spark goes back to sorting as soon as the limit is reached.
+    spark.conf.set(OPEN_FILES_SETTING, no_folders + 1)
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_FILES_SETTING)

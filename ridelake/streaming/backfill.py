@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from ridelake.runtime.location import Location
 from ridelake.runtime.scratch import temporary_folder, unique_name
+from ridelake.runtime.session import unsorted_writes
 from ridelake.sources.archive import RestoredFile, deliver_files
 from ridelake.sources.csv_folder import watch_csv_folder
 from ridelake.sources.feeds import watch_feed
@@ -30,7 +31,8 @@ def backfill_rows(
     instalment = f"pmod(xxhash64(file_name, start_time, bike_id), {instalments}) AS instalment"
     stream = watch_feed(feed.make_folder())
     with temporary_folder(feed.parent) as waiting:
-        raw.selectExpr("*", instalment).write.partitionBy("instalment").parquet(waiting.uri)
+        with unsorted_writes(raw.sparkSession, instalments):
+            raw.selectExpr("*", instalment).write.partitionBy("instalment").parquet(waiting.uri)
         for delivery in waiting.glob("instalment=*"):
             delivery.move_to(feed / unique_name("backfill"))
             job.catch_up(stream)
