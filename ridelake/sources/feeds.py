@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 
 from ridelake.runtime.location import Location
+from ridelake.runtime.session import shuffle_partitions
 from ridelake.schemas import STAGED_DDL
 
+# About half a million staged rows.
+FEED_BYTES_PER_TASK = 16 * 1024**2
+
 _STREAM_OPTIONS = {
     "recursiveFileLookup": True,
     # A backlog is worked off in batches of this size, so a failure costs little.
@@ -17,9 +21,14 @@ _STREAM_OPTIONS = {
 def watch_files(folder: Location, source: str, columns: str, **options) -> DataFrame:
     """A stream of the files that arrive anywhere below a folder, however late."""
     reader = folder.spark.readStream.format(source).schema(columns)
-    return reader.options(**_STREAM_OPTIONS, **options).load(folder.pattern)
+    return reader.options(**(_STREAM_OPTIONS | options)).load(folder.pattern)
 
 
 def watch_feed(feed: Location) -> DataFrame:
-    """A stream of staged rows that arrive as Parquet files."""
-    return watch_files(feed, "parquet", STAGED_DDL)
+    """A stream of staged rows that arrive as Parquet files.
+
+    An aggregating task holds its share of a batch's keys in memory, so a backlog comes in as many
+    batches as it takes to keep that share to ``FEED_BYTES_PER_TASK``. A file is never divided.
+    """
+    batch_bytes = FEED_BYTES_PER_TASK * shuffle_partitions(feed.spark)
+    return watch_files(feed, "parquet", STAGED_DDL, maxBytesPerTrigger=batch_bytes)

@@ -7,6 +7,7 @@ import pytest
 
 from ridelake.queries.streams_sql import STREAM_TRIP_FILES
 from ridelake.runtime.location import Location
+from ridelake.sources import feeds
 from ridelake.sources.archive import restore_files
 from ridelake.sources.csv_folder import watch_csv_folder
 from ridelake.sources.feeds import watch_feed
@@ -47,6 +48,23 @@ def test_a_copy_is_recognised_after_a_restart(warehouse, feed):
     assert values(FirstSeenTrips(warehouse).read(), "year(start_time)") == [2014, 2020, None]
 
 
+@pytest.mark.parametrize("tasks, no_batches", [(1, 4), (2, 2)])
+def test_a_backlog_comes_in_batches_that_fit_the_tasks(
+    spark, tmp_path, warehouse, configure, monkeypatch, tasks, no_batches
+):
+    folder = tmp_path / "feed"
+    for bike in "2345":
+        rows = staged(spark, [LATE, {**RECENT, "bike_id": bike}])
+        rows.coalesce(1).write.parquet(str(folder), mode="append")
+    file_bytes = max(file.stat().st_size for file in folder.glob("part-*"))
+    monkeypatch.setattr(feeds, "FEED_BYTES_PER_TASK", file_bytes)
+    configure({"spark.sql.shuffle.partitions": tasks})
+    job = FirstSeenTrips(warehouse)
+    job.catch_up(watch_feed(Location(spark, str(folder))))
+    assert len(warehouse.append_table(job.spec).batch_numbers()) == no_batches
+    assert values(job.read(), "bike_id") == [1, 2, 3, 4, 5]
+
+
 def test_a_job_that_lost_its_progress_does_not_write_over_its_table(warehouse, feed):
     stream = feed(RECENT)
     FirstSeenTrips(warehouse).catch_up(stream)
