@@ -46,3 +46,9 @@ def test_the_mileage_backfill_does_not_sort_history(spark, odd, sorts_by):
     mileage = streams.stream_bike_mileage(spark, odd)
     assert sorts_by == {"instalment": False}
     assert_same_table(mileage.toArrow(), run_sql(streams_sql.STREAM_BIKE_MILEAGE, odd))
+
+
+def test_the_catalogue_backfill_does_not_sort_history(spark, odd, sorts_by):
+    catalog = streams.stream_station_catalog(spark, odd)
+    assert sorts_by == {"instalment": False}
+    assert_same_table(catalog.toArrow(), run_sql(streams_sql.STREAM_STATION_CATALOG, odd))
