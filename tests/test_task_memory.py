@@ -52,3 +52,9 @@ def test_the_catalogue_backfill_does_not_sort_history(spark, odd, sorts_by):
     catalog = streams.stream_station_catalog(spark, odd)
     assert sorts_by == {"instalment": False}
     assert_same_table(catalog.toArrow(), run_sql(streams_sql.STREAM_STATION_CATALOG, odd))
+
+
+def test_the_hourly_flow_backfill_does_not_sort_history(spark, odd, sorts_by):
+    flow = streams.stream_station_hourly_flow(spark, odd)
+    assert sorts_by == {"instalment": False}
+    assert_same_table(flow.toArrow(), run_sql(streams_sql.STREAM_STATION_HOURLY_FLOW, odd))
