@@ -58,3 +58,9 @@ def test_the_hourly_flow_backfill_does_not_sort_history(spark, odd, sorts_by):
     flow = streams.stream_station_hourly_flow(spark, odd)
     assert sorts_by == {"instalment": False}
     assert_same_table(flow.toArrow(), run_sql(streams_sql.STREAM_STATION_HOURLY_FLOW, odd))
+
+
+def test_the_positions_backfill_does_not_sort_history(spark, odd, sorts_by):
+    positions = streams.stream_bike_positions(spark, odd)
+    assert sorts_by == {"instalment": False}
+    assert_same_table(positions.toArrow(), run_sql(streams_sql.STREAM_BIKE_POSITIONS, odd))
