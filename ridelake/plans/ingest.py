@@ -11,6 +11,7 @@ from ridelake.operators.quality import PROBLEMS_DDL, find_problems
 from ridelake.runtime.concurrency import run_together
 from ridelake.runtime.location import Location
 from ridelake.runtime.scratch import temporary_folder, working_folder
+from ridelake.runtime.session import unsorted_writes
 from ridelake.schemas import STAGED_DDL, TableSpec
 from ridelake.sources.consolidated import read_consolidated, write_consolidated
 from ridelake.sources.csv_folder import (
@@ -20,7 +21,7 @@ from ridelake.sources.csv_folder import (
     read_csv_folder,
     read_drifted_folder,
 )
-from ridelake.sources.csv_records import ACCEPTED, REJECTED
+from ridelake.sources.csv_records import ACCEPTED, REJECTED, STATUSES
 from ridelake.sources.exports import export_field_lists
 from ridelake.sources.tables import Table, Warehouse
 
@@ -81,7 +82,8 @@ def load_staging(
     with temporary_folder(staging.versions.folder) as working:
         sorted_out = working / "lines"
         lines = read_consolidated(consolidated, header, working).lines
-        lines.write.partitionBy("status").parquet(sorted_out.uri)
+        with unsorted_writes(lines.sparkSession, len(STATUSES)):
+            lines.write.partitionBy("status").parquet(sorted_out.uri)
         rejected = (sorted_out / f"status={REJECTED}").make_folder()
         reader = working.spark.read.schema(quarantine.spec.columns)
         quarantine.replace(reader.parquet(rejected.pattern))
@@ -123,4 +125,5 @@ def validate_staging(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     status = f"if(size(problems) = 0, '{PASSED}', '{QUARANTINED}') AS status"
     validated = find_problems(raw).selectExpr("*", status)
-    return warehouse.table(VALIDATED_STAGING).replace(validated, check=require_every_row)
+    with unsorted_writes(raw.sparkSession, no_folders=2):
+        return warehouse.table(VALIDATED_STAGING).replace(validated, check=require_every_row)

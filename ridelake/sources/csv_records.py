@@ -18,6 +18,7 @@ from ridelake.runtime.scratch import checkpointed, written
 
 LINE_DDL = "line_text string"
 BLANK, HEADER, ACCEPTED, REJECTED = "blank", "header", "accepted", "rejected"
+STATUSES = (BLANK, HEADER, ACCEPTED, REJECTED)
 
 _SPLIT = ("scanned_name", "block_start")
 

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from ridelake.queries import streams, streams_sql
+from ridelake.plans import ingest
+from ridelake.queries import ingest as ingest_queries
+from ridelake.queries import ingest_sql, streams, streams_sql
 from ridelake.runtime.location import Location
 from ridelake.runtime.session import OPEN_FILES_SETTING, unsorted_writes
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_sql, staged, staged_row, values
 
 
 @pytest.fixture
@@ -64,3 +66,18 @@ def test_the_positions_backfill_does_not_sort_history(spark, odd, sorts_by):
     positions = streams.stream_bike_positions(spark, odd)
     assert sorts_by == {"instalment": False}
     assert_same_table(positions.toArrow(), run_sql(streams_sql.STREAM_BIKE_POSITIONS, odd))
+
+
+def test_validation_fills_both_folders_without_sorting(spark, warehouse, sorts_by):
+    # The unreadable bike numbers are made up for the test.
+    rows = staged(spark, [staged_row(bike_id=bike) for bike in ("1", "x", "2", "x")]).coalesce(1)
+    stored = ingest.validate_staging(rows, warehouse)
+    assert sorts_by == {"status": False}
+    assert values(stored.where("status = 'passed'"), "bike_id") == ["1", "2"]
+    assert values(stored.where("status = 'quarantined'"), "bike_id") == ["x", "x"]
+
+
+def test_staging_is_loaded_without_sorting(spark, odd, sorts_by):
+    loaded = ingest_queries.load_staging(spark, odd)
+    assert sorts_by == {"status": False}
+    assert_same_table(loaded.toArrow(), run_sql(ingest_sql.LOAD_STAGING, odd))
