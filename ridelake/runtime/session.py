@@ -1,5 +1,7 @@
 """The Spark session settings that suit these jobs."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -24,6 +26,10 @@ SETTINGS = {
 
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
+_changing_limit = threading.Lock()
+_running_writes: Counter[SparkSession] = Counter()
+_raised_limits: set[SparkSession] = set()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -55,12 +61,30 @@ def unsorted_writes(spark: SparkSession, no_folders: int) -> Iterator[None]:
     By default a task first sorts all its rows by folder, which takes many times their stored size
     in memory and then spills. A session that has set its own limit of open files keeps it.
     """
-    if spark.conf.get(OPEN_FILES_SETTING, None) is not None:
+    with steady_writes(spark):
+        with _changing_limit:
+            if spark.conf.get(OPEN_FILES_SETTING, None) is None:
+                # Spark goes back to sorting as soon as the limit is reached.
+                spark.conf.set(OPEN_FILES_SETTING, no_folders + 1)
+                _raised_limits.add(spark)
         yield
-        return
-    # Spark goes back to sorting as soon as the limit is reached.
-    spark.conf.set(OPEN_FILES_SETTING, no_folders + 1)
+
+
+@contextmanager
+def steady_writes(spark: SparkSession) -> Iterator[None]:
+    """Keep a limit set by ``unsorted_writes`` until the writes of all threads have ended.
+
+    A partitioned write that was planned without its sort fails if the limit is gone when it runs.
+    """
+    with _changing_limit:
+        _running_writes[spark] += 1
     try:
         yield
     finally:
-        spark.conf.unset(OPEN_FILES_SETTING)
+        with _changing_limit:
+            _running_writes[spark] -= 1
+            if not _running_writes[spark]:
+                del _running_writes[spark]
+                if spark in _raised_limits:
+                    _raised_limits.remove(spark)
+                    spark.conf.unset(OPEN_FILES_SETTING)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from ridelake.operators.ordering import first_per_group
 from ridelake.runtime.location import Location, NewFolder
 from ridelake.runtime.scratch import fresh_location
+from ridelake.runtime.session import steady_writes
 from ridelake.schemas import TableSpec
 
 Check = Callable[[DataFrame], None]
@@ -96,7 +97,8 @@ class Table:
         """
         version = self.versions.begin()
         rows = self.conform(rows).hint("rebalance") if self.spec.sparse else self.conform(rows)
-        rows.write.partitionBy(*self.spec.partition_by).parquet(version.uri)
+        with steady_writes(version.spark):
+            rows.write.partitionBy(*self.spec.partition_by).parquet(version.uri)
         stored = _read(version.spark, self.spec, [version])
         if check is not None:
             check(stored)

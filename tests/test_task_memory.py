@@ -44,6 +44,15 @@ def test_a_limit_of_open_files_that_is_already_set_stays(spark):
         assert spark.conf.get(OPEN_FILES_SETTING) == "10"
 
 
+def test_the_limit_stays_until_the_last_overlapping_write_ends(spark):
+    first = unsorted_writes(spark, 3)
+    first.__enter__()
+    with unsorted_writes(spark, 3):
+        first.__exit__(None, None, None)
+        assert spark.conf.get(OPEN_FILES_SETTING) == "4"
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+
+
 def test_the_mileage_backfill_does_not_sort_history(spark, odd, sorts_by):
     mileage = streams.stream_bike_mileage(spark, odd)
     assert sorts_by == {"instalment": False}
