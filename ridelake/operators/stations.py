@@ -98,11 +98,12 @@ def catalog_choices() -> list[Column]:
 
     They can be applied again to their own output, so a stored catalogue can absorb new trips.
     """
-    return [
-        F.expr("max(station_name) AS station_name"),
-        F.expr("max(station_lat) AS station_lat"),
-        F.expr("min(station_lon) AS station_lon"),
-    ]
+    return [F.expr("max(station_name) AS station_name"), *position_choices()]
+
+
+def position_choices() -> list[Column]:
+    """The ``catalog_choices`` of latitude and longitude."""
+    return [F.expr("max(station_lat) AS station_lat"), F.expr("min(station_lon) AS station_lon")]
 
 
 def station_catalog(raw: DataFrame) -> DataFrame:

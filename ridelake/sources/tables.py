@@ -174,18 +174,22 @@ class KeyedTable:
         self._compact_every = compact_every
         self._own: deque[tuple[int, Table]] = deque()
 
-    def upsert(self, rows: DataFrame, batch_no: int | None = None) -> None:
-        """Insert or replace rows, which must have different keys, as the given or next batch."""
+    def upsert(self, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
+        """Insert or replace rows as the given or next batch, and return those rows as stored.
+
+        They must have different keys.
+        """
         if batch_no is None:
             batch_no = max(self._batches.batch_numbers(), default=-1) + 1
         rows = rows.withColumn("batch_no", F.lit(batch_no))
         if batch_no > 0 and batch_no % self._compact_every == 0:
             rows = self._newest(self._batches.read(self._live_batches()).unionByName(rows))
         batch = self._batches.batch(batch_no)
-        batch.replace(rows)
+        stored = batch.replace(rows)
         self._own.append((batch_no, batch))
         while self._own[0][0] <= batch_no - 2 * self._compact_every:
             self._own.popleft()[1].versions.remove_own()
+        return stored.where(f"batch_no = {batch_no}").drop("batch_no")
 
     def read(self) -> DataFrame:
         """The current row of every key. A null key is a key like any other.

@@ -68,11 +68,15 @@ class LiveSummary(StreamJob):
 
     @abstractmethod
     def summarise(self, raw: DataFrame) -> DataFrame:
-        """Aggregate a stream of staged rows by ``key``."""
+        """Aggregate a stream of staged rows by ``key``, or by finer keys that ``store`` merges."""
+
+    def store(self, changes: DataFrame, batch_no: int) -> None:
+        """Put the rows of ``summarise`` that a batch changed into the table."""
+        self._table.upsert(changes, batch_no)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         changes = self.summarise(stream).writeStream.outputMode("update")
-        return changes.foreachBatch(self._table.upsert)
+        return changes.foreachBatch(self.store)
 
     def read(self) -> DataFrame:
         return self._table.read()

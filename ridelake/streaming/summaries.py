@@ -13,40 +13,72 @@ from ridelake.operators.distances import trips_with_distance
 from ridelake.operators.fleet import complete_trips
 from ridelake.operators.reports import bike_mileage
 from ridelake.operators.station_flow import station_hourly_flow
-from ridelake.operators.stations import all_endpoints, catalog_choices, type_endpoints
+from ridelake.operators.stations import (
+    all_endpoints,
+    catalog_choices,
+    position_choices,
+    type_endpoints,
+)
 from ridelake.operators.statistics import MOMENTS_DDL, Moments
 from ridelake.operators.trips import type_trips
 from ridelake.plans.model import store_distances, store_stations
 from ridelake.plans.reporting import BIKE_MILEAGE
 from ridelake.runtime.concurrency import run_together
 from ridelake.schemas import STATION_DDL, STATION_DISTANCES, TableSpec
+from ridelake.sources.tables import Warehouse
 from ridelake.streaming.job import LiveSummary
 
 DURATION_STATS = TableSpec("duration_stats", MOMENTS_DDL)
 
 
 class LiveStationCatalog(LiveSummary):
-    """The station catalogue, with how often, since when and until when each station was seen."""
+    """The station catalogue, with how often, since when and until when each station was seen.
+
+    To find a greatest text, each task would sort all the endpoints that it reads. The stream
+    therefore keeps totals per station and name, which take a task one entry each, and a station's
+    name is chosen among those.
+    """
 
     spec = TableSpec(
         "live_station_catalog",
         f"{STATION_DDL}, no_endpoints bigint, first_seen timestamp_ntz, last_seen timestamp_ntz",
     )
     key = ("station_id",)
+    _name_key = ("station_id", "station_name")
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
+        names = TableSpec("live_station_names", self.spec.columns)
+        self._names = warehouse.keyed_table(names, self._name_key)
 
     def summarise(self, raw: DataFrame) -> DataFrame:
         dated = raw.withColumn("started", parse_mixed_timestamp("start_time"))
         return (
             type_endpoints(all_endpoints(dated, keep=["started"]))
-            .groupBy("station_id")
+            .groupBy(*self._name_key)
             .agg(
-                *catalog_choices(),
+                *position_choices(),
                 F.expr("count(*) AS no_endpoints"),
                 F.expr("min(started) AS first_seen"),
                 F.expr("max(started) AS last_seen"),
             )
         )
 
+    def store(self, changes: DataFrame, batch_no: int) -> None:
+        changed = self._names.upsert(changes, batch_no)
+        stations = (
+            self._names.read()
+            .join(changed, "station_id", "semi")
+            .groupBy("station_id")
+            .agg(
+                *catalog_choices(),
+                F.expr("sum(no_endpoints) AS no_endpoints"),
+                F.expr("min(first_seen) AS first_seen"),
+                F.expr("max(last_seen) AS last_seen"),
+            )
+        )
+        super().store(stations, batch_no)
+
 
 class LiveHourlyFlow(LiveSummary):
     """Departures and arrivals per station and hour. A late trip corrects its own hour."""

@@ -7,6 +7,7 @@ import pytest
 
 from ridelake.queries.streams_sql import STREAM_TRIP_FILES
 from ridelake.runtime.location import Location
+from ridelake.schemas import TableSpec
 from ridelake.sources import feeds
 from ridelake.sources.archive import restore_files
 from ridelake.sources.csv_folder import watch_csv_folder
@@ -22,6 +23,7 @@ from tests.support import (
     ride,
     run_sql,
     staged,
+    station,
     values,
     write_lines,
 )
@@ -96,6 +98,45 @@ def test_a_batch_that_stops_around_its_write_counts_once(
     assert values(job_type(warehouse).read(), total) == [3]
 
 
+def round_trip(year: int, name: str | None, lat: float = 40.5, lon: float = -74.5) -> dict:
+    """A trip from station 1 back to it, under the given name and position."""
+    ends = station("start", 1, lat, lon) | station("end", 1, lat, lon)
+    names = {"start_station_name": name, "end_station_name": name}
+    return ride(1, f"{year}-03-01", 600, **(ends | names))
+
+
+def test_a_station_keeps_what_was_seen_under_its_other_names(warehouse, feed):
+    job = summaries.LiveStationCatalog
+    columns = ["station_name", "double(station_lat)", "double(station_lon)", "no_endpoints"]
+    columns += ["year(first_seen)", "year(last_seen)"]
+    job(warehouse).catch_up(feed(round_trip(2014, None, lat=41)))
+    assert values(job(warehouse).read(), *columns) == [(None, 41, -74.5, 2, 2014, 2014)]
+    job(warehouse).catch_up(feed(round_trip(2020, "Quay"), round_trip(2015, None)))
+    job(warehouse).catch_up(feed(round_trip(2016, "Dock", lon=-75)))
+    assert values(job(warehouse).read(), *columns) == [("Quay", 41, -75, 8, 2014, 2020)]
+
+
+@pytest.mark.parametrize("moment", ["stop_before", "stop_after"])
+@pytest.mark.parametrize("table", ["live_station_names", "live_station_catalog"])
+def test_a_catalogue_that_stops_around_either_write_counts_once(
+    request, warehouse, feed, moment, table
+):
+    job = summaries.LiveStationCatalog
+    job(warehouse).catch_up(feed(round_trip(2014, "Dock")))
+    stream = feed(round_trip(2015, "Dock"), round_trip(2016, "Quay"))
+    with request.getfixturevalue(moment)(table):
+        job(warehouse).catch_up(stream)
+    job(warehouse).catch_up(stream)
+    assert values(job(warehouse).read(), "station_name", "no_endpoints") == [("Quay", 6)]
+
+
+def test_an_upsert_that_compacts_returns_only_its_own_rows(spark, warehouse):
+    table = warehouse.keyed_table(TableSpec("ids", "id bigint"), ["id"])
+    table.upsert(spark.range(3), 0)
+    assert values(table.upsert(spark.range(2, 4), 16)) == [2, 3]
+    assert values(table.read()) == [0, 1, 2, 3]
+
+
 def test_streamed_mileage_cleans_by_the_stored_statistics(spark, warehouse, feed):
     job = summaries.LiveBikeMileage(warehouse)
     job.prepare(

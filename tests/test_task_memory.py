@@ -8,6 +8,9 @@ from ridelake.queries import ingest as ingest_queries
 from ridelake.queries import ingest_sql, streams, streams_sql
 from ridelake.runtime.location import Location
 from ridelake.runtime.session import OPEN_FILES_SETTING, unsorted_writes
+from ridelake.sources.feeds import watch_feed
+from ridelake.streaming import summaries
+from ridelake.streaming.job import StreamJob
 from tests.support import assert_same_table, run_sql, staged, staged_row, values
 
 
@@ -31,6 +34,20 @@ def sorts_by(spark, monkeypatch) -> dict[str, bool]:
     return found
 
 
+@pytest.fixture
+def batch_plan(spark, tmp_path):
+    """Run a job over a feed of one row, and return the physical plan of that batch as text."""
+
+    def run(job: StreamJob) -> str:
+        feed = Location(spark, str(tmp_path / "feed"))
+        staged(spark, [staged_row()]).write.parquet(feed.uri)
+        query = job.start(watch_feed(feed))
+        query.awaitTermination()
+        return query._jsq.explainInternal(False)
+
+    return run
+
+
 def test_unsorted_writes_leave_the_session_as_it_was(spark):
     with pytest.raises(InterruptedError), unsorted_writes(spark, 3):
         raise InterruptedError
@@ -65,6 +82,11 @@ def test_the_catalogue_backfill_does_not_sort_history(spark, odd, sorts_by):
     assert_same_table(catalog.toArrow(), run_sql(streams_sql.STREAM_STATION_CATALOG, odd))
 
 
+def test_the_live_catalogue_does_not_sort_a_batch(warehouse, batch_plan):
+    steps = batch_plan(summaries.LiveStationCatalog(warehouse))
+    assert "HashAggregate" in steps and "Sort" not in steps
+
+
 def test_the_hourly_flow_backfill_does_not_sort_history(spark, odd, sorts_by):
     flow = streams.stream_station_hourly_flow(spark, odd)
     assert sorts_by == {"instalment": False}
