@@ -4,10 +4,11 @@ Every aggregate here is a count, sum, least or greatest, so neither batch sizes
 arrival can change a result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.parsing import parse_mixed_timestamp
+from ridelake.functions.wall_clock import seconds_between
 from ridelake.operators.cleaning import clean_trips, duration_stats
 from ridelake.operators.distances import trips_with_distance
 from ridelake.operators.fleet import complete_trips
@@ -108,7 +109,7 @@ class LiveBikePositions(LiveSummary):
             complete_trips(raw, ("bike_id", "end_time", "end_station_id"))
             .groupBy("bike_id")
             .agg(
-                F.expr("max(struct(end_time, end_station_id)).end_station_id AS station_id"),
+                F.max_by("end_station_id", _arrival_order()).alias("station_id"),
                 F.expr("max(end_time) AS last_seen"),
                 F.expr("min(end_time) AS first_seen"),
                 F.expr("count(*) AS no_trips"),
@@ -136,3 +137,13 @@ class LiveBikeMileage(LiveSummary):
         distances = self.warehouse.table(STATION_DISTANCES).read()
         trips = clean_trips(raw, durations=durations)
         return bike_mileage(trips_with_distance(trips, distances))
+
+
+def _arrival_order() -> Column:
+    """One exact number that orders typed trips by end time, then by end station.
+
+    A task keeps a greatest number per bike as it reads, but would sort all its trips to find a
+    greatest struct. Typed times are whole seconds and ids have 32 bits, too much for a bigint.
+    """
+    seconds = seconds_between("TIMESTAMP_NTZ '1970-01-01 00:00:00'", "end_time")
+    return seconds.cast("decimal(12,0)") * 2**32 + F.col("end_station_id")

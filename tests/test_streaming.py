@@ -23,6 +23,7 @@ from tests.support import (
     ride,
     run_sql,
     staged,
+    staged_row,
     station,
     values,
     write_lines,
@@ -83,6 +84,28 @@ def test_a_late_trip_does_not_move_a_bike_back(warehouse, feed):
     assert values(job.read()) == [(1, 7, datetime(2020, 3, 1, 9), datetime(2014, 3, 9, 2, 40), 3)]
 
 
+def test_a_second_outweighs_any_station_id_and_ties_go_to_the_greatest(warehouse, feed):
+    least, greatest = -(2**31), 2**31 - 1
+    # The extreme times and ids are made up for the test. The second arrival of a pair is the last.
+    pairs = [
+        [("0001-01-01 00:00:00", greatest), ("0001-01-01 00:00:01", least)],
+        [("1969-12-31 23:59:59", greatest), ("1970-01-01 00:00:00", least)],
+        [("2014-03-09 02:30:00", 2), ("2014-03-09 03:00:00", 1)],
+        [("2020-03-01 09:00:00.9", -2), ("2020-03-01 09:00:00.1", -1)],
+        [("9999-12-31 23:59:59", greatest - 1), ("9999-12-31 23:59:59", greatest)],
+    ]
+    both_orders = pairs + [pair[::-1] for pair in pairs]
+    job = summaries.LiveBikePositions(warehouse)
+    for arrivals in zip(*both_orders):
+        rows = [
+            staged_row(bike_id=bike, stop_time=time, end_station_id=dock)
+            for bike, (time, dock) in enumerate(arrivals)
+        ]
+        job.catch_up(feed(*rows))
+    last_docks = [dock for _, (_, dock) in pairs * 2]
+    assert values(job.read(), "bike_id", "station_id") == list(enumerate(last_docks))
+
+
 @pytest.mark.parametrize("moment", ["stop_before", "stop_after"])
 @pytest.mark.parametrize(
     "job_type, total", [(summaries.LiveHourlyFlow, "sum(departures)"), (FirstSeenTrips, "count(*)")]

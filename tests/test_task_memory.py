@@ -99,6 +99,11 @@ def test_the_positions_backfill_does_not_sort_history(spark, odd, sorts_by):
     assert_same_table(positions.toArrow(), run_sql(streams_sql.STREAM_BIKE_POSITIONS, odd))
 
 
+def test_the_live_positions_do_not_sort_a_batch(warehouse, batch_plan):
+    steps = batch_plan(summaries.LiveBikePositions(warehouse))
+    assert "HashAggregate" in steps and "Sort" not in steps
+
+
 def test_validation_fills_both_folders_without_sorting(spark, warehouse, sorts_by):
     # The unreadable bike numbers are made up for the test.
     rows = staged(spark, [staged_row(bike_id=bike) for bike in ("1", "x", "2", "x")]).coalesce(1)
